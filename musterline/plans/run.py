@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import time
 from collections.abc import Callable
@@ -29,6 +30,8 @@ from musterline.sources.warehouse import Warehouse
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%f%z"
 
+log = logging.getLogger(__name__)
+
 
 def filter_session(warehouse: Warehouse) -> SparkSession:
     """A session for stored SQL over the warehouse's supporters, donations and activity."""
@@ -174,6 +177,7 @@ class SegmentRun:
         """Call ``action`` unless an earlier start of this run has completed ``step``."""
         marker = f"{self.folder}/done/{step}"
         if not files.exists(self.spark, marker):
+            log.info("run %s: %s", self.run_id, step)
             action()
             files.touch(self.spark, marker)
 
