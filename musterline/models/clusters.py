@@ -35,9 +35,9 @@ def discover_segments(
             "supporter_id", "nonprofit_id", *_TOTALS
         )
     )
-    if totals.isEmpty():
-        return totals.withColumn("cluster", F.lit(0))
     points = _with_point(materialize(totals.groupBy(_TOTALS).count()))
+    if points.count() < 2:
+        return totals.withColumn("cluster", F.lit(0))
     starts = [
         KMeans(k=groups, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed)
         for seed in range(STARTS)

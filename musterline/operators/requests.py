@@ -78,14 +78,17 @@ def with_first_success(batches: DataFrame, replies: DataFrame) -> DataFrame:
     successes = (
         replies.where(is_success())
         .groupBy(REQUEST_BATCH)
-        .agg(F.min("attempt").alias("_first_success"))
+        .agg(
+            F.lit(True).alias("got_through"),
+            F.min(F.when(F.col("attempt") >= 1, F.col("attempt"))).alias("_first"),
+        )
     )
     attempts = F.when(F.col("operation") == JOURNEY, 1).otherwise(len(CACHE_WAITS))
-    first = F.col("_first_success")
     return (
         batches.join(successes, REQUEST_BATCH, "left")
-        .withColumns({"got_through": first.isNotNull(), "ok": holds(first <= attempts)})
-        .drop("_first_success")
+        .fillna({"got_through": False})
+        .withColumn("ok", holds(F.col("_first") <= attempts))
+        .drop("_first")
     )
 
 

@@ -48,6 +48,13 @@ class Reply:
     status_code: int
     body: str | None = None
 
+    @property
+    def error(self) -> str | None:
+        """What went wrong, for the receipt; only a 2xx status is a success."""
+        if self.status_code // 100 == 2:
+            return None
+        return f"HTTP {self.status_code} body={(self.body or '')[:ERROR_BODY_LENGTH]}"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -157,14 +164,11 @@ class Courier:
         request = Request(batch["batch_key"], batch["url"], body, attempt, self.policy.timeout, batch)
         try:
             reply = self._reply_in_time(request)
+            return Receipt(attempt, reply.error is None, waited, reply.status_code, reply.error)
         except TimeoutError:
             return Receipt(attempt, False, waited, None, "timeout")
         except Exception as error:
             return Receipt(attempt, False, waited, None, repr(error))
-        if reply.status_code // 100 == 2:
-            return Receipt(attempt, True, waited, reply.status_code, None)
-        text = f"HTTP {reply.status_code} body={(reply.body or '')[:ERROR_BODY_LENGTH]}"
-        return Receipt(attempt, False, waited, reply.status_code, text)
 
     def _reply_in_time(self, request: Request) -> Reply:
         """Call the sender on a thread of its own, so the limit holds even if it ignores it."""
