@@ -16,7 +16,7 @@ from musterline.sources.scratch import materialize, work_folder
 from musterline.sources.tables import read_table
 
 # k-means finds a local optimum, so the best of several starts is taken.
-STARTS = 8
+STARTS = 4
 
 _TOTALS = ["gifts", "total_cents", "actions"]
 

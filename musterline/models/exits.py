@@ -73,7 +73,7 @@ def _labelled_members(extracts: DataFrame) -> DataFrame:
 
 
 def _weeks(days: str) -> Column:
-    return F.coalesce(F.ceil(F.greatest(days, F.lit(0)) / 7), F.lit(-1))
+    return F.when(F.isnull(days), -1).otherwise(F.ceil(F.greatest(days, F.lit(0)) / 7))
 
 
 def _log_odds(rate: Column) -> Column:

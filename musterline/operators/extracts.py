@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterline.operators.rows import within
 from musterline.schemas import EXTRACT, MEMBER, SEGMENT
 
+_WORD = 64
+
 
 def extract_index(extracts: DataFrame) -> DataFrame:
     """One row per extract, with whether it ``failed``."""
@@ -43,29 +45,38 @@ def sightings(extracts: DataFrame, calendar: DataFrame) -> DataFrame:
     return extracts.join(calendar, EXTRACT).select(*MEMBER, "step")
 
 
-def presence(sighted: DataFrame) -> DataFrame:
-    """Each member's ascending steps as ``seen``: at most one entry per extract of the segment."""
-    return sighted.groupBy(MEMBER).agg(F.sort_array(F.collect_set("step")).alias("seen"))
+def timelines(sighted: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each member's ``timeline``: a "1" or "0" for every step from 0, and a closing "0".
+
+    Steps are gathered as bits, which Spark aggregates in its hash table; collecting them into
+    arrays makes it sort all rows twice.
+    """
+    length = (calendar.agg(F.max("step")).first()[0] or 0) + 2
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("step") % _WORD)
+    words = (
+        F.bit_or(F.when(F.col("step").between(first, first + _WORD - 1), bit).otherwise(0))
+        for first in range(0, length, _WORD)
+    )
+    digits = (F.rpad(F.reverse(F.bin(word)), min(length, _WORD), "0") for word in words)
+    return sighted.groupBy(MEMBER).agg(F.concat(*digits).alias("timeline"))
+
+
+def first_step(digit: str, since: Column | int = 0) -> Column:
+    """The first step from ``since`` on at which the timeline shows ``digit``."""
+    return F.position(F.lit(digit), "timeline", F.lit(since) + 1) - 1
 
 
-def spells(sighted: DataFrame) -> DataFrame:
-    """One row per longest run of consecutive steps, from ``first_step`` to ``last_step``."""
-    seen = F.col("seen")
-    firsts = F.filter(seen, lambda step, i: ~F.get(seen, i - 1).eqNullSafe(step - 1))
-    lasts = F.filter(seen, lambda step, i: ~F.get(seen, i + 1).eqNullSafe(step + 1))
-    bounds = F.arrays_zip(firsts.alias("first_step"), lasts.alias("last_step"))
-    return presence(sighted).select(*MEMBER, F.inline(bounds))
+def is_present(step: Column) -> Column:
+    """The timeline shows the member at ``step``."""
+    return F.substr("timeline", step + 1, F.lit(1)) == "1"
 
 
 def transitions(sighted: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row each time a member ``entered`` or left a segment, with its step and date."""
-    ends = F.array(
-        F.struct(F.col("first_step").alias("step"), F.lit(True).alias("entered")),
-        F.struct((F.col("last_step") + 1).alias("step"), F.lit(False).alias("entered")),
-    )
+    """One row each time a member ``entered`` or left a segment, with step, date and timeline."""
+    step = F.col("step")
     return (
-        spells(sighted)
-        .select(*MEMBER, F.inline(ends))
-        .join(calendar, [*SEGMENT, "step"])
-        .select(*MEMBER, "step", "run_date", "entered")
+        timelines(sighted, calendar)
+        .join(calendar, SEGMENT)
+        .where(is_present(step) != is_present(step - 1))
+        .select(*MEMBER, "step", "run_date", "timeline", is_present(step).alias("entered"))
     )

@@ -19,14 +19,19 @@ from pyspark.sql.types import DataType, StringType
 
 from musterline.operators.candidates import Candidates, CandidateSource
 from musterline.operators.rows import union_all
-from musterline.schemas import SEGMENT, struct
+from musterline.schemas import SEGMENT, TENANT, struct
 from musterline.session import concurrently, in_session, side_session
-from musterline.sources.scratch import from_rows, new_folder
+from musterline.sources.partitioned import PartitionedTable
+from musterline.sources.scratch import from_rows, scratch_folder
 
 # Adaptive execution replans a whole union after each of its stages, so one union of all filters
 # is slow; one job per filter pays a commit for each.
 FILTERS_PER_JOB = 6
 
+# Rewriting a table by tenant pays off from about this many rows, and this many tenants asking.
+SPLIT_FROM_ROWS = 1_000_000
+SPLIT_FROM_TENANTS = 8
+
 # What stored SQL means must not depend on who runs it.
 _SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +53,29 @@ def sql_session(spark: SparkSession, tables: Mapping[str, DataFrame]) -> SparkSe
     return session
 
 
+def filter_session(tables: Mapping[str, DataFrame], work: DataFrame) -> SparkSession:
+    """An ``sql_session`` with ``tables`` laid out for the filters of ``work``.
+
+    A filter wants one tenant's rows but has to scan all, unless the table is partitioned by tenant.
+    Big tables that are not are therefore rewritten once, when many tenants run together.
+    """
+    spark = work.sparkSession
+    if len(set(work.select(TENANT).toLocalIterator())) >= SPLIT_FROM_TENANTS:
+        split = concurrently(spark, [partial(_by_tenant, rows) for rows in tables.values()])
+        tables = dict(zip(tables, split))
+    return sql_session(spark, tables)
+
+
+def _by_tenant(rows: DataFrame) -> DataFrame:
+    is_split = any("/nonprofit_id=" in file for file in rows.inputFiles()[:1])
+    if is_split or rows.count() < SPLIT_FROM_ROWS:
+        return rows
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, f"{scratch_folder(spark)}/rows", rows.schema, TENANT)
+    table.overwrite(rows)
+    return table.read()
+
+
 def stored_filters(session: SparkSession) -> CandidateSource:
     """The candidate source that runs each segment's SQL in ``session``."""
     return lambda work, attempt: evaluate_filters(session, work)
@@ -67,7 +95,7 @@ def evaluate_filters(session: SparkSession, work: DataFrame) -> Candidates:
     the members of a union that fails are rerun one by one to find the culprit.
     """
     spark = work.sparkSession
-    evaluation = _Evaluation(session, work.schema["segment_id"].dataType, new_folder(spark, "ids"))
+    evaluation = _Evaluation(session, work.schema["segment_id"].dataType, scratch_folder(spark))
 
     groups = list(batched(filters_in_order(work), FILTERS_PER_JOB))
     while groups:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from musterline.operators.catalog import as_work, eligible_segments, select_tenants
-from musterline.operators.filters import evaluate_filters, sql_session
+from musterline.operators.filters import evaluate_filters, filter_session, sql_session
 from musterline.operators.rows import union_all
 from musterline.operators.rules import match_rules
 from musterline.schemas import (
@@ -88,7 +88,7 @@ def evaluate_stored_filters(
     definitions = read_table(spark, data_dir, DEFINITIONS)
     work = as_work(definitions.where(F.col("filter_generated_sql").isNotNull()))
     tables = {name: read_table(spark, data_dir, name) for name in FILTER_TABLES}
-    found = evaluate_filters(sql_session(spark, tables), work)
+    found = evaluate_filters(filter_session(tables, work), work)
     store(found.failures.coalesce(1), f"{work_folder(spark, work_dir)}/failed_filters")
     return found.rows
 

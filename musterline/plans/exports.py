@@ -10,6 +10,7 @@ from musterline.functions.text import clean_email
 from musterline.operators.membership import segments_by_supporter
 from musterline.operators.rows import within
 from musterline.schemas import DEFINITIONS, MEMBER, READ_COPY, SEGMENT, SUPPORTER, SUPPORTERS
+from musterline.sources.partitioned import rebalanced
 from musterline.sources.scratch import lookup, store, work_folder
 from musterline.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def export_segment_audiences(
     )
     path = f"{work_folder(spark, work_dir)}/audiences"
     (
-        audiences.hint("rebalance", *SEGMENT)
+        rebalanced(audiences, SEGMENT)
         .write.mode("overwrite")
         .options(**_CSV, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
         .option("partitionOverwriteMode", "static")

@@ -140,14 +140,14 @@ def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def stage_members(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage each row of the latest sound extracts, flagged as new and as starting a journey."""
-    changes = _latest_changes(spark, data_dir)
-    return staged_members(store(changes, f"{work_folder(spark, work_dir)}/staging/members"))
+    members = staged_members(_latest_changes(spark, data_dir))
+    return store(members, f"{work_folder(spark, work_dir)}/staging/members")
 
 
 def stage_removals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the live rows that the latest sound extracts lack, and all rows of cleared segments."""
-    leavers = _latest_changes(spark, data_dir, clear=True).where(F.col("removed_rows") > 0)
-    return staged_removals(store(leavers, f"{work_folder(spark, work_dir)}/staging/removals"))
+    removals = staged_removals(_latest_changes(spark, data_dir, clear=True))
+    return store(removals, f"{work_folder(spark, work_dir)}/staging/removals")
 
 
 def replace_membership(

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from musterline.constants import REFRESH
 from musterline.operators.candidates import CandidateSource, gather_candidates
 from musterline.operators.catalog import eligible_segments
-from musterline.operators.filters import stored_filters
+from musterline.operators.filters import filter_session, stored_filters
 from musterline.operators.membership import membership_rows
 from musterline.operators.rows import union_all, within
-from musterline.plans.run import SegmentRun, filter_session
+from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, SEGMENT
 from musterline.session import in_session
 from musterline.sources.scratch import from_rows
@@ -63,7 +63,7 @@ class NestedRun(SegmentRun):
         """The settled candidates and the outcomes of all planned segments."""
         if source is not None:
             raise ValueError("a nested run takes its candidates from stored SQL only")
-        session = filter_session(self.warehouse)
+        session = filter_session(filter_tables(self.warehouse), self.work)
 
         def evaluate(work: DataFrame, layers: list[Layer]) -> Layer:
             for table in MEMBERSHIP_COPIES:

@@ -11,16 +11,15 @@ from musterline.constants import CLEAR, DEFAULT_RUN_AT, REFRESH
 from musterline.functions.predicates import is_live
 from musterline.operators.catalog import as_work, eligible_segments, stuck_segments
 from musterline.operators.diff import feed_ids, staged_removals
-from musterline.operators.filters import sql_session, stored_filters
+from musterline.operators.filters import filter_session, sql_session, stored_filters
 from musterline.operators.membership import count_by_segment, live_members
 from musterline.operators.rows import within
 from musterline.plans.job import MissingSettings
-from musterline.plans.run import SegmentRun
+from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import (
     ACTIVITY,
     DEFINITIONS,
     DONATIONS,
-    FILTER_TABLES,
     MEMBER,
     PRIMARY_COPY,
     READ_COPY,
@@ -164,12 +163,12 @@ def consecutive_runs(
     """
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
     earlier_at = run_at - interval
-    tables = {name: warehouse.read(name) for name in FILTER_TABLES}
+    tables = filter_tables(warehouse)
     for name in (DONATIONS, ACTIVITY):
         tables[name] = tables[name].where(F.col("received_at") < earlier_at)
-    SegmentRun(warehouse, run_at=earlier_at).refresh(
-        eligible_segments(warehouse.read(DEFINITIONS)), stored_filters(sql_session(spark, tables))
-    )
+    work = eligible_segments(warehouse.read(DEFINITIONS))
+    earlier = SegmentRun(warehouse, run_at=earlier_at)
+    earlier.refresh(work, stored_filters(filter_session(tables, work)))
     return feed_ids(refresh_all(warehouse, run_at).changes)
 
 

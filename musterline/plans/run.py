@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterline.constants import FEED_OPERATIONS
@@ -18,7 +18,7 @@ from musterline.operators.batching import outgoing_batches
 from musterline.operators.candidates import CandidateSource, gather_candidates
 from musterline.operators.delivery import SEGMENT_BATCH, failed_batches, send_batches
 from musterline.operators.diff import diff_members, in_feed, staged_members, with_change_counts
-from musterline.operators.filters import sql_session, stored_filters
+from musterline.operators.filters import filter_session, stored_filters
 from musterline.operators.membership import membership_rows
 from musterline.operators.status import mark_finished, mark_processing, outcome_status
 from musterline.schemas import DEFINITIONS, FILTER_TABLES, MEMBERSHIP_COPIES, READ_COPY, SEGMENT
@@ -33,10 +33,10 @@ _TIME_FORMAT = "%Y%m%dT%H%M%S.%f%z"
 log = logging.getLogger(__name__)
 
 
-def filter_session(warehouse: Warehouse) -> SparkSession:
-    """A session for stored SQL over the warehouse's supporters, donations and activity."""
-    tables = concurrently(warehouse.spark, [partial(warehouse.read, name) for name in FILTER_TABLES])
-    return sql_session(warehouse.spark, dict(zip(FILTER_TABLES, tables)))
+def filter_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables that stored SQL may read: supporters, donations and activity."""
+    reads = [partial(warehouse.read, name) for name in FILTER_TABLES]
+    return dict(zip(FILTER_TABLES, concurrently(warehouse.spark, reads)))
 
 
 class SegmentRun:
@@ -150,7 +150,7 @@ class SegmentRun:
         self, source: CandidateSource | None, sleep: Callable[[float], None]
     ) -> tuple[DataFrame, DataFrame]:
         """The candidate rows and the outcomes that ``stage`` works from."""
-        source = source or stored_filters(filter_session(self.warehouse))
+        source = source or stored_filters(filter_session(filter_tables(self.warehouse), self.work))
         return gather_candidates(self.work, source, sleep)
 
     def new_rows(self) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from musterline.operators.extracts import (
     extract_index,
+    first_step,
+    is_present,
     number_sound_extracts,
-    presence,
     sightings,
-    spells,
+    timelines,
     transitions,
 )
 from musterline.schemas import EXTRACTS, MEMBER, SEGMENT, SUPPORTER, TENANT
@@ -24,13 +25,18 @@ def membership_history(spark: SparkSession, data_dir: str, work_dir: str | None
     ``valid_to`` is the date of the first extract without them, or null while they are still in.
     """
     sighted, calendar = _read_sightings(spark, data_dir)
+    ends = calendar.select(*SEGMENT, F.col("step").alias("end"), F.col("run_date").alias("valid_to"))
     history = (
-        spells(sighted)
-        .withColumn("end_step", F.col("last_step") + 1)
-        .join(_dates(calendar, "first_step", "valid_from"), [*SEGMENT, "first_step"])
-        .join(_dates(calendar, "end_step", "valid_to"), [*SEGMENT, "end_step"], "left")
-        .withColumn("extract_count", F.col("end_step") - F.col("first_step"))
-        .select(*MEMBER, "valid_from", "valid_to", "extract_count")
+        transitions(sighted, calendar)
+        .where("entered")
+        .withColumn("end", first_step("0", since=F.col("step")))
+        .join(ends, [*SEGMENT, "end"], "left")
+        .select(
+            *MEMBER,
+            F.col("run_date").alias("valid_from"),
+            "valid_to",
+            (F.col("end") - F.col("step")).alias("extract_count"),
+        )
     )
     return store(history, f"{work_folder(spark, work_dir)}/membership_history")
 
@@ -38,29 +44,21 @@ def membership_history(spark: SparkSession, data_dir: str, work_dir: str | None
 def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of those who first joined a segment on one date are in it on each later date."""
     sighted, calendar = _read_sightings(spark, data_dir)
-    cohort = [*SEGMENT, "cohort_step"]
-    retained_by_step = (
-        presence(sighted)
-        .select(*SEGMENT, F.col("seen")[0].alias("cohort_step"), F.explode("seen").alias("step"))
-        .groupBy(*cohort, "step")
-        .count()
-        .groupBy(cohort)
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "count"))).alias("counts"))
+    cohorts = calendar.select(
+        *SEGMENT, F.col("step").alias("joined"), F.col("run_date").alias("cohort_date")
     )
-    size = F.try_element_at("counts", "cohort_step")
-    retained = F.coalesce(F.try_element_at("counts", "step"), F.lit(0))
+    still_in = F.when(is_present(F.col("step")), F.col("count")).otherwise(0)
     return (
-        retained_by_step.join(_dates(calendar, "cohort_step", "cohort_date"), cohort)
+        timelines(sighted, calendar)
+        .groupBy(*SEGMENT, "timeline")
+        .count()
+        .withColumn("joined", first_step("1"))
+        .join(cohorts, [*SEGMENT, "joined"])
         .join(calendar, SEGMENT)
-        .where(F.col("step") >= F.col("cohort_step"))
-        .select(
-            *SEGMENT,
-            "cohort_date",
-            "run_date",
-            size.alias("cohort_size"),
-            retained.alias("retained"),
-            (retained / size).alias("share"),
-        )
+        .where(F.col("step") >= F.col("joined"))
+        .groupBy(*SEGMENT, "cohort_date", "run_date")
+        .agg(F.sum("count").alias("cohort_size"), F.sum(still_in).alias("retained"))
+        .withColumn("share", F.col("retained") / F.col("cohort_size"))
     )
 
 
@@ -93,7 +91,3 @@ def _read_sightings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     extracts = read_table(spark, data_dir, EXTRACTS)
     calendar = lookup(number_sound_extracts(extract_index(extracts)))
     return sightings(extracts, calendar), calendar
-
-
-def _dates(calendar: DataFrame, step: str, date: str) -> DataFrame:
-    return calendar.select(*SEGMENT, F.col("step").alias(step), F.col("run_date").alias(date))

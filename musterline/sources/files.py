@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent`` that is removed again when the application ends."""
+    path = f"{parent}/scratch-{uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -8,18 +8,33 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from musterline.session import in_session, side_session
 from musterline.sources import files
 from musterline.sources.scratch import from_rows
 
+# Opening a file costs more than filling a small one, so even few rows are shared among all cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
+
+def rebalanced(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``rows`` arranged for a partitioned write: together by partition, but hot ones split."""
+    session = side_session(rows.sparkSession, _WRITE_SETTINGS)
+    return in_session(session, rows).hint("rebalance", *partition_by)
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Hive-style Parquet at ``path``, readable by any engine."""
+    """Plain Hive-style Parquet at ``path``, readable by any engine.
+
+    ``rebalance`` shuffles the rows of a write so that a small partition gets one file and a huge
+    one many tasks. Turn it off where a write touches only a partition or two.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: list[str]
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -50,11 +65,11 @@ class PartitionedTable:
         return reader.parquet(self.path)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a huge one over many tasks.
+        rows = rows.select(self.schema.names)
+        if self.rebalance:
+            rows = rebalanced(rows, self.partition_by)
         (
-            rows.select(self.schema.names)
-            .hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy(*self.partition_by)
             .parquet(self.path)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from musterline.sources import files
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -28,14 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/musterline/{label}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder for files that only this application needs."""
+    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/musterline")
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job keeps what it writes: ``work_dir``, or else a new shared folder."""
-    return work_dir.rstrip("/") if work_dir else new_folder(spark, "work")
+    if work_dir:
+        return work_dir.rstrip("/")
+    return f"{shared_folder(spark)}/musterline/work-{uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -46,7 +50,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into files that outlive any executor and tell Spark their size."""
-    return store(rows, new_folder(rows.sparkSession, "scratch"))
+    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def lookup(rows: DataFrame) -> DataFrame:

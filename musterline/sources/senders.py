@@ -10,11 +10,10 @@ from __future__ import annotations
 import sys
 import time
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Future
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, field
 from http.client import HTTPSConnection
-from threading import Thread
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -140,6 +139,7 @@ class Courier:
         self.sender = sender
         self.policy = policy
         self.halted: set[Any] = set()
+        self._line = ThreadPoolExecutor(1)
 
     def send_all(self, batches: Sequence[Mapping[str, Any]]) -> list[Receipt]:
         """One receipt per batch. Failed batches wait together, so an outage costs each wait once."""
@@ -171,17 +171,13 @@ class Courier:
             return Receipt(attempt, False, waited, None, repr(error))
 
     def _reply_in_time(self, request: Request) -> Reply:
-        """Call the sender on a thread of its own, so the limit holds even if it ignores it."""
-        reply: Future[Reply] = Future()
-
-        def call() -> None:
-            try:
-                reply.set_result(self.sender(request))
-            except Exception as error:
-                reply.set_exception(error)
-
-        Thread(target=call, daemon=True).start()
-        return reply.result(request.timeout)
+        """Call the sender on another thread, so the limit holds even if it ignores it."""
+        call = self._line.submit(self.sender, request)
+        try:
+            return call.result(request.timeout)
+        finally:
+            if not call.done():
+                self._line = ThreadPoolExecutor(1)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

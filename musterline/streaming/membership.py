@@ -53,7 +53,8 @@ class MembershipStream(StreamJob):
     def pieces(self) -> PartitionedTable:
         """What each batch brought of each extract, with repeats counted."""
         schema = StructType.fromDDL(f"{_MEMBER}, copies bigint, run_date date, batch bigint")
-        return PartitionedTable(self.spark, f"{self.folder}/pieces", schema, ["run_date", "batch"])
+        path = f"{self.folder}/pieces"
+        return PartitionedTable(self.spark, path, schema, ["run_date", "batch"], rebalance=False)
 
     @cached_property
     def index(self) -> KeyedTable:
@@ -110,7 +111,7 @@ class NewMemberStream(StreamJob):
     def feed(self) -> PartitionedTable:
         """The announcements of each batch."""
         schema = StructType.fromDDL(f"{_MEMBER}, journey_triggered boolean, batch bigint")
-        return PartitionedTable(self.spark, f"{self.folder}/feed", schema, ["batch"])
+        return PartitionedTable(self.spark, f"{self.folder}/feed", schema, ["batch"], rebalance=False)
 
     def source(self, session: SparkSession) -> DataFrame:
         return stream_table(session, self.data_dir, EXTRACTS)
