@@ -54,6 +54,8 @@ def score_giving_propensity(
         "log_gifts_last_year": F.log1p("gifts_last_year"),
         "log_gifts_last_quarter": F.log1p("gifts_last_quarter"),
         "log_actions_last_month": F.log1p("actions_last_month"),
+        "log_days_known": F.coalesce(F.log(F.date_diff("as_of", utc_date("created_at"))), F.lit(0)),
+        "undated": F.isnull("created_at").cast("int"),
     }
     examples = (
         with_behaviour(population, donations, read_table(spark, data_dir, ACTIVITY))

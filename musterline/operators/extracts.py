@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.constants import CLEAR, REFRESH
+from musterline.functions.predicates import is_empty_list
+from musterline.operators.diff import diff_members
 from musterline.operators.rows import within
 from musterline.schemas import EXTRACT, MEMBER, SEGMENT
+from musterline.sources.scratch import lookup
 
 _WORD = 64
 
@@ -27,7 +31,42 @@ def latest_extracts(extracts: DataFrame) -> DataFrame:
 
 def extract_rows(extracts: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of the ``chosen`` extracts as candidates, repeats kept."""
-    return within(extracts, chosen, EXTRACT).select(MEMBER)
+    return within(extracts, chosen.where(F.isnotnull("run_date")), EXTRACT).select(MEMBER)
+
+
+def extract_work(extracts: DataFrame, definitions: DataFrame, clear: bool = False) -> DataFrame:
+    """Each extracted segment's latest ``run_date``, ``failed``, ``prior_status`` and ``mode``.
+
+    Segments need not be defined or eligible. With ``clear``, a segment whose rule list is empty
+    is cleared instead, whether it has extracts or not.
+    """
+    defined = definitions.select(
+        "nonprofit_id",
+        F.col("segments_id").alias("segment_id"),
+        F.col("status").alias("prior_status"),
+        (is_empty_list() & F.lit(clear)).alias("cleared"),
+    )
+    cleared = F.col("cleared").eqNullSafe(True)
+    return lookup(
+        latest_extracts(extracts)
+        .join(defined, SEGMENT, "full" if clear else "left")
+        .where(cleared | F.col("run_date").isNotNull())
+        .select(
+            *SEGMENT,
+            F.when(~cleared, F.col("run_date")).alias("run_date"),
+            (~cleared & F.col("failed")).alias("failed"),
+            "prior_status",
+            F.when(cleared, CLEAR).otherwise(REFRESH).alias("mode"),
+        )
+    )
+
+
+def latest_changes(
+    extracts: DataFrame, previous: DataFrame, definitions: DataFrame, clear: bool = False
+) -> DataFrame:
+    """The changes that each segment's latest extract, if sound, makes to ``previous`` members."""
+    sound = extract_work(extracts, definitions, clear).where(~F.col("failed"))
+    return diff_members(extract_rows(extracts, sound), previous, sound)
 
 
 def number_sound_extracts(index: DataFrame) -> DataFrame:

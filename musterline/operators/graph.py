@@ -6,8 +6,12 @@ scans, which is the form in which adaptive execution can split a hot key over ma
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +20,18 @@ from musterline.schemas import MEMBER, SEGMENT, TENANT
 from musterline.session import concurrently
 from musterline.sources.scratch import materialize
 
+# Bounds what a task holds at once: two million links at Arrow's default of 10,000 per chunk.
+CHUNKS_PER_CONTRACTION = 200
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire ``links`` from ``high`` to ``low`` until each node points at its component's lowest.
 
-    That lowest node has no row of its own. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add links.
+    That lowest node has no row of its own. Each task first contracts the links that it holds, so
+    it pays to bring related links together. What still spans tasks is finished by the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = materialize(_contract_within_tasks(links).distinct())
     while True:
         lowest = materialize(_lowest_neighbours(links))
         if _are_stars(links, lowest):
@@ -32,6 +40,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_small_star(links, materialize(_lowest_neighbours(links))))
 
 
+def _contract_within_tasks(links: DataFrame) -> DataFrame:
+    def contract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(chunks, CHUNKS_PER_CONTRACTION):
+            ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(some).columns])
+            nodes, index = np.unique(ends, return_inverse=True)
+            left, right = np.split(index, 2)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                roots = np.sort([root[left], root[right]], axis=0)
+                np.minimum.at(root, roots[1], roots[0])
+                while (root != root[root]).any():
+                    root = root[root]
+            linked = nodes != nodes[root]
+            yield pa.record_batch({"high": nodes[linked], "low": nodes[root][linked]})
+
+    links = links.select("high", "low")
+    return links.mapInArrow(contract, links.schema)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("high").alias("node")).agg(
         F.min("low").alias("lowest"), F.count("*").alias("lower_neighbours")

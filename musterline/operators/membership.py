@@ -55,3 +55,32 @@ def first_created(among: Column) -> Column:
         "created_by",
     )
     return F.min(F.when(among, ordered))
+
+
+def merge_members(candidates: DataFrame, previous: DataFrame, run_at: datetime) -> DataFrame:
+    """One membership row, with its ``action``, per supporter who is a candidate or had a row."""
+    both = candidates.withColumn("old", F.lit(False)).unionByName(
+        previous.withColumn("old", F.lit(True)), allowMissingColumns=True
+    )
+    old = F.col("old")
+    merged = both.groupBy(MEMBER).agg(
+        F.bool_or(~old).alias("wanted"),
+        F.bool_or(old & is_live()).alias("was_live"),
+        first_created(old).alias("first"),
+    )
+    wanted, was_live = F.col("wanted"), F.col("was_live")
+    joins_now = wanted & ~was_live
+    action = (
+        F.when(wanted & was_live, "kept")
+        .when(wanted & F.col("first").isNotNull(), "revived")
+        .when(wanted, "inserted")
+        .when(was_live, "left")
+        .otherwise("gone")
+    )
+    return merged.select(
+        *MEMBER,
+        action.alias("action"),
+        F.when(joins_now, run_at).otherwise(F.col("first.created_at")).alias("created_at"),
+        F.when(joins_now, WRITER_TAG).otherwise(F.col("first.created_by")).alias("created_by"),
+        (~wanted).alias("deleted"),
+    )

@@ -18,18 +18,32 @@ from pyspark.sql import functions as F
 
 from musterline.sources.scratch import lookup, materialize
 
-HOT_GROUP_ROWS = 100_000
-_SAMPLED_PER_HOT_GROUP = 100
+MIN_HOT_ROWS = 50_000
+_SAMPLED_PER_HOT_GROUP = 200
 
 
 def split_hot(rows: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of groups above about ``HOT_GROUP_ROWS``, if any."""
-    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / HOT_GROUP_ROWS)
+    """The rows of ordinary groups, and those of hot groups if there are any.
+
+    A group is hot if it is larger than one task's fair share, so there are hardly more of them
+    than shuffle partitions.
+    """
+    total = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(MIN_HOT_ROWS, total // partitions)
+    return (rows, None) if total <= limit else split_above(rows, group, limit)
+
+
+def split_above(
+    rows: DataFrame, group: list[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups of up to about ``limit`` rows, and those of larger ones if there are any."""
+    fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / limit)
     sampled = rows.select(group).sample(fraction, seed=0).groupBy(group).count()
-    hot = lookup(sampled.where(F.col("count") > HOT_GROUP_ROWS * fraction).select(group))
-    if hot.isEmpty():
+    large = lookup(sampled.where(F.col("count") > limit * fraction).select(group))
+    if large.isEmpty():
         return rows, None
-    return rows.join(hot, group, "left_anti"), rows.join(hot, group, "left_semi")
+    return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:

@@ -33,10 +33,10 @@ _TEST = ["kind", "values", "since", "least", "cents"]
 
 
 def match_rules(
-    definitions: DataFrame, supporters: DataFrame, donations: DataFrame, activity: DataFrame
+    rules: DataFrame, supporters: DataFrame, donations: DataFrame, activity: DataFrame
 ) -> DataFrame:
-    """One row per segment with a valid rule list and supporter for whom all its rules hold."""
-    rules = lookup(_number_tests(parse_rules(definitions)))
+    """One row per segment and supporter of its tenant for whom all its parsed ``rules`` hold."""
+    rules = lookup(_number_tests(rules))
     tests = lookup(_tests(rules))
     passed = (
         _passed_by_traits(supporters, tests)
@@ -54,8 +54,8 @@ def match_rules(
     )
 
 
-def parse_rules(definitions: DataFrame) -> DataFrame:
-    """One typed row per rule of each definition whose list is an array of valid rules only."""
+def parse_rules(work: DataFrame) -> DataFrame:
+    """One typed row per rule of each work item whose list is an array of valid rules only."""
     # The parser stops after the first JSON value; the sentinel is lost if text follows the list.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "list", F.lit(",0]")))
     parts = F.try_variant_get(wrapped, "$", "array<variant>")
@@ -68,7 +68,7 @@ def parse_rules(definitions: DataFrame) -> DataFrame:
         "cents": _field("cents", "BIGINT", "bigint"),
     }
     rules = (
-        definitions.select(*TENANT, F.col("segments_id").alias("segment_id"), F.explode(listed).alias("rule"))
+        work.select(*SEGMENT, F.explode(listed).alias("rule"))
         .withColumn("kind", _field("kind", "STRING", "string"))
         .select(
             *SEGMENT,

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions.times import micros
-from musterline.operators.ordered import last_before, split_hot
+from musterline.operators.ordered import last_before, split_above
 from musterline.operators.requests import REQUEST_ORDER
 from musterline.operators.rows import union_all
 from musterline.sources.scratch import lookup, materialize
 
+MAX_FOLDED_ROWS = 10_000
+
 
 def throttle(requests: DataFrame, group: list[str], rest: timedelta) -> DataFrame:
     """Add ``blocked_by``: the group's last allowed request, if it is less than ``rest`` ago.
@@ -21,7 +23,7 @@ def throttle(requests: DataFrame, group: list[str], rest: timedelta) -> DataFram
     The few that are too big to collect are stepped through together, one allowed request per
     pass, which takes at most one pass per ``rest`` that the log covers.
     """
-    ordinary, hot = split_hot(requests, group)
+    ordinary, hot = split_above(requests, group, MAX_FOLDED_ROWS)
     decided = _fold(ordinary, group, micros(rest))
     if hot is None:
         return decided

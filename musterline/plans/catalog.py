@@ -13,7 +13,6 @@ from pyspark.sql.types import TimestampType
 from musterline.operators.catalog import as_work, eligible_segments, select_tenants
 from musterline.operators.filters import evaluate_filters, filter_session, sql_session
 from musterline.operators.rows import union_all
-from musterline.operators.rules import match_rules
 from musterline.schemas import (
     CONTROL,
     DEFINITIONS,
@@ -93,12 +92,6 @@ def evaluate_stored_filters(
     return found.rows
 
 
-def evaluate_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members of every segment with a valid rule list, in one pass over each table."""
-    read = partial(read_table, spark, data_dir)
-    return match_rules(read(DEFINITIONS), *map(read, FILTER_TABLES))
-
-
 def import_warehouse_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

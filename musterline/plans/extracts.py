@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from musterline.constants import (
     ADDED,
-    CLEAR,
     DEFAULT_CACHE_HOST,
     DEFAULT_RUN_AT,
     INSERT,
@@ -18,9 +17,7 @@ from musterline.constants import (
     REFRESH,
     REMOVE,
     REMOVED,
-    WRITER_TAG,
 )
-from musterline.functions.predicates import is_empty_list, is_live
 from musterline.operators.batching import batch_ids, outgoing_batches
 from musterline.operators.candidates import Candidates
 from musterline.operators.catalog import as_work
@@ -31,8 +28,13 @@ from musterline.operators.diff import (
     staged_removals,
     with_change_counts,
 )
-from musterline.operators.extracts import extract_rows, latest_extracts
-from musterline.operators.membership import count_by_segment, first_created, membership_rows
+from musterline.operators.extracts import (
+    extract_rows,
+    extract_work,
+    latest_changes,
+    latest_extracts,
+)
+from musterline.operators.membership import count_by_segment, membership_rows, merge_members
 from musterline.operators.rows import within
 from musterline.operators.status import outcome_status
 from musterline.plans.run import SegmentRun, replace_in_both
@@ -51,43 +53,10 @@ from musterline.schemas import (
 from musterline.session import concurrently
 from musterline.sources.scratch import lookup, materialize, store, work_folder
 from musterline.sources.senders import no_wait
-from musterline.sources.tables import read_table
+from musterline.sources.tables import read_table, read_tables
 from musterline.sources.warehouse import ParquetWarehouse
 
 
-def extract_work(extracts: DataFrame, definitions: DataFrame, clear: bool = False) -> DataFrame:
-    """Each extracted segment's latest ``run_date``, ``failed``, ``prior_status`` and ``mode``.
-
-    Segments need not be defined or eligible. With ``clear``, a segment whose rule list is empty
-    is cleared instead, whether it has extracts or not.
-    """
-    defined = definitions.select(
-        "nonprofit_id",
-        F.col("segments_id").alias("segment_id"),
-        F.col("status").alias("prior_status"),
-        (is_empty_list() & F.lit(clear)).alias("cleared"),
-    )
-    cleared = F.col("cleared").eqNullSafe(True)
-    return lookup(
-        latest_extracts(extracts)
-        .join(defined, SEGMENT, "full" if clear else "left")
-        .where(cleared | F.col("run_date").isNotNull())
-        .select(
-            *SEGMENT,
-            F.when(~cleared, F.col("run_date")).alias("run_date"),
-            (~cleared & F.col("failed")).alias("failed"),
-            "prior_status",
-            F.when(cleared, CLEAR).otherwise(REFRESH).alias("mode"),
-        )
-    )
-
-
-def extract_changes(extracts: DataFrame, previous: DataFrame, work: DataFrame) -> DataFrame:
-    """The changes that the sound items of ``work`` make to the ``previous`` membership."""
-    sound = work.where(~F.col("failed"))
-    return diff_members(_candidates(extracts, sound), previous, sound)
-
-
 def cache_batches(
     extracts: DataFrame, previous: DataFrame, cache_host: str = DEFAULT_CACHE_HOST
 ) -> DataFrame:
@@ -96,8 +65,8 @@ def cache_batches(
     Ids keep their type throughout, so 38-digit decimals lose no digit.
     """
     unknown_status = {"prior_status": F.lit(None).cast("string"), "mode": F.lit(REFRESH)}
-    work = lookup(latest_extracts(extracts).withColumns(unknown_status))
-    changes = _stored_without_stayers(extract_changes(extracts, previous, work))
+    sound = lookup(latest_extracts(extracts).where(~F.col("failed")).withColumns(unknown_status))
+    changes = _stored_without_stayers(diff_members(extract_rows(extracts, sound), previous, sound))
     operation = F.when(F.col("is_new_supporter"), INSERT).otherwise(REMOVE)
     batches = outgoing_batches(changes.withColumn("operation", operation), cache_host)
     return batches.withColumn("feed", F.when(F.col("operation") == INSERT, ADDED).otherwise(REMOVED))
@@ -163,7 +132,7 @@ def replace_membership(
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
     extracts = warehouse.read(EXTRACTS)
     sound = extract_work(extracts, warehouse.read(DEFINITIONS), clear=True).where(~F.col("failed"))
-    replace_in_both(warehouse, membership_rows(_candidates(extracts, sound), run_at), sound)
+    replace_in_both(warehouse, membership_rows(extract_rows(extracts, sound), run_at), sound)
     return warehouse.read(PRIMARY_COPY)
 
 
@@ -181,7 +150,7 @@ def merge_membership(
     extracts = warehouse.read(EXTRACTS)
     sound = lookup(latest_extracts(extracts).where(~F.col("failed")))
     previous = within(warehouse.read(READ_COPY), sound, SEGMENT)
-    merged = materialize(_merge(extract_rows(extracts, sound), previous, run_at))
+    merged = materialize(merge_members(extract_rows(extracts, sound), previous, run_at))
     warehouse.replace_segments(READ_COPY, merged, sound)
     return merged.select(*MEMBER, "action", "created_at", "deleted")
 
@@ -191,7 +160,7 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = read_table(spark, data_dir, EXTRACTS)
     work = extract_work(extracts, read_table(spark, data_dir, DEFINITIONS))
     # A failed segment is compared with no candidates, only so that its members get counted.
-    candidates = _candidates(extracts, work.where(~F.col("failed")))
+    candidates = extract_rows(extracts, work.where(~F.col("failed")))
     changes = diff_members(candidates, read_table(spark, data_dir, READ_COPY), work)
     before = F.col("members") - F.col("added_ids") + F.col("removed_ids")
     return with_change_counts(work, changes).select(
@@ -256,44 +225,9 @@ def retry_snapshot_conflicts(
     )
 
 
-def _candidates(extracts: DataFrame, sound: DataFrame) -> DataFrame:
-    return extract_rows(extracts, sound.where(F.col("mode") == REFRESH))
-
-
 def _latest_changes(spark: SparkSession, data_dir: str, clear: bool = False) -> DataFrame:
-    read = partial(read_table, spark, data_dir)
-    work = extract_work(read(EXTRACTS), read(DEFINITIONS), clear)
-    return extract_changes(read(EXTRACTS), read(READ_COPY), work)
+    return latest_changes(*read_tables(spark, data_dir, EXTRACTS, READ_COPY, DEFINITIONS), clear)
 
 
 def _stored_without_stayers(changes: DataFrame) -> DataFrame:
     return materialize(changes.where(F.col("is_new_supporter") | (F.col("removed_rows") > 0)))
-
-
-def _merge(candidates: DataFrame, previous: DataFrame, run_at: datetime) -> DataFrame:
-    """One membership row, with its ``action``, per supporter who is a candidate or had a row."""
-    both = candidates.withColumn("old", F.lit(False)).unionByName(
-        previous.withColumn("old", F.lit(True)), allowMissingColumns=True
-    )
-    old = F.col("old")
-    merged = both.groupBy(MEMBER).agg(
-        F.bool_or(~old).alias("wanted"),
-        F.bool_or(old & is_live()).alias("was_live"),
-        first_created(old).alias("first"),
-    )
-    wanted, was_live = F.col("wanted"), F.col("was_live")
-    joins_now = wanted & ~was_live
-    action = (
-        F.when(wanted & was_live, "kept")
-        .when(wanted & F.col("first").isNotNull(), "revived")
-        .when(wanted, "inserted")
-        .when(was_live, "left")
-        .otherwise("gone")
-    )
-    return merged.select(
-        *MEMBER,
-        action.alias("action"),
-        F.when(joins_now, run_at).otherwise(F.col("first.created_at")).alias("created_at"),
-        F.when(joins_now, WRITER_TAG).otherwise(F.col("first.created_by")).alias("created_by"),
-        (~wanted).alias("deleted"),
-    )

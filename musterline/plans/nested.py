@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.constants import REFRESH
+from musterline.functions.predicates import holds
 from musterline.operators.candidates import CandidateSource, gather_candidates
 from musterline.operators.catalog import eligible_segments
-from musterline.operators.filters import filter_session, stored_filters
+from musterline.operators.filters import filter_session, filters_in_order, stored_filters
 from musterline.operators.membership import membership_rows
 from musterline.operators.rows import union_all, within
 from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, SEGMENT
 from musterline.session import in_session
-from musterline.sources.scratch import from_rows
+from musterline.sources.scratch import from_rows, lookup, materialize
 from musterline.sources.warehouse import Warehouse
 
 MAX_PASSES = 100
@@ -60,64 +61,93 @@ class NestedRun(SegmentRun):
     """
 
     def gather(self, source: CandidateSource | None, sleep: Callable[[float], None]) -> Layer:
-        """The settled candidates and the outcomes of all planned segments."""
-        if source is not None:
-            raise ValueError("a nested run takes its candidates from stored SQL only")
-        session = filter_session(filter_tables(self.warehouse), self.work)
-
-        def evaluate(work: DataFrame, layers: list[Layer]) -> Layer:
-            for table in MEMBERSHIP_COPIES:
-                in_session(session, self._overlay(table, layers)).createOrReplaceTempView(table)
-            return gather_candidates(work, stored_filters(session), sleep)
+        """The settled candidates and the outcomes of all planned segments.
 
-        nested = self._nested_filters()
-        settled = [evaluate(self.work.join(self._keys(nested), SEGMENT, "left_anti"), [])]
-        current: list[Layer] = []
-        for ready in dependency_order(nested):
-            current.append(evaluate(self._work_of(ready), settled + current))
-
-        moving, states = set(nested), []
+        A ``source`` stands in for the plain filters only.
+        """
+        session = filter_session(filter_tables(self.warehouse), self.work)
+        reads_membership = F.col("filter_generated_sql").rlike(_mention(*MEMBERSHIP_COPIES))
+        is_nested = holds(reads_membership) & (F.col("mode") == REFRESH)
+        plain_source = source or stored_filters(session)
+        plain = gather_candidates(self.work.where(~is_nested), plain_source, sleep)
+        nesting = _Nesting(self, session, self.work.where(is_nested), plain, sleep)
+        return _merge([plain, *nesting.settle(nesting.first_pass())])
+
+
+class _Nesting:
+    """The nested filters of a run, and the membership tables as they are to see them."""
+
+    def __init__(
+        self,
+        run: SegmentRun,
+        session: SparkSession,
+        work: DataFrame,
+        plain: Layer,
+        sleep: Callable[[float], None],
+    ) -> None:
+        self.run = run
+        self.session = session
+        self.work = lookup(work)
+        self.sleep = sleep
+        self.filters = {
+            (item.nonprofit_id, item.segment_id): item.filter_generated_sql
+            for item in filters_in_order(self.work)
+        }
+        # The rows of all other segments are the same in every pass, so they are stored once.
+        self.fixed_rows = {
+            table: materialize(self._published(table, [plain]).join(work, SEGMENT, "left_anti"))
+            for table in MEMBERSHIP_COPIES
+            if any(re.search(_mention(table), sql) for sql in self.filters.values())
+        }
+
+    def first_pass(self) -> list[Layer]:
+        """Evaluate each filter once, in dependency order."""
+        layers: list[Layer] = []
+        for ready in dependency_order(self.filters):
+            layers.append(self._evaluate(ready, layers))
+        return layers
+
+    def settle(self, current: list[Layer]) -> list[Layer]:
+        """Evaluate the filters on their own results until those stay the same."""
+        moving, failed, states = set(self.filters), [], []
         while moving:
             states.append(_fingerprints(current))
             if len(states) > 1 and states[-1] == states[-2]:
                 break
             if restless := _restless(states):
-                settled.append(self._failed(restless, current))
+                failed.append(_as_unsettled(self._part(restless, current)))
                 moving, states = moving - restless, []
                 current = [self._part(moving, current)]
-            current = [evaluate(self._work_of(moving), settled + current)]
-        return _merge(settled + current)
-
-    def _nested_filters(self) -> dict[Segment, str]:
-        reads_membership = F.col("filter_generated_sql").rlike(rf"(?i)\b({'|'.join(MEMBERSHIP_COPIES)})\b")
-        nested = self.work.where((F.col("mode") == REFRESH) & reads_membership)
-        texts = nested.select(*SEGMENT, "filter_generated_sql").toLocalIterator()
-        return {(tenant, segment): sql for tenant, segment, sql in texts}
-
-    def _overlay(self, table: str, layers: list[Layer]) -> DataFrame:
-        """The membership table as it would be after publishing ``layers``."""
-        stored = self.warehouse.read(table)
+            current = [self._evaluate(moving, current)]
+        return failed + current
+
+    def _evaluate(self, segments: set[Segment], layers: list[Layer]) -> Layer:
+        for table, fixed in self.fixed_rows.items():
+            changing = materialize(within(self._published(table, layers), self.work, SEGMENT))
+            in_session(self.session, changing.unionByName(fixed)).createOrReplaceTempView(table)
+        work = self._of(segments, self.work)
+        return gather_candidates(work, stored_filters(self.session), self.sleep)
+
+    def _published(self, table: str, layers: list[Layer]) -> DataFrame:
+        """A membership table as it would be after publishing ``layers``."""
+        stored = self.run.warehouse.read(table)
         if not layers:
             return stored
         rows, outcomes = _merge(layers)
         untouched = stored.join(outcomes.where(~F.col("failed")), SEGMENT, "left_anti")
-        return membership_rows(rows, self.run_at).unionByName(untouched)
-
-    def _failed(self, segments: set[Segment], layers: list[Layer]) -> Layer:
-        rows, outcomes = self._part(segments, layers)
-        failure = {"failed": F.lit(True), "error_details": F.lit(UNSETTLED_ERROR)}
-        return rows.limit(0), outcomes.withColumns(failure)
+        return membership_rows(rows, self.run.run_at).unionByName(untouched)
 
     def _part(self, segments: set[Segment], layers: list[Layer]) -> Layer:
         rows, outcomes = _merge(layers)
-        keys = self._keys(segments)
-        return within(rows, keys, SEGMENT), within(outcomes, keys, SEGMENT)
+        return self._of(segments, rows), self._of(segments, outcomes)
+
+    def _of(self, segments: set[Segment], rows: DataFrame) -> DataFrame:
+        keys = from_rows(self.run.spark, segments, self.work.select(SEGMENT).schema)
+        return within(rows, keys, SEGMENT)
 
-    def _work_of(self, segments: set[Segment]) -> DataFrame:
-        return within(self.work, self._keys(segments), SEGMENT)
 
-    def _keys(self, segments: Collection[Segment]) -> DataFrame:
-        return from_rows(self.spark, segments, self.work.select(SEGMENT).schema)
+def _mention(*tables: str) -> str:
+    return rf"(?i)\b({'|'.join(tables)})\b"
 
 
 def _merge(layers: list[Layer]) -> Layer:
@@ -125,10 +155,17 @@ def _merge(layers: list[Layer]) -> Layer:
     return union_all(rows), union_all(outcomes)
 
 
+def _as_unsettled(layer: Layer) -> Layer:
+    rows, outcomes = layer
+    failure = {"failed": F.lit(True), "error_details": F.lit(UNSETTLED_ERROR)}
+    return rows.limit(0), outcomes.withColumns(failure)
+
+
 def _fingerprints(layers: list[Layer]) -> frozenset[tuple]:
-    """The size and an order-free hash of each segment's set of members."""
-    members = _merge(layers)[0].distinct()
-    summary = members.groupBy(SEGMENT).agg(F.count("*"), F.bit_xor(F.xxhash64("supporter_id")))
+    """The size and an order-free hash of each segment's set of members, and whether it failed."""
+    rows, outcomes = _merge(layers)
+    sets = rows.distinct().groupBy(SEGMENT).agg(F.count("*"), F.bit_xor(F.xxhash64("supporter_id")))
+    summary = outcomes.select(*SEGMENT, "failed").join(sets, SEGMENT, "left")
     return frozenset(map(tuple, summary.collect()))
 
 

@@ -126,14 +126,7 @@ def resend_failed_changes(
     batches = _answered_batches(spark, data_dir, CACHE_OPERATIONS)
     last = last_request_per_member(batches, "operation", "got_through")
     lost = materialize(last.where(~F.col("got_through")).select(*MEMBER, "operation", "request_id"))
-    receipts = send_batches(
-        outgoing_batches(lost, services.cache_host),
-        SEGMENT_BATCH,
-        f"resend-{uuid4().hex}",
-        services.cache_sender,
-        services.cache_policy,
-    )
-    store(receipts, f"{work_folder(spark, work_dir)}/resend_receipts")
+    _send_to_cache(lost, services, f"{work_folder(spark, work_dir)}/resend_receipts")
     return lost
 
 
@@ -156,6 +149,27 @@ def batch_member_ids(spark: SparkSession, data_dir: str, batch_size: int = 25) -
     return batch_ids(members, SEGMENT, batch_size)
 
 
+def refill_cache(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, services: Services = DRY_RUN
+) -> DataFrame:
+    """Send all live members to a cache that has lost them; returns each tenant's totals.
+
+    No journey starts. The receipts go to ``refill_receipts``.
+    """
+    members = materialize(live_members(read_table(spark, data_dir, READ_COPY)))
+    inserts = members.withColumn("operation", F.lit(INSERT))
+    path = f"{work_folder(spark, work_dir)}/refill_receipts"
+    return total_receipts(_send_to_cache(inserts, services, path))
+
+
+def _send_to_cache(changes: DataFrame, services: Services, receipts_path: str) -> DataFrame:
+    batches = outgoing_batches(changes, services.cache_host)
+    receipts = send_batches(
+        batches, SEGMENT_BATCH, uuid4().hex, services.cache_sender, services.cache_policy
+    )
+    return store(receipts, receipts_path)
+
+
 def _answered_batches(spark: SparkSession, data_dir: str, operations: tuple[str, ...]) -> DataFrame:
     requests = parse_requests(read_table(spark, data_dir, REQUESTS), operations)
     return with_first_success(request_batches(requests), read_table(spark, data_dir, REPLIES))

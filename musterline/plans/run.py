@@ -162,8 +162,8 @@ class SegmentRun:
         return mark_finished(self.outcomes, self.run_at)
 
     def summary(self) -> DataFrame:
-        """Each outcome with its final ``status`` and the counts of its changes."""
-        return with_change_counts(self.outcomes.select("*", outcome_status()), self.changes)
+        """Each segment's final ``status``, the sizes of its feeds and its staged ``members``."""
+        return with_change_counts(self.outcomes.select(*SEGMENT, outcome_status()), self.changes)
 
     def was_sent(self, feed: str) -> bool:
         """Whether the feed has receipts."""

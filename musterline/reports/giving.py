@@ -6,7 +6,7 @@ hot key in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.functions.times import floor_div, utc_date
@@ -17,13 +17,13 @@ from musterline.schemas import DONATIONS, READ_COPY, SEGMENT, SUPPORTER, TENANT
 from musterline.sources.scratch import lookup, materialize
 from musterline.sources.tables import read_table
 
-TIERS = 5
+TIERS = (1, 2, 3, 4, 5)
 PERCENTILES = (50, 90, 99)
 
 
 def segment_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Givers, gifts and cents of each segment's current members per month, also per member."""
-    members = live_members(read_table(spark, data_dir, READ_COPY))
+    members = materialize(live_members(read_table(spark, data_dir, READ_COPY)))
     monthly = (
         distinct_gifts(read_table(spark, data_dir, DONATIONS), "donated_at", "amount_cents")
         .groupBy(*SUPPORTER, F.trunc(utc_date("donated_at"), "month").alias("month_start"))
@@ -37,7 +37,7 @@ def segment_giving(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("gifts").alias("gifts"),
             F.sum("total_cents").alias("total_cents"),
         )
-        .join(count_by_segment(members.dropna(), "members"), SEGMENT)
+        .join(count_by_segment(members, "members"), SEGMENT)
         .withColumn("cents_per_member", F.col("total_cents") / F.col("members"))
         .drop("members")
     )
@@ -61,25 +61,20 @@ def giving_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*TENANT, "measure", "value")
         .agg(F.count("*").alias("weight"))
     )
-    tier = floor_div(F.col("below") * TIERS, F.col("total")) + 1
+    tier = floor_div(F.col("below") * len(TIERS), F.col("total")) + 1
     floors = (
         _with_ranks(histogram, [*TENANT, "measure"])
-        .groupBy(*TENANT, "measure", tier.cast("int").alias("tier"))
-        .agg(F.min("value").alias("floor"))
+        .withColumn("tier", F.concat_ws("_", "measure", tier))
         .groupBy(TENANT)
-        .agg(
-            *(
-                F.max(F.when((F.col("measure") == name) & (F.col("tier") == tier), F.col("floor"))).alias(f"{name}_{tier}")
-                for name in measures
-                for tier in range(1, TIERS + 1)
-            )
-        )
-    )
-    tiers = (
-        F.greatest(*(F.when(value >= F.col(f"{name}_{tier}"), tier) for tier in range(1, TIERS + 1))).alias(name)
-        for name, value in measures.items()
+        .pivot("tier", [f"{name}_{tier}" for name in measures for tier in TIERS])
+        .min("value")
     )
-    return givers.join(lookup(floors), TENANT).select(*givers.columns, *tiers)
+
+    def highest_reached(name: str) -> Column:
+        reached = (F.when(measures[name] >= F.col(f"{name}_{tier}"), tier) for tier in TIERS)
+        return F.greatest(*reached).alias(name)
+
+    return givers.join(lookup(floors), TENANT).select(*givers.columns, *map(highest_reached, measures))
 
 
 def estimate_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,16 +88,10 @@ def pick_covering_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     only the regions that are still uncovered.
     """
     uncovered = materialize(regions(read_table(spark, data_dir, READ_COPY)))
-    best_first = F.struct((-F.col("size")).alias("rank"), "segment_id", F.col("size").alias("gained"))
     picks = []
     for pick_no in count(1):
-        pick = lookup(
-            _sizes(uncovered)
-            .groupBy(TENANT)
-            .agg(F.min(best_first).alias("best"))
-            .select(*TENANT, F.lit(pick_no).alias("pick_no"), "best.segment_id", "best.gained")
-        )
-        picks.append(pick)
+        pick = lookup(_largest_segments(uncovered))
+        picks.append(pick.withColumn("pick_no", F.lit(pick_no)))
         if pick.isEmpty():
             break
         uncovered = materialize(
@@ -106,7 +100,20 @@ def pick_covering_segments(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(uncovered.columns)
         )
     so_far = Window.partitionBy(TENANT).orderBy("pick_no")
-    return union_all(picks).withColumn("covered", F.sum("gained").over(so_far))
+    return materialize(union_all(picks).coalesce(1)).select(
+        *TENANT, "pick_no", "segment_id", "gained", F.sum("gained").over(so_far).alias("covered")
+    )
+
+
+def _largest_segments(venn: DataFrame) -> DataFrame:
+    return (
+        _sizes(venn)
+        .groupBy(TENANT)
+        .agg(
+            F.min_by("segment_id", F.struct(-F.col("size"), "segment_id")).alias("segment_id"),
+            F.max("size").alias("gained"),
+        )
+    )
 
 
 def _sizes(venn: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.functions.predicates import is_contactable, is_live
-from musterline.functions.text import clean_email, clean_phone
-from musterline.operators.graph import connected_components, descendants
+from musterline.operators.graph import descendants
 from musterline.operators.membership import live_members
 from musterline.schemas import EXTRACT, EXTRACTS, MEMBER, READ_COPY, SEGMENT, SUPPORTERS, TENANT
-from musterline.sources.scratch import materialize, store, work_folder
+from musterline.sources.scratch import store, work_folder
 from musterline.sources.tables import read_table
 
 # 2^14 registers: 8 kB per sketch and a standard error below one percent.
@@ -122,38 +121,6 @@ def referral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return descendants(live_members(read_table(spark, data_dir, READ_COPY)), referrals)
 
 
-def link_duplicate_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supporter's ``person_id``, shared by the records that are one person, and their number."""
-    return link_people(read_table(spark, data_dir, SUPPORTERS))
-
-
-def link_people(supporters: DataFrame) -> DataFrame:
-    """Group a tenant's records that are connected by shared emails or phones, through any chain.
-
-    The records of one address are each linked to the lowest id among them, not to one another,
-    so an address that very many share costs one link per record.
-    """
-    addresses = F.create_map(F.lit("email"), clean_email(), F.lit("phone"), clean_phone())
-    address = [*TENANT, "channel", "address"]
-    contacts = supporters.select(
-        *TENANT, "supporter_id", F.explode(addresses).alias("channel", "address")
-    ).where(F.col("address") != "")
-    shared = materialize(
-        contacts.groupBy(address)
-        .agg(F.min("supporter_id").alias("low"), F.count("*").alias("records"))
-        .where(F.col("records") > 1)
-    )
-    links = contacts.join(shared, address).select(F.col("supporter_id").alias("high"), "low")
-    linked = connected_components(links).toDF("supporter_id", "person_id")
-    sizes = materialize(linked.groupBy("person_id").agg((F.count("*") + 1).alias("records")))
-    return (
-        supporters.join(linked, "supporter_id", "left")
-        .withColumn("person_id", F.coalesce("person_id", "supporter_id"))
-        .join(sizes, "person_id", "left")
-        .select("supporter_id", *TENANT, "person_id", F.coalesce("records", F.lit(1)).alias("records"))
-    )
-
-
 def _segments_by_id(membership: DataFrame) -> DataFrame:
     """Each live member's ``segments`` under any tenant: at most one entry per segment."""
     return (

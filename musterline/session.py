@@ -49,7 +49,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The resolved plan of ``rows``, which belongs to another session, as one of ``session``."""
     view = f"handover_{uuid4().hex}"
-    rows.createGlobalTempView(view)
+    # Dropping a view uncaches its plan, so the view must not be exactly ``rows``.
+    rows.where("true").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

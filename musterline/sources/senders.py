@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cached_property
 from http.client import HTTPSConnection
 from typing import Any
 from urllib.parse import urlsplit
@@ -132,6 +133,27 @@ class HttpsSender:
             return Reply(response.status, response.read().decode(errors="replace"))
 
 
+@dataclass
+class FunctionSender:
+    """Invokes a cloud function with each batch and waits for it.
+
+    ``connect`` makes the client, once per task, such as ``partial(boto3.client, "lambda")``.
+    """
+
+    function_name: str
+    connect: Callable[[], Any]
+
+    @cached_property
+    def _client(self) -> Any:
+        return self.connect()
+
+    def __call__(self, request: Request) -> Reply:
+        response = self._client.invoke(
+            FunctionName=self.function_name, InvocationType="RequestResponse", Payload=request.body
+        )
+        return Reply(response["StatusCode"])
+
+
 class Courier:
     """Sends the batches of one task under a policy."""
 

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str, id_type: DataType
     return spark.read.schema(schema_of(table, id_type)).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several tables, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``table`` as a stream of its files, under its declared schema.
 

@@ -1,8 +1,9 @@
 import os
+from functools import partial
 
 import pytest
 
-from musterline.operators import ordered, rows
+from musterline.operators import ordered, rows, throttle
 from musterline.sources import scratch
 from tests.support.awkward import awkward_tables
 from tests.support.session import local_session
@@ -45,7 +46,8 @@ def work_dir(tmp_path):
 @pytest.fixture
 def hot_groups(spark, monkeypatch):
     """Treat groups of more than three rows as too big for a task, and keep their slices apart."""
-    monkeypatch.setattr(ordered, "HOT_GROUP_ROWS", 3)
+    monkeypatch.setattr(ordered, "split_hot", partial(ordered.split_above, limit=3))
+    monkeypatch.setattr(throttle, "MAX_FOLDED_ROWS", 3)
     monkeypatch.setattr(rows, "COPIES_PER_PIECE", 2)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield

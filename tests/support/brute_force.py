@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass, field
+from datetime import date
 
 import duckdb
 
@@ -9,6 +10,12 @@ from tests.support.tables import database, load_rows, utc
 
 RUN_AT = utc(2024, 2, 1)
 COPIES = ("segmented_supporter", "segmented_supporter_read")
+RULE_FIELDS = {
+    **dict.fromkeys(["area", "source", "tag"], {"values": list}),
+    "opted_in": {},
+    "gave": {"since": str, "least": int, "cents": int},
+    "acted": {"values": list, "since": str, "least": int},
+}
 
 
 def key_of(row):
@@ -22,6 +29,19 @@ def has_no_rules(definition):
         return False
 
 
+def has_valid_rules(definition):
+    def check(rule):
+        fields = {"negate": bool, **RULE_FIELDS[rule["kind"]]}
+        is_dated = "since" not in fields or date.fromisoformat(rule["since"])
+        return is_dated and all(type(rule[name]) is kind for name, kind in fields.items())
+
+    try:
+        rules = json.loads(definition["list"])
+        return isinstance(rules, list) and bool(rules) and all(map(check, rules))
+    except (KeyError, TypeError, ValueError):
+        return False
+
+
 def is_managed(definition):
     return not definition["deleted"] and definition["segment_added_by"] != "superAdmin"
 
@@ -119,3 +139,10 @@ def feed_rows(outcomes):
         for feed in ("added", "removed", "journey")
         for supporter in getattr(outcome, feed)
     ]
+
+
+def summary_rows(outcomes):
+    return [
+        (*key, one.status, *map(len, (one.added, one.removed, one.journey, set(one.members))))
+        for key, one in outcomes.items()
+    ]

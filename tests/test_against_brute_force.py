@@ -7,7 +7,7 @@ from math import ceil
 
 import pytest
 
-from musterline.plans import job, refresh
+from musterline.plans import job, refresh, rules
 from musterline.plans.backfill import backfill_runs
 from musterline.plans.catalog import evaluate_stored_filters
 from musterline.reports.overlap import pick_covering_segments
@@ -18,12 +18,14 @@ from tests.support.brute_force import (
     PlainWarehouse,
     extracts_by_segment,
     feed_rows,
+    has_valid_rules,
     is_eligible,
     is_managed,
     key_of,
     live_sets,
+    summary_rows,
 )
-from tests.support.tables import assert_same_rows, load_rows, records, utc
+from tests.support.tables import assert_same_rows, load_rows, records, sql_files, utc
 
 
 @pytest.fixture
@@ -231,6 +233,34 @@ def test_backfill_equals_one_run_per_date(spark, data_dir, work_dir, plain, asse
     assert_tables_agree()
 
 
+def members_by_rules(plain, definitions):
+    """The members of each of ``definitions`` that has a valid rule list."""
+    sql = sql_files()["evaluate_rule_lists"].read_text(encoding="utf-8")
+    members = {key_of(row): set() for row in definitions if has_valid_rules(row)}
+    for *key, supporter in plain.sql.sql(sql).fetchall():
+        members.get(tuple(key), set()).add(supporter)
+    return members
+
+
+def test_drift_between_rules_and_sql(spark, data_dir, plain):
+    with_sql = {key_of(row): row for row in plain.definitions if row["filter_generated_sql"] is not None}
+    expected = []
+    for key, by_rules in members_by_rules(plain, with_sql.values()).items():
+        ids = plain.evaluate(with_sql[key])
+        failed = ids is None or None in ids
+        by_sql = set() if failed else set(ids)
+        expected.append((*key, failed, *map(len, (by_sql & by_rules, by_sql - by_rules, by_rules - by_sql))))
+    assert_same_rows(rules.audit_rule_drift(spark, data_dir), expected)
+
+
+def test_refresh_from_rule_lists(spark, data_dir, work_dir, plain, assert_tables_agree):
+    by_rules, by_sql = members_by_rules(plain, plain.definitions), plain.evaluate
+    plain.evaluate = lambda row: list(by_rules[key_of(row)]) if key_of(row) in by_rules else by_sql(row)
+    expected = summary_rows(plain.refresh())
+    assert_same_rows(rules.refresh_from_rule_lists(spark, data_dir, work_dir), expected)
+    assert_tables_agree()
+
+
 def test_greedy_cover(spark, data_dir):
     sets = live_sets(load_rows(data_dir, READ_COPY))
     expected = []

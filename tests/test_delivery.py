@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from threading import Event
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from musterline.sources.senders import (
     CACHE_POLICY,
     JOURNEY_POLICY,
     Courier,
+    FunctionSender,
     HttpsSender,
     Receipt,
     Reply,
@@ -109,6 +111,21 @@ def test_https_sender_posts_json_with_token_and_key():
     assert "made-up-token" not in repr(sender)
 
 
+def test_function_sender_connects_once_and_passes_utf8():
+    clients = []
+
+    def connect():
+        clients.append(Mock(**{"invoke.return_value": {"StatusCode": 200}}))
+        return clients[-1]
+
+    courier = Courier(FunctionSender("start-journey", connect), JOURNEY_POLICY)
+    assert all(receipt.ok for receipt in courier.send_all([batch("first"), batch("second")]))
+    (client,) = clients
+    client.invoke.assert_called_with(
+        FunctionName="start-journey", InvocationType="RequestResponse", Payload=b'"\xc3\xa9"'
+    )
+
+
 @pytest.mark.parametrize(
     ("operation", "count", "sizes"),
     [

@@ -113,10 +113,11 @@ def test_components_of_long_chains_stars_and_rings_take_few_passes(spark, graph_
     chain, star, ring = ids[:2000], ids[2000:2500], ids[2500:]
     rising = list(range(10_000, 11_000))
     links = [*pairwise(chain), *pairwise(rising), *pairwise(ring + ring[:1]), *((star[0], leaf) for leaf in star)]
-    found = graph.connected_components(frame(spark, [(max(link), min(link)) for link in links], "high long, low long"))
+    scattered = frame(spark, [(max(link), min(link)) for link in links], "high long, low long")
+    found = graph.connected_components(scattered.repartition(8, "high"))
     expected = [(node, min(group)) for group in (chain, star, ring, rising) for node in group if node != min(group)]
     assert_same_rows(found, expected)
-    assert len(graph_writes) < 60
+    assert 10 < len(graph_writes) < 60
 
 
 def test_descendants_of_a_long_loop_take_few_passes(spark, graph_writes):
