@@ -39,7 +39,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--work-dir", help="folder that keeps membership, statuses and runs")
     run.add_argument("--cache-host", help="host name of the cache service")
     run.add_argument("--journey-url", help="address of the journey service")
-    run.add_argument("--tenant", type=int, action="append", help="only this tenant; may be repeated")
+    run.add_argument(
+        "--tenant", type=int, action="append", help="only this tenant; may be repeated"
+    )
     run.add_argument("--run-id", help="name of the run; give a stopped run's to finish it")
     run.set_defaults(command=_run)
 
@@ -47,7 +49,9 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
     job.add_argument("data_dir", help="folder of exported tables")
     job.add_argument("--work-dir", help="folder for the tables that the job writes")
-    job.add_argument("--output", help="new folder for the result, instead of showing its first rows")
+    job.add_argument(
+        "--output", help="new folder for the result, instead of showing its first rows"
+    )
     job.set_defaults(command=_job)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
@@ -64,7 +68,9 @@ def _run(options: Namespace) -> None:
             TOKEN_VARIABLE: token,
         }
     )
-    services = Services(options.cache_host, HttpsSender(token), HttpsSender(token, options.journey_url))
+    services = Services(
+        options.cache_host, HttpsSender(token), HttpsSender(token, options.journey_url)
+    )
     warehouse = ParquetWarehouse(build_session(), options.data_dir, options.work_dir)
     totals = run_job(SegmentRun(warehouse, options.run_id), services, options.tenant)
     totals.orderBy("nonprofit_id").show(1000)
@@ -73,7 +79,9 @@ def _run(options: Namespace) -> None:
 def _job(options: Namespace) -> None:
     job = all_jobs()[options.name]
     offered = {"work_dir": options.work_dir, "run_at": datetime.now(timezone.utc)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    taken = {
+        name: value for name, value in offered.items() if name in inspect.signature(job).parameters
+    }
     result = job(build_session(), options.data_dir, **taken)
     if options.output:
         result.write.parquet(options.output)

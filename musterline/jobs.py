@@ -14,11 +14,16 @@ from musterline import models, plans, reports, streaming
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job packages that takes a session and a folder, by name."""
-    jobs = {}
-    for package in (plans, reports, models, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    modules = [
+        import_module(found.name)
+        for package in (plans, reports, models, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]

@@ -39,7 +39,9 @@ def discover_segments(
     if points.count() < 2:
         return totals.withColumn("cluster", F.lit(0))
     starts = [
-        KMeans(k=groups, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed)
+        KMeans(
+            k=groups, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed
+        )
         for seed in range(STARTS)
     ]
     models = concurrently(spark, [partial(start.fit, points) for start in starts])

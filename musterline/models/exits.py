@@ -17,6 +17,8 @@ from musterline.sources.tables import read_table
 
 # A cell's exit rate starts from its segment's, with the weight of this many members.
 _SMOOTHING = 5
+# Keeps a rate off 0 and 1, whose log odds are infinite.
+_NUDGE = 0.01
 _RECENCIES = ("days_since_gift", "days_since_action")
 
 
@@ -88,12 +90,15 @@ def _with_exit_rates(examples: DataFrame) -> DataFrame:
     training = examples.where("training")
     counts = (F.count("*").alias("members"), F.count_if("label").alias("leavers"))
     members, leavers = F.coalesce("members", F.lit(0)), F.coalesce("leavers", F.lit(0))
-    rates = training.groupBy(SEGMENT).agg(*counts).select(
-        *SEGMENT, ((leavers + 0.01) / (members + 0.02)).alias("rate")
+    rate = F.col("rate")
+    rates = (
+        training.groupBy(SEGMENT)
+        .agg(*counts)
+        .select(*SEGMENT, ((leavers + _NUDGE) / (members + 2 * _NUDGE)).alias("rate"))
     )
-    rows = examples.join(lookup(rates), SEGMENT).withColumn("segment_odds", _log_odds(F.col("rate")))
+    rows = examples.join(lookup(rates), SEGMENT).withColumn("segment_odds", _log_odds(rate))
     own, own_exit = F.col("training").cast("int"), (F.col("training") & F.col("label")).cast("int")
-    cell_rate = (leavers - own_exit + _SMOOTHING * F.col("rate")) / (members - own + _SMOOTHING)
+    cell_rate = (leavers - own_exit + _SMOOTHING * rate) / (members - own + _SMOOTHING)
     for recency in _RECENCIES:
         cell = [*SEGMENT, recency]
         rows = (

@@ -63,7 +63,9 @@ def lookalike_audiences(
             ),
         ],
     )
-    weights = store(_weights(profiles, member_profiles), f"{work_folder(spark, work_dir)}/lookalike_weights")
+    weights = store(
+        _weights(profiles, member_profiles), f"{work_folder(spark, work_dir)}/lookalike_weights"
+    )
     open_profiles = (
         profiles.withColumn("trait", F.explode("traits"))
         .join(weights, [*TENANT, "trait"])
@@ -75,7 +77,9 @@ def lookalike_audiences(
     # Every open profile has a non-member, so the best ``size`` of them hold enough.
     best = _top(open_profiles, size, F.desc("likeness")).select(*SEGMENT, "traits", "likeness")
     outsiders = people.join(lookup(best), _PROFILE).join(members, MEMBER, "left_anti")
-    return _top(outsiders.select(*MEMBER, "likeness"), size, F.desc("likeness"), F.asc("supporter_id"))
+    return _top(
+        outsiders.select(*MEMBER, "likeness"), size, F.desc("likeness"), F.asc("supporter_id")
+    )
 
 
 def _traits() -> Column:
@@ -122,6 +126,6 @@ def _weights(profiles: DataFrame, member_profiles: DataFrame) -> DataFrame:
 
 
 def _top(rows: DataFrame, size: int, *order: Column) -> DataFrame:
-    """Each segment's best rows by ``rank``. Spark applies the limit in every task before it shuffles."""
+    """Each segment's best rows by ``rank``. Spark applies the limit before it shuffles, too."""
     rank = F.rank().over(Window.partitionBy(SEGMENT).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= size)

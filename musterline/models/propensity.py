@@ -61,7 +61,9 @@ def score_giving_propensity(
         with_behaviour(population, donations, read_table(spark, data_dir, ACTIVITY))
         .join(outcomes, SUPPORTER, "left")
         .withColumns(features)
-        .withColumn("label", holds(F.when(training, F.col("gave_before")).otherwise(F.col("gave_after"))))
+        .withColumn(
+            "label", holds(F.when(training, F.col("gave_before")).otherwise(F.col("gave_after")))
+        )
         .select(*SUPPORTER, "gifts", *features, "training", "label")
     )
     scores = train_and_score(

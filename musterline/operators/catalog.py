@@ -35,14 +35,14 @@ def as_work(definitions: DataFrame) -> DataFrame:
 
     An empty rule list clears a segment even if it still has SQL. The latest edit comes first.
     """
-    latest_first = Window.partitionBy(TENANT).orderBy(F.desc_nulls_last("updated_at"), "segments_id")
+    by_edit = Window.partitionBy(TENANT).orderBy(F.desc_nulls_last("updated_at"), "segments_id")
     return definitions.select(
         "nonprofit_id",
         F.col("segments_id").alias("segment_id"),
         "segment_name",
         F.col("status").alias("prior_status"),
         F.when(is_empty_list(), CLEAR).otherwise(REFRESH).alias("mode"),
-        F.row_number().over(latest_first).alias("position"),
+        F.row_number().over(by_edit).alias("position"),
         "filter_generated_sql",
         "list",
         "updated_at",

@@ -88,7 +88,7 @@ def feed_ids(changes: DataFrame, *feeds: str) -> DataFrame:
 
 
 def with_change_counts(segments: DataFrame, changes: DataFrame) -> DataFrame:
-    """``segments`` with the distinct ids of each feed and their ``members``, 0 if there are none."""
+    """``segments`` with the number of ids in each feed and of ``members``, 0 if none."""
     counts = changes.groupBy(SEGMENT).agg(
         *(F.count_if(in_feed(feed)).alias(f"{feed}_ids") for feed in FEED_OPERATIONS),
         F.count_if(F.col("copies") > 0).alias("members"),

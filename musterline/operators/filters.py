@@ -140,9 +140,9 @@ class _Evaluation:
     def result(self, spark: SparkSession) -> Candidates:
         """Everything stored and every failure, as DataFrames of ``spark``."""
         segment = dict(nonprofit_id=self.id_type, segment_id=self.id_type)
-        rows = spark.read.schema(struct(**segment, supporter_id=self.id_type)).parquet(*self.written)
+        reader = spark.read.schema(struct(**segment, supporter_id=self.id_type))
         failures = from_rows(spark, self.failures, struct(**segment, error_details=StringType()))
-        return Candidates(rows, failures)
+        return Candidates(reader.parquet(*self.written), failures)
 
     def _resolve(self, item: Row) -> DataFrame:
         kind = self.id_type.simpleString()

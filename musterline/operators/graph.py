@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     it pays to bring related links together. What still spans tasks is finished by the large-star
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = materialize(_contract_within_tasks(links).distinct())
+    # A rerun task may contract differently, so its output is stored before any shuffle sees it.
+    links = materialize(_contract_within_tasks(links))
     while True:
         lowest = materialize(_lowest_neighbours(links))
         if _are_stars(links, lowest):

@@ -12,6 +12,7 @@ read more than once, so materialize it if it is expensive.
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def split_hot(rows: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame |
 def split_above(
     rows: DataFrame, group: list[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups of up to about ``limit`` rows, and those of larger ones if there are any."""
+    """The rows of groups of up to about ``limit`` rows, and those of larger ones, if any."""
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / limit)
     sampled = rows.select(group).sample(fraction, seed=0).groupBy(group).count()
     large = lookup(sampled.where(F.col("count") > limit * fraction).select(group))
@@ -74,7 +75,7 @@ def sum_before(
     def total(column: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(column).over(window), F.lit(0))
 
-    return _scan(rows, group, order, value, name, total, F.sum(value), lambda own, carry: own + carry)
+    return _scan(rows, group, order, value, name, total, F.sum(value), add)
 
 
 def last_before(

@@ -93,7 +93,7 @@ def with_first_success(batches: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def last_request_per_member(requests: DataFrame, *columns: str | Column) -> DataFrame:
-    """Per segment and id listed in ``requests``: time, id and ``columns`` of the last to name it."""
+    """Per segment and listed id: the time, id and ``columns`` of the last request to name it."""
     return (
         requests.withColumn("supporter_id", F.explode("supporter_ids"))
         .groupBy(MEMBER)

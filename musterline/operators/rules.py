@@ -105,7 +105,9 @@ def _tests(rules: DataFrame) -> DataFrame:
     values = F.coalesce(F.col("values"), F.array(F.col("kind")))
     return (
         rules.where(F.col("test") != _EVERYONE)
-        .select(*TENANT, "test", "kind", F.explode(values).alias("value"), "since", "least", "cents")
+        .select(
+            *TENANT, "test", "kind", F.explode(values).alias("value"), "since", "least", "cents"
+        )
         .distinct()
     )
 

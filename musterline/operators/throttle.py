@@ -55,10 +55,11 @@ def _fold(requests: DataFrame, group: list[str], rest: int) -> DataFrame:
 
 def _step(requests: DataFrame, group: list[str], rest: int) -> DataFrame:
     request = F.struct(*REQUEST_ORDER)
-    allowed, waiting = [], requests
+    is_due = _has_rested(request, F.col("allowed"), rest)
+    allowed, due = [], requests
     while not allowed or not allowed[-1].isEmpty():
-        allowed.append(lookup(waiting.groupBy(group).agg(F.min(request).alias("allowed"))))
-        waiting = requests.join(allowed[-1], group).where(_has_rested(request, F.col("allowed"), rest))
+        allowed.append(lookup(due.groupBy(group).agg(F.min(request).alias("allowed"))))
+        due = requests.join(allowed[-1], group).where(is_due)
     allowed_ids = union_all(allowed).select(
         *group, "allowed.request_id", F.col("allowed.request_id").alias("own")
     )

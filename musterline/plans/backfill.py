@@ -53,7 +53,9 @@ def backfill_runs(
     at_start = lookup(count_by_segment(live_members(baseline), "members_at_start"))
 
     changes = _dated_changes(extracts, baseline, runs, calendar)
-    log = PartitionedTable(spark, f"{warehouse.folder}/backfill_changes", changes.schema, ["run_date"])
+    log = PartitionedTable(
+        spark, f"{warehouse.folder}/backfill_changes", changes.schema, ["run_date"]
+    )
     log.overwrite(changes)
 
     last_sound = calendar.where(F.col("step") == F.col("steps"))

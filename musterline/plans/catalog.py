@@ -76,7 +76,9 @@ def run_adhoc_select(
     the givers whose last paid donation is older than a cutoff.
     """
     present = files.names_in(spark, data_dir)
-    tables = {name: read_table(spark, data_dir, name) for name in TABLES if f"{name}.parquet" in present}
+    tables = {
+        name: read_table(spark, data_dir, name) for name in TABLES if f"{name}.parquet" in present
+    }
     return in_session(spark, sql_session(spark, tables).sql(query, args=dict(values)))
 
 
@@ -101,7 +103,9 @@ def import_warehouse_tables(
     """
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
     concurrently(spark, [partial(warehouse.check, name) for name in WAREHOUSE_TABLES])
-    copies = concurrently(spark, [partial(warehouse.import_table, name) for name in WAREHOUSE_TABLES])
+    copies = concurrently(
+        spark, [partial(warehouse.import_table, name) for name in WAREHOUSE_TABLES]
+    )
     return union_all(map(_tenant_totals, WAREHOUSE_TABLES, copies))
 
 

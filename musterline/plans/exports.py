@@ -67,7 +67,9 @@ def supporter_segment_index(
     """Write ``supporter_segment_index``: the live segments of their own tenant that each is in."""
     definitions = read_table(spark, data_dir, DEFINITIONS).where(is_live())
     in_use = lookup(definitions.select("nonprofit_id", F.col("segments_id").alias("segment_id")))
-    memberships = segments_by_supporter(within(read_table(spark, data_dir, READ_COPY), in_use, SEGMENT))
+    memberships = segments_by_supporter(
+        within(read_table(spark, data_dir, READ_COPY), in_use, SEGMENT)
+    )
     index = (
         read_table(spark, data_dir, SUPPORTERS)
         .join(memberships, SUPPORTER, "left")

@@ -69,7 +69,9 @@ def cache_batches(
     changes = _stored_without_stayers(diff_members(extract_rows(extracts, sound), previous, sound))
     operation = F.when(F.col("is_new_supporter"), INSERT).otherwise(REMOVE)
     batches = outgoing_batches(changes.withColumn("operation", operation), cache_host)
-    return batches.withColumn("feed", F.when(F.col("operation") == INSERT, ADDED).otherwise(REMOVED))
+    return batches.withColumn(
+        "feed", F.when(F.col("operation") == INSERT, ADDED).otherwise(REMOVED)
+    )
 
 
 def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -112,11 +112,11 @@ class GuardedRun(SegmentRun):
         return statuses.join(self._still_claimed(), ROW_KEYS[DEFINITIONS], "left_semi")
 
     def _review(self) -> None:
-        claimed = self._still_claimed().where(is_managed())
-        as_planned = claimed.withColumnRenamed("segments_id", "segment_id").select(*SEGMENT, *_EDITABLE)
-        edited = self.work.select(*SEGMENT, *_EDITABLE).subtract(as_planned)
+        now = self._still_claimed().where(is_managed()).select(*ROW_KEYS[DEFINITIONS], *_EDITABLE)
+        edited = self.work.select(*SEGMENT, *_EDITABLE).subtract(now)
         superseded = self.work.join(edited, SEGMENT, "left_semi").select(*SEGMENT, "prior_status")
-        struck = self._soft_deletes().exceptAll(self.table("soft_deletes")).select(MEMBER).distinct()
+        newly_deleted = self._soft_deletes().exceptAll(self.table("soft_deletes"))
+        struck = newly_deleted.select(MEMBER).distinct()
         concurrently(
             self.spark,
             [partial(self.save, "superseded", superseded), partial(self.save, "struck", struck)],

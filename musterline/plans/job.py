@@ -1,4 +1,4 @@
-"""The scheduled job: refresh the active tenants' segments, deliver the changes, close their runs."""
+"""The scheduled job: refresh the active tenants' segments, deliver the changes, close up."""
 
 from __future__ import annotations
 

@@ -56,7 +56,9 @@ def reconcile_membership_copies(
     return drift
 
 
-def compact_membership(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def compact_membership(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Shrink the read copy to each member's earliest live row, and count the rows it stood for."""
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
     members = materialize(
@@ -121,7 +123,9 @@ def erase_supporters(spark: SparkSession, data_dir: str, work_dir: str | None =
     asked = warehouse.read(SUPPORTERS).where(F.isnotnull("erase_requested_at"))
     erased = materialize(asked.select("supporter_id", F.lit(True).alias("erased")))
     cached = warehouse.read(READ_COPY).join(erased, "supporter_id", "left_semi")
-    removals = store(cached.select(MEMBER).distinct(), f"{warehouse.folder}/staging/erasure_removals")
+    removals = store(
+        cached.select(MEMBER).distinct(), f"{warehouse.folder}/staging/erasure_removals"
+    )
 
     primary, gone = F.col("in_primary"), F.isnotnull("erased")
     report = materialize(

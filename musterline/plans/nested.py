@@ -32,7 +32,8 @@ Layer = tuple[DataFrame, DataFrame]
 
 def refresh_nested(warehouse: Warehouse, run_at: datetime | None = None) -> SegmentRun:
     """Refresh all eligible segments so that each sees the new members of those it builds on."""
-    return NestedRun(warehouse, run_at=run_at).refresh(eligible_segments(warehouse.read(DEFINITIONS)))
+    work = eligible_segments(warehouse.read(DEFINITIONS))
+    return NestedRun(warehouse, run_at=run_at).refresh(work)
 
 
 def dependency_order(filters: Mapping[Segment, str]) -> Iterator[set[Segment]]:

@@ -131,7 +131,7 @@ def resend_failed_changes(
 
 
 def reconcile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and removals that bring the cache, as the log leaves it, in line with membership."""
+    """The inserts and removals that take the cache from what it was sent to the membership."""
     applied = _answered_batches(spark, data_dir, CACHE_OPERATIONS).where("got_through")
     last = last_request_per_member(applied, (F.col("operation") == INSERT).alias("cached"))
     members = live_members(read_table(spark, data_dir, READ_COPY)).withColumn("member", F.lit(True))

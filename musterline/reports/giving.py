@@ -74,7 +74,8 @@ def giving_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
         reached = (F.when(measures[name] >= F.col(f"{name}_{tier}"), tier) for tier in TIERS)
         return F.greatest(*reached).alias(name)
 
-    return givers.join(lookup(floors), TENANT).select(*givers.columns, *map(highest_reached, measures))
+    tiers = [highest_reached(name) for name in measures]
+    return givers.join(lookup(floors), TENANT).select(*givers.columns, *tiers)
 
 
 def estimate_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +95,20 @@ def estimate_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*SEGMENT, "value")
         .agg(F.sum("count").alias("weight"))
     )
-    percentiles = (
-        F.max(F.when(F.col("below") * 100 < F.col("total") * p, F.col("value"))).alias(f"p{p}_cents")
-        for p in PERCENTILES
+
+    def percentile(percent: int) -> Column:
+        not_beyond = F.col("below") * 100 < F.col("total") * percent
+        return F.max(F.when(not_beyond, F.col("value"))).alias(f"p{percent}_cents")
+
+    return (
+        _with_ranks(histogram, SEGMENT)
+        .groupBy(SEGMENT)
+        .agg(F.max("total").alias("gifts"), *map(percentile, PERCENTILES))
     )
-    return _with_ranks(histogram, SEGMENT).groupBy(SEGMENT).agg(F.max("total").alias("gifts"), *percentiles)
 
 
 def _with_ranks(histogram: DataFrame, group: list[str]) -> DataFrame:
-    """Add to each ``value`` the ``weight`` that lies ``below`` it in its group, and the ``total``."""
+    """Add to each ``value`` the ``weight`` ``below`` it in its group, and the group's ``total``."""
     histogram = materialize(histogram)
     totals = lookup(histogram.groupBy(group).agg(F.sum("weight").alias("total")))
     return sum_before(histogram, group, ["value"], "weight", "below").join(totals, group)

@@ -19,13 +19,17 @@ from musterline.sources.scratch import lookup, store, work_folder
 from musterline.sources.tables import read_table
 
 
-def membership_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def membership_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write ``membership_history``: one row per unbroken spell of a supporter in a segment.
 
     ``valid_to`` is the date of the first extract without them, or null while they are still in.
     """
     sighted, calendar = _read_sightings(spark, data_dir)
-    ends = calendar.select(*SEGMENT, F.col("step").alias("end"), F.col("run_date").alias("valid_to"))
+    ends = calendar.select(
+        *SEGMENT, F.col("step").alias("end"), F.col("run_date").alias("valid_to")
+    )
     history = (
         transitions(sighted, calendar)
         .where("entered")

@@ -47,7 +47,9 @@ def throttle_journeys(
 ) -> DataFrame:
     """Allow a supporter's journey only if their last allowed one is at least ``rest`` ago."""
     decided = throttle(_named_supporters(spark, data_dir, JOURNEY), SUPPORTER, rest)
-    return decided.select("request_id", *MEMBER, F.isnull("blocked_by").alias("allowed"), "blocked_by")
+    return decided.select(
+        "request_id", *MEMBER, F.isnull("blocked_by").alias("allowed"), "blocked_by"
+    )
 
 
 def journey_conversions(
@@ -59,29 +61,9 @@ def journey_conversions(
     journeys are laid on one timeline per supporter, so they are never paired with each other.
     """
     journeys = _named_supporters(spark, data_dir, JOURNEY)
-    first, last = journeys.agg(F.min(F.unix_micros("requested_at")), F.max(F.unix_micros("requested_at"))).first()
-    donations = read_table(spark, data_dir, DONATIONS).where(
-        F.col("donated_at").between(
-            F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit((last or 0) + micros(window)))
-        )
-    )
+    donations = _donated_around(read_table(spark, data_dir, DONATIONS), journeys, window)
     gifts = materialize(distinct_gifts(donations, "donated_at", "amount_cents"))
-    timeline = journeys.select(
-        *SUPPORTER,
-        F.col("requested_at").alias("at"),
-        F.lit(False).alias("is_gift"),
-        F.col("request_id").alias("id"),
-        F.struct("segment_id", "request_id", "requested_at").alias("journey"),
-    ).unionByName(
-        gifts.select(
-            *SUPPORTER,
-            F.col("donated_at").alias("at"),
-            F.lit(True).alias("is_gift"),
-            F.col("donation_id").alias("id"),
-            "amount_cents",
-        ),
-        allowMissingColumns=True,
-    )
+    timeline = _timeline(journeys, gifts)
     in_time = F.unix_micros("at") - F.unix_micros("last.requested_at") < micros(window)
     credited = (
         last_before(timeline, SUPPORTER, ["at", "is_gift", "id"], "journey", "last")
@@ -121,3 +103,29 @@ def _named_supporters(spark: SparkSession, data_dir: str, *operations: str) -> D
     """One stored row per request with one of ``operations`` and supporter that it names."""
     requests = parse_requests(read_table(spark, data_dir, REQUESTS), operations)
     return materialize(request_ids(requests).select(*MEMBER, *REQUEST_ORDER, "operation"))
+
+
+def _donated_around(donations: DataFrame, journeys: DataFrame, window: timedelta) -> DataFrame:
+    """The donations of the period in which any can be credited, as a filter that the scan takes."""
+    requested = F.unix_micros("requested_at")
+    period = journeys.agg(F.min(requested), F.max(requested) + micros(window)).first()
+    start, end = (F.timestamp_micros(F.lit(moment).cast("long")) for moment in period)
+    return donations.where(F.col("donated_at").between(start, end))
+
+
+def _timeline(journeys: DataFrame, gifts: DataFrame) -> DataFrame:
+    started = journeys.select(
+        *SUPPORTER,
+        F.col("requested_at").alias("at"),
+        F.lit(False).alias("is_gift"),
+        F.col("request_id").alias("id"),
+        F.struct("segment_id", "request_id", "requested_at").alias("journey"),
+    )
+    given = gifts.select(
+        *SUPPORTER,
+        F.col("donated_at").alias("at"),
+        F.lit(True).alias("is_gift"),
+        F.col("donation_id").alias("id"),
+        "amount_cents",
+    )
+    return started.unionByName(given, allowMissingColumns=True)

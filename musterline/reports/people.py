@@ -23,7 +23,7 @@ from musterline.sources.tables import read_table, read_tables
 
 
 def link_duplicate_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supporter's ``person_id``, shared by the records that are one person, and their number."""
+    """Each supporter's ``person_id``, and how many ``records`` that person has."""
     return link_people(read_table(spark, data_dir, SUPPORTERS))
 
 
@@ -85,5 +85,6 @@ def link_people(supporters: DataFrame) -> DataFrame:
         supporters.join(linked, "supporter_id", "left")
         .withColumn("person_id", F.coalesce("person_id", "supporter_id"))
         .join(sizes, "person_id", "left")
-        .select("supporter_id", *TENANT, "person_id", F.coalesce("records", F.lit(1)).alias("records"))
+        .select("supporter_id", *TENANT, "person_id", "records")
+        .fillna({"records": 1})
     )

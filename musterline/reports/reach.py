@@ -49,7 +49,9 @@ def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("supporter_id", F.lit(True).alias("reachable"))
     )
     # The total has a row even if there are no members.
-    nobody = spark.range(1, numPartitions=1).select(F.inline(F.array(share("all", None, None, F.lit(0)))))
+    nobody = spark.range(1, numPartitions=1).select(
+        F.inline(F.array(share("all", None, None, F.lit(0))))
+    )
     return (
         _segments_by_id(read_table(spark, data_dir, READ_COPY))
         .join(contactable, "supporter_id", "left")
@@ -98,7 +100,7 @@ def estimate_audience_reach(
 
 
 def audit_tenant_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members who belong to another tenant or to none; a refresh trusts filters not to pick them."""
+    """Members who belong to another tenant or to none, which no refresh checks."""
     owners = read_table(spark, data_dir, SUPPORTERS).select(
         "supporter_id", F.col("nonprofit_id").alias("owner_id")
     )

@@ -164,7 +164,7 @@ class Courier:
         self._line = ThreadPoolExecutor(1)
 
     def send_all(self, batches: Sequence[Mapping[str, Any]]) -> list[Receipt]:
-        """One receipt per batch. Failed batches wait together, so an outage costs each wait once."""
+        """One receipt per batch. Failed batches wait together, not one after another."""
         receipts = [_NOT_SENT] * len(batches)
         for attempt, wait in enumerate(self.policy.waits, start=1):
             failing = [index for index, receipt in enumerate(receipts) if not receipt.ok]
@@ -182,8 +182,8 @@ class Courier:
     def _attempt(self, batch: Mapping[str, Any], attempt: int) -> Receipt:
         """Errors become receipts: a failed task would be rerun and send everything again."""
         waited = sum(self.policy.waits[:attempt])
-        body = batch["payload"].encode()
-        request = Request(batch["batch_key"], batch["url"], body, attempt, self.policy.timeout, batch)
+        key, body = batch["batch_key"], batch["payload"].encode()
+        request = Request(key, batch["url"], body, attempt, self.policy.timeout, batch)
         try:
             reply = self._reply_in_time(request)
             return Receipt(attempt, reply.error is None, waited, reply.status_code, reply.error)

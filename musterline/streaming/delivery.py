@@ -101,7 +101,9 @@ class OverdueRequestStream(StreamJob):
         return requests.unionByName(replies, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = Ledger(self.spark, f"{self.folder}/requests", _REQUEST, ["request_id"], "requested_at")
+        requests = Ledger(
+            self.spark, f"{self.folder}/requests", _REQUEST, ["request_id"], "requested_at"
+        )
         replies = _reply_ledger(self)
         (new_requests, request_days), (new_replies, reply_days) = concurrently(
             self.spark,
@@ -111,8 +113,9 @@ class OverdueRequestStream(StreamJob):
             ],
         )
         days = {day + timedelta(shift) for day in request_days | reply_days for shift in (-1, 0, 1)}
-        touched = new_requests.select("request_id").union(new_replies.select("request_id")).distinct()
-        undecided = materialize(requests.read(days).join(touched, "request_id", "left_semi"))
+        touched = new_requests.select("request_id").union(new_replies.select("request_id"))
+        nearby = requests.read(days)
+        undecided = materialize(nearby.join(touched.distinct(), "request_id", "left_semi"))
 
         delay = F.unix_micros("replied_at") - F.unix_micros("requested_at")
         timely = undecided.join(replies.read(days), "request_id").where(
@@ -121,7 +124,10 @@ class OverdueRequestStream(StreamJob):
         verdicts = (
             timely.unionByName(undecided, allowMissingColumns=True)
             .groupBy("request_id", *SEGMENT, "requested_at")
-            .agg(F.count("replied_at").alias("timely_replies"), F.bool_or(is_success()).alias("accepted"))
+            .agg(
+                F.count("replied_at").alias("timely_replies"),
+                F.bool_or(is_success()).alias("accepted"),
+            )
         )
         self.overdue.upsert(verdicts, batch_id, delete=F.col("accepted"))
 
@@ -132,7 +138,7 @@ class OverdueRequestStream(StreamJob):
 def stream_delivery_health(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Consume the replies that have arrived; return hourly successes, timeouts, retries, latency."""
+    """Consume the replies that have arrived and return the hourly figures."""
     return DeliveryHealthStream(spark, data_dir, work_dir).catch_up()
 
 

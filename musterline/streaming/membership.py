@@ -78,7 +78,9 @@ class MembershipStream(StreamJob):
 
         arrived = lookup(extract_index(pieces.where(F.col("batch") == batch_id)))
         so_far = arrived.unionByName(self.index.read(batch_id, arrived))
-        self.index.upsert(so_far.groupBy(EXTRACT).agg(F.bool_or("failed").alias("failed")), batch_id)
+        self.index.upsert(
+            so_far.groupBy(EXTRACT).agg(F.bool_or("failed").alias("failed")), batch_id
+        )
 
         stale = lookup(self._stale_segments(arrived))
         winning = within(pieces, stale.where(F.isnotnull("run_date")), EXTRACT)
@@ -111,7 +113,9 @@ class NewMemberStream(StreamJob):
     def feed(self) -> PartitionedTable:
         """The announcements of each batch."""
         schema = StructType.fromDDL(f"{_MEMBER}, journey_triggered boolean, batch bigint")
-        return PartitionedTable(self.spark, f"{self.folder}/feed", schema, ["batch"], rebalance=False)
+        return PartitionedTable(
+            self.spark, f"{self.folder}/feed", schema, ["batch"], rebalance=False
+        )
 
     def source(self, session: SparkSession) -> DataFrame:
         return stream_table(session, self.data_dir, EXTRACTS)
@@ -127,7 +131,9 @@ class NewMemberStream(StreamJob):
         )
         members = read_table(self.spark, self.data_dir, READ_COPY).where(is_live())
         announced = self.feed.read().where(F.col("batch") < batch_id)
-        known = within(members.select(MEMBER).unionByName(announced.select(MEMBER)), segments, SEGMENT)
+        known = within(
+            members.select(MEMBER).unionByName(announced.select(MEMBER)), segments, SEGMENT
+        )
         candidates = batch.select(MEMBER).where(F.isnotnull("supporter_id"))
         newcomers = absent_from(candidates, known).join(segments, SEGMENT)
         self.feed.overwrite_partitions(newcomers.withColumn("batch", F.lit(batch_id)))
@@ -226,7 +232,9 @@ class OptOutStream(StreamJob):
         members = read_table(self.spark, self.data_dir, READ_COPY).where(is_live()).select(MEMBER)
         of_tenants = within(members, consent.select(TENANT).distinct(), TENANT)
         released = holds(F.col("opted_in_at") > F.col("opted_out_at"))
-        self.suppressed.upsert(of_tenants.distinct().join(consent, SUPPORTER), batch_id, delete=released)
+        self.suppressed.upsert(
+            of_tenants.distinct().join(consent, SUPPORTER), batch_id, delete=released
+        )
 
     def result(self) -> DataFrame:
         return self.suppressed.read()
@@ -239,7 +247,9 @@ def stream_refresh_membership(
     return MembershipStream(spark, data_dir, work_dir).catch_up()
 
 
-def stream_new_members(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_new_members(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Consume the candidate rows that have arrived and return the feed of new members."""
     return NewMemberStream(spark, data_dir, work_dir).catch_up()
 
@@ -254,7 +264,9 @@ def stream_first_builds(
     return FirstBuildStream(spark, data_dir, work_dir, run_at).catch_up()
 
 
-def stream_cache_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_cache_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Consume the cache requests that have arrived and return each named member's state."""
     return CacheStateStream(spark, data_dir, work_dir).catch_up()
 

@@ -119,5 +119,6 @@ class Ledger:
         if not months:
             return from_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{month}" for month in months))
         listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return reader.parquet(*(f"{self.path}/{month}" for month in months)).where(f"day IN ({listed})")
+        return rows.where(f"day IN ({listed})")

@@ -52,14 +52,22 @@ BROKEN_RULES = [
     {"kind": "acted", "values": ["open"], "since": "soon", "least": 1, "negate": True},
     7,
 ]
-ODD_LISTS = [None, "[]", " [\n] ", "null", "{}", '[{"kind":', '[{"kind":"opted_in","negate":true}] x']
+ODD_LISTS = [
+    None,
+    "[]",
+    " [\n] ",
+    "null",
+    "{}",
+    '[{"kind":',
+    '[{"kind":"opted_in","negate":true}] x',
+]
 BROKEN_ID_LISTS = [
     None, "", "[]", "null", "[1,2", "[1,2] x", "[1,null]", '["1"]', "[1.0]", "[1,,2]", "[01]",
     "[[1]]", "[1 2]", "7", f"[1,{2**63}]", "[1,]", "{}",
 ]
 OPERATIONS = [
     *["insert-segment", "remove-segment", "journey"] * 3,
-    " Insert-Segment ", " REMOVE-SEGMENT\r\n", " Journey\t", "merge-segment", "", None,
+    " Insert-Segment ", "\u00a0REMOVE-SEGMENT\r\n", "\u2003Journey\t", "merge-segment", "", None,
 ]
 NAMES = [
     None, "", " padded ", 'Say "hi", then', "back\\slash\\", "two\nlines", "dos\r\nlines", "cr\rlf",
@@ -93,7 +101,9 @@ def awkward_tables(seed):
         return rows
 
     def rule_list():
-        rules = [{**pick(RULES), "negate": random.random() < 0.4} for _ in range(pick([1, 1, 2, 3]))]
+        rules = [
+            {**pick(RULES), "negate": random.random() < 0.4} for _ in range(pick([1, 1, 2, 3]))
+        ]
         return json.dumps(rules + [pick(BROKEN_RULES)] * (random.random() < 0.15))
 
     def id_list(tenant):

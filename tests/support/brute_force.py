@@ -67,7 +67,9 @@ def extracts_by_segment(folder):
     """For each segment, its extracts' id lists by date, in date order."""
     extracts = {}
     for row in sorted(load_rows(folder, "filter_extracts"), key=lambda row: row["run_date"]):
-        extracts.setdefault(key_of(row), {}).setdefault(row["run_date"], []).append(row["supporter_id"])
+        extracts.setdefault(key_of(row), {}).setdefault(row["run_date"], []).append(
+            row["supporter_id"]
+        )
     return extracts
 
 
@@ -99,7 +101,9 @@ class PlainWarehouse:
     def refresh(self, chosen=is_eligible):
         """Refresh or clear the chosen definitions and return their outcomes by segment."""
         return {
-            key_of(row): self.apply(row, [] if has_no_rules(row) else self.evaluate(row), has_no_rules(row))
+            key_of(row): self.apply(
+                row, [] if has_no_rules(row) else self.evaluate(row), has_no_rules(row)
+            )
             for row in self.definitions
             if chosen(row)
         }

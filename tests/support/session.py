@@ -6,10 +6,10 @@ from musterline.session import build_session
 
 
 def local_session(checkpoint_dir: str) -> SparkSession:
-    """A local session in an awkward time zone, which no result may depend on."""
+    """A session that retries tasks like a cluster, in a time zone no result may depend on."""
     spark = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

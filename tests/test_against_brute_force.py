@@ -7,11 +7,13 @@ from math import ceil
 
 import pytest
 
+from musterline.operators import filters
 from musterline.plans import job, refresh, rules
 from musterline.plans.backfill import backfill_runs
 from musterline.plans.catalog import evaluate_stored_filters
 from musterline.reports.overlap import pick_covering_segments
 from musterline.schemas import DEFINITIONS, PRIMARY_COPY, READ_COPY
+from musterline.sources.tables import read_table
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming.membership import stream_first_builds
 from tests.support.brute_force import (
@@ -82,10 +84,18 @@ def test_refresh_of_all_segments(spark, data_dir, work_dir, plain, assert_tables
 def test_recorded_outcomes(spark, data_dir, plain):
     plain.refresh()
     expected = [
-        (*key_of(row), row["status"], row["status_at"], row["error_details"] is not None, row["updated_at"])
+        (
+            *key_of(row),
+            row["status"],
+            row["status_at"],
+            row["error_details"] is not None,
+            row["updated_at"],
+        )
         for row in plain.definitions
     ]
-    assert_same_rows(refresh.isolate_segment_failures(spark, data_dir).drop("error_details"), expected)
+    assert_same_rows(
+        refresh.isolate_segment_failures(spark, data_dir).drop("error_details"), expected
+    )
 
 
 def test_refresh_of_one_tenant(spark, data_dir, work_dir, plain, assert_tables_agree):
@@ -157,13 +167,17 @@ def test_journey_batches(spark, data_dir, plain):
     assert_same_rows(job.trigger_journeys(spark, data_dir), expected)
 
 
-def test_stopped_run_ends_like_an_unbroken_one(spark, data_dir, work_dir, plain, assert_tables_agree):
+def test_stopped_run_ends_like_an_unbroken_one(
+    spark, data_dir, work_dir, plain, assert_tables_agree
+):
     assert_same_rows(job.resume_stopped_run(spark, data_dir, work_dir), feed_rows(plain.refresh()))
     assert_tables_agree()
 
 
 def test_second_run_delivers_only_fresh_changes(spark, data_dir, plain):
-    tables = {name: plain.sql.table(name).to_arrow_table() for name in ("donations", "supporter_activity")}
+    tables = {
+        name: plain.sql.table(name).to_arrow_table() for name in ("donations", "supporter_activity")
+    }
     for name, rows in tables.items():
         arrived = [moment < utc(2024, 1, 25) for moment in rows["received_at"].to_pylist()]
         plain.sql.register(name, rows.filter(arrived))
@@ -182,10 +196,23 @@ def test_rows_and_failures_of_all_stored_filters(spark, data_dir, work_dir, plai
     expected = [(*key, supporter) for key, ids in results.items() for supporter in ids or ()]
     assert_same_rows(evaluate_stored_filters(spark, data_dir, work_dir), expected)
     failures = records(spark.read.parquet(f"{work_dir}/failed_filters"))
-    assert sorted(map(key_of, failures)) == sorted(key for key, ids in results.items() if ids is None)
+    assert (
+        sorted(map(key_of, failures)) == sorted(key for key, ids in results.items() if ids is None)
+    )
     assert all(failure["error_details"] for failure in failures)
 
 
+def test_filters_give_the_same_rows_from_tables_split_by_tenant(spark, data_dir, monkeypatch):
+    whole = evaluate_stored_filters(spark, data_dir)
+    monkeypatch.setattr(filters, "SPLIT_FROM_ROWS", 1)
+    monkeypatch.setattr(filters, "SPLIT_FROM_TENANTS", 1)
+    assert_same_rows(evaluate_stored_filters(spark, data_dir), whole)
+
+    supporters = read_table(spark, data_dir, "supporters")
+    split = filters.filter_session({"supporters": supporters}, supporters).table("supporters")
+    assert all("/nonprofit_id=" in file for file in split.inputFiles())
+
+
 def test_recovery_of_stuck_segments(spark, data_dir, work_dir, plain, assert_tables_agree):
     stuck = [
         row
@@ -208,7 +235,9 @@ def test_recovery_of_stuck_segments(spark, data_dir, work_dir, plain, assert_tab
 
 def test_first_builds_from_a_stream(spark, data_dir, work_dir, plain, assert_tables_agree):
     outcomes = plain.refresh(lambda row: is_eligible(row) and row["status"].startswith("pending"))
-    expected = [(*key, one.status, len(one.added), len(one.removed)) for key, one in outcomes.items()]
+    expected = [
+        (*key, one.status, len(one.added), len(one.removed)) for key, one in outcomes.items()
+    ]
     assert_same_rows(stream_first_builds(spark, data_dir, work_dir), expected)
     assert_tables_agree()
 
@@ -227,7 +256,10 @@ def test_backfill_equals_one_run_per_date(spark, data_dir, work_dir, plain, asse
                 members[key] = set(ids)
             counts = map(len, (one.added, one.removed, one.journey, members.get(key, ())))
             report.append((*key, day, one.status, *counts))
-            changes += [(*key, who, who in one.added, who in one.journey, day) for who in one.added | one.removed]
+            changes += [
+                (*key, who, who in one.added, who in one.journey, day)
+                for who in one.added | one.removed
+            ]
     assert_same_rows(backfill_runs(spark, data_dir, work_dir), report)
     assert_same_rows(spark.read.parquet(f"{work_dir}/backfill_changes"), changes)
     assert_tables_agree()
@@ -243,19 +275,25 @@ def members_by_rules(plain, definitions):
 
 
 def test_drift_between_rules_and_sql(spark, data_dir, plain):
-    with_sql = {key_of(row): row for row in plain.definitions if row["filter_generated_sql"] is not None}
+    with_sql = {
+        key_of(row): row for row in plain.definitions if row["filter_generated_sql"] is not None
+    }
     expected = []
     for key, by_rules in members_by_rules(plain, with_sql.values()).items():
         ids = plain.evaluate(with_sql[key])
         failed = ids is None or None in ids
         by_sql = set() if failed else set(ids)
-        expected.append((*key, failed, *map(len, (by_sql & by_rules, by_sql - by_rules, by_rules - by_sql))))
+        expected.append(
+            (*key, failed, *map(len, (by_sql & by_rules, by_sql - by_rules, by_rules - by_sql)))
+        )
     assert_same_rows(rules.audit_rule_drift(spark, data_dir), expected)
 
 
 def test_refresh_from_rule_lists(spark, data_dir, work_dir, plain, assert_tables_agree):
     by_rules, by_sql = members_by_rules(plain, plain.definitions), plain.evaluate
-    plain.evaluate = lambda row: list(by_rules[key_of(row)]) if key_of(row) in by_rules else by_sql(row)
+    plain.evaluate = (
+        lambda row: list(by_rules[key_of(row)]) if key_of(row) in by_rules else by_sql(row)
+    )
     expected = summary_rows(plain.refresh())
     assert_same_rows(rules.refresh_from_rule_lists(spark, data_dir, work_dir), expected)
     assert_tables_agree()

@@ -1,9 +1,13 @@
 """Every job that SQL can state returns what DuckDB makes of that SQL."""
 
+from datetime import date, timedelta
+from itertools import product
+from random import Random
+
 import pytest
 
 from musterline.jobs import all_jobs
-from tests.support.tables import assert_matches_sql, sql_files
+from tests.support.tables import assert_matches_sql, member, sql_files, write_tables
 
 JOBS = all_jobs()
 SQL = sql_files()
@@ -45,6 +49,33 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_
     assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["membership_history", "segment_retention", "segment_moves"])
+@pytest.mark.parametrize("days", [63, 140])
+def test_histories_longer_than_one_word_of_bits(spark, tmp_path, name, days):
+    random = Random(days)
+    extracts = [
+        {**member(segment, supporter), "run_date": date(2023, 1, 1) + timedelta(day)}
+        for segment, supporter, day in product([1, 2], range(6), range(days))
+        if random.random() >= supporter / 6
+    ]
+    folder = write_tables(tmp_path, filter_extracts=extracts)
+    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+
+def test_export_keeps_every_character_of_a_name(spark, tmp_path):
+    # The names and the address are made up for the test.
+    characters = 'a,"\\\r\n\t #\x00\x85\u2028\ufeff🙂'
+    names = ["".join(name) for size in range(4) for name in product(characters, repeat=size)]
+    contact = {"nonprofit_id": 1, "email": "a@x.example", "opted_in": True}
+    folder = write_tables(
+        tmp_path,
+        supporters=[{**contact, "supporter_id": n, "full_name": x} for n, x in enumerate(names)],
+        segmented_supporter_read=[member(1, supporter) for supporter in range(len(names))],
+    )
+    name = "export_segment_audiences"
+    assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     only_a_total = [("all", None, None, 0, 0, 0)] if name == "audience_reach" else []

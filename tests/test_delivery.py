@@ -1,6 +1,7 @@
 """Batching, payloads and the policies under which batches are sent."""
 
 import json
+import os
 from dataclasses import replace
 from threading import Event
 from types import SimpleNamespace
@@ -84,7 +85,12 @@ def test_failed_journey_is_not_retried_and_halts_only_its_tenant():
     courier = Courier(scripted(first=[OSError("denied")], other=[Reply(200)]), JOURNEY_POLICY)
     receipts = courier.send_all([batch("first"), batch("second"), batch("other", tenant=2)])
     receipts += courier.send_all([batch("third")])
-    assert [(one.attempts, one.ok) for one in receipts] == [(1, False), (0, False), (1, True), (0, False)]
+    assert [(one.attempts, one.ok) for one in receipts] == [
+        (1, False),
+        (0, False),
+        (1, True),
+        (0, False),
+    ]
 
 
 def test_https_sender_posts_json_with_token_and_key():
@@ -166,17 +172,23 @@ def test_long_lists_keep_their_order_and_bad_requests_are_reported(spark, tmp_pa
         ],
     )
     batches = requests.route_change_requests(spark, folder, work_dir).orderBy("batch_idx").collect()
-    assert [int(who) for row in batches for who in json.loads(row.payload)["supporterIds"]] == ids[:-1]
+    assert (
+        [int(who) for row in batches for who in json.loads(row.payload)["supporterIds"]] == ids[:-1]
+    )
     rejected = spark.read.parquet(f"{work_dir}/rejected_requests")
     problems = rejected.select("request_id", "unknown_operation", "malformed_list")
     assert bag(problems) == {(2, True, False): 1, (3, False, True): 1}
 
     assert requests.parse_id_lists(spark, folder, work_dir).count() == 60_001
-    assert bag(spark.read.parquet(f"{work_dir}/malformed_requests").select("request_id")) == {(3,): 1}
+    assert bag(spark.read.parquet(f"{work_dir}/malformed_requests").select("request_id")) == {
+        (3,): 1
+    }
 
 
 def test_reading_receipts_sends_nothing_again(spark, tmp_path):
-    folder = write_tables(tmp_path / "data", change_requests=[request_row(1, "remove-segment", "[3,1,3]")])
+    folder = write_tables(
+        tmp_path / "data", change_requests=[request_row(1, "remove-segment", "[3,1,3]")]
+    )
     inbox = Inbox(tmp_path)
     services = inbox.services(cache=lambda request: 200 if request.attempt == 2 else 500)
     receipts = requests.deliver_with_retry(spark, folder, services=services)
@@ -184,8 +196,32 @@ def test_reading_receipts_sends_nothing_again(spark, tmp_path):
     assert inbox.bodies() == ['{"segmentId":"7","supporterIds":["3","1"]}'] * 2
 
 
+def test_task_that_dies_while_sending_repeats_keys_but_no_receipts(spark, tmp_path):
+    rows = [request_row(number, "insert-segment", f"[{number}]") for number in range(1, 6)]
+    folder = write_tables(tmp_path / "data", change_requests=rows)
+    has_died = tmp_path / "died"
+
+    def die_once(request):
+        if request.batch["request_id"] == 3 and not has_died.exists():
+            has_died.touch()
+            os._exit(1)
+        return 200
+
+    inbox = Inbox(tmp_path)
+    receipts = requests.deliver_with_retry(spark, folder, services=inbox.services(die_once))
+    assert bag(receipts.select("request_id", "ok")) == {(number, True): 1 for number in range(1, 6)}
+    sent = [(request["key"], request["body"]) for request in inbox.requests()]
+    assert len(sent) > len(set(sent)) == 5
+
+
 def test_resend_leaves_out_what_a_later_request_overtook(spark, tmp_path, work_dir):
-    reply = {"request_id": 2, "batch_idx": 1, "attempt": 5, "status_code": 200, "replied_at": utc(2024, 1, 1)}
+    reply = {
+        "request_id": 2,
+        "batch_idx": 1,
+        "attempt": 5,
+        "status_code": 200,
+        "replied_at": utc(2024, 1, 1),
+    }
     folder = write_tables(
         tmp_path / "data",
         change_requests=[

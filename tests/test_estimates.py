@@ -13,9 +13,9 @@ from tests.support.brute_force import extracts_by_segment, key_of, live_sets
 from tests.support.tables import bag, database, load_rows, member, records, write_tables
 
 # Far more ids than a sketch holds, and too large for a double to tell apart.
+BOUNDS = [(0, 60_000), (0, 60_000), (30_000, 110_000), (0, 900), (200_000, 230_000)]
 LARGE_SEGMENTS = {
-    segment: range(2**60 + first, 2**60 + last)
-    for segment, (first, last) in enumerate([(0, 60_000), (0, 60_000), (30_000, 110_000), (0, 900), (200_000, 230_000)])
+    segment: range(2**60 + first, 2**60 + last) for segment, (first, last) in enumerate(BOUNDS)
 }
 
 
@@ -23,7 +23,11 @@ LARGE_SEGMENTS = {
 def large_dir(tmp_path_factory):
     rows = [member(segment, who) for segment, ids in LARGE_SEGMENTS.items() for who in ids]
     extracts = [{**row, "nonprofit_id": 2, "run_date": date(2024, 1, 4)} for row in rows]
-    return write_tables(tmp_path_factory.mktemp("large"), segmented_supporter_read=rows + rows[::-7], filter_extracts=extracts)
+    return write_tables(
+        tmp_path_factory.mktemp("large"),
+        segmented_supporter_read=rows + rows[::-7],
+        filter_extracts=extracts,
+    )
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "large_dir"])
@@ -43,30 +47,43 @@ def test_reach_is_within_five_percent(spark, data_dir, work_dir):
     truth = {row[:5]: row[5] for row in exact.fetchall()}
     estimates = estimate_audience_reach(spark, data_dir, work_dir).collect()
     assert bag([row[:5] for row in estimates]) == bag(list(truth))
-    assert all(abs(row.reach - truth[row[:5]]) <= max(2, 0.05 * truth[row[:5]]) for row in estimates)
-    assert all(len(row.sketch) < 20_000 for row in spark.read.parquet(f"{work_dir}/reach_sketches").collect())
+    assert all(
+        abs(row.reach - truth[row[:5]]) <= max(2, 0.05 * truth[row[:5]]) for row in estimates
+    )
+    assert all(
+        len(row.sketch) < 20_000
+        for row in spark.read.parquet(f"{work_dir}/reach_sketches").collect()
+    )
 
 
 def test_similarity_is_close_and_exactly_one_for_equal_segments(spark, data_dir, work_dir):
     sets = live_sets(load_rows(data_dir, "segmented_supporter_read"))
     truth = {
-        (a[0], a[1], b[1], len(sets[a]), len(sets[b])): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        for a, b in combinations(sorted(sets), 2)
-        if a[0] == b[0]
+        (tenant, first, second, len(a), len(b)): len(a & b) / len(a | b)
+        for ((tenant, first), a), ((other, second), b) in combinations(sorted(sets.items()), 2)
+        if tenant == other
     }
     estimates = estimate_segment_overlap(spark, data_dir, work_dir).collect()
     assert bag([row[:5] for row in estimates]) == bag(list(truth))
     for row in estimates:
         assert abs(row.similarity - truth[row[:5]]) <= (0 if truth[row[:5]] in (0, 1) else 0.05)
-    assert all(len(row.sketch) < 40_000 for row in spark.read.parquet(f"{work_dir}/segment_sketches").collect())
+    assert all(
+        len(row.sketch) < 40_000
+        for row in spark.read.parquet(f"{work_dir}/segment_sketches").collect()
+    )
 
 
 def test_a_tenth_of_every_part_is_held_out(spark, data_dir):
     known = live_sets(load_rows(data_dir, "segmented_supporter_read"))
     latest = {key: list(days.values())[-1] for key, days in extracts_by_segment(data_dir).items()}
-    newcomers = {key: sorted(set(ids) - known.get(key, set())) for key, ids in latest.items() if None not in ids}
+    newcomers = {
+        key: sorted(set(ids) - known.get(key, set()))
+        for key, ids in latest.items()
+        if None not in ids
+    }
     rows = records(journey_holdout(spark, data_dir))
-    assert bag([list(row.values())[:4] for row in rows]) == bag([(*key, who, len(ids)) for key, ids in newcomers.items() for who in ids])
+    expected = [(*key, who, len(ids)) for key, ids in newcomers.items() for who in ids]
+    assert bag([list(row.values())[:4] for row in rows]) == bag(expected)
 
     held = {(key_of(row), row["supporter_id"]): row["held_out"] for row in rows}
     parts = [list(held.values())]
@@ -78,5 +95,7 @@ def test_a_tenth_of_every_part_is_held_out(spark, data_dir):
 
 def test_holdout_does_not_depend_on_other_rows(spark, large_dir, tmp_path):
     fewer = write_tables(tmp_path, filter_extracts=load_rows(large_dir, "filter_extracts")[::-50])
-    part, whole = (bag(journey_holdout(spark, folder).drop("new_members")) for folder in (fewer, large_dir))
+    part, whole = (
+        bag(journey_holdout(spark, folder).drop("new_members")) for folder in (fewer, large_dir)
+    )
     assert part and part <= whole

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from musterline.operators.diff import feed_ids
 from musterline.operators.filters import sql_session, stored_filters
 from musterline.plans.guarded import refresh_around_edits
-from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, PRIMARY_COPY, READ_COPY, SEGMENT, schema_of
+from musterline.schemas import (
+    DEFINITIONS,
+    MEMBERSHIP_COPIES,
+    PRIMARY_COPY,
+    READ_COPY,
+    SEGMENT,
+    schema_of,
+)
 from musterline.sources.scratch import from_rows, lookup
 from musterline.sources.warehouse import ParquetWarehouse
 from tests.support.tables import bag, definition, member, returning, write_tables
@@ -14,7 +21,9 @@ from tests.support.tables import bag, definition, member, returning, write_table
 def refresh_with(spark, folder, definitions, members, *interruptions):
     """Refresh, with one of ``interruptions`` happening during each run's filters."""
     tables = dict.fromkeys(MEMBERSHIP_COPIES, members)
-    warehouse = ParquetWarehouse(spark, write_tables(folder, supporter_segments=definitions, **tables))
+    warehouse = ParquetWarehouse(
+        spark, write_tables(folder, supporter_segments=definitions, **tables)
+    )
     waiting = list(interruptions)
 
     def source(work, attempt):
@@ -24,7 +33,9 @@ def refresh_with(spark, folder, definitions, members, *interruptions):
         return found
 
     runs = refresh_around_edits(warehouse, source, follow_ups=1)
-    feeds = [sorted((row.feed, *row[2:]) for row in feed_ids(run.changes).collect()) for run in runs]
+    feeds = [
+        sorted((row.feed, *row[2:]) for row in feed_ids(run.changes).collect()) for run in runs
+    ]
     return warehouse, feeds
 
 
@@ -41,7 +52,10 @@ def soft_delete(warehouse, table, supporter):
 
 
 def rows_of(warehouse):
-    primary, read = (bag(warehouse.read(table).select("segment_id", "supporter_id", "deleted")) for table in MEMBERSHIP_COPIES)
+    primary, read = (
+        bag(warehouse.read(table).select("segment_id", "supporter_id", "deleted"))
+        for table in MEMBERSHIP_COPIES
+    )
     assert primary == read
     return sorted(read.elements())
 
@@ -63,7 +77,8 @@ def test_edited_definitions_survive_and_their_stale_results_go_nowhere(spark, tm
     assert first == [("added", 4, 1), ("journey", 4, 1)]
     assert second == [("added", 1, 2), ("added", 2, 3), ("journey", 2, 3)]
     assert rows_of(warehouse) == [(1, 2, False), (2, 3, False), (3, 9, False), (4, 1, False)]
-    assert sorted(warehouse.read(DEFINITIONS).select("segments_id", "status", "deleted", "segment_name").collect()) == [
+    stored = warehouse.read(DEFINITIONS).select("segments_id", "status", "deleted", "segment_name")
+    assert sorted(stored.collect()) == [
         (1, "updated", None, None),
         (2, "updated", None, None),
         (3, "updated", True, None),
@@ -76,10 +91,19 @@ def test_segment_that_keeps_being_edited_is_left_for_the_next_run(spark, tmp_pat
     def edit_to(supporter):
         return lambda warehouse: save(warehouse, definition(1, returning(supporter), "processing"))
 
-    warehouse, feeds = refresh_with(spark, tmp_path, [definition(1, returning(1), "pending")], [member(1, 9)], edit_to(2), edit_to(3))
+    warehouse, feeds = refresh_with(
+        spark,
+        tmp_path,
+        [definition(1, returning(1), "pending")],
+        [member(1, 9)],
+        edit_to(2),
+        edit_to(3),
+    )
     assert feeds == [[], []]
     assert rows_of(warehouse) == [(1, 9, False)]
-    assert warehouse.read(DEFINITIONS).select("filter_generated_sql", "status").collect() == [(returning(3), "pending")]
+    assert warehouse.read(DEFINITIONS).select("filter_generated_sql", "status").collect() == [
+        (returning(3), "pending")
+    ]
 
 
 def test_members_soft_deleted_during_the_run_stay_so_but_earlier_ones_return(spark, tmp_path):
@@ -92,7 +116,14 @@ def test_members_soft_deleted_during_the_run_stay_so_but_earlier_ones_return(spa
         spark,
         tmp_path,
         [definition(1, returning(1, 2, 3, 4)), definition(2, returning(2))],
-        [member(1, 1), member(1, 2), member(1, 2, True), member(1, 3, True), member(1, 4), member(2, 2)],
+        [
+            member(1, 1),
+            member(1, 2),
+            member(1, 2, True),
+            member(1, 3, True),
+            member(1, 4),
+            member(2, 2),
+        ],
         interrupt,
     )
     assert first == [("added", 1, 3), ("journey", 1, 3), ("removed", 1, 1), ("removed", 1, 2)]

@@ -12,7 +12,15 @@ from musterline.models.lookalikes import lookalike_audiences
 from musterline.models.propensity import score_giving_propensity
 from musterline.schemas import ACTIVITY, DONATIONS, EXTRACTS, READ_COPY, SUPPORTERS
 from tests.support.brute_force import extracts_by_segment, key_of, live_sets
-from tests.support.tables import assert_same_rows, database, load_rows, member, records, utc, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    database,
+    load_rows,
+    member,
+    records,
+    utc,
+    write_tables,
+)
 
 GIFTS_OF_SUPPORTER = """
     FROM (SELECT DISTINCT * FROM donations) d
@@ -48,7 +56,9 @@ def test_propensity_rows_and_outcomes(spark, data_dir):
     assert all(0 < row.score < 1 for row in scores.collect())
 
 
-def test_propensity_beats_counting_gifts_without_seeing_the_future(spark, sample_dir, tmp_path, work_dir):
+def test_propensity_beats_counting_gifts_without_seeing_the_future(
+    spark, sample_dir, tmp_path, work_dir
+):
     scores = score_giving_propensity(spark, sample_dir, work_dir).orderBy("supporter_id").toPandas()
     area = area_under_roc(scores.gave, scores.score)
     assert area >= area_under_roc(scores.gave, scores.prior_gifts)
@@ -56,7 +66,11 @@ def test_propensity_beats_counting_gifts_without_seeing_the_future(spark, sample
     reported = spark.read.parquet(f"{work_dir}/propensity/quality").first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.002)
 
-    past = write_tables(tmp_path / "past", supporters=load_rows(sample_dir, SUPPORTERS), **received_before(sample_dir, utc(2023, 12, 1)))
+    past = write_tables(
+        tmp_path / "past",
+        supporters=load_rows(sample_dir, SUPPORTERS),
+        **received_before(sample_dir, utc(2023, 12, 1)),
+    )
     blind = score_giving_propensity(spark, past).orderBy("supporter_id").toPandas()
     np.testing.assert_allclose(blind.score, scores.score, atol=1e-9)
 
@@ -83,7 +97,10 @@ def test_exit_rows_and_outcomes(spark, data_dir):
 def test_exit_risk_beats_past_exit_rates_without_seeing_the_future(spark, sample_dir, tmp_path):
     order = ["nonprofit_id", "segment_id", "supporter_id"]
     recent = last_three_extracts(sample_dir)
-    rates = {key: len(first - middle) / len(first) for key, ((_, first), (_, middle), _) in recent.items()}
+    rates = {
+        key: len(first - middle) / len(first)
+        for key, ((_, first), (_, middle), _) in recent.items()
+    }
     risks = predict_segment_exit(spark, sample_dir).orderBy(order).toPandas()
     baseline = [rates[key] for key in zip(risks.nonprofit_id, risks.segment_id)]
     assert area_under_roc(risks.did_leave, risks.risk) >= area_under_roc(risks.did_leave, baseline)
@@ -95,7 +112,9 @@ def test_exit_risk_beats_past_exit_rates_without_seeing_the_future(spark, sample
         {**row, "supporter_id": 1} if (key_of(row), row["run_date"]) in held_back else row
         for row in load_rows(sample_dir, EXTRACTS)
     ]
-    past = write_tables(tmp_path, filter_extracts=scrambled, **received_before(sample_dir, utc(2024, 1, 18)))
+    past = write_tables(
+        tmp_path, filter_extracts=scrambled, **received_before(sample_dir, utc(2024, 1, 18))
+    )
     blind = predict_segment_exit(spark, past).orderBy(order).toPandas()
     np.testing.assert_allclose(blind.risk, risks.risk, atol=1e-9)
 
@@ -112,7 +131,9 @@ def test_cluster_rows_and_saved_centres(spark, data_dir, work_dir):
     )
     groups = discover_segments(spark, data_dir, work_dir)
     assert_same_rows(groups.drop("cluster"), expected.fetchall())
-    assert_same_rows(assign_clusters(groups.drop("cluster"), f"{work_dir}/behaviour_groups"), groups)
+    assert_same_rows(
+        assign_clusters(groups.drop("cluster"), f"{work_dir}/behaviour_groups"), groups
+    )
     assert {row.cluster for row in groups.collect()} == {0, 1, 2, 3}
 
 
@@ -122,11 +143,16 @@ def test_clusters_are_tight_and_stable(spark, sample_dir):
     means = np.array([points[groups.cluster == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == groups.cluster).mean() >= 0.98
-    assert ((points - means[groups.cluster]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 4
+    assert (
+        ((points - means[groups.cluster]) ** 2).sum()
+        <= ((points - points.mean(axis=0)) ** 2).sum() / 4
+    )
 
 
 def test_fewer_distinct_points_than_clusters(spark, tmp_path):
-    folder = write_tables(tmp_path, supporters=[{"nonprofit_id": 1, "supporter_id": who} for who in range(9)])
+    folder = write_tables(
+        tmp_path, supporters=[{"nonprofit_id": 1, "supporter_id": who} for who in range(9)]
+    )
     assert [row.cluster for row in discover_segments(spark, folder).collect()] == [0] * 9
 
 
@@ -148,13 +174,20 @@ def test_lookalikes_are_ranked_non_members_of_the_same_tenant(spark, data_dir):
 def test_lookalikes_find_members_who_were_held_back(spark, sample_dir, tmp_path):
     sets = {key: sorted(ids) for key, ids in live_sets(load_rows(sample_dir, READ_COPY)).items()}
     hidden = {(key, who) for key, ids in sets.items() for who in ids[::3]}
-    shown = [member(key[1], who, tenant=key[0]) for key, ids in sets.items() for who in ids if (key, who) not in hidden]
+    shown = [
+        member(key[1], who, tenant=key[0])
+        for key, ids in sets.items()
+        for who in ids
+        if (key, who) not in hidden
+    ]
     tables = {table: load_rows(sample_dir, table) for table in (SUPPORTERS, DONATIONS, ACTIVITY)}
     folder = write_tables(tmp_path, segmented_supporter_read=shown, **tables)
 
     def hit_rate(rows):
         return np.mean([(key_of(row), row["supporter_id"]) in hidden for row in rows])
 
-    best, everyone = (records(lookalike_audiences(spark, folder, size=size)) for size in (10, 10**6))
+    best, everyone = (
+        records(lookalike_audiences(spark, folder, size=size)) for size in (10, 10**6)
+    )
     assert hit_rate(best) > 2.5 * hit_rate(everyone)
     assert_same_rows(best, [row for row in everyone if row["rank"] <= 10])

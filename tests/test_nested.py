@@ -14,7 +14,9 @@ def of(condition, table="segmented_supporter_read"):
 
 def refreshed(spark, folder, definitions, before=()):
     tables = dict.fromkeys(MEMBERSHIP_COPIES, list(before))
-    warehouse = ParquetWarehouse(spark, write_tables(folder, supporter_segments=definitions, **tables))
+    warehouse = ParquetWarehouse(
+        spark, write_tables(folder, supporter_segments=definitions, **tables)
+    )
     run = refresh_nested(warehouse)
     primary, read = (live_sets(records(warehouse.read(table))) for table in MEMBERSHIP_COPIES)
     assert primary == read

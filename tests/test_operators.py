@@ -22,7 +22,11 @@ from tests.support.tables import assert_same_rows, bag, utc
 MEMBER = "nonprofit_id long, segment_id long, supporter_id long"
 
 few_examples = settings(
-    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 members = st.tuples(st.just(1), st.integers(1, 2), st.integers(0, 9))
 
@@ -38,10 +42,14 @@ def test_changes_lead_from_the_old_members_to_the_new(spark, candidates, previou
     changes = diff_members(
         frame(spark, candidates, MEMBER),
         frame(spark, [(*key, deleted) for key, deleted in previous], f"{MEMBER}, deleted boolean"),
-        frame(spark, segments, "nonprofit_id long, segment_id long, prior_status string, mode string"),
+        frame(
+            spark, segments, "nonprofit_id long, segment_id long, prior_status string, mode string"
+        ),
     )
     sent = bag(feed_ids(changes))
-    added, removed, journey = ({row[1:] for row in sent if row[0] == feed} for feed in ("added", "removed", "journey"))
+    added, removed, journey = (
+        {row[1:] for row in sent if row[0] == feed} for feed in ("added", "removed", "journey")
+    )
     live = {key for key, deleted in previous if not deleted}
 
     assert set(sent.values()) <= {1}
@@ -55,7 +63,11 @@ def test_changes_lead_from_the_old_members_to_the_new(spark, candidates, previou
 def test_sliced_windows_equal_plain_ones(spark, hot_groups, seed):
     random = Random(seed)
     rows = [
-        (random.choice([0, 0, 1, random.randrange(2, 60)]), order, random.choice([None] * 12 + [-3, 4]))
+        (
+            random.choice([0, 0, 1, random.randrange(2, 60)]),
+            order,
+            random.choice([None] * 12 + [-3, 4]),
+        )
         for order in random.sample(range(-(10**18), 10**18), 300)
     ]
     expected = []
@@ -67,19 +79,27 @@ def test_sliced_windows_equal_plain_ones(spark, hot_groups, seed):
 
     table = frame(spark, rows, "g int, o long, v long")
     assert_same_rows(number_rows(table, ["g"], ["o"], "x"), [row[:4] for row in expected])
-    assert_same_rows(sum_before(table, ["g"], ["o"], "v", "x"), [(*row[:3], row[4]) for row in expected])
-    assert_same_rows(last_before(table, ["g"], ["o"], "v", "x"), [(*row[:3], row[5]) for row in expected])
+    assert_same_rows(
+        sum_before(table, ["g"], ["o"], "v", "x"), [(*row[:3], row[4]) for row in expected]
+    )
+    assert_same_rows(
+        last_before(table, ["g"], ["o"], "v", "x"), [(*row[:3], row[5]) for row in expected]
+    )
 
 
 def test_only_large_groups_count_as_hot(spark):
-    rows = spark.range(900_000).withColumn("g", F.when(F.col("id") < 300_000, -1).otherwise(F.col("id") % 30))
+    rows = spark.range(900_000).withColumn(
+        "g", F.when(F.col("id") < 300_000, -1).otherwise(F.col("id") % 30)
+    )
     ordinary, hot = split_hot(rows, ["g"])
     assert (ordinary.count(), hot.count()) == (600_000, 300_000)
     assert split_hot(ordinary, ["g"])[1] is None
 
 
 def test_copies_of_one_row_are_produced_by_many_tasks(spark):
-    repeated = repeat_rows(frame(spark, [("hot", 1_000_001), ("two", 2), ("none", 0)], "k string, n long"), "n")
+    repeated = repeat_rows(
+        frame(spark, [("hot", 1_000_001), ("two", 2), ("none", 0)], "k string, n long"), "n"
+    )
     per_task = repeated.groupBy("k", F.spark_partition_id()).count().collect()
     totals = Counter()
     for key, _, count in per_task:
@@ -95,7 +115,11 @@ def test_blocked_requests_do_not_extend_the_wait(spark, request, hot):
         request.getfixturevalue("hot_groups")
     hours = {5: 0, 6: 0, 4: 100, 3: 167, 2: 168, 7: 168, 1: 335, 8: 900}
     rows = [(1, utc(2024, 1, 1) + timedelta(hours=hour), number) for number, hour in hours.items()]
-    decided = throttle(frame(spark, rows, "who int, requested_at timestamp, request_id long"), ["who"], timedelta(weeks=1))
+    decided = throttle(
+        frame(spark, rows, "who int, requested_at timestamp, request_id long"),
+        ["who"],
+        timedelta(weeks=1),
+    )
     blockers = dict(decided.select("request_id", "blocked_by").collect())
     assert blockers == {5: None, 6: 5, 4: 5, 3: 5, 2: None, 7: 2, 1: 2, 8: None}
 
@@ -112,10 +136,20 @@ def test_components_of_long_chains_stars_and_rings_take_few_passes(spark, graph_
     ids = random.sample(range(-5000, 5000), 2600)
     chain, star, ring = ids[:2000], ids[2000:2500], ids[2500:]
     rising = list(range(10_000, 11_000))
-    links = [*pairwise(chain), *pairwise(rising), *pairwise(ring + ring[:1]), *((star[0], leaf) for leaf in star)]
+    links = [
+        *pairwise(chain),
+        *pairwise(rising),
+        *pairwise(ring + ring[:1]),
+        *((star[0], leaf) for leaf in star),
+    ]
     scattered = frame(spark, [(max(link), min(link)) for link in links], "high long, low long")
     found = graph.connected_components(scattered.repartition(8, "high"))
-    expected = [(node, min(group)) for group in (chain, star, ring, rising) for node in group if node != min(group)]
+    expected = [
+        (node, min(group))
+        for group in (chain, star, ring, rising)
+        for node in group
+        if node != min(group)
+    ]
     assert_same_rows(found, expected)
     assert 10 < len(graph_writes) < 60
 
@@ -128,6 +162,8 @@ def test_descendants_of_a_long_loop_take_few_passes(spark, graph_writes):
         frame(spark, parents, "nonprofit_id long, supporter_id long, ancestor long"),
     )
     from_one = [(1, 1, node, node) for node in range(1, length)]
-    from_two = [(1, 2, node, node if node < 300 else node - 300) for node in range(1, length) if node != 300]
+    from_two = [
+        (1, 2, node, node if node < 300 else node - 300) for node in range(1, length) if node != 300
+    ]
     assert_same_rows(found, from_one + from_two)
     assert len(graph_writes) < 25

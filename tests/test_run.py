@@ -75,7 +75,9 @@ def warehouse(spark, tmp_path, work_dir):
     folder = write_tables(
         tmp_path / "data",
         nonprofits=[{"nonprofit_id": tenant, "is_active": True} for tenant in (1, 2)],
-        nonprofit_control_segment=[{"nonprofit_id": tenant, "status": "running"} for tenant in (1, 2)],
+        nonprofit_control_segment=[
+            {"nonprofit_id": tenant, "status": "running"} for tenant in (1, 2)
+        ],
         supporter_segments=DEFINED,
         segmented_supporter=[*BEFORE, member(101, 3)],
         segmented_supporter_read=BEFORE,
@@ -102,7 +104,12 @@ def run_states(warehouse):
 
 
 def assert_first_tenant_refreshed(warehouse, run):
-    feeds = [(feed, 1, segment, who) for feed in FEEDS for segment, ids in FEEDS[feed].items() for who in ids]
+    feeds = [
+        (feed, 1, segment, who)
+        for feed in FEEDS
+        for segment, ids in FEEDS[feed].items()
+        for who in ids
+    ]
     assert bag(feed_ids(run.changes)) == Counter(feeds)
     rows = [(1, segment, who) for segment, ids in AFTER.items() for who in ids] + [(2, 101, 3)]
     for table in MEMBERSHIP_COPIES:
@@ -134,7 +141,9 @@ def test_claim_marks_segments_as_processing_and_clears_errors(warehouse):
     run.plan(eligible_segments(warehouse.read(DEFINITIONS)))
     run.claim()
     claimed = warehouse.read(DEFINITIONS).where("nonprofit_id = 1 AND segments_id <= 109")
-    assert bag(claimed.select("status", "status_at", "error_details")) == {("processing", RUN_AT, None): 9}
+    assert bag(claimed.select("status", "status_at", "error_details")) == {
+        ("processing", RUN_AT, None): 9
+    }
 
 
 def test_job_sends_inserts_then_removals_then_journeys(warehouse, inbox):
@@ -187,7 +196,9 @@ def test_failed_cache_batches_stop_nothing_and_a_finished_run_sends_nothing_agai
 
 
 def test_failed_journeys_keep_only_their_tenant_open_until_a_restart(warehouse, inbox, tmp_path):
-    services = inbox.services(journey=lambda request: 500 if request.batch["nonprofit_id"] == 2 else 200)
+    services = inbox.services(
+        journey=lambda request: 500 if request.batch["nonprofit_id"] == 2 else 200
+    )
     with pytest.raises(JourneysFailed) as failure:
         run_job(SegmentRun(warehouse, "nightly"), services)
     assert failure.value.tenants == [2]
@@ -243,7 +254,10 @@ def test_only_snapshot_conflicts_are_retried(spark, tmp_path):
     assert waits == [30, 30]
     outcomes = run.outcomes.select("segment_id", "attempts", "failed")
     assert sorted(outcomes.collect()) == [(1, 3, False), (2, 3, True), (3, 1, True), (4, 1, False)]
-    assert bag(run.changes.select("segment_id", "supporter_id", "copies")) == {(1, 5, 1): 1, (4, 5, 1): 1}
+    assert bag(run.changes.select("segment_id", "supporter_id", "copies")) == {
+        (1, 5, 1): 1,
+        (4, 5, 1): 1,
+    }
 
 
 def test_filters_can_use_registered_functions_but_not_the_callers_views(spark, tmp_path):
@@ -258,7 +272,9 @@ def test_filters_can_use_registered_functions_but_not_the_callers_views(spark, t
     session = sql_session(spark, {})
     session.udf.register("twice", lambda value: 2 * value, "long")
     warehouse = ParquetWarehouse(spark, folder)
-    SegmentRun(warehouse).refresh(eligible_segments(warehouse.read(DEFINITIONS)), stored_filters(session))
+    SegmentRun(warehouse).refresh(
+        eligible_segments(warehouse.read(DEFINITIONS)), stored_filters(session)
+    )
     spark.catalog.dropTempView("private_notes")
 
     assert members_of(warehouse.read(READ_COPY), 1) == [42]

@@ -11,11 +11,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterline.plans import catalog, exports, extracts, maintenance, refresh
-from musterline.schemas import DEFINITIONS, EXTRACTS, MEMBER, MEMBERSHIP_COPIES, PRIMARY_COPY, READ_COPY
+from musterline.schemas import (
+    DEFINITIONS,
+    EXTRACTS,
+    MEMBER,
+    MEMBERSHIP_COPIES,
+    PRIMARY_COPY,
+    READ_COPY,
+)
 from musterline.sources import scratch
 from musterline.sources.tables import SchemaMismatch
 from musterline.sources.warehouse import ParquetWarehouse
-from tests.support.brute_force import PlainWarehouse, extracts_by_segment, has_no_rules, is_eligible, key_of, live_sets
+from tests.support.brute_force import (
+    PlainWarehouse,
+    extracts_by_segment,
+    has_no_rules,
+    is_eligible,
+    key_of,
+    live_sets,
+)
 from tests.support.tables import assert_same_rows, bag, load_rows, records, write_tables
 
 
@@ -52,7 +66,10 @@ def test_import_is_an_exact_copy_however_often_it_runs(warehouse):
     [
         ({"NONPROFIT_ID": [1], "Is_Active": [True]}, None),
         ({"nonprofit_id": [1]}, "is_active should be boolean but is missing"),
-        ({"nonprofit_id": ["1"], "is_active": [True]}, "nonprofit_id should be bigint but is string"),
+        (
+            {"nonprofit_id": ["1"], "is_active": [True]},
+            "nonprofit_id should be bigint but is string",
+        ),
     ],
 )
 def test_import_checks_columns_and_types_but_not_case(spark, tmp_path, work_dir, columns, problem):
@@ -60,7 +77,9 @@ def test_import_checks_columns_and_types_but_not_case(spark, tmp_path, work_dir,
     (file,) = Path(folder).glob("nonprofits.parquet/*")
     pq.write_table(pa.table(columns), file)
     if problem is None:
-        assert catalog.import_warehouse_tables(spark, folder).collect() == [("nonprofits", 1, 1, 0, None)]
+        assert catalog.import_warehouse_tables(spark, folder).collect() == [
+            ("nonprofits", 1, 1, 0, None)
+        ]
     else:
         with pytest.raises(SchemaMismatch, match=problem):
             catalog.import_warehouse_tables(spark, folder, work_dir)
@@ -77,7 +96,10 @@ def test_clearing_empties_both_copies_and_updates_statuses(warehouse):
 
 def test_replacing_changes_both_copies_alike_and_can_be_repeated(warehouse):
     plain = PlainWarehouse(warehouse.data_dir)
-    latest = {key: list(days.values())[-1] for key, days in extracts_by_segment(warehouse.data_dir).items()}
+    latest = {
+        key: list(days.values())[-1]
+        for key, days in extracts_by_segment(warehouse.data_dir).items()
+    }
     cleared = {key_of(row): [] for row in plain.definitions if has_no_rules(row)}
     for (tenant, segment), ids in (latest | cleared).items():
         plain.apply({"nonprofit_id": tenant, "segment_id": segment, "status": None}, ids)
@@ -91,7 +113,9 @@ def test_merging_again_changes_no_row_and_other_segments_stay(warehouse):
     merged = run(extracts.merge_membership, warehouse)
     segments = set(map(key_of, merged))
     after = records(warehouse.read(READ_COPY))
-    others = [row for row in load_rows(warehouse.data_dir, READ_COPY) if key_of(row) not in segments]
+    others = [
+        row for row in load_rows(warehouse.data_dir, READ_COPY) if key_of(row) not in segments
+    ]
     columns = [*MEMBER, "created_at", "deleted"]
     assert_same_rows([row for row in after if key_of(row) not in segments], others)
     assert_same_rows(
@@ -107,7 +131,9 @@ def test_repair_copies_only_the_differing_segments(warehouse):
     primary, read = (load_rows(warehouse.data_dir, table) for table in MEMBERSHIP_COPIES)
     kept = [row for row in primary if key_of(row) not in drifted]
     assert kept and drifted
-    assert_same_rows(warehouse.read(PRIMARY_COPY), kept + [row for row in read if key_of(row) in drifted])
+    assert_same_rows(
+        warehouse.read(PRIMARY_COPY), kept + [row for row in read if key_of(row) in drifted]
+    )
     assert_same_rows(warehouse.read(READ_COPY), read)
     assert run(maintenance.reconcile_membership_copies, warehouse) == []
 
@@ -130,12 +156,20 @@ def test_purge_stages_removals_and_leaves_other_segments(warehouse):
 
 
 def test_erasure_stages_removals_and_leaves_other_rows(warehouse):
-    erased = {row["supporter_id"] for row in load_rows(warehouse.data_dir, "supporters") if row["erase_requested_at"]}
+    erased = {
+        row["supporter_id"]
+        for row in load_rows(warehouse.data_dir, "supporters")
+        if row["erase_requested_at"]
+    }
     run(maintenance.erase_supporters, warehouse)
     for table in MEMBERSHIP_COPIES:
         rows = load_rows(warehouse.data_dir, table)
-        assert_same_rows(warehouse.read(table), [row for row in rows if row["supporter_id"] not in erased])
-    cached = keys(row for row in load_rows(warehouse.data_dir, READ_COPY) if row["supporter_id"] in erased)
+        assert_same_rows(
+            warehouse.read(table), [row for row in rows if row["supporter_id"] not in erased]
+        )
+    cached = keys(
+        row for row in load_rows(warehouse.data_dir, READ_COPY) if row["supporter_id"] in erased
+    )
     assert cached
     assert_same_rows(stored(warehouse, "staging/erasure_removals"), cached)
 
@@ -144,7 +178,9 @@ def test_error_text_is_stored_whatever_it_holds(spark, awkward_dir, work_dir):
     outcomes = extracts.retry_snapshot_conflicts(spark, awkward_dir, work_dir)
     definitions = ParquetWarehouse(spark, awkward_dir, work_dir).read(DEFINITIONS)
     reported = bag(outcomes.select("nonprofit_id", "segment_id", "status", "error_details"))
-    assert reported <= bag(definitions.select("nonprofit_id", "segments_id", "status", "error_details"))
+    assert reported <= bag(
+        definitions.select("nonprofit_id", "segments_id", "status", "error_details")
+    )
     assert any("$$" in (error or "") for *_, error in reported)
 
 
@@ -152,12 +188,18 @@ def test_every_extract_row_is_accepted_or_quarantined(spark, awkward_dir, work_d
     extracts.validate_extracts(spark, awkward_dir, work_dir)
     lists = extracts_by_segment(awkward_dir)
     for name, spoilt in (("accepted_extracts", False), ("quarantined_extracts", True)):
-        rows = [row for row in load_rows(awkward_dir, EXTRACTS) if (None in lists[key_of(row)][row["run_date"]]) == spoilt]
+        rows = [
+            row
+            for row in load_rows(awkward_dir, EXTRACTS)
+            if (None in lists[key_of(row)][row["run_date"]]) == spoilt
+        ]
         assert rows
         assert_same_rows(spark.read.parquet(f"{work_dir}/{name}"), rows)
 
 
-@pytest.mark.parametrize("job", [extracts.stage_members, extracts.stage_removals, exports.export_segment_audiences])
+@pytest.mark.parametrize(
+    "job", [extracts.stage_members, extracts.stage_removals, exports.export_segment_audiences]
+)
 def test_nothing_of_the_previous_output_is_left(spark, awkward_dir, empty_dir, work_dir, job):
     full = job(spark, awkward_dir, work_dir)
     assert not full.isEmpty()
@@ -172,14 +214,19 @@ def test_export_is_ordinary_csv_in_one_folder_per_segment(spark, awkward_dir, wo
         tenant, segment = (int(part.partition("=")[2]) for part in file.parts[-3:-1])
         with file.open(encoding="utf-8", newline="") as lines:
             for row in csv.DictReader(lines):
-                found[tenant, segment, int(row["supporter_id"]), row["email"], row["full_name"]] += 1
+                found[
+                    tenant, segment, int(row["supporter_id"]), row["email"], row["full_name"]
+                ] += 1
     assert found == expected
 
 
 def test_adhoc_values_are_bound_and_names_resolve_in_any_case(spark, awkward_dir):
     query = "SELECT count(*) AS n, max(:status) AS asked FROM DoNaTiOnS WHERE status = :status"
     assert catalog.run_adhoc_select(spark, awkward_dir, query, {"status": "paid"}).first().n > 0
-    assert catalog.run_adhoc_select(spark, awkward_dir, query, {"status": "x' OR 'a' = 'a"}).first().n == 0
+    assert (
+        catalog.run_adhoc_select(spark, awkward_dir, query, {"status": "x' OR 'a' = 'a"}).first().n
+        == 0
+    )
 
 
 def test_lookup_broadcasts_only_what_it_has_measured(spark, monkeypatch):

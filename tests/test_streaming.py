@@ -59,7 +59,9 @@ def crash_before_progress_is_saved(stream):
 def test_result_is_right_after_every_arrival_and_a_repeated_batch(spark, tmp_path, work_dir, name):
     stream, streamed = STREAMS[name]
     rows = awkward_tables(seed=2)
-    folder = write_tables(tmp_path / "data", **{table: rows[table] for table in rows if table not in streamed})
+    folder = write_tables(
+        tmp_path / "data", **{table: rows[table] for table in rows if table not in streamed}
+    )
     for table in streamed:
         Random(table).shuffle(rows[table])
 
@@ -73,7 +75,10 @@ def test_result_is_right_after_every_arrival_and_a_repeated_batch(spark, tmp_pat
 
 
 def extract(day, *ids):
-    return [{"nonprofit_id": 1, "segment_id": 7, "supporter_id": who, "run_date": date(2024, 1, day)} for who in ids]
+    return [
+        {"nonprofit_id": 1, "segment_id": 7, "supporter_id": who, "run_date": date(2024, 1, day)}
+        for who in ids
+    ]
 
 
 def test_late_null_restores_the_previous_extract_and_then_nothing(spark, tmp_path, work_dir):
@@ -100,11 +105,19 @@ def test_definitions_are_built_as_they_arrive(spark, tmp_path, work_dir):
     folder = write_tables(tmp_path / "data", supporter_segments=first)
     membership.stream_first_builds(spark, folder, work_dir)
 
-    add_file(folder, DEFINITIONS, [definition(3, returning(6, 7, 7), "pending"), definition(4, returning(8))])
+    add_file(
+        folder,
+        DEFINITIONS,
+        [definition(3, returning(6, 7, 7), "pending"), definition(4, returning(8))],
+    )
     crash_before_progress_is_saved(membership.FirstBuildStream(spark, folder, work_dir))
     builds = membership.stream_first_builds(spark, folder, work_dir)
 
-    assert sorted(builds.collect()) == [(1, 1, "pending_error", 0, 0), (1, 2, "updated", 1, 0), (1, 3, "updated", 2, 0)]
+    assert sorted(builds.collect()) == [
+        (1, 1, "pending_error", 0, 0),
+        (1, 2, "updated", 1, 0),
+        (1, 3, "updated", 2, 0),
+    ]
     warehouse = ParquetWarehouse(spark, folder, work_dir)
     assert [members_of(warehouse.read(table), 3) for table in MEMBERSHIP_COPIES] == [[6, 7, 7]] * 2
     statuses = dict(warehouse.read(DEFINITIONS).select("segments_id", "status").collect())
@@ -112,7 +125,9 @@ def test_definitions_are_built_as_they_arrive(spark, tmp_path, work_dir):
     assert spark.read.parquet(f"{work_dir}/runs/*/changes").where("journey_triggered").isEmpty()
 
 
-def test_keyed_table_keeps_its_rows_through_snapshots_and_repeated_batches(spark, work_dir, monkeypatch):
+def test_keyed_table_keeps_its_rows_through_snapshots_and_repeated_batches(
+    spark, work_dir, monkeypatch
+):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table = tables.KeyedTable(spark, work_dir, "id bigint, batch int", ["id"])
     expected = {}
