@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,22 +14,28 @@ from musterline.sources.scratch import materialize, store
 _SCORE_BINS = 10_000
 
 
-def train_and_score(
-    examples: DataFrame, encoder: Transformer, learner: LogisticRegression, folder: str
-) -> DataFrame:
+def train_and_score(examples: DataFrame, features: list[str], folder: str) -> DataFrame:
     """The examples that are not for ``training``, with the learned probability of their ``label``.
 
-    The model is saved in ``folder`` and scores are computed from the saved copy. They are kept
-    there too, beside a one-row ``quality`` table.
+    Equal examples are counted first, so the regression iterates over far fewer rows. The model is
+    saved in ``folder`` and scores are computed from the saved copy. They are kept there too,
+    beside a one-row ``quality`` table. ``examples`` is read twice.
     """
-    examples = materialize(examples)
-    training = examples.where("training").unionByName(_prior(examples), allowMissingColumns=True)
-    numeric = training.fillna(0).withColumn("label", F.col("label").cast("double"))
-    Pipeline(stages=[encoder, learner]).fit(numeric).write().overwrite().save(f"{folder}/model")
+    training = materialize(
+        examples.where("training")
+        .unionByName(_prior(examples, features), allowMissingColumns=True)
+        .groupBy(*features, F.col("label").cast("double"))
+        .count()
+    )
+    stages = [
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
+    ]
+    Pipeline(stages=stages).fit(training).write().overwrite().save(f"{folder}/model")
 
     scored = PipelineModel.load(f"{folder}/model").transform(examples.where(~F.col("training")))
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    scores = store(scored.select(*examples.columns, score), f"{folder}/scores")
+    scores = store(scored.select(*examples.columns, score).drop(*features), f"{folder}/scores")
     store(quality(scores), f"{folder}/quality")
     return scores
 
@@ -50,6 +57,7 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _prior(examples: DataFrame) -> DataFrame:
+def _prior(examples: DataFrame, features: list[str]) -> DataFrame:
     """One featureless example of each label, so that history without one of them still trains."""
-    return examples.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"))
+    pair = examples.sparkSession.range(2, numPartitions=1)
+    return pair.withColumns({"label": F.col("id") == 1, **dict.fromkeys(features, F.lit(0))})

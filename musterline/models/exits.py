@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +38,8 @@ def predict_segment_exit(
             read_table(spark, data_dir, ACTIVITY),
         ).select(*MEMBER, "training", "label", *(_weeks(days).alias(days) for days in _RECENCIES))
     )
-    scores = train_and_score(
-        _with_exit_rates(examples),
-        VectorAssembler(inputCols=["segment_odds", *_RECENCIES], outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-4),
-        f"{work_folder(spark, work_dir)}/segment_exit",
-    )
+    folder = f"{work_folder(spark, work_dir)}/segment_exit"
+    scores = train_and_score(_with_exit_rates(examples), ["segment_odds", *_RECENCIES], folder)
     return scores.select(*MEMBER, F.col("label").alias("did_leave"), F.col("score").alias("risk"))
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from musterline.models.classifier import train_and_score
 from musterline.models.features import with_behaviour
 from musterline.operators.gifts import is_gift
 from musterline.schemas import ACTIVITY, DONATIONS, SUPPORTER, SUPPORTERS
-from musterline.sources.scratch import work_folder
+from musterline.sources.scratch import materialize, work_folder
 from musterline.sources.tables import read_table
 
 
@@ -57,21 +55,14 @@ def score_giving_propensity(
         "log_days_known": F.coalesce(F.log(F.date_diff("as_of", utc_date("created_at"))), F.lit(0)),
         "undated": F.isnull("created_at").cast("int"),
     }
-    examples = (
+    gave = holds(F.when(training, F.col("gave_before")).otherwise(F.col("gave_after")))
+    examples = materialize(
         with_behaviour(population, donations, read_table(spark, data_dir, ACTIVITY))
         .join(outcomes, SUPPORTER, "left")
         .withColumns(features)
-        .withColumn(
-            "label", holds(F.when(training, F.col("gave_before")).otherwise(F.col("gave_after")))
-        )
-        .select(*SUPPORTER, "gifts", *features, "training", "label")
-    )
-    scores = train_and_score(
-        examples,
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-4),
-        f"{work_folder(spark, work_dir)}/propensity",
+        .select(*SUPPORTER, "gifts", *features, "training", gave.alias("label"))
     )
+    scores = train_and_score(examples, list(features), f"{work_folder(spark, work_dir)}/propensity")
     return scores.select(
         "supporter_id",
         "nonprofit_id",

@@ -7,7 +7,7 @@ sandbox, and keeping to its own tenant's supporters is each filter's own job.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import batched
 from uuid import uuid4
@@ -96,11 +96,7 @@ def evaluate_filters(session: SparkSession, work: DataFrame) -> Candidates:
     """
     spark = work.sparkSession
     evaluation = _Evaluation(session, work.schema["segment_id"].dataType, scratch_folder(spark))
-
-    groups = list(batched(filters_in_order(work), FILTERS_PER_JOB))
-    while groups:
-        suspects = concurrently(spark, [partial(evaluation.run, group) for group in groups])
-        groups = [[item] for group in suspects for item in group]
+    evaluation.run(filters_in_order(work), FILTERS_PER_JOB)
     return evaluation.result(spark)
 
 
@@ -114,8 +110,19 @@ class _Evaluation:
         self.written: list[str] = []
         self.failures: list[tuple] = []
 
-    def run(self, group: Sequence[Row]) -> list[Row]:
-        """Store the group's rows in one job; return the filters that must be rerun alone."""
+    def run(self, filters: Iterable[Row], per_job: int) -> None:
+        """Store the rows of ``filters``, ``per_job`` of them in each Spark job."""
+        jobs = [partial(self._run_together, group) for group in batched(filters, per_job)]
+        concurrently(self.session, jobs)
+
+    def result(self, spark: SparkSession) -> Candidates:
+        """Everything stored and every failure, as DataFrames of ``spark``."""
+        segment = dict(nonprofit_id=self.id_type, segment_id=self.id_type)
+        reader = spark.read.schema(struct(**segment, supporter_id=self.id_type))
+        failures = from_rows(spark, self.failures, struct(**segment, error_details=StringType()))
+        return Candidates(reader.parquet(*self.written), failures)
+
+    def _run_together(self, group: Iterable[Row]) -> None:
         resolved = {}
         for item in group:
             try:
@@ -123,26 +130,18 @@ class _Evaluation:
             except (PySparkException, Py4JJavaError) as error:
                 self._fail(item, error)
         if not resolved:
-            return []
+            return
         path = f"{self.folder}/{uuid4().hex}"
         try:
             union_all(resolved.values()).write.parquet(path)
+            self.written.append(path)
         except (PySparkException, Py4JJavaError) as error:
             if "SPARK_JOB_CANCELLED" in _describe(error):
                 raise
             if len(resolved) > 1:
-                return list(resolved)
-            self._fail(next(iter(resolved)), error)
-        else:
-            self.written.append(path)
-        return []
-
-    def result(self, spark: SparkSession) -> Candidates:
-        """Everything stored and every failure, as DataFrames of ``spark``."""
-        segment = dict(nonprofit_id=self.id_type, segment_id=self.id_type)
-        reader = spark.read.schema(struct(**segment, supporter_id=self.id_type))
-        failures = from_rows(spark, self.failures, struct(**segment, error_details=StringType()))
-        return Candidates(reader.parquet(*self.written), failures)
+                self.run(resolved, per_job=1)
+            else:
+                self._fail(next(iter(resolved)), error)
 
     def _resolve(self, item: Row) -> DataFrame:
         kind = self.id_type.simpleString()

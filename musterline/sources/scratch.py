@@ -17,6 +17,8 @@ from musterline.sources import files
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_WORK_MARKER = "_MUSTERLINE"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -36,10 +38,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """Where a job keeps what it writes: ``work_dir``, or else a new shared folder."""
-    if work_dir:
-        return work_dir.rstrip("/")
-    return f"{shared_folder(spark)}/musterline/work-{uuid4().hex}"
+    """Where a job keeps what it writes: ``work_dir``, or else a new shared folder.
+
+    Jobs replace their own earlier tables there, so a folder that holds other things is refused.
+    """
+    folder = (work_dir or f"{shared_folder(spark)}/musterline/work-{uuid4().hex}").rstrip("/")
+    if not files.exists(spark, f"{folder}/{_WORK_MARKER}"):
+        if set(files.names_in(spark, folder)) - {_WORK_MARKER}:
+            raise ValueError(f"{folder} is neither empty nor a work folder")
+        files.touch(spark, f"{folder}/{_WORK_MARKER}")
+    return folder
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sending one batch to a downstream service, and trying again when that fails.
 
 A sender is any picklable function from ``Request`` to ``Reply``. It raises ``TimeoutError`` when
-the service does not answer. This is the only code that runs in Python on the executors, and it
-travels with each task, so they need not have the package installed.
+the service does not answer. This module travels with each task, so the executors need not have
+the package installed.
 """
 
 from __future__ import annotations

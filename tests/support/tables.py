@@ -66,7 +66,7 @@ def _comparable(value):
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     surplus, missing = actual - expected, expected - actual
-    assert (list(surplus.items())[:5], list(missing.items())[:5]) == ([], [])
+    assert actual == expected, f"surplus {surplus.most_common(5)}, missing {missing.most_common(5)}"
 
 
 def assert_matches_sql(frame, sql_file, folder):

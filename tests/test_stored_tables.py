@@ -83,7 +83,7 @@ def test_import_checks_columns_and_types_but_not_case(spark, tmp_path, work_dir,
     else:
         with pytest.raises(SchemaMismatch, match=problem):
             catalog.import_warehouse_tables(spark, folder, work_dir)
-        assert not Path(work_dir).exists()
+        assert not any(entry.is_dir() for entry in Path(work_dir).iterdir())
 
 
 def test_clearing_empties_both_copies_and_updates_statuses(warehouse):
@@ -238,6 +238,15 @@ def test_lookup_broadcasts_only_what_it_has_measured(spark, monkeypatch):
         assert_same_rows(scratch.lookup(large), large)
 
 
+def test_folder_with_other_content_is_no_work_folder(spark, awkward_dir, tmp_path):
+    kept = tmp_path / "audiences" / "notes.txt"
+    kept.parent.mkdir()
+    kept.touch()
+    with pytest.raises(ValueError, match="neither empty nor a work folder"):
+        exports.export_segment_audiences(spark, awkward_dir, str(tmp_path))
+    assert kept.exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
