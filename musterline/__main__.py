@@ -8,6 +8,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from musterline.jobs import all_jobs
 from musterline.plans.job import JourneysFailed, MissingSettings, Services, require, run_job
@@ -48,7 +49,7 @@ def _parser() -> ArgumentParser:
     job = commands.add_parser("job", help="run one job by name; nothing is sent to any service")
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
     job.add_argument("data_dir", help="folder of exported tables")
-    job.add_argument("--work-dir", help="folder for the tables that the job writes")
+    job.add_argument("--work-dir", help="folder with earlier changes, and for what the job writes")
     job.add_argument(
         "--output", help="new folder for the result, instead of showing its first rows"
     )
@@ -78,11 +79,9 @@ def _run(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     job = all_jobs()[options.name]
-    offered = {"work_dir": options.work_dir, "run_at": datetime.now(timezone.utc)}
-    taken = {
-        name: value for name, value in offered.items() if name in inspect.signature(job).parameters
-    }
-    result = job(build_session(), options.data_dir, **taken)
+    if "run_at" in inspect.signature(job).parameters:
+        job = partial(job, run_at=datetime.now(timezone.utc))
+    result = job(build_session(), options.data_dir, options.work_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

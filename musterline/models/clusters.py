@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from musterline.models.features import with_totals
 from musterline.schemas import ACTIVITY, DONATIONS, SUPPORTERS
 from musterline.session import concurrently
-from musterline.sources.scratch import materialize, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import materialize
+from musterline.sources.tables import Tables
 
 # k-means finds a local optimum, so the best of several starts is taken.
 STARTS = 4
@@ -29,9 +29,9 @@ def discover_segments(
     Training iterates over the distinct points, weighted by their supporters, of which there are
     far fewer. The centres are saved in ``behaviour_groups``, for ``assign_clusters``.
     """
-    read = partial(read_table, spark, data_dir)
+    tables = Tables(spark, data_dir, work_dir)
     totals = materialize(
-        with_totals(read(SUPPORTERS), read(DONATIONS), read(ACTIVITY)).select(
+        with_totals(tables.read(SUPPORTERS), tables.read(DONATIONS), tables.read(ACTIVITY)).select(
             "supporter_id", "nonprofit_id", *_TOTALS
         )
     )
@@ -45,7 +45,7 @@ def discover_segments(
         for seed in range(STARTS)
     ]
     models = concurrently(spark, [partial(start.fit, points) for start in starts])
-    path = f"{work_folder(spark, work_dir)}/behaviour_groups"
+    path = f"{tables.folder}/behaviour_groups"
     min(models, key=lambda model: model.summary.trainingCost).write().overwrite().save(path)
     return assign_clusters(totals, path)
 

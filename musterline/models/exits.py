@@ -10,8 +10,8 @@ from musterline.models.features import with_behaviour
 from musterline.operators.extracts import extract_index, number_sound_extracts
 from musterline.operators.rows import within
 from musterline.schemas import ACTIVITY, DONATIONS, EXTRACT, EXTRACTS, MEMBER, SEGMENT
-from musterline.sources.scratch import lookup, materialize, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import lookup, materialize
+from musterline.sources.tables import Tables
 
 # A cell's exit rate starts from its segment's, with the weight of this many members.
 _SMOOTHING = 5
@@ -31,14 +31,15 @@ def predict_segment_exit(
     segment's, and that of its members whose latest gift or action was as many weeks old. Model
     and quality are kept in ``segment_exit``.
     """
+    tables = Tables(spark, data_dir, work_dir)
     examples = materialize(
         with_behaviour(
-            _labelled_members(read_table(spark, data_dir, EXTRACTS)),
-            read_table(spark, data_dir, DONATIONS),
-            read_table(spark, data_dir, ACTIVITY),
+            _labelled_members(tables.read(EXTRACTS)),
+            tables.read(DONATIONS),
+            tables.read(ACTIVITY),
         ).select(*MEMBER, "training", "label", *(_weeks(days).alias(days) for days in _RECENCIES))
     )
-    folder = f"{work_folder(spark, work_dir)}/segment_exit"
+    folder = f"{tables.folder}/segment_exit"
     scores = train_and_score(_with_exit_rates(examples), ["segment_odds", *_RECENCIES], folder)
     return scores.select(*MEMBER, F.col("label").alias("did_leave"), F.col("score").alias("risk"))
 

@@ -26,8 +26,8 @@ from musterline.schemas import (
     TENANT,
 )
 from musterline.session import concurrently
-from musterline.sources.scratch import lookup, materialize, store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import lookup, materialize
+from musterline.sources.tables import Tables
 
 _PROFILE = [*TENANT, "traits"]
 
@@ -41,14 +41,14 @@ def lookalike_audiences(
     others. What members have in common is kept in ``lookalike_weights``. Supporters who asked to
     be erased are neither learned from nor suggested.
     """
-    read = partial(read_table, spark, data_dir)
-    supporters = read(SUPPORTERS).where(F.isnull("erase_requested_at"))
-    totals = with_totals(supporters, read(DONATIONS), read(ACTIVITY))
+    tables = Tables(spark, data_dir, work_dir)
+    supporters = tables.read(SUPPORTERS).where(F.isnull("erase_requested_at"))
+    totals = with_totals(supporters, tables.read(DONATIONS), tables.read(ACTIVITY))
     people, members = concurrently(
         spark,
         [
             partial(materialize, totals.select(*SUPPORTER, _traits().alias("traits"))),
-            partial(materialize, live_members(read(READ_COPY))),
+            partial(materialize, live_members(tables.read(READ_COPY))),
         ],
     )
     profiles, member_profiles = concurrently(
@@ -63,9 +63,7 @@ def lookalike_audiences(
             ),
         ],
     )
-    weights = store(
-        _weights(profiles, member_profiles), f"{work_folder(spark, work_dir)}/lookalike_weights"
-    )
+    weights = tables.save("lookalike_weights", _weights(profiles, member_profiles))
     open_profiles = (
         profiles.withColumn("trait", F.explode("traits"))
         .join(weights, [*TENANT, "trait"])

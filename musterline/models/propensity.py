@@ -13,8 +13,8 @@ from musterline.models.classifier import train_and_score
 from musterline.models.features import with_behaviour
 from musterline.operators.gifts import is_gift
 from musterline.schemas import ACTIVITY, DONATIONS, SUPPORTER, SUPPORTERS
-from musterline.sources.scratch import materialize, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import materialize
+from musterline.sources.tables import Tables
 
 
 def score_giving_propensity(
@@ -29,7 +29,8 @@ def score_giving_propensity(
     The model learns the same question one period earlier, from nothing that arrived after the
     cutoff. ``gave`` says what really followed. Model and quality are kept in ``propensity``.
     """
-    donations = read_table(spark, data_dir, DONATIONS)
+    tables = Tables(spark, data_dir, work_dir)
+    donations = tables.read(DONATIONS)
     earlier = F.add_months(F.lit(cutoff), -months)
     given, known = utc_date("donated_at"), utc_date("received_at") < cutoff
     outcomes = (
@@ -42,7 +43,7 @@ def score_giving_propensity(
     )
     training = F.col("training")
     population = (
-        read_table(spark, data_dir, SUPPORTERS)
+        tables.read(SUPPORTERS)
         .select(*SUPPORTER, "created_at", F.explode(F.lit([True, False])).alias("training"))
         .withColumn("as_of", F.when(training, earlier).otherwise(cutoff))
         .where(~holds(utc_date("created_at") >= F.col("as_of")))
@@ -57,12 +58,12 @@ def score_giving_propensity(
     }
     gave = holds(F.when(training, F.col("gave_before")).otherwise(F.col("gave_after")))
     examples = materialize(
-        with_behaviour(population, donations, read_table(spark, data_dir, ACTIVITY))
+        with_behaviour(population, donations, tables.read(ACTIVITY))
         .join(outcomes, SUPPORTER, "left")
         .withColumns(features)
         .select(*SUPPORTER, "gifts", *features, "training", gave.alias("label"))
     )
-    scores = train_and_score(examples, list(features), f"{work_folder(spark, work_dir)}/propensity")
+    scores = train_and_score(examples, list(features), f"{tables.folder}/propensity")
     return scores.select(
         "supporter_id",
         "nonprofit_id",

@@ -13,10 +13,10 @@ from pyspark.sql.types import TimestampType
 from musterline.operators.catalog import as_work, eligible_segments, select_tenants
 from musterline.operators.filters import evaluate_filters, filter_session, sql_session
 from musterline.operators.rows import union_all
+from musterline.plans.run import filter_tables
 from musterline.schemas import (
     CONTROL,
     DEFINITIONS,
-    FILTER_TABLES,
     MEMBERSHIP_COPIES,
     SEGMENT,
     TABLES,
@@ -25,8 +25,7 @@ from musterline.schemas import (
 )
 from musterline.session import concurrently, in_session
 from musterline.sources import files
-from musterline.sources.scratch import store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 
 WAREHOUSE_TABLES = (TENANTS, CONTROL, DEFINITIONS, *MEMBERSHIP_COPIES)
@@ -49,24 +48,30 @@ LAPSED_GIVERS_VALUES = {"status": "paid", "cutoff": datetime(2023, 8, 1, tzinfo=
 
 
 def active_tenants(
-    spark: SparkSession, data_dir: str, allow_list: Collection[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    allow_list: Collection[int] | None = None,
 ) -> DataFrame:
     """The active tenants on ``allow_list``, which by default holds all that have a control row."""
-    tenants = read_table(spark, data_dir, TENANTS)
+    tables = Tables(spark, data_dir, work_dir)
+    tenants = tables.read(TENANTS)
     if allow_list is None:
-        return select_tenants(tenants, read_table(spark, data_dir, CONTROL))
+        return select_tenants(tenants, tables.read(CONTROL))
     return select_tenants(tenants.where(F.col("nonprofit_id").isin(*allow_list)))
 
 
-def plan_segment_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_segment_work(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The segments that a run would take, with their mode and their order within the tenant."""
-    work = eligible_segments(read_table(spark, data_dir, DEFINITIONS))
+    tables = Tables(spark, data_dir, work_dir)
+    work = eligible_segments(tables.read(DEFINITIONS))
     return work.select(*SEGMENT, "segment_name", "prior_status", "mode", "position")
 
 
 def run_adhoc_select(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     query: str = LAPSED_GIVERS,
     values: Mapping[str, object] = LAPSED_GIVERS_VALUES,
 ) -> DataFrame:
@@ -75,22 +80,21 @@ def run_adhoc_select(
     ``values`` are bound to its ``:name`` markers, never spliced into the text. The default finds
     the givers whose last paid donation is older than a cutoff.
     """
+    tables = Tables(spark, data_dir, work_dir)
     present = files.names_in(spark, data_dir)
-    tables = {
-        name: read_table(spark, data_dir, name) for name in TABLES if f"{name}.parquet" in present
-    }
-    return in_session(spark, sql_session(spark, tables).sql(query, args=dict(values)))
+    inputs = {name: tables.read(name) for name in TABLES if f"{name}.parquet" in present}
+    return in_session(spark, sql_session(spark, inputs).sql(query, args=dict(values)))
 
 
 def evaluate_stored_filters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The rows of every stored filter, eligible or not; the errors go to ``failed_filters``."""
-    definitions = read_table(spark, data_dir, DEFINITIONS)
+    tables = Tables(spark, data_dir, work_dir)
+    definitions = tables.read(DEFINITIONS)
     work = as_work(definitions.where(F.col("filter_generated_sql").isNotNull()))
-    tables = {name: read_table(spark, data_dir, name) for name in FILTER_TABLES}
-    found = evaluate_filters(filter_session(tables, work), work)
-    store(found.failures.coalesce(1), f"{work_folder(spark, work_dir)}/failed_filters")
+    found = evaluate_filters(filter_session(filter_tables(tables), work), work)
+    tables.save("failed_filters", found.failures.coalesce(1))
     return found.rows
 
 
@@ -102,7 +106,7 @@ def import_warehouse_tables(
     All sources are checked against their declared schemas before any copy is replaced.
     """
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
-    concurrently(spark, [partial(warehouse.check, name) for name in WAREHOUSE_TABLES])
+    concurrently(spark, [partial(warehouse.exported, name) for name in WAREHOUSE_TABLES])
     copies = concurrently(
         spark, [partial(warehouse.import_table, name) for name in WAREHOUSE_TABLES]
     )

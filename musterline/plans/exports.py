@@ -11,8 +11,8 @@ from musterline.operators.membership import segments_by_supporter
 from musterline.operators.rows import within
 from musterline.schemas import DEFINITIONS, MEMBER, READ_COPY, SEGMENT, SUPPORTER, SUPPORTERS
 from musterline.sources.partitioned import rebalanced
-from musterline.sources.scratch import lookup, store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import lookup
+from musterline.sources.tables import Tables
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim the values.
 _CSV = {
@@ -37,19 +37,20 @@ def export_segment_audiences(
     There is one folder per tenant and segment, and an export replaces the whole previous one, so
     nobody who has since opted out is left in it.
     """
+    tables = Tables(spark, data_dir, work_dir)
     contacts = (
-        read_table(spark, data_dir, SUPPORTERS)
+        tables.read(SUPPORTERS)
         .where(is_contactable())
         .select(*SUPPORTER, clean_email().alias("email"), "full_name")
         .where(F.col("email") != "")
     )
     audiences = (
-        segments_by_supporter(read_table(spark, data_dir, READ_COPY))
+        segments_by_supporter(tables.read(READ_COPY))
         .join(contacts, SUPPORTER)
         .withColumn("segment_id", F.explode("segment_ids"))
         .select(*MEMBER, "email", "full_name")
     )
-    path = f"{work_folder(spark, work_dir)}/audiences"
+    path = f"{tables.folder}/audiences"
     (
         rebalanced(audiences, SEGMENT)
         .write.mode("overwrite")
@@ -66,16 +67,17 @@ def supporter_segment_index(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write ``supporter_segment_index``: the live segments of their own tenant that each is in."""
-    definitions = read_table(spark, data_dir, DEFINITIONS).where(is_live())
+    tables = Tables(spark, data_dir, work_dir)
+    definitions = tables.read(DEFINITIONS).where(is_live())
     in_use = lookup(definitions.select("nonprofit_id", F.col("segments_id").alias("segment_id")))
     memberships = segments_by_supporter(
-        within(read_table(spark, data_dir, READ_COPY), in_use, SEGMENT)
+        within(tables.read(READ_COPY), in_use, SEGMENT)
     )
     index = (
-        read_table(spark, data_dir, SUPPORTERS)
+        tables.read(SUPPORTERS)
         .join(memberships, SUPPORTER, "left")
         .withColumn("segment_ids", F.coalesce("segment_ids", F.array()))
         .withColumn("segment_count", F.array_size("segment_ids"))
         .select("supporter_id", "nonprofit_id", "segment_ids", "segment_count")
     )
-    return store(index, f"{work_folder(spark, work_dir)}/supporter_segment_index")
+    return tables.save("supporter_segment_index", index)

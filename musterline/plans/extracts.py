@@ -51,9 +51,9 @@ from musterline.schemas import (
     WAREHOUSE_ERRORS,
 )
 from musterline.session import concurrently
-from musterline.sources.scratch import lookup, materialize, store, work_folder
+from musterline.sources.scratch import lookup, materialize
 from musterline.sources.senders import no_wait
-from musterline.sources.tables import read_table, read_tables
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 
 
@@ -69,9 +69,8 @@ def cache_batches(
     changes = _stored_without_stayers(diff_members(extract_rows(extracts, sound), previous, sound))
     operation = F.when(F.col("is_new_supporter"), INSERT).otherwise(REMOVE)
     batches = outgoing_batches(changes.withColumn("operation", operation), cache_host)
-    return batches.withColumn(
-        "feed", F.when(F.col("operation") == INSERT, ADDED).otherwise(REMOVED)
-    )
+    feed = F.when(F.col("operation") == INSERT, ADDED).otherwise(REMOVED)
+    return batches.withColumn("feed", feed)
 
 
 def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -79,12 +78,12 @@ def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Only a null id rejects an extract. Repeated ids and ids unknown to the tenant are just counted.
     """
-    folder = work_folder(spark, work_dir)
-    extracts = read_table(spark, data_dir, EXTRACTS)
+    tables = Tables(spark, data_dir, work_dir)
+    extracts = tables.read(EXTRACTS)
     rejected = lookup(extracts.where(F.isnull("supporter_id")).select(EXTRACT).distinct())
 
     def write(name: str, how: str) -> None:
-        store(extracts.join(rejected, EXTRACT, how).select(extracts.columns), f"{folder}/{name}")
+        tables.save(name, extracts.join(rejected, EXTRACT, how).select(extracts.columns))
 
     concurrently(
         spark,
@@ -93,7 +92,7 @@ def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None =
             partial(write, "quarantined_extracts", "left_semi"),
         ],
     )
-    known = read_table(spark, data_dir, SUPPORTERS).select(*SUPPORTER, F.lit(True).alias("known"))
+    known = tables.read(SUPPORTERS).select(*SUPPORTER, F.lit(True).alias("known"))
     return (
         extracts.groupBy(*EXTRACT, "supporter_id")
         .count()
@@ -111,14 +110,16 @@ def validate_extracts(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def stage_members(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage each row of the latest sound extracts, flagged as new and as starting a journey."""
-    members = staged_members(_latest_changes(spark, data_dir))
-    return store(members, f"{work_folder(spark, work_dir)}/staging/members")
+    tables = Tables(spark, data_dir, work_dir)
+    members = staged_members(_latest_changes(tables))
+    return tables.save("staging/members", members)
 
 
 def stage_removals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the live rows that the latest sound extracts lack, and all rows of cleared segments."""
-    removals = staged_removals(_latest_changes(spark, data_dir, clear=True))
-    return store(removals, f"{work_folder(spark, work_dir)}/staging/removals")
+    tables = Tables(spark, data_dir, work_dir)
+    removals = staged_removals(_latest_changes(tables, clear=True))
+    return tables.save("staging/removals", removals)
 
 
 def replace_membership(
@@ -157,13 +158,14 @@ def merge_membership(
     return merged.select(*MEMBER, "action", "created_at", "deleted")
 
 
-def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A dry run: what its latest extract would do to each segment. Nothing is written or sent."""
-    extracts = read_table(spark, data_dir, EXTRACTS)
-    work = extract_work(extracts, read_table(spark, data_dir, DEFINITIONS))
+    tables = Tables(spark, data_dir, work_dir)
+    extracts = tables.read(EXTRACTS)
+    work = extract_work(extracts, tables.read(DEFINITIONS))
     # A failed segment is compared with no candidates, only so that its members get counted.
     candidates = extract_rows(extracts, work.where(~F.col("failed")))
-    changes = diff_members(candidates, read_table(spark, data_dir, READ_COPY), work)
+    changes = diff_members(candidates, tables.read(READ_COPY), work)
     before = F.col("members") - F.col("added_ids") + F.col("removed_ids")
     return with_change_counts(work, changes).select(
         *EXTRACT,
@@ -176,13 +178,14 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The changes of the latest sound extracts as one id list per feed and segment, in order.
 
     Sorting is spread over the cluster, and a list is only joined together from sorted pieces at
     the very end. It must still fit in one row, which is why delivery works on batches instead.
     """
-    ids = feed_ids(_stored_without_stayers(_latest_changes(spark, data_dir)))
+    tables = Tables(spark, data_dir, work_dir)
+    ids = feed_ids(_stored_without_stayers(_latest_changes(tables)))
     group = ["feed", *SEGMENT]
     position = F.row_number().over(Window.partitionBy("feed").orderBy(SEGMENT))
     order = ids.groupBy(group).agg(F.count("*").alias("id_count")).withColumn("position", position)
@@ -227,8 +230,8 @@ def retry_snapshot_conflicts(
     )
 
 
-def _latest_changes(spark: SparkSession, data_dir: str, clear: bool = False) -> DataFrame:
-    return latest_changes(*read_tables(spark, data_dir, EXTRACTS, READ_COPY, DEFINITIONS), clear)
+def _latest_changes(tables: Tables, clear: bool = False) -> DataFrame:
+    return latest_changes(*map(tables.read, (EXTRACTS, READ_COPY, DEFINITIONS)), clear)
 
 
 def _stored_without_stayers(changes: DataFrame) -> DataFrame:

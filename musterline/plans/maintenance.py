@@ -24,7 +24,7 @@ from musterline.schemas import (
     SUPPORTERS,
 )
 from musterline.session import concurrently
-from musterline.sources.scratch import lookup, materialize, store
+from musterline.sources.scratch import lookup, materialize
 from musterline.sources.warehouse import ParquetWarehouse, Warehouse
 
 
@@ -108,7 +108,7 @@ def purge_orphan_membership(
         .select(*MEMBER, "reason", "primary_rows", "read_rows")
     )
     removals = purged.where(F.col("read_rows") > 0).select(MEMBER)
-    store(removals, f"{warehouse.folder}/staging/orphan_removals")
+    warehouse.save("staging/orphan_removals", removals)
     replace_in_both(warehouse, rows.limit(0), orphans)
     return purged
 
@@ -123,9 +123,7 @@ def erase_supporters(spark: SparkSession, data_dir: str, work_dir: str | None =
     asked = warehouse.read(SUPPORTERS).where(F.isnotnull("erase_requested_at"))
     erased = materialize(asked.select("supporter_id", F.lit(True).alias("erased")))
     cached = warehouse.read(READ_COPY).join(erased, "supporter_id", "left_semi")
-    removals = store(
-        cached.select(MEMBER).distinct(), f"{warehouse.folder}/staging/erasure_removals"
-    )
+    removals = warehouse.save("staging/erasure_removals", cached.select(MEMBER).distinct())
 
     primary, gone = F.col("in_primary"), F.isnotnull("erased")
     report = materialize(

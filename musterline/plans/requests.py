@@ -33,9 +33,9 @@ from musterline.operators.requests import (
 from musterline.operators.status import mark_stopped
 from musterline.plans.job import DRY_RUN, Services
 from musterline.schemas import CONTROL, MEMBER, READ_COPY, REPLIES, REQUESTS, SEGMENT, TENANT
-from musterline.sources.scratch import lookup, materialize, store, work_folder
+from musterline.sources.scratch import lookup, materialize
 from musterline.sources.senders import CACHE_POLICY, no_wait, recorded_reply
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 
 REPLAY = Services(
@@ -45,9 +45,10 @@ REPLAY = Services(
 
 def parse_id_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per request and distinct id; unreadable lists go to ``malformed_requests``."""
-    requests = read_table(spark, data_dir, REQUESTS)
+    tables = Tables(spark, data_dir, work_dir)
+    requests = tables.read(REQUESTS)
     malformed = rejected_requests(requests).where("malformed_list")
-    store(malformed, f"{work_folder(spark, work_dir)}/malformed_requests")
+    tables.save("malformed_requests", malformed)
     return request_ids(parse_requests(requests)).select("request_id", *MEMBER, "position")
 
 
@@ -58,8 +59,9 @@ def route_change_requests(
     cache_host: str = DEFAULT_CACHE_HOST,
 ) -> DataFrame:
     """The address and payload of each request's batches; bad ones go to ``rejected_requests``."""
-    requests = read_table(spark, data_dir, REQUESTS)
-    store(rejected_requests(requests), f"{work_folder(spark, work_dir)}/rejected_requests")
+    tables = Tables(spark, data_dir, work_dir)
+    requests = tables.read(REQUESTS)
+    tables.save("rejected_requests", rejected_requests(requests))
     batches = address_batches(request_batches(parse_requests(requests, OPERATIONS)), cache_host)
     return batches.select(*REQUEST_BATCH, "operation", "batch_size", "url", "payload")
 
@@ -71,10 +73,11 @@ def deliver_with_retry(
 
     By default this is a replay: the logged replies stand in for the service and nothing waits.
     """
-    requests = parse_requests(read_table(spark, data_dir, REQUESTS), CACHE_OPERATIONS)
+    tables = Tables(spark, data_dir, work_dir)
+    requests = parse_requests(tables.read(REQUESTS), CACHE_OPERATIONS)
     batches = address_batches(request_batches(requests), services.cache_host).drop("requested_at")
     replies = (
-        read_table(spark, data_dir, REPLIES)
+        tables.read(REPLIES)
         .where(F.col("attempt").between(1, len(services.cache_policy.waits)))
         .groupBy(REQUEST_BATCH)
         .agg(F.collect_set(F.struct("attempt", "status_code", "body")).alias("replies"))
@@ -86,12 +89,13 @@ def deliver_with_retry(
         services.cache_sender,
         services.cache_policy,
     ).select(*REQUEST_BATCH, "batch_size", "attempts", "ok", "wait_seconds", "status_code", "error")
-    return store(receipts, f"{work_folder(spark, work_dir)}/receipts")
+    return tables.save("receipts", receipts)
 
 
-def delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Batches and ids delivered and lost, per tenant and operation."""
-    return total_receipts(_answered_batches(spark, data_dir, OPERATIONS))
+    tables = Tables(spark, data_dir, work_dir)
+    return total_receipts(_answered_batches(tables, OPERATIONS))
 
 
 def close_tenant_runs(
@@ -105,7 +109,7 @@ def close_tenant_runs(
     Returns the control table as written, with the lowest failed segment of each aborted tenant.
     """
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
-    failed = _answered_batches(spark, data_dir, (JOURNEY,)).where(~F.col("ok"))
+    failed = _answered_batches(warehouse, (JOURNEY,)).where(~F.col("ok"))
     aborted = lookup(failed.groupBy(TENANT).agg(F.min("segment_id").alias("failed_segment_id")))
     finished = lookup(warehouse.read(CONTROL).select(TENANT).join(aborted, TENANT, "left_anti"))
     warehouse.update(CONTROL, mark_stopped(finished, run_at))
@@ -123,18 +127,20 @@ def resend_failed_changes(
     Earlier changes are left out, as resending one would undo the later. The receipts go to
     ``resend_receipts``.
     """
-    batches = _answered_batches(spark, data_dir, CACHE_OPERATIONS)
+    tables = Tables(spark, data_dir, work_dir)
+    batches = _answered_batches(tables, CACHE_OPERATIONS)
     last = last_request_per_member(batches, "operation", "got_through")
     lost = materialize(last.where(~F.col("got_through")).select(*MEMBER, "operation", "request_id"))
-    _send_to_cache(lost, services, f"{work_folder(spark, work_dir)}/resend_receipts")
+    tables.save("resend_receipts", _send_to_cache(lost, services))
     return lost
 
 
-def reconcile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_cache(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The inserts and removals that take the cache from what it was sent to the membership."""
-    applied = _answered_batches(spark, data_dir, CACHE_OPERATIONS).where("got_through")
+    tables = Tables(spark, data_dir, work_dir)
+    applied = _answered_batches(tables, CACHE_OPERATIONS).where("got_through")
     last = last_request_per_member(applied, (F.col("operation") == INSERT).alias("cached"))
-    members = live_members(read_table(spark, data_dir, READ_COPY)).withColumn("member", F.lit(True))
+    members = live_members(tables.read(READ_COPY)).withColumn("member", F.lit(True))
     return (
         last.where("cached")
         .join(members, MEMBER, "full")
@@ -143,9 +149,12 @@ def reconcile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_member_ids(spark: SparkSession, data_dir: str, batch_size: int = 25) -> DataFrame:
+def batch_member_ids(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_size: int = 25
+) -> DataFrame:
     """Every segment's whole membership in stable, numbered batches, to refill a lost cache."""
-    members = materialize(live_members(read_table(spark, data_dir, READ_COPY)))
+    tables = Tables(spark, data_dir, work_dir)
+    members = materialize(live_members(tables.read(READ_COPY)))
     return batch_ids(members, SEGMENT, batch_size)
 
 
@@ -156,20 +165,19 @@ def refill_cache(
 
     No journey starts. The receipts go to ``refill_receipts``.
     """
-    members = materialize(live_members(read_table(spark, data_dir, READ_COPY)))
+    tables = Tables(spark, data_dir, work_dir)
+    members = materialize(live_members(tables.read(READ_COPY)))
     inserts = members.withColumn("operation", F.lit(INSERT))
-    path = f"{work_folder(spark, work_dir)}/refill_receipts"
-    return total_receipts(_send_to_cache(inserts, services, path))
+    return total_receipts(tables.save("refill_receipts", _send_to_cache(inserts, services)))
 
 
-def _send_to_cache(changes: DataFrame, services: Services, receipts_path: str) -> DataFrame:
+def _send_to_cache(changes: DataFrame, services: Services) -> DataFrame:
     batches = outgoing_batches(changes, services.cache_host)
-    receipts = send_batches(
+    return send_batches(
         batches, SEGMENT_BATCH, uuid4().hex, services.cache_sender, services.cache_policy
     )
-    return store(receipts, receipts_path)
 
 
-def _answered_batches(spark: SparkSession, data_dir: str, operations: tuple[str, ...]) -> DataFrame:
-    requests = parse_requests(read_table(spark, data_dir, REQUESTS), operations)
-    return with_first_success(request_batches(requests), read_table(spark, data_dir, REPLIES))
+def _answered_batches(tables: Tables, operations: tuple[str, ...]) -> DataFrame:
+    requests = parse_requests(tables.read(REQUESTS), operations)
+    return with_first_success(request_batches(requests), tables.read(REPLIES))

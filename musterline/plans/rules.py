@@ -20,46 +20,50 @@ from musterline.operators.rules import match_rules, parse_rules
 from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import DEFINITIONS, FILTER_TABLES, MEMBER, SEGMENT
 from musterline.sources.scratch import lookup
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 
 
-def rules_or_filters(tables: Mapping[str, DataFrame]) -> CandidateSource:
+def rules_or_filters(inputs: Mapping[str, DataFrame]) -> CandidateSource:
     """The candidate source that takes a segment's rule list if it is valid, or else its SQL."""
 
     def source(work: DataFrame, attempt: int) -> Candidates:
         rules = lookup(parse_rules(work))
         others = work.join(rules, SEGMENT, "left_anti")
-        by_sql = evaluate_filters(filter_session(tables, others), others)
-        return Candidates(_match(rules, tables).unionByName(by_sql.rows), by_sql.failures)
+        by_sql = evaluate_filters(filter_session(inputs, others), others)
+        return Candidates(_match(rules, inputs).unionByName(by_sql.rows), by_sql.failures)
 
     return source
 
 
-def evaluate_rule_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_rule_lists(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The members of every segment with a valid rule list, in one pass over each table."""
-    tables = {name: read_table(spark, data_dir, name) for name in FILTER_TABLES}
-    return _match(parse_rules(as_work(read_table(spark, data_dir, DEFINITIONS))), tables)
+    tables = Tables(spark, data_dir, work_dir)
+    rules = parse_rules(as_work(tables.read(DEFINITIONS)))
+    return match_rules(rules, *map(tables.read, FILTER_TABLES))
 
 
-def audit_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_rule_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """For each segment with both SQL and a valid rule list, how far their members differ.
 
     SQL that fails or returns a null id is marked ``sql_failed`` and counts as choosing nobody.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in FILTER_TABLES}
-    definitions = read_table(spark, data_dir, DEFINITIONS)
+    tables = Tables(spark, data_dir, work_dir)
+    inputs = filter_tables(tables)
+    definitions = tables.read(DEFINITIONS)
     with_sql = as_work(definitions.where(F.isnotnull("filter_generated_sql")))
     rules = lookup(parse_rules(with_sql))
     work = lookup(with_sql.join(rules, SEGMENT, "left_semi"))
-    found = evaluate_filters(filter_session(tables, work), work)
+    found = evaluate_filters(filter_session(inputs, work), work)
     failed = lookup(all_failures(found).select(*SEGMENT, F.lit(True).alias("sql_failed")))
 
     by_sql, by_rules = F.col("by_sql"), F.col("by_rules")
     counts = (
         found.rows.join(failed, SEGMENT, "left_anti")
         .withColumn("by_sql", F.lit(True))
-        .unionByName(_match(rules, tables).withColumn("by_sql", F.lit(False)))
+        .unionByName(_match(rules, inputs).withColumn("by_sql", F.lit(False)))
         .groupBy(MEMBER)
         .agg(F.bool_or(by_sql).alias("by_sql"), F.bool_or(~by_sql).alias("by_rules"))
         .groupBy(SEGMENT)
@@ -93,5 +97,5 @@ def refresh_from_rule_lists(
     return run.refresh(work, rules_or_filters(filter_tables(warehouse))).summary()
 
 
-def _match(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    return match_rules(rules, *(tables[name] for name in FILTER_TABLES))
+def _match(rules: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    return match_rules(rules, *(inputs[name] for name in FILTER_TABLES))

@@ -26,6 +26,7 @@ from musterline.session import concurrently
 from musterline.sources import files
 from musterline.sources.scratch import lookup, store
 from musterline.sources.senders import DeliveryPolicy, Sender
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Warehouse
 
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%f%z"
@@ -33,10 +34,10 @@ _TIME_FORMAT = "%Y%m%dT%H%M%S.%f%z"
 log = logging.getLogger(__name__)
 
 
-def filter_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+def filter_tables(tables: Tables | Warehouse) -> dict[str, DataFrame]:
     """The tables that stored SQL may read: supporters, donations and activity."""
-    reads = [partial(warehouse.read, name) for name in FILTER_TABLES]
-    return dict(zip(FILTER_TABLES, concurrently(warehouse.spark, reads)))
+    reads = [partial(tables.read, name) for name in FILTER_TABLES]
+    return dict(zip(FILTER_TABLES, concurrently(tables.spark, reads)))
 
 
 class SegmentRun:
@@ -179,7 +180,7 @@ class SegmentRun:
         if not files.exists(self.spark, marker):
             log.info("run %s: %s", self.run_id, step)
             action()
-            files.touch(self.spark, marker)
+            files.mark(self.spark, marker)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table of this run."""
@@ -207,7 +208,7 @@ class SegmentRun:
         """The time of the run's first start, which a restart goes on stamping rows with."""
         folder = f"{self.folder}/started"
         if not files.names_in(self.spark, folder):
-            files.touch(self.spark, f"{folder}/{now.astimezone(timezone.utc):{_TIME_FORMAT}}")
+            files.mark(self.spark, f"{folder}/{now.astimezone(timezone.utc):{_TIME_FORMAT}}")
         return datetime.strptime(files.names_in(self.spark, folder)[0], _TIME_FORMAT)
 
 

@@ -15,17 +15,18 @@ from musterline.operators.membership import count_by_segment, live_members
 from musterline.operators.ordered import sum_before
 from musterline.schemas import DONATIONS, READ_COPY, SEGMENT, SUPPORTER, TENANT
 from musterline.sources.scratch import lookup, materialize
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 
 TIERS = (1, 2, 3, 4, 5)
 PERCENTILES = (50, 90, 99)
 
 
-def segment_giving(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_giving(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Givers, gifts and cents of each segment's current members per month, also per member."""
-    members = materialize(live_members(read_table(spark, data_dir, READ_COPY)))
+    tables = Tables(spark, data_dir, work_dir)
+    members = materialize(live_members(tables.read(READ_COPY)))
     monthly = (
-        distinct_gifts(read_table(spark, data_dir, DONATIONS), "donated_at", "amount_cents")
+        distinct_gifts(tables.read(DONATIONS), "donated_at", "amount_cents")
         .groupBy(*SUPPORTER, F.trunc(utc_date("donated_at"), "month").alias("month_start"))
         .agg(F.count("*").alias("gifts"), F.sum("amount_cents").alias("total_cents"))
     )
@@ -43,13 +44,14 @@ def segment_giving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def giving_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def giving_tiers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each giver's tier from 1 to 5 within the tenant for recency, frequency and amount.
 
     Givers are never sorted. Each tier's lowest value is read off a histogram, and those few
     numbers per tenant are joined back.
     """
-    givers = materialize(giving_totals(read_table(spark, data_dir, DONATIONS)))
+    tables = Tables(spark, data_dir, work_dir)
+    givers = materialize(giving_totals(tables.read(DONATIONS)))
     measures = {
         "recency_tier": F.unix_micros("last_gift_at"),
         "frequency_tier": F.col("gifts"),
@@ -78,19 +80,22 @@ def giving_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return givers.join(lookup(floors), TENANT).select(*givers.columns, *tiers)
 
 
-def estimate_gift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_gift_quantiles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The median, 90th and 99th percentile of the gifts of each segment's members.
 
     Amounts repeat so much that their histogram is hardly larger than a quantile sketch. It also
     has no rank error and, unlike a sketch of doubles, keeps every digit.
     """
+    tables = Tables(spark, data_dir, work_dir)
     per_giver = (
-        distinct_gifts(read_table(spark, data_dir, DONATIONS), "amount_cents")
+        distinct_gifts(tables.read(DONATIONS), "amount_cents")
         .groupBy(*SUPPORTER, F.col("amount_cents").alias("value"))
         .count()
     )
     histogram = (
-        live_members(read_table(spark, data_dir, READ_COPY))
+        live_members(tables.read(READ_COPY))
         .join(per_giver, SUPPORTER)
         .groupBy(*SEGMENT, "value")
         .agg(F.sum("count").alias("weight"))

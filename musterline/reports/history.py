@@ -15,8 +15,8 @@ from musterline.operators.extracts import (
     transitions,
 )
 from musterline.schemas import EXTRACTS, MEMBER, SEGMENT, SUPPORTER, TENANT
-from musterline.sources.scratch import lookup, store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import lookup
+from musterline.sources.tables import Tables
 
 
 def membership_history(
@@ -26,7 +26,8 @@ def membership_history(
 
     ``valid_to`` is the date of the first extract without them, or null while they are still in.
     """
-    sighted, calendar = _read_sightings(spark, data_dir)
+    tables = Tables(spark, data_dir, work_dir)
+    sighted, calendar = _read_sightings(tables)
     ends = calendar.select(
         *SEGMENT, F.col("step").alias("end"), F.col("run_date").alias("valid_to")
     )
@@ -42,12 +43,13 @@ def membership_history(
             (F.col("end") - F.col("step")).alias("extract_count"),
         )
     )
-    return store(history, f"{work_folder(spark, work_dir)}/membership_history")
+    return tables.save("membership_history", history)
 
 
-def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How many of those who first joined a segment on one date are in it on each later date."""
-    sighted, calendar = _read_sightings(spark, data_dir)
+    tables = Tables(spark, data_dir, work_dir)
+    sighted, calendar = _read_sightings(tables)
     cohorts = calendar.select(
         *SEGMENT, F.col("step").alias("joined"), F.col("run_date").alias("cohort_date")
     )
@@ -66,12 +68,13 @@ def segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_moves(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How many supporters left one of a tenant's segments and entered another on the same date.
 
     Supporters who made the same set of moves are counted together before segments are paired.
     """
-    sighted, calendar = _read_sightings(spark, data_dir)
+    tables = Tables(spark, data_dir, work_dir)
+    sighted, calendar = _read_sightings(tables)
     entered, segment = F.col("entered"), F.col("segment_id")
     return (
         transitions(sighted, calendar)
@@ -91,7 +94,7 @@ def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_sightings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    extracts = read_table(spark, data_dir, EXTRACTS)
+def _read_sightings(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    extracts = tables.read(EXTRACTS)
     calendar = lookup(number_sound_extracts(extract_index(extracts)))
     return sightings(extracts, calendar), calendar

@@ -19,14 +19,17 @@ from musterline.operators.rows import absent_from, within
 from musterline.operators.throttle import throttle
 from musterline.schemas import DONATIONS, EXTRACTS, MEMBER, READ_COPY, REQUESTS, SEGMENT, SUPPORTER
 from musterline.sources.scratch import lookup, materialize
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 
 _HOLDOUT_SLOTS = 1_000_000
 
 
-def audit_repeat_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_repeat_journeys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Journeys started again for someone who had not left the segment since the last one."""
-    events = _named_supporters(spark, data_dir, JOURNEY, REMOVE).withColumn(
+    tables = Tables(spark, data_dir, work_dir)
+    events = _named_supporters(tables, JOURNEY, REMOVE).withColumn(
         "event", F.struct("request_id", "requested_at", "operation")
     )
     gap = F.unix_micros("requested_at") - F.unix_micros("previous.requested_at")
@@ -43,25 +46,33 @@ def audit_repeat_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throttle_journeys(
-    spark: SparkSession, data_dir: str, rest: timedelta = timedelta(weeks=1)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rest: timedelta = timedelta(weeks=1),
 ) -> DataFrame:
     """Allow a supporter's journey only if their last allowed one is at least ``rest`` ago."""
-    decided = throttle(_named_supporters(spark, data_dir, JOURNEY), SUPPORTER, rest)
+    tables = Tables(spark, data_dir, work_dir)
+    decided = throttle(_named_supporters(tables, JOURNEY), SUPPORTER, rest)
     return decided.select(
         "request_id", *MEMBER, F.isnull("blocked_by").alias("allowed"), "blocked_by"
     )
 
 
 def journey_conversions(
-    spark: SparkSession, data_dir: str, window: timedelta = timedelta(weeks=2)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    window: timedelta = timedelta(weeks=2),
 ) -> DataFrame:
     """Each segment's journeys and the gifts credited to them.
 
     A gift goes to the giver's last journey, if that was less than ``window`` before. Gifts and
     journeys are laid on one timeline per supporter, so they are never paired with each other.
     """
-    journeys = _named_supporters(spark, data_dir, JOURNEY)
-    donations = _donated_around(read_table(spark, data_dir, DONATIONS), journeys, window)
+    tables = Tables(spark, data_dir, work_dir)
+    journeys = _named_supporters(tables, JOURNEY)
+    donations = _donated_around(tables.read(DONATIONS), journeys, window)
     gifts = materialize(distinct_gifts(donations, "donated_at", "amount_cents"))
     timeline = _timeline(journeys, gifts)
     in_time = F.unix_micros("at") - F.unix_micros("last.requested_at") < micros(window)
@@ -83,15 +94,20 @@ def journey_conversions(
 
 
 def journey_holdout(
-    spark: SparkSession, data_dir: str, share: float = 0.1, salt: str = "journey-holdout"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    share: float = 0.1,
+    salt: str = "journey-holdout",
 ) -> DataFrame:
     """The newcomers of the latest sound extracts, a ``share`` of them held out as a control group.
 
     The draw is a hash of the salt and the member alone, so it is the same in every run.
     """
-    extracts = read_table(spark, data_dir, EXTRACTS)
+    tables = Tables(spark, data_dir, work_dir)
+    extracts = tables.read(EXTRACTS)
     sound = lookup(latest_extracts(extracts).where(~F.col("failed")))
-    known = within(read_table(spark, data_dir, READ_COPY), sound, SEGMENT).where(is_live())
+    known = within(tables.read(READ_COPY), sound, SEGMENT).where(is_live())
     newcomers = materialize(absent_from(extract_rows(extracts, sound), known))
     slot = F.pmod(F.xxhash64(F.lit(salt), *MEMBER), F.lit(_HOLDOUT_SLOTS))
     return newcomers.join(lookup(count_by_segment(newcomers, "new_members")), SEGMENT).select(
@@ -99,9 +115,9 @@ def journey_holdout(
     )
 
 
-def _named_supporters(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
+def _named_supporters(tables: Tables, *operations: str) -> DataFrame:
     """One stored row per request with one of ``operations`` and supporter that it names."""
-    requests = parse_requests(read_table(spark, data_dir, REQUESTS), operations)
+    requests = parse_requests(tables.read(REQUESTS), operations)
     return materialize(request_ids(requests).select(*MEMBER, *REQUEST_ORDER, "operation"))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from musterline.operators.membership import live_members, segments_by_supporter
 from musterline.operators.rows import union_all
 from musterline.schemas import READ_COPY, SEGMENT, TENANT
-from musterline.sources.scratch import lookup, materialize, store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.scratch import lookup, materialize
+from musterline.sources.tables import Tables
 
 # 2^12 hashes: 32 kB per sketch and a standard error of the similarity below 0.008.
 SKETCH_PRECISION = 12
@@ -33,9 +33,10 @@ def regions(membership: DataFrame) -> DataFrame:
     )
 
 
-def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_overlap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Shared and exclusive members of each pair of a tenant's segments, and their Jaccard index."""
-    venn = materialize(regions(read_table(spark, data_dir, READ_COPY)))
+    tables = Tables(spark, data_dir, work_dir)
+    venn = materialize(regions(tables.read(READ_COPY)))
     later = F.slice("segment_ids", F.col("index") + 2, F.array_size("segment_ids"))
     shared = (
         venn.select("*", F.posexplode("segment_ids").alias("index", "segment_a"))
@@ -65,14 +66,15 @@ def estimate_segment_overlap(
     One theta sketch per segment is kept in ``segment_sketches``. The union of two is a uniform
     sample of the supporters in either segment, and the estimate is the share of it found in both.
     """
-    sketches = store(
-        live_members(read_table(spark, data_dir, READ_COPY))
+    tables = Tables(spark, data_dir, work_dir)
+    sketches = tables.save(
+        "segment_sketches",
+        live_members(tables.read(READ_COPY))
         .groupBy(SEGMENT)
         .agg(
             F.count("*").alias("size"),
             F.theta_sketch_agg("supporter_id", SKETCH_PRECISION).alias("sketch"),
         ),
-        f"{work_folder(spark, work_dir)}/segment_sketches",
     )
     either = F.theta_union("sketch_a", "sketch_b", SKETCH_PRECISION)
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
@@ -81,13 +83,16 @@ def estimate_segment_overlap(
     return pairs.select(*_PAIR, "size_a", "size_b", similarity.alias("similarity"))
 
 
-def pick_covering_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_covering_segments(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each tenant's segments in the order in which they add most people not yet covered.
 
     This is the greedy set cover. All tenants make their next pick in the same pass, which reads
     only the regions that are still uncovered.
     """
-    uncovered = materialize(regions(read_table(spark, data_dir, READ_COPY)))
+    tables = Tables(spark, data_dir, work_dir)
+    uncovered = materialize(regions(tables.read(READ_COPY)))
     picks = []
     for pick_no in count(1):
         pick = lookup(_largest_segments(uncovered))

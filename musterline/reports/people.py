@@ -19,23 +19,28 @@ from musterline.schemas import (
     TENANT,
 )
 from musterline.sources.scratch import materialize
-from musterline.sources.tables import read_table, read_tables
+from musterline.sources.tables import Tables
 
 
-def link_duplicate_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_duplicate_supporters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each supporter's ``person_id``, and how many ``records`` that person has."""
-    return link_people(read_table(spark, data_dir, SUPPORTERS))
+    tables = Tables(spark, data_dir, work_dir)
+    return link_people(tables.read(SUPPORTERS))
 
 
-def journeys_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def journeys_per_person(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The journeys that the latest sound extracts would start, cut down to one per real person.
 
     ``verdict`` is "start" for a person's lowest new record in a segment and "duplicate" for their
     other ones. It is "known" for all of them if the person already was a member by another record.
     """
-    tables = read_tables(spark, data_dir, EXTRACTS, READ_COPY, DEFINITIONS)
-    changes = materialize(latest_changes(*tables))
-    people = link_people(read_table(spark, data_dir, SUPPORTERS)).where(F.col("records") > 1)
+    tables = Tables(spark, data_dir, work_dir)
+    changes = materialize(latest_changes(*map(tables.read, (EXTRACTS, READ_COPY, DEFINITIONS))))
+    people = link_people(tables.read(SUPPORTERS)).where(F.col("records") > 1)
     linked = materialize(changes.join(people, SUPPORTER))
     person = [*SEGMENT, "person_id"]
     starters = materialize(

@@ -9,19 +9,19 @@ from musterline.functions.predicates import is_contactable, is_live
 from musterline.operators.graph import descendants
 from musterline.operators.membership import live_members
 from musterline.schemas import EXTRACT, EXTRACTS, MEMBER, READ_COPY, SEGMENT, SUPPORTERS, TENANT
-from musterline.sources.scratch import store, work_folder
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 
 # 2^14 registers: 8 kB per sketch and a standard error below one percent.
 SKETCH_PRECISION = 14
 
 
-def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct members, contactable members and memberships per segment, per tenant and in all.
 
     Rows are grouped by supporter once. Each supporter then counts as one towards each of their
     segments, each of their tenants and the whole, so no level needs a distinct count of its own.
     """
+    tables = Tables(spark, data_dir, work_dir)
     segments = F.col("segments")
 
     def share(level: str, tenant: Column | None, segment: Column | None, count: Column) -> Column:
@@ -44,7 +44,7 @@ def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(share("all", None, None, F.array_size(segments))),
     )
     contactable = (
-        read_table(spark, data_dir, SUPPORTERS)
+        tables.read(SUPPORTERS)
         .where(is_contactable())
         .select("supporter_id", F.lit(True).alias("reachable"))
     )
@@ -53,7 +53,7 @@ def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.array(share("all", None, None, F.lit(0))))
     )
     return (
-        _segments_by_id(read_table(spark, data_dir, READ_COPY))
+        _segments_by_id(tables.read(READ_COPY))
         .join(contactable, "supporter_id", "left")
         .select("supporter_id", "reachable", F.inline(shares))
         .unionByName(nobody, allowMissingColumns=True)
@@ -74,15 +74,16 @@ def estimate_audience_reach(
     One HyperLogLog sketch per extract is kept in ``reach_sketches``. The upper levels merge those,
     so no id is shuffled and no row is read twice.
     """
-    sketches = store(
-        read_table(spark, data_dir, EXTRACTS)
+    tables = Tables(spark, data_dir, work_dir)
+    sketches = tables.save(
+        "reach_sketches",
+        tables.read(EXTRACTS)
         .where(F.isnotnull("supporter_id"))
         .groupBy(EXTRACT)
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("supporter_id", SKETCH_PRECISION).alias("sketch"),
         ),
-        f"{work_folder(spark, work_dir)}/reach_sketches",
     )
     level = (
         F.when(F.isnull("segment_id"), "tenant")
@@ -99,28 +100,32 @@ def estimate_audience_reach(
     )
 
 
-def audit_tenant_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_tenant_leaks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Members who belong to another tenant or to none, which no refresh checks."""
-    owners = read_table(spark, data_dir, SUPPORTERS).select(
+    tables = Tables(spark, data_dir, work_dir)
+    owners = tables.read(SUPPORTERS).select(
         "supporter_id", F.col("nonprofit_id").alias("owner_id")
     )
     problem = F.when(F.isnull("owner_id"), "unknown").otherwise("foreign")
     return (
-        live_members(read_table(spark, data_dir, READ_COPY))
+        live_members(tables.read(READ_COPY))
         .join(owners, "supporter_id", "left")
         .where(~F.col("owner_id").eqNullSafe(F.col("nonprofit_id")))
         .select(*MEMBER, problem.alias("problem"), "owner_id")
     )
 
 
-def referral_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The non-members whom a segment's members brought in, with the fewest referrals between."""
+    tables = Tables(spark, data_dir, work_dir)
     referrals = (
-        read_table(spark, data_dir, SUPPORTERS)
+        tables.read(SUPPORTERS)
         .where(F.col("referred_by") != F.col("supporter_id"))
         .select(*TENANT, "supporter_id", F.col("referred_by").alias("ancestor"))
     )
-    return descendants(live_members(read_table(spark, data_dir, READ_COPY)), referrals)
+    return descendants(live_members(tables.read(READ_COPY)), referrals)
 
 
 def _segments_by_id(membership: DataFrame) -> DataFrame:

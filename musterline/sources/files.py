@@ -18,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, with its folders, unless it is there already."""
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave a marker at ``path``: an empty folder, which any number of writers may make at once."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

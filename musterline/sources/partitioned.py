@@ -74,7 +74,7 @@ class PartitionedTable:
             .partitionBy(*self.partition_by)
             .parquet(self.path)
         )
-        files.touch(self.spark, f"{self.path}/_CREATED")
+        files.mark(self.spark, f"{self.path}/_CREATED")
 
     def _left_without(self, rows: DataFrame, partitions: DataFrame) -> list[Row]:
         """The stored partitions that a dynamic overwrite would skip for lack of new rows."""

@@ -37,17 +37,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, f"{shared_folder(spark)}/musterline")
 
 
-def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """Where a job keeps what it writes: ``work_dir``, or else a new shared folder.
+def new_work_dir(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for a job that was given no work folder."""
+    return f"{shared_folder(spark)}/musterline/work-{uuid4().hex}"
 
-    Jobs replace their own earlier tables there, so a folder that holds other things is refused.
+
+def claim_work_dir(spark: SparkSession, work_dir: str) -> str:
+    """Make ``work_dir`` a work folder, unless it is one already.
+
+    Jobs replace their own earlier results there, so a folder that holds other things is refused.
     """
-    folder = (work_dir or f"{shared_folder(spark)}/musterline/work-{uuid4().hex}").rstrip("/")
-    if not files.exists(spark, f"{folder}/{_WORK_MARKER}"):
-        if set(files.names_in(spark, folder)) - {_WORK_MARKER}:
-            raise ValueError(f"{folder} is neither empty nor a work folder")
-        files.touch(spark, f"{folder}/{_WORK_MARKER}")
-    return folder
+    entries = files.names_in(spark, work_dir)
+    if entries and _WORK_MARKER not in entries:
+        raise ValueError(f"{work_dir} is neither empty nor a work folder")
+    files.mark(spark, f"{work_dir}/{_WORK_MARKER}")
+    return work_dir
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

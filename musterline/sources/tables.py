@@ -1,55 +1,75 @@
-"""A folder of exported tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""The tables that a job reads, and the work folder in which it keeps what it writes."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
-from musterline.schemas import ID, schema_of
+from musterline.schemas import ID, MEMBERSHIP_COPIES, SEGMENT, TENANT, schema_of
+from musterline.sources.partitioned import PartitionedTable
+from musterline.sources.scratch import claim_work_dir, new_work_dir, store
 
 # A backlog is taken in batches of this size, so that progress is saved along the way.
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
-class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or holds it under another type."""
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str, id_type: DataType = ID) -> DataFrame:
-    """Read ``table`` under its declared schema."""
-    return spark.read.schema(schema_of(table, id_type)).parquet(f"{data_dir}/{table}.parquet")
-
+class Tables:
+    """The tables exported to ``data_dir``, each a Parquet file or folder ``<table>.parquet``.
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Read several tables, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``table`` as a stream of its files, under its declared schema.
-
-    The file source takes a folder or a pattern; the pattern serves single files and folders
-    alike. Files count however old they are, since lateness has no limit.
+    ``data_dir`` is only ever read. A table that a job has changed is read from its copy in
+    ``work_dir`` instead, so jobs that share that folder see each other's changes. By default it
+    is a new one under ``spark.checkpoint.dir``.
     """
-    return (
-        spark.readStream.schema(schema_of(table))
-        .options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
-
-
-def check_table(spark: SparkSession, data_dir: str, table: str, id_type: DataType = ID) -> None:
-    """Raise ``SchemaMismatch`` unless the stored table has every declared column and type."""
-    stored = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
-    if problems := _mismatches(stored, schema_of(table, id_type)):
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-
-
-def _mismatches(stored: StructType, declared: StructType) -> list[str]:
-    found = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    wanted = {field.name: field.dataType.simpleString() for field in declared}
-    return [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in wanted.items()
-        if found.get(name) != kind
-    ]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        id_type: DataType = ID,
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.id_type = id_type
+        self._work_dir = work_dir or new_work_dir(spark)
+
+    @cached_property
+    def folder(self) -> str:
+        """The work folder, made on first use."""
+        return claim_work_dir(self.spark, self._work_dir)
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of ``table`` under its declared schema."""
+        copy = self._copy_in(self._work_dir, table)
+        return copy.read() if copy.exists() else self.exported(table)
+
+    def exported(self, table: str) -> DataFrame:
+        """The rows of ``table`` as they are in ``data_dir``."""
+        reader = self.spark.read.schema(schema_of(table, self.id_type))
+        return reader.parquet(f"{self.data_dir}/{table}.parquet")
+
+    def stream(self, table: str, session: SparkSession) -> DataFrame:
+        """The exported files of ``table`` as a stream of ``session``, under its declared schema.
+
+        The file source takes a folder or a pattern; the pattern serves single files and folders
+        alike. Files count however old they are, since lateness has no limit.
+        """
+        return (
+            session.readStream.schema(schema_of(table, self.id_type))
+            .options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
+            .parquet(f"{self.data_dir}/{{{table}.parquet}}")
+        )
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the result called ``name`` in the work folder and return it as written."""
+        return store(rows, f"{self.folder}/{name}")
+
+    def _copy_in(self, folder: str, table: str) -> PartitionedTable:
+        return PartitionedTable(
+            self.spark,
+            f"{folder}/tables/{table}.parquet",
+            schema_of(table, self.id_type),
+            SEGMENT if table in MEMBERSHIP_COPIES else TENANT,
+        )

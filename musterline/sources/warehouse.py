@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from musterline.operators.rows import apply_updates, within
-from musterline.schemas import ID, MEMBERSHIP_COPIES, ROW_KEYS, SEGMENT, TENANT, schema_of
+from musterline.schemas import ROW_KEYS, SEGMENT, TENANT
 from musterline.sources.partitioned import PartitionedTable
-from musterline.sources.scratch import work_folder
-from musterline.sources.tables import check_table, read_table
+from musterline.sources.tables import Tables
 
 
 class Warehouse(Protocol):
@@ -30,50 +29,53 @@ class Warehouse(Protocol):
         """Set the non-key columns of ``updates`` on the rows with their keys; insert nothing."""
 
 
-class ParquetWarehouse:
-    """Tables exported to ``data_dir``, with the job's changes kept under ``work_dir``.
+class SchemaMismatch(ValueError):
+    """An exported table lacks a declared column or holds it under another type."""
 
-    ``data_dir`` is only ever read. A table is copied when it is first changed, in the same write
-    as the change; from then on only the affected tenants or segments are rewritten. Jobs that
-    share a ``work_dir`` see each other's changes.
+
+class ParquetWarehouse(Tables):
+    """Tables that can be changed, as partitioned Parquet in the work folder.
+
+    A table is copied there when it is first changed, in the same write as the change. From then
+    on only the affected tenants or segments are rewritten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        work_dir: str | None = None,
-        id_type: DataType = ID,
-    ) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.folder = work_folder(spark, work_dir)
-        self.id_type = id_type
-        self._checked: set[str] = set()
+    @cached_property
+    def _checked(self) -> set[str]:
+        return set()
 
-    def read(self, table: str) -> DataFrame:
-        """The job's own copy of ``table`` if it has one, or else the exported table."""
-        copy = self._copy(table)
-        return copy.read() if copy.exists() else self._exported(table)
+    def exported(self, table: str) -> DataFrame:
+        """The exported rows, once their columns and types are known to be the declared ones.
+
+        A missing column would read as nulls, which could clear or fail every segment.
+        """
+        rows = super().exported(table)
+        if table not in self._checked:
+            stored = self.spark.read.parquet(f"{self.data_dir}/{table}.parquet")
+            found = {name.lower(): kind for name, kind in stored.dtypes}
+            problems = [
+                f"{name} should be {kind} but is {found.get(name, 'missing')}"
+                for name, kind in rows.dtypes
+                if found.get(name) != kind
+            ]
+            if problems:
+                raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+            self._checked.add(table)
+        return rows
 
     def import_table(self, table: str) -> DataFrame:
         """Replace the job's own copy of ``table`` with the exported one and read it back."""
-        self._copy(table).overwrite(self._exported(table))
+        rows = self.exported(table)
+        self._copy(table).overwrite(rows)
         return self.read(table)
 
-    def check(self, table: str) -> None:
-        """Refuse an export that lacks a column, whose nulls could clear or fail every segment."""
-        if table not in self._checked:
-            check_table(self.spark, self.data_dir, table, self.id_type)
-            self._checked.add(table)
-
     def replace_segments(self, table: str, rows: DataFrame, segments: DataFrame) -> None:
         """Delete all rows of ``segments`` from a membership table and insert ``rows``."""
         copy = self._copy(table)
         if copy.exists():
             copy.replace(rows, segments)
         else:
-            others = self._exported(table).join(segments.select(SEGMENT), SEGMENT, "left_anti")
+            others = self.exported(table).join(segments.select(SEGMENT), SEGMENT, "left_anti")
             copy.overwrite(others.unionByName(rows.select(others.columns)))
 
     def update(self, table: str, updates: DataFrame) -> None:
@@ -91,14 +93,5 @@ class ParquetWarehouse:
         rows = self.read(table)
         return within(rows, changed, TENANT) if self._copy(table).exists() else rows
 
-    def _exported(self, table: str) -> DataFrame:
-        self.check(table)
-        return read_table(self.spark, self.data_dir, table, self.id_type)
-
     def _copy(self, table: str) -> PartitionedTable:
-        return PartitionedTable(
-            self.spark,
-            f"{self.folder}/tables/{table}.parquet",
-            schema_of(table, self.id_type),
-            SEGMENT if table in MEMBERSHIP_COPIES else TENANT,
-        )
+        return self._copy_in(self.folder, table)

@@ -13,7 +13,6 @@ from musterline.functions.times import micros, utc_hour
 from musterline.schemas import REPLIES, REQUESTS, SEGMENT
 from musterline.session import concurrently
 from musterline.sources.scratch import materialize
-from musterline.sources.tables import stream_table
 from musterline.streaming.job import StreamJob
 from musterline.streaming.tables import KeyedTable, Ledger
 
@@ -46,7 +45,7 @@ class DeliveryHealthStream(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/hours", columns, ["hour_start"])
 
     def source(self, session: SparkSession) -> DataFrame:
-        return stream_table(session, self.data_dir, REPLIES).drop("body")
+        return self.tables.stream(REPLIES, session).drop("body")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         additive = {
@@ -96,8 +95,8 @@ class OverdueRequestStream(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/overdue", columns, ["request_id"])
 
     def source(self, session: SparkSession) -> DataFrame:
-        requests = stream_table(session, self.data_dir, REQUESTS).drop("operation", "supporter_ids")
-        replies = stream_table(session, self.data_dir, REPLIES).drop("body")
+        requests = self.tables.stream(REQUESTS, session).drop("operation", "supporter_ids")
+        replies = self.tables.stream(REPLIES, session).drop("body")
         return requests.unionByName(replies, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

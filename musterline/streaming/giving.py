@@ -9,7 +9,6 @@ from musterline.operators.gifts import is_gift
 from musterline.operators.ordered import sum_before
 from musterline.schemas import DONATIONS, SUPPORTER
 from musterline.sources.scratch import materialize
-from musterline.sources.tables import stream_table
 from musterline.streaming.job import StreamJob
 from musterline.streaming.tables import KeyedTable, Ledger
 
@@ -59,7 +58,7 @@ class MajorGiverStream(StreamJob):
         )
 
     def source(self, session: SparkSession) -> DataFrame:
-        return stream_table(session, self.data_dir, DONATIONS).where(is_gift())
+        return self.tables.stream(DONATIONS, session).where(is_gift())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new, _ = self.gifts.admit(batch, batch_id)

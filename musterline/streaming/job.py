@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterline.session import in_session, side_session
-from musterline.sources.scratch import work_folder
+from musterline.sources.tables import Tables
 
 # State has one entry per member and never expires, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -31,9 +31,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
-        self.work_dir = work_folder(spark, work_dir)
-        self.folder = f"{self.work_dir}/streams/{self.name}"
+        self.tables = Tables(spark, data_dir, work_dir)
+        self.folder = f"{self.tables.folder}/streams/{self.name}"
 
     @abstractmethod
     def source(self, session: SparkSession) -> DataFrame:
@@ -48,7 +47,7 @@ class StreamJob(ABC):
         """The stored result so far."""
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start the stream with a trigger such as ``processingTime="1 minute"``."""
+        """Start the stream; ``trigger`` is passed to Spark and defaults to once a minute."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
             self.process(in_session(self.spark, batch), batch_id)
@@ -58,7 +57,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 

@@ -31,7 +31,6 @@ from musterline.schemas import (
 )
 from musterline.sources.partitioned import PartitionedTable
 from musterline.sources.scratch import lookup, materialize, store
-from musterline.sources.tables import read_table, stream_table
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming.job import StreamJob
 from musterline.streaming.tables import KeyedTable
@@ -69,7 +68,7 @@ class MembershipStream(StreamJob):
         return PartitionedTable(self.spark, f"{self.folder}/members", schema, SEGMENT)
 
     def source(self, session: SparkSession) -> DataFrame:
-        return stream_table(session, self.data_dir, EXTRACTS)
+        return self.tables.stream(EXTRACTS, session)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(*MEMBER, "run_date").agg(F.count("*").alias("copies"))
@@ -118,18 +117,18 @@ class NewMemberStream(StreamJob):
         )
 
     def source(self, session: SparkSession) -> DataFrame:
-        return stream_table(session, self.data_dir, EXTRACTS)
+        return self.tables.stream(EXTRACTS, session)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store(batch.where(F.isnull("supporter_id")), f"{self.folder}/quarantine/batch={batch_id}")
-        definitions = read_table(self.spark, self.data_dir, DEFINITIONS)
+        definitions = self.tables.read(DEFINITIONS)
         segments = lookup(
             batch.select(SEGMENT)
             .distinct()
             .join(definitions.withColumnRenamed("segments_id", "segment_id"), SEGMENT, "left")
             .select(*SEGMENT, (~is_first_build("status")).alias("journey_triggered"))
         )
-        members = read_table(self.spark, self.data_dir, READ_COPY).where(is_live())
+        members = self.tables.read(READ_COPY).where(is_live())
         announced = self.feed.read().where(F.col("batch") < batch_id)
         known = within(
             members.select(MEMBER).unionByName(announced.select(MEMBER)), segments, SEGMENT
@@ -159,12 +158,12 @@ class FirstBuildStream(StreamJob):
     ) -> None:
         super().__init__(spark, data_dir, work_dir)
         self.run_at = run_at
-        self.warehouse = ParquetWarehouse(spark, data_dir, self.work_dir)
+        self.warehouse = ParquetWarehouse(spark, data_dir, self.tables.folder)
         columns = f"{_SEGMENT}, status string, added_ids bigint, removed_ids bigint"
         self.builds = KeyedTable(spark, f"{self.folder}/builds", columns, SEGMENT)
 
     def source(self, session: SparkSession) -> DataFrame:
-        return stream_table(session, self.data_dir, DEFINITIONS).where(is_first_build("status"))
+        return self.tables.stream(DEFINITIONS, session).where(is_first_build("status"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run = SegmentRun(self.warehouse, f"first-builds-{batch_id}", self.run_at)
@@ -192,7 +191,7 @@ class CacheStateStream(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/state", columns, MEMBER)
 
     def source(self, session: SparkSession) -> DataFrame:
-        requests = clean_requests(stream_table(session, self.data_dir, REQUESTS), CACHE_OPERATIONS)
+        requests = clean_requests(self.tables.stream(REQUESTS, session), CACHE_OPERATIONS)
         last = last_request_per_member(requests, (F.col("operation") == INSERT).alias("is_member"))
         return last.withColumnRenamed("requested_at", "changed_at")
 
@@ -219,7 +218,7 @@ class OptOutStream(StreamJob):
             return F.max(F.when(F.col("kind") == kind, F.coalesce("occurred_at", "received_at")))
 
         return (
-            stream_table(session, self.data_dir, ACTIVITY)
+            self.tables.stream(ACTIVITY, session)
             .where(F.col("kind").isin("opt_out", "opt_in") & F.isnotnull("supporter_id"))
             .groupBy(SUPPORTER)
             .agg(latest("opt_out").alias("opted_out_at"), latest("opt_in").alias("opted_in_at"))
@@ -229,7 +228,7 @@ class OptOutStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what updates the state, so it must happen in full and only once.
         consent = materialize(batch)
-        members = read_table(self.spark, self.data_dir, READ_COPY).where(is_live()).select(MEMBER)
+        members = self.tables.read(READ_COPY).where(is_live()).select(MEMBER)
         of_tenants = within(members, consent.select(TENANT).distinct(), TENANT)
         released = holds(F.col("opted_in_at") > F.col("opted_out_at"))
         self.suppressed.upsert(

@@ -62,7 +62,7 @@ class KeyedTable:
         part = f"{batch_id:012}-{kind}"
         numbered = versions.withColumn("_batch", F.lit(batch_id).cast("long"))
         written = store(numbered, f"{self.path}/{part}")
-        files.touch(self.spark, f"{self.path}/_complete/{part}")
+        files.mark(self.spark, f"{self.path}/_complete/{part}")
         return written
 
     def _parts(self, before: int | None = None) -> list[str]:

@@ -13,7 +13,7 @@ from musterline.plans.backfill import backfill_runs
 from musterline.plans.catalog import evaluate_stored_filters
 from musterline.reports.overlap import pick_covering_segments
 from musterline.schemas import DEFINITIONS, PRIMARY_COPY, READ_COPY
-from musterline.sources.tables import read_table
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming.membership import stream_first_builds
 from tests.support.brute_force import (
@@ -208,7 +208,7 @@ def test_filters_give_the_same_rows_from_tables_split_by_tenant(spark, data_dir,
     monkeypatch.setattr(filters, "SPLIT_FROM_TENANTS", 1)
     assert_same_rows(evaluate_stored_filters(spark, data_dir), whole)
 
-    supporters = read_table(spark, data_dir, "supporters")
+    supporters = Tables(spark, data_dir).read("supporters")
     split = filters.filter_session({"supporters": supporters}, supporters).table("supporters")
     assert all("/nonprofit_id=" in file for file in split.inputFiles())
 

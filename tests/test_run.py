@@ -165,15 +165,15 @@ def test_job_sends_inserts_then_removals_then_journeys(warehouse, inbox):
     "step", ["plan", "claim", "stage", "publish", "record", "receipts-removed-1", "close"]
 )
 def test_restart_after_a_crash_between_a_step_and_its_marker(warehouse, inbox, monkeypatch, step):
-    touch = files.touch
+    mark = files.mark
 
     def crash_at_marker(spark, path):
         if path.endswith(f"/done/{step}"):
             raise Crash
-        touch(spark, path)
+        mark(spark, path)
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(files, "touch", crash_at_marker)
+        patch.setattr(files, "mark", crash_at_marker)
         run_job(SegmentRun(warehouse, "nightly", RUN_AT), inbox.services(), tenant_ids=[1])
 
     run = SegmentRun(reopened(warehouse), "nightly")
@@ -215,7 +215,7 @@ def test_missing_settings_are_named_before_anything_is_written(spark, warehouse,
         run_segment_job(spark, warehouse.data_dir, work_dir, Services(cache_sender=accept_all))
     with pytest.raises(MissingSettings, match="tenant"):
         refresh_tenant(warehouse, None)
-    assert not any(entry.is_dir() for entry in Path(work_dir).iterdir())
+    assert not Path(work_dir).exists()
 
 
 def test_run_id_cannot_lead_out_of_the_runs_folder(warehouse):

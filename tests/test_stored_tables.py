@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from musterline.plans import catalog, exports, extracts, maintenance, refresh
+from musterline.plans import catalog, exports, extracts, maintenance, refresh, requests
+from musterline.reports.reach import audience_reach
 from musterline.schemas import (
     DEFINITIONS,
     EXTRACTS,
@@ -19,9 +21,9 @@ from musterline.schemas import (
     PRIMARY_COPY,
     READ_COPY,
 )
+from musterline.session import concurrently
 from musterline.sources import scratch
-from musterline.sources.tables import SchemaMismatch
-from musterline.sources.warehouse import ParquetWarehouse
+from musterline.sources.warehouse import ParquetWarehouse, SchemaMismatch
 from tests.support.brute_force import (
     PlainWarehouse,
     extracts_by_segment,
@@ -83,7 +85,7 @@ def test_import_checks_columns_and_types_but_not_case(spark, tmp_path, work_dir,
     else:
         with pytest.raises(SchemaMismatch, match=problem):
             catalog.import_warehouse_tables(spark, folder, work_dir)
-        assert not any(entry.is_dir() for entry in Path(work_dir).iterdir())
+        assert not Path(work_dir).exists()
 
 
 def test_clearing_empties_both_copies_and_updates_statuses(warehouse):
@@ -174,6 +176,25 @@ def test_erasure_stages_removals_and_leaves_other_rows(warehouse):
     assert_same_rows(stored(warehouse, "staging/erasure_removals"), cached)
 
 
+def test_jobs_that_share_a_work_folder_see_its_changes(spark, awkward_dir, work_dir):
+    maintenance.erase_supporters(spark, awkward_dir, work_dir)
+    left = live_sets(records(ParquetWarehouse(spark, awkward_dir, work_dir).read(READ_COPY)))
+    assert left != live_sets(load_rows(awkward_dir, READ_COPY))
+    memberships = sum(map(len, left.values()))
+
+    refilled = requests.refill_cache(spark, awkward_dir, work_dir)
+    assert sum(row.ids_delivered for row in refilled.collect()) == memberships
+    total = audience_reach(spark, awkward_dir, work_dir).where("level = 'all'")
+    assert total.first().memberships == memberships
+
+
+def test_preview_writes_nothing(spark, awkward_dir, work_dir):
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    assert extracts.preview_refresh(spark, awkward_dir, work_dir).collect()
+    assert set(shared.glob("*/*")) == before and not Path(work_dir).exists()
+
+
 def test_error_text_is_stored_whatever_it_holds(spark, awkward_dir, work_dir):
     outcomes = extracts.retry_snapshot_conflicts(spark, awkward_dir, work_dir)
     definitions = ParquetWarehouse(spark, awkward_dir, work_dir).read(DEFINITIONS)
@@ -222,9 +243,13 @@ def test_export_is_ordinary_csv_in_one_folder_per_segment(spark, awkward_dir, wo
 
 def test_adhoc_values_are_bound_and_names_resolve_in_any_case(spark, awkward_dir):
     query = "SELECT count(*) AS n, max(:status) AS asked FROM DoNaTiOnS WHERE status = :status"
-    assert catalog.run_adhoc_select(spark, awkward_dir, query, {"status": "paid"}).first().n > 0
     assert (
-        catalog.run_adhoc_select(spark, awkward_dir, query, {"status": "x' OR 'a' = 'a"}).first().n
+        catalog.run_adhoc_select(spark, awkward_dir, None, query, {"status": "paid"}).first().n > 0
+    )
+    assert (
+        catalog.run_adhoc_select(spark, awkward_dir, None, query, {"status": "x' OR 'a' = 'a"})
+        .first()
+        .n
         == 0
     )
 
@@ -247,6 +272,12 @@ def test_folder_with_other_content_is_no_work_folder(spark, awkward_dir, tmp_pat
     assert kept.exists()
 
 
+def test_many_writers_can_claim_a_new_work_folder_at_once(spark, tmp_path):
+    for folder in (str(tmp_path / str(attempt) / "work") for attempt in range(20)):
+        claims = [partial(scratch.claim_work_dir, spark, folder)] * 8
+        assert concurrently(spark, claims) == [folder] * 8
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
