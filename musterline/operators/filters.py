@@ -21,7 +21,7 @@ from musterline.operators.candidates import Candidates, CandidateSource
 from musterline.operators.rows import union_all
 from musterline.schemas import SEGMENT, TENANT, struct
 from musterline.session import concurrently, in_session, side_session
-from musterline.sources.partitioned import PartitionedTable
+from musterline.sources.partitioned import materialize_by
 from musterline.sources.scratch import from_rows, scratch_folder
 
 # Adaptive execution replans a whole union after each of its stages, so one union of all filters
@@ -70,10 +70,7 @@ def _by_tenant(rows: DataFrame) -> DataFrame:
     is_split = any("/nonprofit_id=" in file for file in rows.inputFiles()[:1])
     if is_split or rows.count() < SPLIT_FROM_ROWS:
         return rows
-    spark = rows.sparkSession
-    table = PartitionedTable(spark, f"{scratch_folder(spark)}/rows", rows.schema, TENANT)
-    table.overwrite(rows)
-    return table.read()
+    return materialize_by(rows, TENANT)
 
 
 def stored_filters(session: SparkSession) -> CandidateSource:

@@ -19,7 +19,8 @@ from musterline.operators.rows import union_all, within
 from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, SEGMENT
 from musterline.session import in_session
-from musterline.sources.scratch import from_rows, lookup, materialize
+from musterline.sources.partitioned import materialize_by
+from musterline.sources.scratch import from_rows, lookup
 from musterline.sources.warehouse import Warehouse
 
 MAX_PASSES = 100
@@ -96,7 +97,9 @@ class _Nesting:
         }
         # The rows of all other segments are the same in every pass, so they are stored once.
         self.fixed_rows = {
-            table: materialize(self._published(table, [plain]).join(work, SEGMENT, "left_anti"))
+            table: materialize_by(
+                self._published(table, [plain]).join(self.work, SEGMENT, "left_anti"), SEGMENT
+            )
             for table in MEMBERSHIP_COPIES
             if any(re.search(_mention(table), sql) for sql in self.filters.values())
         }
@@ -124,8 +127,9 @@ class _Nesting:
 
     def _evaluate(self, segments: set[Segment], layers: list[Layer]) -> Layer:
         for table, fixed in self.fixed_rows.items():
-            changing = materialize(within(self._published(table, layers), self.work, SEGMENT))
-            in_session(self.session, changing.unionByName(fixed)).createOrReplaceTempView(table)
+            changing = within(self._published(table, layers), self.work, SEGMENT)
+            rows = materialize_by(changing, SEGMENT).unionByName(fixed)
+            in_session(self.session, rows).createOrReplaceTempView(table)
         work = self._of(segments, self.work)
         return gather_candidates(work, stored_filters(self.session), self.sleep)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from musterline.session import in_session, side_session
 from musterline.sources import files
-from musterline.sources.scratch import from_rows
+from musterline.sources.scratch import from_rows, scratch_folder
 
 # Opening a file costs more than filling a small one, so even few rows are shared among all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -99,3 +99,11 @@ class PartitionedTable:
                 self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
         finally:
             self.spark.catalog.dropTempView(view)
+
+
+def materialize_by(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table whose readers skip the other partitions."""
+    spark = rows.sparkSession
+    table = PartitionedTable(spark, f"{scratch_folder(spark)}/rows", rows.schema, partition_by)
+    table.overwrite(rows)
+    return table.read()
