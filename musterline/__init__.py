@@ -2,5 +2,5 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations and ``sources``
 the tables they read and write. ``plans``, ``reports``, ``models`` and ``streaming`` put these
-together into jobs, each of which can be called as ``job(spark, data_dir)``.
+together into jobs, each of which can be called as ``job(spark, data_dir, work_dir=None)``.
 """

@@ -30,6 +30,7 @@ RULE_FIELDS = {
 # The test that every supporter passes: it anchors segments that only exclude.
 _EVERYONE = 0
 _TEST = ["kind", "values", "since", "least", "cents"]
+_SUBJECT = [*TENANT, "kind", "value"]
 
 
 def match_rules(
@@ -137,7 +138,7 @@ def _passed_by_traits(supporters: DataFrame, tests: DataFrame) -> DataFrame:
     test = F.when(F.col("kind") == "everyone", _EVERYONE).otherwise(F.col("test"))
     return (
         supporters.select(*SUPPORTER, F.inline(traits))
-        .join(tests, [*TENANT, "kind", "value"], "left")
+        .join(tests, _SUBJECT, "left")
         .select(*SUPPORTER, test.alias("test"))
         .where(F.col("test").isNotNull())
     )
@@ -160,11 +161,15 @@ def _passed_by_events(donations: DataFrame, activity: DataFrame, tests: DataFram
         utc_date("occurred_at").alias("day"),
     )
     large_enough = F.col("cents").isNull() | (F.col("amount_cents") >= F.col("cents"))
+    # Events that no test asks about are dropped before the shuffle that removes repeats.
+    asked_about = lookup(tests.groupBy(_SUBJECT).agg(F.min("since").alias("earliest")))
     return (
         gave.unionByName(acted, allowMissingColumns=True)
-        .where(F.col("supporter_id").isNotNull())
+        .join(asked_about, _SUBJECT)
+        .where(F.col("supporter_id").isNotNull() & (F.col("day") >= F.col("earliest")))
+        .drop("earliest")
         .distinct()
-        .join(tests, [*TENANT, "kind", "value"])
+        .join(tests, _SUBJECT)
         .where((F.col("day") >= F.col("since")) & large_enough)
         .groupBy(*SUPPORTER, "test", "least")
         .count()

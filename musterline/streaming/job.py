@@ -63,5 +63,9 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Consume all that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()

@@ -1,4 +1,4 @@
-"""Parquet tables to which a micro-batch adds only its own rows, however large they have grown."""
+"""Parquet tables that a micro-batch adds to instead of rewriting them."""
 
 from __future__ import annotations
 
