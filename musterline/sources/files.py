@@ -25,6 +25,18 @@ def mark(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def address_of(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, by which readers other than Spark's find the same place."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder is at ``path``, and return its full URI."""
+    mark(spark, path)
+    return address_of(spark, path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in ``parent`` that is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid4().hex}"
