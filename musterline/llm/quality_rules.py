@@ -54,8 +54,8 @@ def judge_documents(
     Words lie between ASCII white space. n_symbols counts ``#*$%&|<>``, n_dup_lines the lines with
     a word that equal an earlier one, and n_repeat_words the words in any run of three that occurs
     twice or more. A null text has no words. Null is a language or source like any other, and keys
-    may be null or repeated. Documents with equal statistics count once in an estimate, so copies
-    cannot take over a cohort. The distance is null where a fixed rule failed.
+    may be null or repeated. Equal texts count once in an estimate, so copies cannot take over a
+    cohort. The distance is null where a fixed rule failed.
     """
     judged = _judge(docs, F.col(key), rules, text)
     return judged.select(F.col("carried").alias(key), *COUNTS, "base_failed", "kept", "distance")
@@ -75,6 +75,7 @@ def _judge(docs: DataFrame, carried: Column, rules: Rules, text: str) -> DataFra
     texts = docs.select(
         carried.alias("carried"),
         F.array(*narrowest_first).alias("cohorts"),
+        F.xxhash64(whole_text(text)).alias("text_hash"),
         whole_text(text).alias("text"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -86,7 +87,8 @@ def _judge(docs: DataFrame, carried: Column, rules: Rules, text: str) -> DataFra
         }
     )
     sound = ~F.col("base_failed")
-    points = materialize(counted.where(sound).select("cohorts", "x").distinct())
+    distinct = counted.where(sound).select("cohorts", "text_hash", "x").distinct()
+    points = materialize(distinct.drop("text_hash"))
     ellipsoids = fit_ellipsoids(
         points.select(F.explode("cohorts").alias("cohort"), "x"),
         list(_COORDINATES.values()),
