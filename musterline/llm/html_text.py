@@ -21,7 +21,7 @@ from musterline.llm.html_blocks import LAYOUT_TAGS, Block, Path, split_blocks
 
 # The share of its score that a container passes on to the one around it or within it.
 OUTWARD, INWARD = 0.1, 0.5
-# Paths with a greater share of their text in links are menus, wherever they stand.
+# Where a greater share of a path's text is in links, those links are a menu.
 MAX_LINKED = 0.7
 
 _PUNCTUATION = ".,;:!?…。，、！？।،؟"
@@ -57,17 +57,21 @@ def main_text(html: str, threshold: float = 0.2) -> str:
     for block in blocks:
         nodes[block.path].append(block)
     furniture = _furniture(paths, nodes)
-    fused = {path: _fuse(own) for path, own in nodes.items() if path not in furniture}
-    smoothed = _smooth({path: score for path, score in fused.items() if score}, paths)
+    content = {path: _without_menu(own) for path, own in nodes.items() if path not in furniture}
+    smoothed = _smooth({path: _fuse(own) for path, own in content.items() if own}, paths)
     least = threshold * max(smoothed.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if smoothed.get(block.path, -1) >= least)
+    kept = {node for path, score in smoothed.items() if score >= least for node in content[path]}
+    return "\n\n".join(block.text for block in blocks if block in kept)
+
+
+def _without_menu(nodes: list[Block]) -> list[Block]:
+    is_menu = sum(len(node.text) * (node.linked - MAX_LINKED) for node in nodes) > 0
+    return [node for node in nodes if node.linked <= MAX_LINKED] if is_menu else nodes
 
 
 def _fuse(nodes: list[Block]) -> float:
     """Combine a path's text length and punctuation, each as a total and as a ratio per node."""
     length = sum(len(node.text) * (1 - node.linked) for node in nodes)
-    if length < (1 - MAX_LINKED) * sum(len(node.text) for node in nodes):
-        return 0.0
     text = "".join(node.text for node in nodes)
     marks = sum(map(text.count, _PUNCTUATION))
     by_text = math.sqrt(length * length / len(nodes))
