@@ -91,13 +91,13 @@ class Likeness:
 
 
 def label_occurrences(kmers: np.ndarray) -> np.ndarray:
-    """Hash each k-mer together with the number of times it has occurred before."""
+    """Hash each k-mer together with the number of its occurrence, from 1."""
     ordered = np.sort(kmers)
     if not (ordered[1:] == ordered[:-1]).any():
-        return mix(kmers)
+        return mix(kmers + 1)
     earlier = np.empty(len(kmers), np.uint64)
     earlier[np.argsort(kmers, stable=True)] = np.arange(len(kmers)) - ordered.searchsorted(ordered)
-    return mix(kmers + earlier)
+    return mix(kmers + earlier + 1)
 
 
 def banded_distance(rows: Sequence[int], columns: Sequence[int], band: int) -> int:
