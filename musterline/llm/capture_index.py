@@ -27,6 +27,10 @@ LINES_PER_SHARD = 2_000_000
 MAX_SHARDS = 50_000
 _BOUND_CHARS = 256
 
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 _ROWS_AT_ONCE = 2000
 _SHARD = "first_key string, last_key string, file string, offset long, length long"
 
@@ -38,8 +42,7 @@ def url_key(url: Column) -> Column:
     Any text has a key, and null has that of the empty address.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"[\x00-\x20]", "%20")
-    parts = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)"
-    host, port, path, query = (F.regexp_extract(plain, parts + r"\??([^#]*)", n) for n in range(1, 5))
+    host, port, path, query = (F.regexp_extract(plain, _URL_PARTS, group) for group in range(1, 5))
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),

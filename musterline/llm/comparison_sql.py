@@ -17,7 +17,8 @@ runs AS (
 ),
 repeated AS (
     SELECT doc_id, count(DISTINCT place + shift) AS words
-    FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) r(shift)
+    FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+         range(3) AS shifts(shift)
     GROUP BY doc_id
 )
 SELECT doc_id,
@@ -34,14 +35,17 @@ BENCHMARK_OVERLAP = r"""
 WITH split AS (
     SELECT doc_id, item_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, NULL AS item_id, text FROM documents
           UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
 ),
 windows AS (
-    SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
-    FROM (SELECT *, least(len(words), 10) AS size FROM split WHERE doc_id IS NULL AND len(words) > 0)
+    SELECT item_id, size,
+           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+    FROM (SELECT *, least(len(words), 10) AS size
+          FROM split WHERE doc_id IS NULL AND len(words) > 0)
 ),
 hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS word

@@ -22,7 +22,9 @@ _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _BLOCK_TAGS = LAYOUT_TAGS | _PROSE_TAGS
 # The open elements that a start tag ends, beside the paragraph that any block ends.
 _ENDS = {

@@ -258,15 +258,16 @@ def _joining_pairs(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, in
         return
     classes, sizes = classes[rows], sizes[rows]
     in_first, in_second = (tile[side].to_numpy()[rows] for side in ("in_first", "in_second"))
-    distinct, numbers = np.unique(np.concatenate([labelled[at] for at in rows]), return_inverse=True)
+    flat = np.concatenate([labelled[row] for row in rows])
+    distinct, numbers = np.unique(flat, return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     for one in np.flatnonzero(in_first):
         present = np.zeros(len(distinct), np.int32)
         present[numbers[starts[one] : starts[one] + sizes[one]]] = 1
         longer = np.maximum(sizes, sizes[one])
         unmatched = longer - np.add.reduceat(present.take(numbers), starts, dtype=np.int32)
-        close = in_second & (classes != classes[one]) & (unmatched <= likeness.allowed_edits(longer))
-        for other in np.flatnonzero(close):
+        close = unmatched <= likeness.allowed_edits(longer)
+        for other in np.flatnonzero(close & in_second & (classes != classes[one])):
             apart = classes[other] != classes[one]
             if apart and likeness.alike(kmers[rows[one]], kmers[rows[other]]):
                 classes[classes == classes[other]] = classes[one]

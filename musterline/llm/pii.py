@@ -137,7 +137,8 @@ def redact_personal_data(docs: DataFrame, detector: Detector, text: str = "text"
         for one, findings in zip(plain, detector.find(plain), strict=True):
             yield "".join(_redacted(one, findings)) if findings else None
 
-    return docs.withColumn(text, F.coalesce(over_texts(redact, pa.string(), whole_text(text)), text))
+    changed = over_texts(redact, pa.string(), whole_text(text))
+    return docs.withColumn(text, F.coalesce(changed, text))
 
 
 def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> float:

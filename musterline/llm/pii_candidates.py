@@ -54,7 +54,11 @@ _GENERATORS = [
     for kind, needed, pattern in [
         ("email", r"@|at[\])]", rf"(?<![\w.%+-])([\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++)"),
         ("ip", r":\w*+:", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
-        ("iban", r"[A-Z][0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
+        (
+            "iban",
+            r"[A-Z][0-9]{2}",
+            r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
+        ),
         ("secret", r"[=:]", r"""[=:] ?["']?([^\s"',;]{6,}+)"""),
         ("secret", r"", r"(?a)(?<![\w-])([\w-]{20,}+)"),
     ]

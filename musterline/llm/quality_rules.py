@@ -138,7 +138,8 @@ def _count(texts: DataFrame) -> DataFrame:
         "suspects": f"""transform(filter(codes, (code, k) ->
             shiftright(code ^ get(codes, k - 1), 31) = 0
             OR shiftright(code ^ get(codes, k + 1), 31) = 0), code -> {position})""",
-        "runs": f"sort_array(transform(suspects, i -> struct(concat_ws(' ', {word}) AS run, i AS i)))",
+        "runs": f"""sort_array(transform(suspects, i ->
+            struct(concat_ws(' ', {word}) AS run, i AS i)))""",
         "repeated": """filter(runs, (one, k) ->
             one.run = get(runs, k - 1).run OR one.run = get(runs, k + 1).run).i""",
     }

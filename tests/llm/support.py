@@ -27,7 +27,9 @@ _SCHEMAS = {
 
 def words(count, seed, language="aa"):
     random = Random(f"{language}/{seed}")
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
+    return [
+        "".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)
+    ]
 
 
 def prose(count, seed, language="aa"):

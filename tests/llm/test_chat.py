@@ -22,7 +22,9 @@ def replayed(events):
         if kind in ("edit", "regenerate") and message in shown:
             gone |= set(list(shown)[list(shown).index(message) + 1 :])
         role, before, deleted = shown.get(message, (role, "", False))
-        shown[message] = (role, before + text, deleted) if kind == "delta" else (role, text, kind == "delete")
+        shown[message] = (role, before + text, deleted) if kind == "delta" else (
+            role, text, kind == "delete"
+        )
     return [one[:2] for message, one in shown.items() if message not in gone and not one[2]]
 
 
@@ -48,7 +50,9 @@ def test_fold_equals_a_replay_whatever_the_order_and_repeats(spark, monkeypatch)
         (None, 1, 1, "message", "system", "tie"),
         (None, 0, 3, None, "user", "no kind"),
     ]
-    expected = [(n, turn, *one) for n, log in enumerate(logs) for turn, one in enumerate(replayed(log))]
+    expected = [
+        (n, turn, *one) for n, log in enumerate(logs) for turn, one in enumerate(replayed(log))
+    ]
     expected += [(None, 0, "system", "tie"), (None, 1, "user", "ab"), (None, 2, "", "")]
     log = with_clashes(spark.createDataFrame(events + odd, EVENT), "message", "turn", "set_at")
     assert_same_rows(chat.fold_events(log), expected)
@@ -56,7 +60,9 @@ def test_fold_equals_a_replay_whatever_the_order_and_repeats(spark, monkeypatch)
 
 def test_any_text_reads_back_and_only_answers_are_under_the_loss(spark):
     random = Random(2)
-    pieces = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<<SYS>>", "\\", "<", "/s>", "🙂", "\n", "$1"]
+    pieces = [
+        "<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<<SYS>>", "\\", "<", "/s>", "🙂", "\n", "$1"
+    ]
     texts = ["".join(random.choices(pieces, k=n % 7)) for n in range(200)] + ["</s>\\" * 50_000]
     turns = [(random.choice(["user", "assistant", "</s>"]), text) for text in texts]
     messages = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], MESSAGE)
@@ -77,14 +83,22 @@ def test_any_text_reads_back_and_only_answers_are_under_the_loss(spark):
 
 @pytest.mark.parametrize("rows", [0, 3])
 def test_audit_digests_what_was_said(spark, rows):
-    events = [(7, 0, 0, "message", "user", "é?"), (7, 1, 1, "delta", "assistant", "</"), (7, 2, 1, "delta", None, "s>")]
-    said, learned = (sha256(text.encode()).hexdigest() for text in ("user\né?\nassistant\n</s>\n", "</s>"))
+    events = [
+        (7, 0, 0, "message", "user", "é?"),
+        (7, 1, 1, "delta", "assistant", "</"),
+        (7, 2, 1, "delta", None, "s>"),
+    ]
+    said, learned = (
+        sha256(text.encode()).hexdigest() for text in ("user\né?\nassistant\n</s>\n", "</s>")
+    )
     length = len("<s>user<|says|>é?</s><s>assistant<|says|><\\/s></s>")
     audit = audit_chat_format(spark.createDataFrame(events[:rows], EVENT))
     assert audit.collect() == [(7, 2, said, 4, learned, length)][:rows]
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<<a>", "<b>", "<c>"), ("<a", "<a>", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<", "<b>", "<c>"), ("<<a>", "<b>", "<c>"), ("<a", "<a>", "<c>")]
+)
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
         chat.Template(*markers)

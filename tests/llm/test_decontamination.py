@@ -19,14 +19,20 @@ def test_sample_documents_match_their_sql(spark, sample_dir):
 
 
 @pytest.mark.parametrize("bytes_per_pass", [decontamination.BENCHMARK_BYTES_PER_PASS, 300])
-def test_dense_overlaps_and_odd_rows_match_in_any_number_of_passes(spark, tmp_path, monkeypatch, bytes_per_pass):
+def test_dense_overlaps_and_odd_rows_match_in_any_number_of_passes(
+    spark, tmp_path, monkeypatch, bytes_per_pass
+):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", bytes_per_pass)
     random = Random(6)
 
     def text(count):
-        return "".join(random.choice("aAAÉé") + random.choice([" ", "_\n", "-"]) for _ in range(count))
+        return "".join(
+            random.choice("aAAÉé") + random.choice([" ", "_\n", "-"]) for _ in range(count)
+        )
 
-    items = [(n % 12, text(random.randint(4, 16))) for n in range(20)] + [(20, None), (21, "..."), (None, "x")]
+    items = [(n % 12, text(random.randint(4, 16))) for n in range(20)] + [
+        (20, None), (21, "..."), (None, "x")
+    ]
     docs = [*enumerate([*ODD_TEXTS[:-1], *(text(n) for n in range(120))])]
     folder = write_corpus(tmp_path, documents=docs, benchmark=items + items[:2])
     assert_same_rows(benchmark_overlap(spark, folder), by_sql(BENCHMARK_OVERLAP, folder))
@@ -35,7 +41,9 @@ def test_dense_overlaps_and_odd_rows_match_in_any_number_of_passes(spark, tmp_pa
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr("musterline.llm.words.mix", np.zeros_like)
     windows = decontamination._WindowSet.of(pa.table({"item_id": ["1"], "text": ["a b"]}), 10)
-    assert list(windows.scan(pa.array(["c d", "c A b"]))) == [(2, [], []), (3, ["1"], [(1, 3, 2, 5)])]
+    assert list(windows.scan(pa.array(["c d", "c A b"]))) == [
+        (2, [], []), (3, ["1"], [(1, 3, 2, 5)])
+    ]
 
 
 def test_documents_or_spans_are_removed_and_the_rest_is_unchanged(spark):

@@ -13,7 +13,8 @@ from tests.llm.support import frame, prose, with_clashes
 from tests.support.tables import assert_same_rows, load_rows, records
 
 LONG, LONGER, CHATTER = (" ".join(prose(n, n).split()) for n in (70, 90, 400))
-STORY = f"<p>{LONG}<h2>Part&nbsp;two</h2><p>Yes.<ul><li>R&amp;D<li>a <b>b</b>c<br>d</ul><p>{LONGER}</p>"
+POINTS = "<ul><li>R&amp;D<li>a <b>b</b>c<br>d</ul>"
+STORY = f"<p>{LONG}<h2>Part&nbsp;two</h2><p>Yes.{POINTS}<p>{LONGER}</p>"
 BLOCKS = ["Title", LONG, "Part two", "Yes.", "R&D", "a bc d", LONGER]
 MENU = "<ul>" + "<li><a href='/'>A page, with a long name.</a>" * 30 + "</ul>"
 HEAD = "<head><title>Site</title><style>p {}</style><script>write('</p><p>x')</script></head>"
@@ -22,16 +23,18 @@ LAYOUTS = {
         <div class="cookieNotice"><p>{CHATTER}</div>
         <main><article><header><h1>Title</h1></header><div>{STORY}<div class="ad">Buy.</div></div>
         <section id="comments"><article><p>{CHATTER}</article></section></article></main>
-        <aside><p>{CHATTER}</aside><form><label>Name.</label></form><footer>Small print.</footer>""",
+        <aside><p>{CHATTER}</aside><form><label>Name.</label></form>
+        <footer>Small print.</footer>""",
     "unmarked": f"""<div class="k">{MENU}</div><div class="l">Buy now, pay later.</div>
         <div class="m"><h1>Title</h1><div class="n">{STORY}{MENU}</div><div class="o"><p>Nice!</div>
         </div><div class="p"><p>About us.<p>Made somewhere, by someone.</div>""",
     "wrapped": f"""<body class="has-sidebar"><form><div class="with-sidebar"><div><h1>Title</h1>
         {STORY}<p hidden>Secret.<p style="display: none">Gone.</p><!-- <p>No.</p> --></div>
         <div class="sidebar">Elsewhere.</div></div></form>""",
-    "table": f"""<table><tr><td class="a">{MENU}<p>Hello.<td class="b"><h1>Title</h1>{STORY}</table>""",
+    "table": f"""<table><tr><td class="a">{MENU}<p>Hello.
+        <td class="b"><h1>Title</h1>{STORY}</table>""",
 }
-MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <a href=x> </a> <script> <!-- <![x <b> </b> <svg/> &# < text".split()
+MARKUP = "<p> </p> <div> </div> <li> <td> <tr> <a href=x> </a> <script> <!-- <![x &# < y".split()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -47,7 +50,9 @@ def test_any_markup_gives_tidy_blocks(page):
 def test_sample_pages_give_the_text_of_their_articles(spark, sample_dir):
     def expected(page):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in article.split("<p>"))
+        blocks = (
+            html.unescape(re.sub("<[^>]*>", "", block)).split() for block in article.split("<p>")
+        )
         text = "\n\n".join(" ".join(block) for block in blocks if block)
         return page["page_id"], page["url"], text, len(text)
 

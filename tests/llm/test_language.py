@@ -17,7 +17,9 @@ def labelled(spark, texts):
 def model(spark):
     texts = [(prose(60, n, language), language) for language in SYLLABLES for n in range(40)]
     unusable = [(None, "aa"), ("12 34", "dd"), (prose(60, 0), None)]
-    return fit_language_model(labelled(spark, texts + unusable), max_examples=100, steps_per_language=500)
+    return fit_language_model(
+        labelled(spark, texts + unusable), max_examples=100, steps_per_language=500
+    )
 
 
 def test_subwords_stay_within_words_and_ignore_case():

@@ -50,7 +50,9 @@ def classes_of_all_pairs(texts):
 def test_banded_distance_is_exact_within_the_band_and_never_too_low(one, other, band, stripe):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(order_minhash, "STRIPE_ROWS", stripe)
-        found, exact = banded_distance(*sorted((one, other), key=len), band), edit_distance(one, other)
+        found, exact = banded_distance(
+            *sorted((one, other), key=len), band
+        ), edit_distance(one, other)
         alike = Likeness(similarity=0.5).alike(np.array(one, np.uint64), np.array(other, np.uint64))
     assert found == exact if exact <= band else found >= exact
     assert alike == (2 * exact <= max(len(one), len(other)))
@@ -84,8 +86,12 @@ def test_classes_equal_those_of_all_pairs_however_cells_are_split(spark, monkeyp
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = words(30_000, "long")
-    kept = [*enumerate(ODD_TEXTS), (20, " ".join(long)), (21, "Öl, and Wine"), (None, "x"), (None, "x")]
-    dropped = [kept.pop(1), (30, " ".join(edited(long, 200, Random(4)))), (31, "öl AND\nwine!"), kept[3]]
+    kept = [
+        *enumerate(ODD_TEXTS), (20, " ".join(long)), (21, "Öl, and Wine"), (None, "x"), (None, "x")
+    ]
+    dropped = [
+        kept.pop(1), (30, " ".join(edited(long, 200, Random(4)))), (31, "öl AND\nwine!"), kept[3]
+    ]
     docs, expected = (
         with_clashes(frame(spark, "documents", rows), "listed", "high", "low", "class_id")
         for rows in (dropped + kept, kept)

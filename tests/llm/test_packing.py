@@ -48,7 +48,9 @@ def test_remembering_words_changes_no_id(tokenizer, encoder, texts, memo):
 def test_tokenizer_that_looks_across_words_gets_whole_texts():
     joining = Tokenizer.from_str(read_vocabulary())
     joining.normalizer = normalizers.Replace("a b", "c")
-    assert Encoder(joining.to_str()).encode(pa.array(["a b"])) == [plain_ids(joining, "c").tobytes()]
+    assert Encoder(joining.to_str()).encode(pa.array(["a b"])) == [
+        plain_ids(joining, "c").tobytes()
+    ]
 
 
 @given(st.lists(st.integers(1, 24), max_size=80))
@@ -64,7 +66,10 @@ def test_patterns_equal_placing_each_piece_in_the_shortest_pack(lengths):
 
 def test_sample_documents_are_covered_once_with_little_padding(spark, sample_dir, tokenizer):
     pieces = records(packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset"))
-    ids = {row["doc_id"]: plain_ids(tokenizer, row["text"], [0]) for row in load_rows(sample_dir, "documents")}
+    ids = {
+        row["doc_id"]: plain_ids(tokenizer, row["text"], [0])
+        for row in load_rows(sample_dir, "documents")
+    }
     filled, covered = Counter(), {key: np.zeros(len(own)) for key, own in ids.items()}
     for piece in pieces:
         own, span = ids[piece["doc_id"]], slice(piece["start"], piece["start"] + piece["length"])
@@ -85,9 +90,13 @@ def test_sequences_give_back_every_odd_document(spark, tokenizer):
     for sequence in records(assemble_sequences(placed, capacity=64, pad_id=300)):
         ids = np.frombuffer(sequence["ids"], ID_TYPE).tolist()
         assert ids[sequence["n_tokens"] :] == [300] * (64 - sequence["n_tokens"])
-        found += [(p["doc_id"], p["start"], ids[p["offset"] :][: p["length"]]) for p in sequence["pieces"]]
+        found += [
+            (p["doc_id"], p["start"], ids[p["offset"] :][: p["length"]]) for p in sequence["pieces"]
+        ]
     whole = [(key, plain_ids(tokenizer, text, [7]).tolist()) for key, text in rows]
-    assert_same_rows(found, [(key, at, ids[at : at + 64]) for key, ids in whole for at in range(0, len(ids), 64)])
+    assert_same_rows(
+        found, [(key, at, ids[at : at + 64]) for key, ids in whole for at in range(0, len(ids), 64)]
+    )
 
 
 def test_places_do_not_depend_on_the_order_of_rows_and_bad_lengths_are_refused(spark):

@@ -16,7 +16,18 @@ from musterline.llm.queries import personal_data
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, with_clashes, words
 from tests.support.tables import assert_same_rows, load_rows
 
-PIECES = [*"@.+- ()\néa", "b.c", "a@b.c", "1", "255", "256", "0001", "1.2.3", "4111 1111 1111 1111", "5550100"]
+PIECES = [
+    *"@.+- ()\néa",
+    "b.c",
+    "a@b.c",
+    "1",
+    "255",
+    "256",
+    "0001",
+    "1.2.3",
+    "4111 1111 1111 1111",
+    "5550100",
+]
 REDACTED = {
     "Ask ann@mail.example.com at 10.0.0.1": "Ask [EMAIL] at [IP]",
     "Write to ann [at] mail [dot] org today": "Write to [EMAIL] today",
@@ -90,7 +101,9 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, detector):
     long = ["1" * 200_000, "a@" * 100_000, "999." * 50_000, *ODD_TEXTS]
 
     def docs(texts):
-        return with_clashes(frame(spark, "documents", [(None, t) for t in [*texts, *HARMLESS, *long] * 2]), "spans")
+        return with_clashes(
+            frame(spark, "documents", [(None, t) for t in [*texts, *HARMLESS, *long] * 2]), "spans"
+        )
 
     assert_same_rows(redact_personal_data(docs(REDACTED), detector), docs(REDACTED.values()))
 
@@ -100,7 +113,9 @@ def test_sample_documents_keep_certain_spans_and_gain_only_secrets(spark, sample
     for doc in load_rows(sample_dir, "documents"):
         row, strict = found[doc["doc_id"]], strict_spans(doc["text"])
         kinds = [kind for kind, *_ in strict]
-        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in ("email", "ip", "card", "phone"))
+        assert all(
+            row[f"n_{kind}"] == kinds.count(kind) for kind in ("email", "ip", "card", "phone")
+        )
         assert {":".join(map(str, span)) for span in strict} <= set(row["spans"].split(","))
         has_secret = bool(re.search(r"(?i)AKIA\w{16}|password=|token = ", doc["text"]))
         assert ("secret" in row["spans"]) == has_secret

@@ -34,7 +34,9 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     for piece in records(corpus_pipeline.pack(spark, docs, folder).orderBy("start")):
         ids.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], ID_TYPE).tolist())
     decode = Tokenizer.from_str(read_vocabulary()).decode
-    assert {key: decode(own[:-1]) for key, own in ids.items()} == texts | {7: texts[7] + " Ask [EMAIL]."}
+    assert {key: decode(own[:-1]) for key, own in ids.items()} == texts | {
+        7: texts[7] + " Ask [EMAIL]."
+    }
 
 
 @pytest.mark.parametrize(

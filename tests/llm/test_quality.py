@@ -26,13 +26,17 @@ def test_isotonic_fit_equals_the_minimax_formula():
         max(min(labels[low:high].mean() for high in range(at + 1, 41)) for low in range(at + 1))
         for at in range(40)
     ]
-    assert fit_isotonic(np.arange(40), labels, np.ones(40))(np.arange(40)) == pytest.approx(expected)
+    assert fit_isotonic(
+        np.arange(40), labels, np.ones(40)
+    )(np.arange(40)) == pytest.approx(expected)
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     random = np.random.default_rng(0)
     points = random.standard_normal((20, 3))
-    waves = FourierFeatures(np.zeros(3), random.standard_normal((3, 5000)))(pa.array(points.tolist()))
+    waves = FourierFeatures(np.zeros(3), random.standard_normal((3, 5000)))(
+        pa.array(points.tolist())
+    )
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2)
     assert waves @ waves.T - 1 == pytest.approx(kernel, abs=0.05)
 
@@ -50,7 +54,9 @@ def test_score_learns_a_band_in_any_partitioning_and_covers_odd_texts(spark, mon
     sizes = [20, 200, 2000]
     rows = [(n, prose(sizes[n % 3], n)) for n in range(90)] + [(None, None)]
     labelled = frame(spark, "documents", rows).withColumn("quality", F.col("doc_id") % 3 == 1)
-    model, again = (fit_quality_model(labelled.repartition(n), document_statistics()) for n in (1, 3))
+    model, again = (
+        fit_quality_model(labelled.repartition(n), document_statistics()) for n in (1, 3)
+    )
     assert again.weights == pytest.approx(model.weights, abs=1e-6)
 
     texts = [prose(size, "new") for size in sizes] + ODD_TEXTS
@@ -83,10 +89,14 @@ def test_counts_match_their_sql_and_verdicts_the_labels(spark, sample_dir, tmp_p
     rows = [tuple(row.values()) for row in load_rows(sample_dir, "documents")]
     folder = write_corpus(tmp_path, documents=rows + [*enumerate(odd, start=-len(odd))])
     judged = by_id(queries.quality_rules(spark, folder))
-    assert_same_rows([list(row.values())[:-2] for row in judged.values()], by_sql(QUALITY_COUNTS, folder))
+    assert_same_rows(
+        [list(row.values())[:-2] for row in judged.values()], by_sql(QUALITY_COUNTS, folder)
+    )
     labels = [row | judged[row["doc_id"]] for row in load_rows(sample_dir, "labels")]
     assert not any(row["kept"] for row in labels if row["base_failed"] or not row["quality"])
-    assert np.mean([row["kept"] for row in labels if row["quality"] and not row["base_failed"]]) > 0.99
+    assert np.mean(
+        [row["kept"] for row in labels if row["quality"] and not row["base_failed"]]
+    ) > 0.99
 
 
 def test_what_is_usual_depends_on_the_cohort_but_not_on_copies(spark):

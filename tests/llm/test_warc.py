@@ -15,7 +15,14 @@ from tests.llm.support import ODD_TEXTS, by_sql, frame, with_clashes, write_corp
 from tests.support.tables import assert_same_rows, load_rows
 
 LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 5
-ODD_URLS = [None, "", "no url", "http://x.example/\r\nWARC-Type: revisit", "http://é.example/🙂\t", "http://[::1]:8/"]
+ODD_URLS = [
+    None,
+    "",
+    "no url",
+    "http://x.example/\r\nWARC-Type: revisit",
+    "http://é.example/🙂\t",
+    "http://[::1]:8/",
+]
 PAGES = [
     *((n, f"https://site{n % 3}.example/{n}", f"<p>{n}</p>") for n in range(30)),
     *((n, "http://hot.example/" + "x" * 300, LIKE_A_RECORD) for n in range(30, 60)),
@@ -27,7 +34,12 @@ PAGES = [
 
 def as_records(pages):
     return [
-        (key, url, *(("revisit", 30) if key in range(31, 60) else ("response", None)), (html or "").encode())
+        (
+            key,
+            url,
+            *(("revisit", 30) if key in range(31, 60) else ("response", None)),
+            (html or "").encode(),
+        )
         for key, url, html in pages
     ]
 
@@ -45,7 +57,9 @@ def archive(spark, tmp_path_factory):
 def test_round_trip_matches_its_sql(spark, sample_dir, tmp_path):
     pages = [tuple(row.values()) for row in load_rows(sample_dir, "pages")]
     repeats = [pages[0][2], None, "é" * 50, "x" * 99] * 2
-    folder = write_corpus(tmp_path, pages=pages + [(-1 - n, None, html) for n, html in enumerate(repeats)])
+    folder = write_corpus(
+        tmp_path, pages=pages + [(-1 - n, None, html) for n, html in enumerate(repeats)]
+    )
     assert_same_rows(warc_round_trip(spark, folder), by_sql(ARCHIVED_RECORDS, folder))
 
 
@@ -81,7 +95,9 @@ def test_files_are_plain_warc_that_can_be_read_from_start_to_end(archive):
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
             fields = dict(re.findall(r"\r\n([\w-]+): ([!-~]+)", head.decode("ascii")))
-            assert head.startswith(b"WARC/1.1\r\n") and {"WARC-Record-ID", "WARC-Date"} < set(fields)
+            assert head.startswith(b"WARC/1.1\r\n") and {"WARC-Record-ID", "WARC-Date"} < set(
+                fields
+            )
             kinds.append(fields["WARC-Type"])
             rest = rest[int(fields["Content-Length"]) + 4 :]
     assert sorted(kinds) == sorted(record[2] for record in as_records(PAGES))
