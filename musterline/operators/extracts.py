@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterline.constants import CLEAR, REFRESH
@@ -12,8 +12,6 @@ from musterline.operators.rows import within
 from musterline.schemas import EXTRACT, MEMBER, SEGMENT
 from musterline.sources.scratch import lookup
 
-_WORD = 64
-
 
 def extract_index(extracts: DataFrame) -> DataFrame:
     """One row per extract, with whether it ``failed``."""
@@ -84,38 +82,30 @@ def sightings(extracts: DataFrame, calendar: DataFrame) -> DataFrame:
     return extracts.join(calendar, EXTRACT).select(*MEMBER, "step")
 
 
-def timelines(sighted: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each member's ``timeline``: a "1" or "0" for every step from 0, and a closing "0".
+def spells(sighted: DataFrame) -> DataFrame:
+    """Each unbroken run of steps at which a member was seen, from ``start`` to before ``end``.
 
-    Steps are gathered as bits, which Spark aggregates in its hash table; collecting them into
-    arrays makes it sort all rows twice.
+    ``joined`` is the member's very first step. Only their own steps are looked at, so the work
+    grows with the sightings and not with the length of the calendar.
     """
-    length = (calendar.agg(F.max("step")).first()[0] or 0) + 2
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("step") % _WORD)
-    words = (
-        F.bit_or(F.when(F.col("step").between(first, first + _WORD - 1), bit).otherwise(0))
-        for first in range(0, length, _WORD)
+    steps = F.col("steps")
+    starts = F.filter(steps, lambda step, place: ~F.get(steps, place - 1).eqNullSafe(step - 1))
+    lasts = F.filter(steps, lambda step, place: ~F.get(steps, place + 1).eqNullSafe(step + 1))
+    runs = F.inline(F.arrays_zip(starts.alias("start"), lasts.alias("last")))
+    return (
+        sighted.groupBy(MEMBER)
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
+        .select(*MEMBER, steps[0].alias("joined"), runs)
+        .select(*MEMBER, "joined", "start", (F.col("last") + 1).alias("end"))
     )
-    digits = (F.rpad(F.reverse(F.bin(word)), min(length, _WORD), "0") for word in words)
-    return sighted.groupBy(MEMBER).agg(F.concat(*digits).alias("timeline"))
-
-
-def first_step(digit: str, since: Column | int = 0) -> Column:
-    """The first step from ``since`` on at which the timeline shows ``digit``."""
-    return F.position(F.lit(digit), "timeline", F.lit(since) + 1) - 1
-
-
-def is_present(step: Column) -> Column:
-    """The timeline shows the member at ``step``."""
-    return F.substr("timeline", step + 1, F.lit(1)) == "1"
 
 
 def transitions(sighted: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row each time a member ``entered`` or left a segment, with step, date and timeline."""
-    step = F.col("step")
+    """One row each time a member ``entered`` or left a segment, with step, date and ``joined``."""
+    both_ends = F.expr("stack(2, start, true, end, false) AS (step, entered)")
     return (
-        timelines(sighted, calendar)
-        .join(calendar, SEGMENT)
-        .where(is_present(step) != is_present(step - 1))
-        .select(*MEMBER, "step", "run_date", "timeline", is_present(step).alias("entered"))
+        spells(sighted)
+        .select(*MEMBER, "joined", both_ends)
+        .join(calendar, [*SEGMENT, "step"])
+        .select(*MEMBER, "joined", "step", "run_date", "entered")
     )

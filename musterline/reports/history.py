@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterline.operators.extracts import (
     extract_index,
-    first_step,
-    is_present,
     number_sound_extracts,
     sightings,
-    timelines,
+    spells,
     transitions,
 )
 from musterline.schemas import EXTRACTS, MEMBER, SEGMENT, SUPPORTER, TENANT
-from musterline.sources.scratch import lookup
+from musterline.sources.scratch import lookup, materialize
 from musterline.sources.tables import Tables
 
 
@@ -28,42 +26,41 @@ def membership_history(
     """
     tables = Tables(spark, data_dir, work_dir)
     sighted, calendar = _read_sightings(tables)
-    ends = calendar.select(
-        *SEGMENT, F.col("step").alias("end"), F.col("run_date").alias("valid_to")
-    )
     history = (
-        transitions(sighted, calendar)
-        .where("entered")
-        .withColumn("end", first_step("0", since=F.col("step")))
-        .join(ends, [*SEGMENT, "end"], "left")
-        .select(
-            *MEMBER,
-            F.col("run_date").alias("valid_from"),
-            "valid_to",
-            (F.col("end") - F.col("step")).alias("extract_count"),
-        )
+        spells(sighted)
+        .join(_dates(calendar, "start", "valid_from"), [*SEGMENT, "start"])
+        .join(_dates(calendar, "end", "valid_to"), [*SEGMENT, "end"], "left")
+        .selectExpr(*MEMBER, "valid_from", "valid_to", "end - start AS extract_count")
     )
     return tables.save("membership_history", history)
 
 
 def segment_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """How many of those who first joined a segment on one date are in it on each later date."""
+    """How many of those who first joined a segment on one date are in it on each later date.
+
+    Entries and exits are counted per cohort and date, and then added up over the dates.
+    """
     tables = Tables(spark, data_dir, work_dir)
     sighted, calendar = _read_sightings(tables)
-    cohorts = calendar.select(
-        *SEGMENT, F.col("step").alias("joined"), F.col("run_date").alias("cohort_date")
+    cohort = [*SEGMENT, "joined"]
+    growth = materialize(
+        transitions(sighted, calendar)
+        .groupBy(*cohort, "step")
+        .agg(F.sum(F.when(F.col("entered"), 1).otherwise(-1)).alias("growth"))
     )
-    still_in = F.when(is_present(F.col("step")), F.col("count")).otherwise(0)
+    so_far = F.sum("growth").over(Window.partitionBy(cohort).orderBy("step"))
     return (
-        timelines(sighted, calendar)
-        .groupBy(*SEGMENT, "timeline")
-        .count()
-        .withColumn("joined", first_step("1"))
-        .join(cohorts, [*SEGMENT, "joined"])
-        .join(calendar, SEGMENT)
-        .where(F.col("step") >= F.col("joined"))
-        .groupBy(*SEGMENT, "cohort_date", "run_date")
-        .agg(F.sum("count").alias("cohort_size"), F.sum(still_in).alias("retained"))
+        growth.where("step = joined")
+        .join(calendar, [*SEGMENT, "step"])
+        .selectExpr(
+            *cohort,
+            "run_date AS cohort_date",
+            "growth AS cohort_size",
+            "explode(sequence(step, steps)) AS step",
+        )
+        .join(growth, [*cohort, "step"], "left")
+        .join(calendar, [*SEGMENT, "step"])
+        .select(*SEGMENT, "cohort_date", "run_date", "cohort_size", so_far.alias("retained"))
         .withColumn("share", F.col("retained") / F.col("cohort_size"))
     )
 
@@ -94,6 +91,10 @@ def segment_moves(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     )
 
 
+def _dates(calendar: DataFrame, step: str, date: str) -> DataFrame:
+    return calendar.select(*SEGMENT, F.col("step").alias(step), F.col("run_date").alias(date))
+
+
 def _read_sightings(tables: Tables) -> tuple[DataFrame, DataFrame]:
     extracts = tables.read(EXTRACTS)
     calendar = lookup(number_sound_extracts(extract_index(extracts)))
