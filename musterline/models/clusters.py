@@ -17,6 +17,8 @@ from musterline.sources.tables import Tables
 
 # k-means finds a local optimum, so the best of several starts is taken.
 STARTS = 4
+# A start that has not converged in this many iterations is fitted again with four times as many.
+FIRST_ITERATIONS = 100
 
 _TOTALS = ["gifts", "total_cents", "actions"]
 
@@ -38,13 +40,8 @@ def discover_segments(
     points = _with_point(materialize(totals.groupBy(_TOTALS).count()))
     if points.count() < 2:
         return totals.withColumn("cluster", F.lit(0))
-    starts = [
-        KMeans(
-            k=groups, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3, seed=seed
-        )
-        for seed in range(STARTS)
-    ]
-    models = concurrently(spark, [partial(start.fit, points) for start in starts])
+    starts = [partial(_fit_to_convergence, points, groups, seed) for seed in range(STARTS)]
+    models = concurrently(spark, starts)
     path = f"{tables.folder}/behaviour_groups"
     min(models, key=lambda model: model.summary.trainingCost).write().overwrite().save(path)
     return assign_clusters(totals, path)
@@ -55,6 +52,14 @@ def assign_clusters(totals: DataFrame, model_path: str) -> DataFrame:
     return KMeansModel.load(model_path).transform(_with_point(totals)).drop("features")
 
 
+def _fit_to_convergence(points: DataFrame, groups: int, seed: int) -> KMeansModel:
+    k_means = KMeans(k=groups, weightCol="count", predictionCol="cluster", tol=1e-3, seed=seed)
+    iterations = FIRST_ITERATIONS
+    while (model := k_means.setMaxIter(iterations).fit(points)).summary.numIter >= iterations:
+        iterations *= 4
+    return model
+
+
 def _with_point(totals: DataFrame) -> DataFrame:
     point = F.array(F.log1p("gifts"), F.log1p(F.col("total_cents") / 100), F.log1p("actions"))
     return totals.withColumn("features", array_to_vector(point))

@@ -1,20 +1,21 @@
 """Non-members who resemble a segment's members.
 
 Each segment gets a naive Bayes model over traits such as area, tags and level of giving.
-Supporters with the same traits share a *profile* and hence a score. Only profiles are scored, and
-only the supporters of a segment's best profiles are fetched, so supporters are never paired with
-all of their tenant's segments.
+Supporters with the same traits share a *profile* and hence a score. A profile is scored against the
+weight map of each of its tenant's segments, and unlike ones are dropped on the spot, so only
+suggestions are ever shuffled.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.models.features import with_totals
 from musterline.operators.membership import live_members
+from musterline.operators.ordered import number_rows
 from musterline.schemas import (
     ACTIVITY,
     DONATIONS,
@@ -33,13 +34,18 @@ _PROFILE = [*TENANT, "traits"]
 
 
 def lookalike_audiences(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    size: int | None = None,
+    min_likeness: float = 0.0,
 ) -> DataFrame:
-    """For each segment, the ``size`` non-members of its tenant who are most like its members.
+    """For each segment, all non-members of its tenant who are like its members, by ``rank``.
 
     ``likeness`` is the log of how much likelier their traits are among members than among the
-    others. What members have in common is kept in ``lookalike_weights``. Supporters who asked to
-    be erased are neither learned from nor suggested.
+    others, and must be above ``min_likeness``. Give a ``size`` for only the best so many. What
+    members have in common is kept in ``lookalike_weights``. Supporters who asked to be erased are
+    neither learned from nor suggested.
     """
     tables = Tables(spark, data_dir, work_dir)
     supporters = tables.read(SUPPORTERS).where(F.isnull("erase_requested_at"))
@@ -64,19 +70,30 @@ def lookalike_audiences(
         ],
     )
     weights = tables.save("lookalike_weights", _weights(profiles, member_profiles))
-    open_profiles = (
-        profiles.withColumn("trait", F.explode("traits"))
-        .join(weights, [*TENANT, "trait"])
-        .groupBy(*SEGMENT, "traits", "people")
-        .agg(F.sum("weight").cast("double").alias("likeness"))
-        .join(member_profiles, [*SEGMENT, "traits"], "left")
-        .where(F.col("people") > F.coalesce("members", F.lit(0)))
+    alike = materialize(score_profiles(profiles, weights, min_likeness))
+    outsiders = materialize(
+        people.join(alike, _PROFILE)
+        .join(members, MEMBER, "left_anti")
+        .select(*MEMBER, "likeness", (-F.col("likeness")).alias("unlikeness"))
     )
-    # Every open profile has a non-member, so the best ``size`` of them hold enough.
-    best = _top(open_profiles, size, F.desc("likeness")).select(*SEGMENT, "traits", "likeness")
-    outsiders = people.join(lookup(best), _PROFILE).join(members, MEMBER, "left_anti")
-    return _top(
-        outsiders.select(*MEMBER, "likeness"), size, F.desc("likeness"), F.asc("supporter_id")
+    ranked = number_rows(outsiders, SEGMENT, ["unlikeness", "supporter_id"], "rank")
+    ranked = ranked.select(*MEMBER, "likeness", "rank")
+    return ranked if size is None else ranked.where(F.col("rank") <= size)
+
+
+def score_profiles(profiles: DataFrame, weights: DataFrame, min_likeness: float) -> DataFrame:
+    """Segment, traits and ``likeness`` wherever a profile's is above ``min_likeness``."""
+    weight_map = F.map_from_entries(F.collect_list(F.struct("trait", "weight"))).alias("weights")
+    exact = "decimal(18,6)"
+    likeness = F.aggregate(
+        "traits",
+        F.lit(0).cast(exact),
+        lambda total, trait: (total + F.col("weights")[trait]).cast(exact),
+    )
+    return (
+        profiles.join(lookup(weights.groupBy(SEGMENT).agg(weight_map)), TENANT)
+        .select(*SEGMENT, "traits", likeness.cast("double").alias("likeness"))
+        .where(F.col("likeness") > min_likeness)
     )
 
 
@@ -121,9 +138,3 @@ def _weights(profiles: DataFrame, member_profiles: DataFrame) -> DataFrame:
         .join(per_trait(member_profiles, SEGMENT, "members"), [*SEGMENT, "trait"], "left")
         .select(*SEGMENT, "trait", weight.alias("weight"))
     )
-
-
-def _top(rows: DataFrame, size: int, *order: Column) -> DataFrame:
-    """Each segment's best rows by ``rank``. Spark applies the limit before it shuffles, too."""
-    rank = F.rank().over(Window.partitionBy(SEGMENT).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= size)

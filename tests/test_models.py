@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from musterline.models import clusters
 from musterline.models.clusters import assign_clusters, discover_segments
 from musterline.models.exits import predict_segment_exit
 from musterline.models.lookalikes import lookalike_audiences
@@ -159,7 +160,8 @@ def test_fewer_distinct_points_than_clusters(spark, tmp_path):
 def test_lookalikes_are_ranked_non_members_of_the_same_tenant(spark, data_dir):
     supporters = [row for row in load_rows(data_dir, SUPPORTERS) if not row["erase_requested_at"]]
     suggested = {}
-    for row in records(lookalike_audiences(spark, data_dir, size=5).orderBy("rank")):
+    best = lookalike_audiences(spark, data_dir, size=5, min_likeness=-np.inf)
+    for row in records(best.orderBy("rank")):
         suggested.setdefault(key_of(row), []).append(row)
     for key, members in live_sets(load_rows(data_dir, READ_COPY)).items():
         own = {row["supporter_id"] for row in supporters if row["nonprofit_id"] == key[0]}
@@ -186,8 +188,19 @@ def test_lookalikes_find_members_who_were_held_back(spark, sample_dir, tmp_path)
     def hit_rate(rows):
         return np.mean([(key_of(row), row["supporter_id"]) in hidden for row in rows])
 
-    best, everyone = (
-        records(lookalike_audiences(spark, folder, size=size)) for size in (10, 10**6)
+    alike, everyone = (
+        records(lookalike_audiences(spark, folder, **cut)) for cut in (
+            {}, {"min_likeness": -np.inf}
+        )
     )
+    best = [row for row in everyone if row["rank"] <= 10]
     assert hit_rate(best) > 2.5 * hit_rate(everyone)
-    assert_same_rows(best, [row for row in everyone if row["rank"] <= 10])
+    assert_same_rows(alike, [row for row in everyone if row["likeness"] > 0])
+    assert max(row["rank"] for row in alike) > 100
+
+
+def test_clusters_are_refitted_until_they_converge(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "STARTS", 1)
+    converged = records(discover_segments(spark, awkward_dir))
+    monkeypatch.setattr(clusters, "FIRST_ITERATIONS", 1)
+    assert_same_rows(discover_segments(spark, awkward_dir), converged)
