@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterline.operators.membership import live_members, segments_by_supporter
@@ -21,6 +21,8 @@ from musterline.sources.tables import Tables
 # 2^12 hashes: 32 kB per sketch and a standard error of the similarity below 0.008.
 SKETCH_PRECISION = 12
 
+SEGMENTS_PER_BLOCK = 256
+
 _PAIR = [*TENANT, "segment_a", "segment_b"]
 
 
@@ -130,10 +132,31 @@ def _sizes(venn: DataFrame) -> DataFrame:
 
 
 def _segment_pairs(segments: DataFrame, *columns: str) -> DataFrame:
-    """The rows of the report: each two segments of a tenant, from one row per segment."""
+    """The rows of the report: each two segments of a tenant, from one row per segment.
 
-    def side(suffix: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{name}_{suffix}") for name in columns)
-        return segments.select(*TENANT, F.col("segment_id").alias(f"segment_{suffix}"), *renamed)
+    Segments meet in pairs of blocks, so a tenant with very many is spread over many tasks.
+    """
+    tenant = Window.partitionBy(TENANT)
+    place = F.row_number().over(tenant.orderBy("segment_id"))
+    blocked = segments.withColumns(
+        {
+            "block": F.floor((place - 1) / SEGMENTS_PER_BLOCK),
+            "last_block": F.floor((F.count("*").over(tenant) - 1) / SEGMENTS_PER_BLOCK),
+        }
+    )
 
-    return side("a").join(side("b"), TENANT).where(F.col("segment_a") < F.col("segment_b"))
+    def side(own: str, other: str, other_blocks: Column) -> DataFrame:
+        return blocked.select(
+            *TENANT,
+            F.col("segment_id").alias(f"segment_{own}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in ("block", *columns)),
+            F.explode(other_blocks).alias(f"block_{other}"),
+        )
+
+    tile = [*TENANT, "block_a", "block_b"]
+    return (
+        side("a", "b", F.sequence("block", "last_block"))
+        .repartition(*tile)
+        .join(side("b", "a", F.sequence(F.lit(0), "block")), tile)
+        .where(F.col("segment_a") < F.col("segment_b"))
+    )
