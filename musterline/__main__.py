@@ -1,23 +1,33 @@
-"""The command line: ``python -m musterline run | job | list``."""
+"""The command line: ``python -m musterline run | undo | job | list``."""
 
 from __future__ import annotations
 
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
+from importlib import import_module
 
 from musterline.jobs import all_jobs
+from musterline.plans.guarded import GuardedRun
 from musterline.plans.job import JourneysFailed, MissingSettings, Services, require, run_job
+from musterline.plans.nested import NestedRun
+from musterline.plans.remote import DIALECTS
 from musterline.plans.run import SegmentRun
+from musterline.plans.undo import CannotUndo, undo
 from musterline.session import build_session
-from musterline.sources.senders import HttpsSender
-from musterline.sources.warehouse import ParquetWarehouse
+from musterline.sources.jdbc import JdbcWarehouse
+from musterline.sources.senders import CACHE_POLICY, JOURNEY_POLICY, FunctionSender, HttpsSender
+from musterline.sources.warehouse import ParquetWarehouse, Warehouse
 
 TOKEN_VARIABLE = "MUSTERLINE_TOKEN"
+PASSWORD_VARIABLE = "MUSTERLINE_JDBC_PASSWORD"
+
+RUN_KINDS = {"plain": SegmentRun, "nested": NestedRun, "guarded": GuardedRun}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("musterline").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingSettings, JourneysFailed) as error:
+    except (MissingSettings, JourneysFailed, CannotUndo) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -36,15 +46,32 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="refresh segments and send the changes to the services")
-    run.add_argument("data_dir", help="folder of exported tables")
-    run.add_argument("--work-dir", help="folder that keeps membership, statuses and runs")
-    run.add_argument("--cache-host", help="host name of the cache service")
-    run.add_argument("--journey-url", help="address of the journey service")
+    back = commands.add_parser("undo", help="take back an undoable run and correct the cache")
+    for command in (run, back):
+        add = command.add_argument
+        add("warehouse", help="folder of exported tables, or a jdbc: address")
+        add("--work-dir", help="folder that keeps membership, statuses and runs")
+        add("--run-id", help="name of the run; give a stopped run's to finish it")
+        add("--jdbc-property", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+        add("--cache-host", help="host name of the cache service")
+        add("--header", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+        add("--parallelism", type=int, help="most requests in flight; one per core by default")
+    journeys = run.add_mutually_exclusive_group()
+    journeys.add_argument("--journey-url", help="address of the journey service")
+    journeys.add_argument(
+        "--journey-function", help="AWS Lambda function for journeys; needs boto3"
+    )
+    run.add_argument("--region", help="region of that function")
+    run.add_argument(
+        "--tenant", type=int, action="append", help="run it, active or not; repeatable"
+    )
+    run.add_argument("--kind", choices=RUN_KINDS, default="plain", help="the kind of run")
     run.add_argument(
-        "--tenant", type=int, action="append", help="only this tenant; may be repeated"
+        "--dialect", choices=DIALECTS, default="warehouse", help="of stored SQL, over JDBC"
     )
-    run.add_argument("--run-id", help="name of the run; give a stopped run's to finish it")
+    run.add_argument("--undoable", action="store_true", help="keep what the run replaces")
     run.set_defaults(command=_run)
+    back.set_defaults(command=_undo)
 
     job = commands.add_parser("job", help="run one job by name; nothing is sent to any service")
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
@@ -53,35 +80,87 @@ def _parser() -> ArgumentParser:
     job.add_argument(
         "--output", help="new folder for the result, instead of showing its first rows"
     )
+    job.add_argument("--tenant", type=int, help="for a job on one tenant or segment")
+    job.add_argument("--segment", type=int, help="for a job on one segment of that tenant")
     job.set_defaults(command=_job)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, found, value = text.partition("=")
+    if not found:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _run(options: Namespace) -> None:
-    token = os.environ.get(TOKEN_VARIABLE)
-    require(
-        **{
-            "--work-dir": options.work_dir,
-            "--cache-host": options.cache_host,
-            "--journey-url": options.journey_url,
-            TOKEN_VARIABLE: token,
-        }
+    services = _services(
+        options, {"--journey-url": options.journey_url or options.journey_function}
     )
-    services = Services(
-        options.cache_host, HttpsSender(token), HttpsSender(token, options.journey_url)
+    if options.journey_function:
+        connect = partial(import_module("boto3").client, "lambda", region_name=options.region)
+        journeys = FunctionSender(options.journey_function, connect)
+    else:
+        journeys = HttpsSender(
+            os.environ[TOKEN_VARIABLE], options.journey_url, dict(options.header)
+        )
+    services = replace(services, journey_sender=journeys)
+
+    warehouse, tenants = _warehouse(options), options.tenant
+    source = DIALECTS[options.dialect](warehouse) if options.warehouse.startswith("jdbc:") else None
+    run = RUN_KINDS[options.kind](warehouse, options.run_id, undoable=options.undoable)
+    while run:
+        run_job(run, services, tenants, source).orderBy("nonprofit_id").show()
+        run.table("delivery_totals").drop("nonprofit_id").groupBy("feed").sum().show()
+        print(f"Every tenant's totals and delivery_totals are in {run.folder}")
+        tenants = run.table("tenants")
+        run = run.follow_up(tenants)
+
+
+def _undo(options: Namespace) -> None:
+    services = _services(options, {"--run-id": options.run_id})
+    run = SegmentRun(_warehouse(options), options.run_id)
+    run.save("undone", undo(run, services)).groupBy("operation", "journey_started").count().show()
+    print(f"The corrected members are in {run.folder}/undone")
+
+
+def _services(options: Namespace, also_required: dict[str, object]) -> Services:
+    """All but the journey sender, once every required setting is known to be there."""
+    token = os.environ.get(TOKEN_VARIABLE)
+    required = {"--work-dir": options.work_dir, "--cache-host": options.cache_host}
+    require(**required, **also_required, **{TOKEN_VARIABLE: token})
+    return Services(
+        options.cache_host,
+        HttpsSender(token, None, dict(options.header)),
+        cache_policy=replace(CACHE_POLICY, parallelism=options.parallelism),
+        journey_policy=replace(JOURNEY_POLICY, parallelism=options.parallelism),
     )
-    warehouse = ParquetWarehouse(build_session(), options.data_dir, options.work_dir)
-    totals = run_job(SegmentRun(warehouse, options.run_id), services, options.tenant)
-    totals.orderBy("nonprofit_id").show(1000)
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    if not options.warehouse.startswith("jdbc:"):
+        return ParquetWarehouse(build_session(), options.warehouse, options.work_dir)
+    properties = dict(options.jdbc_property)
+    if password := os.environ.get(PASSWORD_VARIABLE):
+        properties["password"] = password
+    return JdbcWarehouse(build_session(), options.warehouse, properties, options.work_dir)
 
 
 def _job(options: Namespace) -> None:
     job = all_jobs()[options.name]
-    if "run_at" in inspect.signature(job).parameters:
-        job = partial(job, run_at=datetime.now(timezone.utc))
-    result = job(build_session(), options.data_dir, options.work_dir)
+    takes = inspect.signature(job).parameters
+    if options.segment is not None:
+        require(**{"--tenant": options.tenant is not None})
+        settings = {"segment": (options.tenant, options.segment)}
+    else:
+        settings = {} if options.tenant is None else {"tenant": options.tenant}
+    if unknown := settings.keys() - takes:
+        raise SystemExit(f"{options.name} cannot be limited to one {unknown.pop()}")
+    if "run_at" in takes:
+        settings["run_at"] = datetime.now(timezone.utc)
+    result = job(build_session(), options.data_dir, options.work_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

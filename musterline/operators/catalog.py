@@ -25,6 +25,11 @@ def select_tenants(tenants: DataFrame, allowed: DataFrame | None = None) -> Data
     return active if allowed is None else active.join(allowed, TENANT, "left_semi")
 
 
+def by_segment(definitions: DataFrame) -> DataFrame:
+    """Definitions under the key that all other tables use."""
+    return definitions.withColumnRenamed("segments_id", "segment_id")
+
+
 def is_managed() -> Column:
     """The definition is live and its members are this library's to maintain."""
     return is_live() & ~F.col("segment_added_by").eqNullSafe(EXEMPT_AUTHOR)

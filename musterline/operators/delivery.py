@@ -61,6 +61,14 @@ def failed_batches(receipts: DataFrame) -> DataFrame:
     return receipts.where(~F.col("ok")).drop("batch_key", *_RECEIPT.names)
 
 
+def delivered_ids(receipts: DataFrame) -> DataFrame:
+    """Segment, supporter and operation of each id in a batch that got through, as it was sent."""
+    sent = F.from_json("payload", "supporterIds array<string>")["supporterIds"]
+    ids = receipts.where("ok").select(*SEGMENT, F.explode(sent).alias("supporter_id"), "operation")
+    kind = receipts.schema["segment_id"].dataType
+    return ids.withColumn("supporter_id", F.col("supporter_id").cast(kind))
+
+
 def total_receipts(receipts: DataFrame) -> DataFrame:
     """Batches and ids delivered and failed, per tenant and operation."""
     ok = F.col("ok")

@@ -1,6 +1,6 @@
 """Running the SQL that segments store.
 
-Stored SQL is trusted code. It is run as a subquery, which keeps out commands, but this is no
+Stored SQL is trusted code. Anything but one whole query is refused, but this is no
 sandbox, and keeping to its own tenant's supporters is each filter's own job.
 """
 
@@ -12,6 +12,7 @@ from functools import partial
 from itertools import batched
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,18 +20,24 @@ from pyspark.sql.types import DataType, StringType
 
 from musterline.operators.candidates import Candidates, CandidateSource
 from musterline.operators.rows import union_all
-from musterline.schemas import SEGMENT, TENANT, struct
+from musterline.schemas import SEGMENT, struct
 from musterline.session import concurrently, in_session, side_session
-from musterline.sources.partitioned import materialize_by
 from musterline.sources.scratch import from_rows, scratch_folder
 
 # Adaptive execution replans a whole union after each of its stages, so one union of all filters
 # is slow; one job per filter pays a commit for each.
 FILTERS_PER_JOB = 6
 
-# Rewriting a table by tenant pays off from about this many rows, and this many tenants asking.
-SPLIT_FROM_ROWS = 1_000_000
-SPLIT_FROM_TENANTS = 8
+# How Spark words the end of a job that was stopped or lost its machines.
+_CLUSTER_FAULTS = (
+    "SPARK_JOB_CANCELLED",
+    "SparkContext was shut down",
+    "ExecutorLostFailure",
+    "FetchFailedException",
+    "TaskResultLost",
+)
+# The class of SQL states for bad values.
+_DATA_ERROR = "22"
 
 # What stored SQL means must not depend on who runs it.
 _SQL_SETTINGS = {
@@ -53,24 +60,15 @@ def sql_session(spark: SparkSession, tables: Mapping[str, DataFrame]) -> SparkSe
     return session
 
 
-def filter_session(tables: Mapping[str, DataFrame], work: DataFrame) -> SparkSession:
-    """An ``sql_session`` with ``tables`` laid out for the filters of ``work``.
+def resolve_filter(session: SparkSession, text: str | None) -> DataFrame:
+    """The query that ``text`` is; anything else raises.
 
-    A filter wants one tenant's rows but has to scan all, unless the table is partitioned by tenant.
-    Big tables that are not are therefore rewritten once, when many tenants run together.
+    As a subquery it cannot be a command, which would be carried out at once. By itself it cannot
+    be a bare table name, or a fragment that closes the brackets and goes on after them. The line
+    breaks keep a trailing comment from swallowing the closing bracket.
     """
-    spark = work.sparkSession
-    if len(set(work.select(TENANT).toLocalIterator())) >= SPLIT_FROM_TENANTS:
-        split = concurrently(spark, [partial(_by_tenant, rows) for rows in tables.values()])
-        tables = dict(zip(tables, split))
-    return sql_session(spark, tables)
-
-
-def _by_tenant(rows: DataFrame) -> DataFrame:
-    is_split = any("/nonprofit_id=" in file for file in rows.inputFiles()[:1])
-    if is_split or rows.count() < SPLIT_FROM_ROWS:
-        return rows
-    return materialize_by(rows, TENANT)
+    session.sql(f"SELECT supporter_id FROM (\n{text or ''}\n)")
+    return session.sql(text)
 
 
 def stored_filters(session: SparkSession) -> CandidateSource:
@@ -89,7 +87,8 @@ def evaluate_filters(session: SparkSession, work: DataFrame) -> Candidates:
 
     Repeats and null ids are kept. A filter that cannot be parsed, resolved or run to its end
     gives a failure and no rows. Filters run as several concurrent unions in processing order;
-    the members of a union that fails are rerun one by one to find the culprit.
+    the members of a union that fails are rerun one by one to find the culprit. A fault of storage
+    or executors is no filter's, and is raised so that the run can be restarted.
     """
     spark = work.sparkSession
     evaluation = _Evaluation(session, work.schema["segment_id"].dataType, scratch_folder(spark))
@@ -133,7 +132,7 @@ class _Evaluation:
             union_all(resolved.values()).write.parquet(path)
             self.written.append(path)
         except (PySparkException, Py4JJavaError) as error:
-            if "SPARK_JOB_CANCELLED" in _describe(error):
+            if _is_cluster_fault(self.session, error):
                 raise
             if len(resolved) > 1:
                 self.run(resolved, per_job=1)
@@ -142,12 +141,10 @@ class _Evaluation:
 
     def _resolve(self, item: Row) -> DataFrame:
         kind = self.id_type.simpleString()
-        # The line breaks keep a trailing comment from swallowing the closing bracket.
-        return self.session.sql(
-            f"SELECT CAST({item.nonprofit_id} AS {kind}) AS nonprofit_id,"
-            f" CAST({item.segment_id} AS {kind}) AS segment_id,"
-            f" CAST(supporter_id AS {kind}) AS supporter_id"
-            f" FROM (\n{item.filter_generated_sql or ''}\n)"
+        return resolve_filter(self.session, item.filter_generated_sql).selectExpr(
+            f"CAST({item.nonprofit_id} AS {kind}) AS nonprofit_id",
+            f"CAST({item.segment_id} AS {kind}) AS segment_id",
+            f"CAST(supporter_id AS {kind}) AS supporter_id",
         )
 
     def _fail(self, item: Row, error: Exception) -> None:
@@ -156,6 +153,22 @@ class _Evaluation:
         self.failures.append((item.nonprofit_id, item.segment_id, text))
 
 
+def _is_cluster_fault(session: SparkSession, error: Exception) -> bool:
+    """Errors of queries and values have Python classes or SQL states; those of machines do not."""
+    if not isinstance(error, Py4JJavaError):
+        return False
+    is_a = partial(is_instance_of, session.sparkContext._gateway)
+    cause = error.java_exception
+    while cause is not None:
+        state = is_a(cause, "org.apache.spark.SparkThrowable") and cause.getSqlState()
+        if state and state.startswith(_DATA_ERROR):
+            return False
+        if is_a(cause, "java.io.IOException") or state and "READ_FILE" in cause.getCondition():
+            return True
+        cause = cause.getCause()
+    return any(fault in _describe(error) for fault in _CLUSTER_FAULTS)
+
+
 def _describe(error: Exception) -> str:
     """The error's messages, those of its causes included, without the JVM's stack frames."""
     lines = (line for line in str(error).splitlines() if not line.startswith("\t"))

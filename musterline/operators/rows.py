@@ -54,6 +54,11 @@ def apply_updates(rows: DataFrame, updates: DataFrame, key: list[str]) -> DataFr
     return joined.withColumns(values).select(rows.columns)
 
 
+def upserted(rows: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with the ``new`` ones added, which take the place of those with the same key."""
+    return rows.join(new, key, "left_anti").unionByName(new).select(rows.columns)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from musterline.operators.catalog import as_work, eligible_segments, select_tenants
-from musterline.operators.filters import evaluate_filters, filter_session, sql_session
+from musterline.operators.filters import evaluate_filters, sql_session
 from musterline.operators.rows import union_all
 from musterline.plans.run import filter_tables
 from musterline.schemas import (
@@ -93,7 +93,7 @@ def evaluate_stored_filters(
     tables = Tables(spark, data_dir, work_dir)
     definitions = tables.read(DEFINITIONS)
     work = as_work(definitions.where(F.col("filter_generated_sql").isNotNull()))
-    found = evaluate_filters(filter_session(filter_tables(tables), work), work)
+    found = evaluate_filters(sql_session(spark, filter_tables(tables)), work)
     tables.save("failed_filters", found.failures.coalesce(1))
     return found.rows
 

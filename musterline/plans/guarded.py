@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,68 +16,117 @@ from musterline.operators.membership import membership_rows
 from musterline.operators.rows import union_all, within
 from musterline.operators.status import set_status
 from musterline.plans.run import SegmentRun
-from musterline.schemas import DEFINITIONS, MEMBER, MEMBERSHIP_COPIES, ROW_KEYS, SEGMENT
+from musterline.schemas import DEFINITIONS, MEMBER, MEMBERSHIP_COPIES, ROW_KEYS, SEGMENT, TENANT
 from musterline.session import concurrently
-from musterline.sources.warehouse import Warehouse
 
 _EDITABLE = ["filter_generated_sql", "list", "updated_at"]
+_PASS = ".pass"
+
+
+class GuardedRefresh(NamedTuple):
+    """The finished ``runs``, whose changes are to be delivered in order, and a ``deferred`` one.
+
+    That is planned but not started: its ``work`` lists the segments that a deadline cut off.
+    """
+
+    runs: list[GuardedRun]
+    deferred: GuardedRun | None
 
 
 def refresh_around_edits(
-    warehouse: Warehouse,
-    source: CandidateSource | None = None,
-    run_at: datetime | None = None,
-    follow_ups: int = 2,
-) -> list[GuardedRun]:
-    """Refresh all eligible segments, then again those that were edited meanwhile.
-
-    Returns the runs, whose changes are still to be delivered. A segment that is edited during
-    every follow-up as well is left to the next scheduled run.
+    first: GuardedRun, source: CandidateSource | None = None, deadline: datetime | None = None
+) -> GuardedRefresh:
+    """Refresh all eligible segments, then those saved meanwhile, until a pass meets no edit.
+
+    No further pass starts after ``deadline``.
     """
-    runs: list[GuardedRun] = []
-    for _ in range(1 + follow_ups):
-        work = eligible_segments(warehouse.read(DEFINITIONS))
-        run = GuardedRun(warehouse, run_at=run_at)
-        if runs:
-            work = within(work, runs[-1].superseded, SEGMENT)
-            run.note_soft_deletes(runs[0].table("soft_deletes"))
-        runs.append(run.refresh(work, source))
-        if run.superseded.isEmpty():
+    runs = [first.refresh(eligible_segments(first.warehouse.read(DEFINITIONS)), source)]
+    while following := runs[-1].follow_up():
+        if deadline is not None and datetime.now(timezone.utc) >= deadline:
             break
-    return runs
+        runs.append(following.resume(source))
+    return GuardedRefresh(runs, following)
 
 
 class GuardedRun(SegmentRun):
     """A run that looks, just before it publishes, at what others have done since its claim.
 
     - A segment whose definition has changed is *superseded*: the run neither publishes nor
-      delivers it, and hands back its claim.
+      delivers it, and hands it on to its ``follow_up``.
     - A member who has been soft-deleted in either table is *struck*: they stay soft-deleted in
       both, start no journey and are removed from the cache.
 
-    This is optimistic and takes no lock. It covers the long part of a run, evaluating and
-    comparing; a soft delete made during the publishing write itself can still be lost.
+    It looks again on every restart, and whenever the membership has changed while it looked. This
+    takes no lock, so a soft delete made during the publishing write itself can still be lost.
     """
 
+    @property
+    def pass_number(self) -> int:
+        """1 for a first run, 2 for its follow-up and so on."""
+        _, found, number = self.run_id.rpartition(_PASS)
+        return int(number) if found and number.isdecimal() else 1
+
     def claim(self) -> None:
-        """Note which rows are soft-deleted already, then claim the segments."""
-        self.note_soft_deletes(self._soft_deletes())
+        """Note all definitions and the rows that are soft-deleted already, then claim."""
+        self.once("versions", lambda: self.save("versions", self._versions()))
+        self.once("soft_deletes", lambda: self.save("soft_deletes", self._soft_deletes()))
         super().claim()
 
-    def note_soft_deletes(self, known: DataFrame) -> None:
-        """Store the soft deletes that do not count as made during the run; the first call wins."""
-        self.once("soft_deletes", lambda: self.save("soft_deletes", known))
-
-    def publish(self) -> None:
-        """Find the superseded segments and struck members, then publish the rest."""
-        self.once("review", self._review)
-        super().publish()
+    def before_replacing(self) -> None:
+        """Find the superseded segments and the struck members.
+
+        The former are settled once: after a restart their rows may be written already, so their
+        changes must be delivered, and a later edit is left to the follow-up.
+        """
+        self.once("superseded", lambda: self.save("superseded", self._edited()))
+        reviewed = None
+        while reviewed != (current := self._membership_versions()):
+            self._strike()
+            reviewed = current
+
+    def record(self) -> None:
+        """Keep members who were soft-deleted just after publishing out of delivery, then record."""
+        self.once("last_look", self._strike)
+        super().record()
+
+    def outdated(self) -> DataFrame:
+        """The work items of the eligible segments that have been saved since the claim."""
+        saved = self._versions().subtract(self.table("versions")).select(SEGMENT)
+        wanted = saved.union(self.superseded.select(SEGMENT))
+        return eligible_segments(self.warehouse.read(DEFINITIONS)).join(wanted, SEGMENT, "semi")
+
+    def follow_up(self, tenants: DataFrame | None = None) -> GuardedRun | None:
+        """A planned run of the ``outdated`` segments of ``tenants``, if there are any."""
+
+        def find_work() -> None:
+            work = self.outdated()
+            self.save("follow_up", work if tenants is None else work.join(tenants, TENANT, "semi"))
+
+        def hand_over() -> None:
+            unwatched = run._soft_deletes().join(self._watched(), SEGMENT, "left_anti")
+            run.save("soft_deletes", self.table("soft_deletes").unionByName(unwatched))
+            run.save("watched", self._watched().union(run.work.select(SEGMENT)).distinct())
+
+        self.once("follow_up", find_work)
+        if self.table("follow_up").isEmpty():
+            return None
+        first_id = self.run_id.removesuffix(f"{_PASS}{self.pass_number}")
+        run_id = f"{first_id}{_PASS}{self.pass_number + 1}"
+        run = type(self)(self.warehouse, run_id, self.run_at, self.undoable)
+        run.plan(self.table("follow_up"))
+        run.once("soft_deletes", hand_over)
+        return run
 
     @property
     def superseded(self) -> DataFrame:
         """The segments that were edited during the run, with their prior statuses."""
         return self.table("superseded")
 
+    @property
+    def struck(self) -> DataFrame:
+        """The members who have been soft-deleted since a pass first claimed their segment."""
+        return self.table(f"struck-{self.times_done('struck')}")
+
     @property
     def outcomes(self) -> DataFrame:
         """The outcomes of the segments that were not superseded."""
@@ -89,7 +139,7 @@ class GuardedRun(SegmentRun):
         as_leaver = dict(copies=0, removed_rows=1, is_new_supporter=False, journey_triggered=False)
         return (
             staged.join(self.superseded, SEGMENT, "left_anti")
-            .join(self.table("struck").withColumn("struck", F.lit(True)), MEMBER, "left")
+            .join(self.struck.withColumn("struck", F.lit(True)), MEMBER, "left")
             .withColumns(
                 {
                     name: F.when(F.col("struck"), value).otherwise(F.col(name))
@@ -102,7 +152,7 @@ class GuardedRun(SegmentRun):
     def new_rows(self) -> DataFrame:
         """The members, and one soft-deleted row for each struck member."""
         sound = self.outcomes.where(~F.col("failed"))
-        struck = self.table("struck").join(sound, SEGMENT, "left_semi")
+        struck = self.struck.join(sound, SEGMENT, "left_semi")
         return super().new_rows().unionByName(membership_rows(struck, self.run_at, deleted=True))
 
     def final_statuses(self) -> DataFrame:
@@ -111,23 +161,42 @@ class GuardedRun(SegmentRun):
         statuses = super().final_statuses().unionByName(returned)
         return statuses.join(self._still_claimed(), ROW_KEYS[DEFINITIONS], "left_semi")
 
-    def _review(self) -> None:
+    def _edited(self) -> DataFrame:
         now = self._still_claimed().where(is_managed()).select(*ROW_KEYS[DEFINITIONS], *_EDITABLE)
         edited = self.work.select(*SEGMENT, *_EDITABLE).subtract(now)
-        superseded = self.work.join(edited, SEGMENT, "left_semi").select(*SEGMENT, "prior_status")
-        newly_deleted = self._soft_deletes().exceptAll(self.table("soft_deletes"))
-        struck = newly_deleted.select(MEMBER).distinct()
-        concurrently(
-            self.spark,
-            [partial(self.save, "superseded", superseded), partial(self.save, "struck", struck)],
+        return self.work.join(edited, SEGMENT, "left_semi").select(*SEGMENT, "prior_status")
+
+    def _strike(self) -> None:
+        """Add the members with a new soft-deleted row to those struck so far."""
+        looks = self.times_done("struck")
+        struck = self._soft_deletes().exceptAll(self.table("soft_deletes")).select(MEMBER)
+        if looks:
+            struck = struck.union(self.struck)
+        name = f"struck-{looks + 1}"
+        self.once(name, lambda: self.save(name, struck.distinct()))
+
+    def _versions(self) -> DataFrame:
+        version = F.sha2(F.to_json(F.struct(*_EDITABLE, is_managed().alias("managed"))), 256)
+        return self.warehouse.read(DEFINITIONS).select(
+            "nonprofit_id", F.col("segments_id").alias("segment_id"), version.alias("version")
         )
 
+    def _membership_versions(self) -> list[str | None]:
+        asks = [partial(self.warehouse.version, table, self.work) for table in MEMBERSHIP_COPIES]
+        return concurrently(self.spark, asks)
+
+    def _watched(self) -> DataFrame:
+        """The segments that this or an earlier pass has claimed."""
+        return self.work.select(SEGMENT) if self.pass_number == 1 else self.table("watched")
+
     def _still_claimed(self) -> DataFrame:
         return self.warehouse.read(DEFINITIONS).where(F.col("status") == PROCESSING)
 
     def _soft_deletes(self) -> DataFrame:
         deleted = union_all(
-            self.warehouse.read(table).where("deleted").select(*MEMBER, F.lit(table).alias("table"))
+            self.warehouse.read(table, of=self.work)
+            .where("deleted")
+            .select(*MEMBER, "created_at", F.lit(table).alias("table"))
             for table in MEMBERSHIP_COPIES
         )
         return within(deleted, self.work, SEGMENT)

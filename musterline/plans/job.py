@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.constants import (
@@ -19,22 +21,27 @@ from musterline.constants import (
 )
 from musterline.operators.candidates import CandidateSource
 from musterline.operators.catalog import eligible_segments, select_tenants
-from musterline.operators.delivery import total_receipts
-from musterline.operators.diff import feed_ids
+from musterline.operators.delivery import delivered_ids, total_receipts
 from musterline.operators.rows import union_all
 from musterline.operators.status import mark_stopped
 from musterline.plans.run import SegmentRun
-from musterline.schemas import CONTROL, DEFINITIONS, SEGMENT, TENANT, TENANTS
-from musterline.sources.scratch import lookup
+from musterline.schemas import CONTROL, DEFINITIONS, MEMBER, SEGMENT, TENANT, TENANTS
+from musterline.session import concurrently
+from musterline.sources import files
+from musterline.sources.scratch import from_rows, lookup
 from musterline.sources.senders import (
     CACHE_POLICY,
     JOURNEY_POLICY,
     DeliveryPolicy,
     Sender,
     accept_all,
+    no_wait,
+    refuse_odd_sizes,
 )
 from musterline.sources.warehouse import ParquetWarehouse
 
+log = logging.getLogger(__name__)
+
 
 class MissingSettings(ValueError):
     """The job was started without settings that it needs."""
@@ -78,41 +85,51 @@ class Services:
 
 
 DRY_RUN = Services(DEFAULT_CACHE_HOST, accept_all, accept_all)
+OUTAGE_DRILL = replace(
+    DRY_RUN, cache_sender=refuse_odd_sizes, cache_policy=replace(CACHE_POLICY, sleep=no_wait)
+)
 
 
 def run_job(
     run: SegmentRun,
     services: Services,
-    tenant_ids: Collection[int] | None = None,
+    tenant_ids: Collection[int] | DataFrame | None = None,
     source: CandidateSource | None = None,
 ) -> DataFrame:
-    """Start or restart ``run`` for the active tenants, or for those among ``tenant_ids``.
+    """Start or restart ``run`` for the named tenants, active or not, or else for all active ones.
 
-    Failed segments and failed cache batches are recorded and stop nothing. A failed journey batch
-    leaves its tenant's run open and, once the other tenants are closed, raises
-    ``JourneysFailed``. Returns one row of totals per tenant.
+    Failed segments and lost cache batches are recorded and logged, and stop nothing. A failed
+    journey batch leaves its tenant's run open and, once the other tenants are closed, raises
+    ``JourneysFailed``. Returns one row per tenant on what was staged and sent. The run's folder
+    keeps that as ``totals``, beside ``delivery_totals`` and ``lost_batches`` on what got through.
     """
     require(**vars(services))
     warehouse = run.warehouse
 
-    def choose_tenants() -> None:
-        active = select_tenants(warehouse.read(TENANTS))
-        allowed = F.lit(True) if tenant_ids is None else F.col("nonprofit_id").isin(*tenant_ids)
-        run.save("tenants", active.where(allowed))
+    def choose_tenants() -> DataFrame:
+        if tenant_ids is None:
+            return select_tenants(warehouse.read(TENANTS))
+        if isinstance(tenant_ids, DataFrame):
+            return tenant_ids.select(TENANT).distinct()
+        schema = warehouse.read(CONTROL).select(TENANT).schema
+        return from_rows(run.spark, [(tenant,) for tenant in set(tenant_ids)], schema)
 
     def close_tenants() -> None:
         aborted = _aborted_tenants(run)
         finished = run.table("tenants").join(aborted, TENANT, "left_anti")
         warehouse.update(CONTROL, mark_stopped(finished, run.run_at))
+        run.save("totals", _tenant_totals(run))
         _fail_if_any(run, aborted)
 
-    run.once("tenants", choose_tenants)
+    run.once("tenants", lambda: run.save("tenants", choose_tenants()))
     definitions = warehouse.read(DEFINITIONS).join(run.table("tenants"), TENANT, "left_semi")
     run.refresh(eligible_segments(definitions), source)
     for feed in FEED_OPERATIONS:
         services.deliver(run, feed)
-    run.once("close", close_tenants)
-    return _tenant_totals(run)
+    concurrently(
+        run.spark, [partial(_report_delivery, run), partial(run.once, "close", close_tenants)]
+    )
+    return run.table("totals")
 
 
 def run_segment_job(
@@ -129,6 +146,24 @@ def run_segment_job(
     return run_job(run, services)
 
 
+def run_through_outage(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    services: Services = OUTAGE_DRILL,
+    tenant_ids: Collection[int] | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """An outage drill: run the whole job while the cache fails, and count what was lost.
+
+    The tenants are by default all with a control row. Returns, per tenant and feed, the batches
+    and ids delivered and lost.
+    """
+    run = SegmentRun(ParquetWarehouse(spark, data_dir, work_dir), run_at=run_at)
+    run_job(run, services, run.warehouse.read(CONTROL) if tenant_ids is None else tenant_ids)
+    return run.table("delivery_totals")
+
+
 def sync_cache_inserts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, services: Services = DRY_RUN
 ) -> DataFrame:
@@ -167,7 +202,7 @@ def resume_stopped_run(
     """A restart drill: stop a run once membership is rewritten, then finish it from storage alone.
 
     That is the worst moment to stop, as both the baseline and the prior statuses are gone from
-    the warehouse. Returns the ids of each feed.
+    the warehouse. Returns the ids that each feed delivered; a failed journey batch raises.
     """
     stopped = SegmentRun(ParquetWarehouse(spark, data_dir, work_dir), run_at=run_at)
     stopped.plan(eligible_segments(stopped.warehouse.read(DEFINITIONS)))
@@ -177,9 +212,41 @@ def resume_stopped_run(
 
     warehouse = ParquetWarehouse(spark, data_dir, stopped.warehouse.folder)
     restarted = SegmentRun(warehouse, stopped.run_id).resume()
-    for feed in FEED_OPERATIONS:
-        services.deliver(restarted, feed)
-    return feed_ids(restarted.changes)
+    receipts = union_all([services.deliver(restarted, feed) for feed in FEED_OPERATIONS])
+    report_losses(restarted, receipts)
+    _fail_if_any(restarted, _aborted_tenants(restarted))
+    return delivered_ids(receipts).select(_feed(), *MEMBER)
+
+
+def report_losses(run: SegmentRun, receipts: DataFrame, name: str = "lost_batches") -> None:
+    """If batches did not get through, store each with its last error, and log how many."""
+    lost = receipts.where(~F.col("ok")).drop("ok", "url", "payload")
+    batches, ids = lost.agg(F.count("*"), F.sum("batch_size")).first()
+    if batches or files.exists(run.spark, f"{run.folder}/{name}"):
+        run.save(name, lost)
+    if batches:
+        log.warning("%s batches with %s ids were lost; see %s/%s", batches, ids, run.folder, name)
+
+
+def _report_delivery(run: SegmentRun) -> None:
+    """Store what each tenant's feeds delivered and lost, zeros included."""
+    receipts = union_all(run.receipts(feed) for feed in FEED_OPERATIONS)
+    counted = total_receipts(receipts).select(
+        *TENANT,
+        _feed(),
+        "batches_delivered",
+        "ids_delivered",
+        F.col("batches_failed").alias("batches_lost"),
+        F.col("ids_failed").alias("ids_lost"),
+    )
+    feeds = run.table("tenants").withColumn("feed", F.explode(F.lit(list(FEED_OPERATIONS))))
+    run.save("delivery_totals", feeds.join(counted, feeds.columns, "left").fillna(0))
+    report_losses(run, receipts)
+
+
+def _feed() -> Column:
+    feeds = F.map_from_arrays(F.lit(list(FEED_OPERATIONS.values())), F.lit(list(FEED_OPERATIONS)))
+    return feeds[F.col("operation")].alias("feed")
 
 
 def _stage_and_deliver(warehouse: ParquetWarehouse, services: Services, feed: str) -> SegmentRun:
@@ -187,7 +254,9 @@ def _stage_and_deliver(warehouse: ParquetWarehouse, services: Services, feed: st
     run = SegmentRun(warehouse)
     run.plan(eligible_segments(warehouse.read(DEFINITIONS)))
     run.stage()
-    run.save("totals", total_receipts(services.deliver(run, feed)))
+    receipts = services.deliver(run, feed)
+    store_totals = partial(run.save, "totals", total_receipts(receipts))
+    concurrently(run.spark, [store_totals, partial(report_losses, run, receipts)])
     return run
 
 

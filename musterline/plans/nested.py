@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterline.constants import REFRESH
+from musterline.constants import DEFAULT_RUN_AT, REFRESH
 from musterline.functions.predicates import holds
 from musterline.operators.candidates import CandidateSource, gather_candidates
 from musterline.operators.catalog import eligible_segments
-from musterline.operators.filters import filter_session, filters_in_order, stored_filters
+from musterline.operators.dependencies import (
+    READS_MEMBERSHIP,
+    Segment,
+    inputs_of,
+    strong_components,
+)
+from musterline.operators.filters import (
+    filters_in_order,
+    resolve_filter,
+    sql_session,
+    stored_filters,
+)
 from musterline.operators.membership import membership_rows
-from musterline.operators.rows import union_all, within
+from musterline.operators.rows import union_all, upserted, within
 from musterline.plans.run import SegmentRun, filter_tables
-from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, SEGMENT
+from musterline.schemas import DEFINITIONS, NESTED_DEFINITIONS, ROW_KEYS, SEGMENT
 from musterline.session import in_session
 from musterline.sources.partitioned import materialize_by
-from musterline.sources.scratch import from_rows, lookup
-from musterline.sources.warehouse import Warehouse
+from musterline.sources.scratch import from_rows, lookup, materialize
+from musterline.sources.warehouse import ParquetWarehouse, Warehouse
 
-MAX_PASSES = 100
-UNSETTLED_ERROR = "membership does not settle: the filter depends on a contradictory cycle"
+UNSETTLED_ERROR = "membership does not settle: the filter is part of a contradictory cycle"
+RANDOM_ERROR = "the filter is part of a cycle but gives a different result each time"
 
-Segment = tuple[int, int]
 # The candidate rows and the outcomes of some segments.
 Layer = tuple[DataFrame, DataFrame]
 
@@ -37,29 +50,30 @@ def refresh_nested(warehouse: Warehouse, run_at: datetime | None = None) -> Segm
     return NestedRun(warehouse, run_at=run_at).refresh(work)
 
 
-def dependency_order(filters: Mapping[Segment, str]) -> Iterator[set[Segment]]:
-    """Sets of segments that can run together, each after those whose ids its SQL mentions.
+def refresh_nested_segments(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Refresh all segments, those built from other segments included; one row of counts on each.
 
-    Cycles, and all that depends on them, come last as one set.
+    The definitions in ``nested_segments`` are added to the plain ones, or take their place.
     """
-    inputs = {
-        (tenant, segment): {(tenant, int(number)) for number in re.findall(r"[0-9]{1,38}", sql)}
-        for (tenant, segment), sql in filters.items()
-    }
-    waiting = set(filters)
-    while waiting:
-        ready = {segment for segment in waiting if not inputs[segment] & waiting} or set(waiting)
-        waiting -= ready
-        yield ready
+    warehouse = ParquetWarehouse(spark, data_dir, work_dir)
+    plain, nested = warehouse.read(DEFINITIONS), warehouse.read(NESTED_DEFINITIONS)
+    warehouse.take_in_definitions(upserted(plain, nested, ROW_KEYS[DEFINITIONS]))
+    return refresh_nested(warehouse, run_at).summary()
 
 
 class NestedRun(SegmentRun):
     """A run whose filters may read the membership tables and see this run's results in them.
 
-    Plain filters go first and nested ones follow in dependency order. That order is only read off
-    the ids in the SQL, so the nested filters are then repeated until no segment's members change,
-    which also resolves cycles. Segments that never come to rest fail. Nothing is staged before
-    the end, so passing states never reach the tables or start a journey.
+    A filter runs once, after those that it reads; of one that failed, it sees the stored members.
+    Filters that read each other, or one that reads itself, start out empty, as in recursive SQL,
+    and are repeated until their members stay the same. If an earlier state comes back instead,
+    that cycle alone fails. Nothing is staged before the end, so passing states never reach the
+    tables or start a journey.
     """
 
     def gather(self, source: CandidateSource | None, sleep: Callable[[float], None]) -> Layer:
@@ -67,17 +81,28 @@ class NestedRun(SegmentRun):
 
         A ``source`` stands in for the plain filters only.
         """
-        session = filter_session(filter_tables(self.warehouse), self.work)
-        reads_membership = F.col("filter_generated_sql").rlike(_mention(*MEMBERSHIP_COPIES))
-        is_nested = holds(reads_membership) & (F.col("mode") == REFRESH)
+        session = sql_session(self.spark, filter_tables(self.warehouse))
+        reads_membership = holds(F.col("filter_generated_sql").rlike(READS_MEMBERSHIP))
+        is_nested = reads_membership & (F.col("mode") == REFRESH)
         plain_source = source or stored_filters(session)
         plain = gather_candidates(self.work.where(~is_nested), plain_source, sleep)
-        nesting = _Nesting(self, session, self.work.where(is_nested), plain, sleep)
-        return _merge([plain, *nesting.settle(nesting.first_pass())])
+        nested = _Nesting(self, session, self.work.where(is_nested), plain, sleep).evaluate()
+        rows, outcomes = zip(plain, *nested, strict=True)
+        return union_all(rows), lookup(union_all(outcomes))
+
+
+@dataclass(frozen=True)
+class _Group:
+    """Segments that are evaluated together, with the states that a cycle has gone through."""
+
+    segments: frozenset[Segment]
+    needs: set[Segment]
+    is_cycle: bool
+    states: list[frozenset] = field(default_factory=list)
 
 
 class _Nesting:
-    """The nested filters of a run, and the membership tables as they are to see them."""
+    """The nested filters of a run. A pass takes all groups whose inputs are final, side by side."""
 
     def __init__(
         self,
@@ -87,99 +112,103 @@ class _Nesting:
         plain: Layer,
         sleep: Callable[[float], None],
     ) -> None:
-        self.run = run
-        self.session = session
-        self.work = lookup(work)
-        self.sleep = sleep
-        self.filters = {
-            (item.nonprofit_id, item.segment_id): item.filter_generated_sql
-            for item in filters_in_order(self.work)
-        }
+        self.run, self.session, self.work, self.sleep = run, session, lookup(work), sleep
+        self.filters = {item[:2]: item.filter_generated_sql for item in filters_in_order(self.work)}
+        self.inputs = inputs_of(self.filters)
+        self.passes: list[Layer] = []
+        self.last_pass: dict[Segment, int] = {}
+        self.failed: set[Segment] = set()
+        self.refused: dict[Segment, str] = {}
+
         # The rows of all other segments are the same in every pass, so they are stored once.
-        self.fixed_rows = {
-            table: materialize_by(
-                self._published(table, [plain]).join(self.work, SEGMENT, "left_anti"), SEGMENT
-            )
-            for table in MEMBERSHIP_COPIES
-            if any(re.search(_mention(table), sql) for sql in self.filters.values())
-        }
-
-    def first_pass(self) -> list[Layer]:
-        """Evaluate each filter once, in dependency order."""
-        layers: list[Layer] = []
-        for ready in dependency_order(self.filters):
-            layers.append(self._evaluate(ready, layers))
-        return layers
-
-    def settle(self, current: list[Layer]) -> list[Layer]:
-        """Evaluate the filters on their own results until those stay the same."""
-        moving, failed, states = set(self.filters), [], []
-        while moving:
-            states.append(_fingerprints(current))
-            if len(states) > 1 and states[-1] == states[-2]:
-                break
-            if restless := _restless(states):
-                failed.append(_as_unsettled(self._part(restless, current)))
-                moving, states = moving - restless, []
-                current = [self._part(moving, current)]
-            current = [self._evaluate(moving, current)]
-        return failed + current
-
-    def _evaluate(self, segments: set[Segment], layers: list[Layer]) -> Layer:
-        for table, fixed in self.fixed_rows.items():
-            changing = within(self._published(table, layers), self.work, SEGMENT)
-            rows = materialize_by(changing, SEGMENT).unionByName(fixed)
-            in_session(self.session, rows).createOrReplaceTempView(table)
+        rows, outcomes = plain
+        replaced = outcomes.where(~F.col("failed")).select(SEGMENT).union(self.work.select(SEGMENT))
+        self.fixed_rows = {}
+        for table in set(re.findall(READS_MEMBERSHIP, " ".join(self.filters.values()).lower())):
+            untouched = run.warehouse.read(table).join(replaced, SEGMENT, "left_anti")
+            published = membership_rows(rows, run.run_at).unionByName(untouched)
+            self.fixed_rows[table] = materialize_by(published, SEGMENT)
+
+    def evaluate(self) -> list[Layer]:
+        """The final candidates and outcomes of all nested filters."""
+        groups = []
+        for segments in strong_components(self.inputs):
+            read = set().union(*(self.inputs[segment] for segment in segments))
+            groups.append(_Group(segments, read - segments, bool(read & segments)))
+        final: set[Segment] = set()
+        while due := [one for one in groups if one.needs <= final and not one.segments <= final]:
+            members = self._pass(due)
+            for group in due:
+                state = frozenset((one, members.get(one)) for one in group.segments - self.failed)
+                if not group.is_cycle or state in group.states:
+                    final |= group.segments
+                if state in group.states[:-1]:
+                    self.refused |= dict.fromkeys(group.segments - self.failed, UNSETTLED_ERROR)
+                    self.failed |= group.segments
+                group.states.append(state)
+        return list(map(self._final_part, range(len(self.passes))))
+
+    def _pass(self, groups: list[_Group]) -> dict[Segment, tuple]:
+        """Evaluate ``groups`` once; return the size and hash of each cycle segment's members."""
+        segments = {segment for group in groups for segment in group.segments}
+        cyclic = {segment for group in groups if group.is_cycle for segment in group.segments}
+        self._show(set().union(*(self.inputs[segment] for segment in segments)), cyclic)
+        unchecked = cyclic - self.last_pass.keys()
+        self.refused |= {one: RANDOM_ERROR for one in unchecked if self._is_random(one)}
+
         work = self._of(segments, self.work)
-        return gather_candidates(work, stored_filters(self.session), self.sleep)
-
-    def _published(self, table: str, layers: list[Layer]) -> DataFrame:
-        """A membership table as it would be after publishing ``layers``."""
-        stored = self.run.warehouse.read(table)
-        if not layers:
-            return stored
-        rows, outcomes = _merge(layers)
-        untouched = stored.join(outcomes.where(~F.col("failed")), SEGMENT, "left_anti")
-        return membership_rows(rows, self.run.run_at).unionByName(untouched)
-
-    def _part(self, segments: set[Segment], layers: list[Layer]) -> Layer:
-        rows, outcomes = _merge(layers)
-        return self._of(segments, rows), self._of(segments, outcomes)
-
-    def _of(self, segments: set[Segment], rows: DataFrame) -> DataFrame:
+        rows, outcomes = gather_candidates(work, stored_filters(self.session), self.sleep)
+        self.last_pass |= dict.fromkeys(segments, len(self.passes))
+        self.passes.append((rows, outcomes))
+        failures = map(tuple, outcomes.where("failed").select(SEGMENT).collect())
+        self.failed = self.failed.difference(segments).union(failures, self.refused)
+        if not cyclic:
+            return {}
+        members = self._of(cyclic, rows).distinct().groupBy(SEGMENT)
+        summary = members.agg(F.count("*"), F.bit_xor(F.xxhash64("supporter_id")))
+        return {row[:2]: row[2:] for row in summary.collect()}
+
+    def _show(self, read: set[Segment], cyclic: set[Segment]) -> None:
+        """Make the membership tables of the session hold the latest results of ``read`` segments.
+
+        Within a cycle each member is shown once, or repeats would multiply from pass to pass.
+        """
+        shown = read.intersection(self.last_pass) - self.failed
+        latest = []
+        for number in {self.last_pass[segment] for segment in shown}:
+            own, (rows, _) = shown & self._last_in(number), self.passes[number]
+            latest += [self._of(own - cyclic, rows), self._of(own & cyclic, rows).distinct()]
+        for table, rows in self.fixed_rows.items():
+            parts = [membership_rows(members, self.run.run_at) for members in latest]
+            if unchanged := read & self.failed:
+                parts.append(self._of(unchanged, self.run.warehouse.read(table, of=self.work)))
+            if parts:
+                rows = rows.unionByName(materialize(union_all(parts).sortWithinPartitions(SEGMENT)))
+            in_session(self.session, rows).createOrReplaceTempView(table)
+
+    def _is_random(self, segment: Segment) -> bool:
+        try:
+            query = resolve_filter(self.session, self.filters[segment])
+        except (PySparkException, Py4JJavaError):
+            return False
+        return not query._jdf.queryExecution().analyzed().deterministic()
+
+    def _final_part(self, number: int) -> Layer:
+        """What a pass found for the segments for which it was the last."""
+        own, (rows, outcomes) = self._last_in(number), self.passes[number]
+        accepted = own - self.refused.keys()
+        parts = [self._of(accepted, outcomes)]
+        for error in {self.refused[segment] for segment in own - accepted}:
+            refused = self._of({one for one in own if self.refused.get(one) == error}, outcomes)
+            failure = {"failed": F.lit(True), "error_details": F.lit(error)}
+            parts.append(refused.withColumns(failure))
+        return self._of(accepted, rows), union_all(parts)
+
+    def _last_in(self, number: int) -> set[Segment]:
+        return {segment for segment, last in self.last_pass.items() if last == number}
+
+    def _of(self, segments: Collection[Segment], rows: DataFrame) -> DataFrame:
+        if not segments:
+            return rows.limit(0)
         keys = from_rows(self.run.spark, segments, self.work.select(SEGMENT).schema)
         return within(rows, keys, SEGMENT)
-
-
-def _mention(*tables: str) -> str:
-    return rf"(?i)\b({'|'.join(tables)})\b"
-
-
-def _merge(layers: list[Layer]) -> Layer:
-    rows, outcomes = zip(*layers)
-    return union_all(rows), union_all(outcomes)
-
-
-def _as_unsettled(layer: Layer) -> Layer:
-    rows, outcomes = layer
-    failure = {"failed": F.lit(True), "error_details": F.lit(UNSETTLED_ERROR)}
-    return rows.limit(0), outcomes.withColumns(failure)
-
-
-def _fingerprints(layers: list[Layer]) -> frozenset[tuple]:
-    """The size and an order-free hash of each segment's set of members, and whether it failed."""
-    rows, outcomes = _merge(layers)
-    sets = rows.distinct().groupBy(SEGMENT).agg(F.count("*"), F.bit_xor(F.xxhash64("supporter_id")))
-    summary = outcomes.select(*SEGMENT, "failed").join(sets, SEGMENT, "left")
-    return frozenset(map(tuple, summary.collect()))
-
-
-def _restless(states: list[frozenset[tuple]]) -> set[Segment]:
-    """The segments that go in circles, or that still change after the last allowed pass."""
-    if states[-1] in states[:-1]:
-        recent = states[states.index(states[-1]) :]
-    elif len(states) > MAX_PASSES:
-        recent = states[-2:]
-    else:
-        return set()
-    return {entry[:2] for entry in frozenset.union(*recent) - frozenset.intersection(*recent)}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from musterline.constants import CLEAR, DEFAULT_RUN_AT, REFRESH
 from musterline.functions.predicates import is_live
-from musterline.operators.catalog import as_work, eligible_segments, stuck_segments
+from musterline.operators.catalog import as_work, by_segment, eligible_segments, stuck_segments
 from musterline.operators.diff import feed_ids, staged_removals
-from musterline.operators.filters import filter_session, sql_session, stored_filters
+from musterline.operators.filters import sql_session, stored_filters
 from musterline.operators.membership import count_by_segment, live_members
 from musterline.operators.rows import within
 from musterline.plans.job import MissingSettings
@@ -44,6 +44,24 @@ def refresh_tenant(warehouse: Warehouse, tenant: int, run_at: datetime | None =
     return SegmentRun(warehouse, run_at=run_at).refresh(eligible_segments(definitions))
 
 
+def refresh_with_definitions(
+    warehouse: ParquetWarehouse, export: DataFrame, run_at: datetime | None = None
+) -> DataFrame:
+    """Take in a newer ``export`` of the definitions and refresh; one row on each definition.
+
+    This is for an export that lies elsewhere: one in the warehouse's own folder is seen anyway.
+    """
+    warehouse.take_in_definitions(export)
+    counts = ["added_ids", "removed_ids", "journey_ids"]
+    ran = refresh_all(warehouse, run_at).summary().select(*SEGMENT, *counts)
+    return (
+        by_segment(warehouse.read(DEFINITIONS))
+        .join(ran, SEGMENT, "left")
+        .select(*SEGMENT, "segment_name", F.isnotnull("added_ids").alias("ran"), "status", *counts)
+        .fillna(0, counts)
+    )
+
+
 def refresh_segments(
     spark: SparkSession,
     data_dir: str,
@@ -83,14 +101,12 @@ def refresh_one_tenant(
     tenant: int | None = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
-    """Refresh one tenant, by default the one with most definitions.
+    """Refresh the one ``tenant``, which must be named.
 
     Returns every segment's size in the primary table before and after, so it shows both what the
     run did and that it left the other tenants alone.
     """
     warehouse = ParquetWarehouse(spark, data_dir, work_dir)
-    if tenant is None:
-        tenant = _busiest_tenant(warehouse.read(DEFINITIONS))
     before = lookup(count_by_segment(warehouse.read(PRIMARY_COPY), "rows_before"))
     run = refresh_tenant(warehouse, tenant, run_at)
     after = (
@@ -109,6 +125,19 @@ def refresh_one_tenant(
     )
 
 
+def refresh_busiest_tenant(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """``refresh_one_tenant`` for the tenant with most definitions, the lowest of equals."""
+    counts = ParquetWarehouse(spark, data_dir, work_dir).read(DEFINITIONS).groupBy(TENANT).count()
+    # With no definitions at all, any id gives the same empty run.
+    tenant, _ = counts.orderBy(F.desc("count"), *TENANT).first() or (0, 0)
+    return refresh_one_tenant(spark, data_dir, work_dir, tenant, run_at)
+
+
 def refresh_one_segment(
     spark: SparkSession,
     data_dir: str,
@@ -118,15 +147,14 @@ def refresh_one_segment(
 ) -> DataFrame:
     """Refresh one (tenant, segment) on demand and list who was added, kept and removed.
 
-    Its SQL runs whatever its list, author or status. The default is the largest segment with SQL.
+    Its SQL runs whatever its list, author or status.
     """
-    warehouse = ParquetWarehouse(spark, data_dir, work_dir)
-    work = as_work(warehouse.read(DEFINITIONS)).withColumn("mode", F.lit(REFRESH))
     if segment is None:
-        work = _largest_with_sql(work, warehouse.read(READ_COPY))
-    else:
-        tenant, segment_id = segment
-        work = work.where((F.col("nonprofit_id") == tenant) & (F.col("segment_id") == segment_id))
+        raise MissingSettings("missing required settings: segment")
+    warehouse = ParquetWarehouse(spark, data_dir, work_dir)
+    tenant, segment_id = segment
+    chosen = (F.col("nonprofit_id") == tenant) & (F.col("segments_id") == segment_id)
+    work = as_work(warehouse.read(DEFINITIONS).where(chosen)).withColumn("mode", F.lit(REFRESH))
     run = SegmentRun(warehouse, run_at=run_at).refresh(work)
     change = (
         F.when(F.col("is_new_supporter"), "added")
@@ -136,6 +164,24 @@ def refresh_one_segment(
     return run.changes.select(*MEMBER, change.alias("change"), "copies", "journey_triggered")
 
 
+def refresh_largest_segment(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """``refresh_one_segment`` for the segment with SQL and most rows, the lowest of equals."""
+    warehouse = ParquetWarehouse(spark, data_dir, work_dir)
+    largest = (
+        as_work(warehouse.read(DEFINITIONS).where(F.isnotnull("filter_generated_sql")))
+        .join(count_by_segment(warehouse.read(READ_COPY), "rows"), SEGMENT, "left")
+        .orderBy(F.desc_nulls_last("rows"), *SEGMENT)
+        .select(SEGMENT)
+    )
+    # With no such segment there is nothing to run, and null ids match no definition.
+    return refresh_one_segment(spark, data_dir, work_dir, largest.first() or (None, None), run_at)
+
+
 def clear_segments(
     spark: SparkSession,
     data_dir: str,
@@ -168,7 +214,7 @@ def consecutive_runs(
         tables[name] = tables[name].where(F.col("received_at") < earlier_at)
     work = eligible_segments(warehouse.read(DEFINITIONS))
     earlier = SegmentRun(warehouse, run_at=earlier_at)
-    earlier.refresh(work, stored_filters(filter_session(tables, work)))
+    earlier.refresh(work, stored_filters(sql_session(spark, tables)))
     return feed_ids(refresh_all(warehouse, run_at).changes)
 
 
@@ -193,19 +239,3 @@ def recover_stuck_segments(
         .join(count_by_segment(members, "members_after"), SEGMENT, "left")
         .fillna({"members_after": 0})
     )
-
-
-def _busiest_tenant(definitions: DataFrame) -> int:
-    """The tenant with most definitions; with none at all, any id gives the same empty run."""
-    busiest = definitions.groupBy(TENANT).count().orderBy(F.desc("count"), *TENANT).first()
-    return busiest.nonprofit_id if busiest else 0
-
-
-def _largest_with_sql(work: DataFrame, membership: DataFrame) -> DataFrame:
-    return (
-        work.where(F.col("filter_generated_sql").isNotNull())
-        .join(count_by_segment(membership, "rows"), SEGMENT, "left")
-        .orderBy(F.desc_nulls_last("rows"), *SEGMENT)
-        .limit(1)
-        .drop("rows")
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from musterline.constants import DEFAULT_RUN_AT
 from musterline.operators.candidates import Candidates, CandidateSource, all_failures
 from musterline.operators.catalog import as_work, eligible_segments
-from musterline.operators.filters import evaluate_filters, filter_session
+from musterline.operators.filters import evaluate_filters, sql_session
 from musterline.operators.rules import match_rules, parse_rules
 from musterline.plans.run import SegmentRun, filter_tables
 from musterline.schemas import DEFINITIONS, FILTER_TABLES, MEMBER, SEGMENT
@@ -30,7 +30,7 @@ def rules_or_filters(inputs: Mapping[str, DataFrame]) -> CandidateSource:
     def source(work: DataFrame, attempt: int) -> Candidates:
         rules = lookup(parse_rules(work))
         others = work.join(rules, SEGMENT, "left_anti")
-        by_sql = evaluate_filters(filter_session(inputs, others), others)
+        by_sql = evaluate_filters(sql_session(work.sparkSession, inputs), others)
         return Candidates(_match(rules, inputs).unionByName(by_sql.rows), by_sql.failures)
 
     return source
@@ -56,7 +56,7 @@ def audit_rule_drift(spark: SparkSession, data_dir: str, work_dir: str | None =
     with_sql = as_work(definitions.where(F.isnotnull("filter_generated_sql")))
     rules = lookup(parse_rules(with_sql))
     work = lookup(with_sql.join(rules, SEGMENT, "left_semi"))
-    found = evaluate_filters(filter_session(inputs, work), work)
+    found = evaluate_filters(sql_session(spark, inputs), work)
     failed = lookup(all_failures(found).select(*SEGMENT, F.lit(True).alias("sql_failed")))
 
     by_sql, by_rules = F.col("by_sql"), F.col("by_rules")

@@ -5,38 +5,55 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterline.constants import FEED_OPERATIONS
 from musterline.operators.batching import outgoing_batches
 from musterline.operators.candidates import CandidateSource, gather_candidates
+from musterline.operators.catalog import by_segment
 from musterline.operators.delivery import SEGMENT_BATCH, failed_batches, send_batches
 from musterline.operators.diff import diff_members, in_feed, staged_members, with_change_counts
-from musterline.operators.filters import filter_session, stored_filters
+from musterline.operators.filters import sql_session, stored_filters
 from musterline.operators.membership import membership_rows
+from musterline.operators.rows import within
 from musterline.operators.status import mark_finished, mark_processing, outcome_status
-from musterline.schemas import DEFINITIONS, FILTER_TABLES, MEMBERSHIP_COPIES, READ_COPY, SEGMENT
+from musterline.schemas import (
+    DEFINITIONS,
+    FILTER_TABLES,
+    MEMBERSHIP_COPIES,
+    READ_COPY,
+    SEGMENT,
+    STATUS_COLUMNS,
+)
 from musterline.session import concurrently
 from musterline.sources import files
+from musterline.sources.partitioned import materialize_by
 from musterline.sources.scratch import lookup, store
 from musterline.sources.senders import DeliveryPolicy, Sender
 from musterline.sources.tables import Tables
 from musterline.sources.warehouse import Warehouse
 
+# A feed's receipts are stored in slices, so that a restart repeats at most one slice. There is
+# one for every so many staged changes, and for every so many segments.
+CHANGES_PER_SLICE = 20_000_000
+SEGMENTS_PER_SLICE = 2000
+
 _TIME_FORMAT = "%Y%m%dT%H%M%S.%f%z"
 
 log = logging.getLogger(__name__)
 
 
 def filter_tables(tables: Tables | Warehouse) -> dict[str, DataFrame]:
-    """The tables that stored SQL may read: supporters, donations and activity."""
-    reads = [partial(tables.read, name) for name in FILTER_TABLES]
+    """The tables that stored SQL may read, by tenant: supporters, donations and activity."""
+    reads = [partial(tables.read_by_tenant, name) for name in FILTER_TABLES]
     return dict(zip(FILTER_TABLES, concurrently(tables.spark, reads)))
 
 
@@ -48,12 +65,19 @@ class SegmentRun:
     steps that are done and works from what they stored: the statuses from before the claim, and
     the changes against the membership from before the rewrite. A step that was cut short is
     repeated, which is harmless. One tenant must not be in two runs at once.
+
+    An ``undoable`` run also keeps the statuses and membership rows that it replaces.
     """
 
     def __init__(
-        self, warehouse: Warehouse, run_id: str | None = None, run_at: datetime | None = None
+        self,
+        warehouse: Warehouse,
+        run_id: str | None = None,
+        run_at: datetime | None = None,
+        undoable: bool = False,
     ) -> None:
         self.warehouse = warehouse
+        self.undoable = undoable
         self.spark = warehouse.spark
         self.run_id = run_id or uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.run_id):
@@ -61,6 +85,7 @@ class SegmentRun:
         self.folder = f"{warehouse.folder}/runs/{self.run_id}"
         self.run_at = self._first_start(run_at or datetime.now(timezone.utc))
         self._tables: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def refresh(self, work: DataFrame, source: CandidateSource | None = None) -> SegmentRun:
         """Take every step but delivery."""
@@ -81,8 +106,17 @@ class SegmentRun:
 
     def claim(self) -> None:
         """Mark the planned segments as processing and clear their errors."""
-        claims = mark_processing(self.work, self.run_at)
-        self.once("claim", lambda: self.warehouse.update(DEFINITIONS, claims))
+
+        def keep_statuses() -> None:
+            own = by_segment(self.warehouse.read(DEFINITIONS)).join(self.work, SEGMENT, "left_semi")
+            self.save("earlier_statuses", own.select(*SEGMENT, *STATUS_COLUMNS))
+
+        def mark() -> None:
+            if self.undoable:
+                self.once("keep_statuses", keep_statuses)
+            self.warehouse.update(DEFINITIONS, mark_processing(self.work, self.run_at))
+
+        self.once("claim", mark)
 
     def stage(
         self, source: CandidateSource | None = None, sleep: Callable[[float], None] = time.sleep
@@ -91,7 +125,7 @@ class SegmentRun:
 
         def compare() -> None:
             candidates, outcomes = self.gather(source, sleep)
-            baseline = self.warehouse.read(READ_COPY)
+            baseline = self.warehouse.read(READ_COPY, of=self.work)
             changes = diff_members(candidates, baseline, outcomes.where(~F.col("failed")))
             concurrently(
                 self.spark,
@@ -103,9 +137,15 @@ class SegmentRun:
     def publish(self) -> None:
         """Replace the sound segments' rows in both membership tables with the staged members."""
 
+        def keep_rows(table: str) -> None:
+            rows = within(self.warehouse.read(table, of=self.work), self.work, SEGMENT)
+            self.once(f"keep_{table}", lambda: self.save(f"earlier_{table}", rows))
+
         def replace() -> None:
-            sound = lookup(self.outcomes.where(~F.col("failed")).select(SEGMENT))
-            replace_in_both(self.warehouse, self.new_rows(), sound)
+            if self.is_done("keep_statuses"):
+                concurrently(self.spark, [partial(keep_rows, name) for name in MEMBERSHIP_COPIES])
+            self.before_replacing()
+            replace_in_both(self.warehouse, self.new_rows(), self.sound_segments())
 
         self.once("publish", replace)
 
@@ -120,7 +160,8 @@ class SegmentRun:
         if not self.was_sent(feed):
             operation = F.lit(FEED_OPERATIONS[feed])
             ids = self.changes.where(in_feed(feed)).withColumn("operation", operation)
-            self._save_receipts(feed, self._send(outgoing_batches(ids, cache_host), sender, policy))
+            batches = outgoing_batches(ids, cache_host)
+            self.send(f"receipts-{feed}-1", batches, self.run_id, sender, policy)
         return self.receipts(feed)
 
     def resend(self, feed: str, sender: Sender, policy: DeliveryPolicy) -> DataFrame:
@@ -128,10 +169,32 @@ class SegmentRun:
         earlier = self.receipts(feed)
         failed = failed_batches(earlier)
         if not failed.isEmpty():
-            resent = self._send(failed, sender, policy)
-            self._save_receipts(feed, earlier.where("ok").unionByName(resent))
+            name = f"receipts-{feed}-{self._sendings(feed) + 1}"
+            store(earlier.where("ok"), f"{self.folder}/{name}/earlier")
+            self.send(name, failed, self.run_id, sender, policy)
         return self.receipts(feed)
 
+    def send(
+        self, name: str, batches: DataFrame, scope: str, sender: Sender, policy: DeliveryPolicy
+    ) -> DataFrame:
+        """Send the slices of ``batches`` that have no receipts yet in the table ``name``."""
+
+        def send_slice(number: int, own: DataFrame) -> None:
+            receipts = send_batches(own, SEGMENT_BATCH, scope, sender, policy)
+            store(receipts, f"{self.folder}/{name}/{number}")
+            self._schemas[name] = receipts.schema
+
+        def send_slices() -> None:
+            for number, own in enumerate(self._slices(batches)):
+                self.once(f"slice-{number}-of-{name}", partial(send_slice, number, own))
+
+        self.once(name, send_slices)
+        return self.table(name)
+
+    def follow_up(self, tenants: DataFrame | None = None) -> SegmentRun | None:
+        """The planned run that has to come after this finished one; a plain run needs none."""
+        return None
+
     @property
     def work(self) -> DataFrame:
         """The planned work items."""
@@ -151,9 +214,16 @@ class SegmentRun:
         self, source: CandidateSource | None, sleep: Callable[[float], None]
     ) -> tuple[DataFrame, DataFrame]:
         """The candidate rows and the outcomes that ``stage`` works from."""
-        source = source or stored_filters(filter_session(filter_tables(self.warehouse), self.work))
+        source = source or stored_filters(sql_session(self.spark, filter_tables(self.warehouse)))
         return gather_candidates(self.work, source, sleep)
 
+    def before_replacing(self) -> None:
+        """The last thing that ``publish`` does before it writes, on every start; here nothing."""
+
+    def sound_segments(self) -> DataFrame:
+        """The segments whose rows ``publish`` replaces."""
+        return lookup(self.outcomes.where(~F.col("failed")).select(SEGMENT))
+
     def new_rows(self) -> DataFrame:
         """The membership rows that ``publish`` writes."""
         return membership_rows(staged_members(self.changes), self.run_at)
@@ -176,11 +246,18 @@ class SegmentRun:
 
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Call ``action`` unless an earlier start of this run has completed ``step``."""
-        marker = f"{self.folder}/done/{step}"
-        if not files.exists(self.spark, marker):
+        if not self.is_done(step):
             log.info("run %s: %s", self.run_id, step)
             action()
-            files.mark(self.spark, marker)
+            files.mark(self.spark, f"{self.folder}/done/{step}")
+
+    def is_done(self, step: str) -> bool:
+        """Whether this or an earlier start of the run has completed ``step``."""
+        return files.exists(self.spark, f"{self.folder}/done/{step}")
+
+    def times_done(self, step: str) -> int:
+        """How many of the steps ``step-1``, ``step-2`` and so on are done."""
+        return next(done for done in count() if not self.is_done(f"{step}-{done + 1}"))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table of this run."""
@@ -190,19 +267,29 @@ class SegmentRun:
     def table(self, name: str) -> DataFrame:
         """A table that this or an earlier start of the run has stored."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(f"{self.folder}/{name}")
+            self._tables[name] = self.spark.read.load(
+                f"{self.folder}/{name}", "parquet", self._schemas.get(
+                    name
+                ), recursiveFileLookup=True
+            )
         return self._tables[name]
 
-    def _send(self, batches: DataFrame, sender: Sender, policy: DeliveryPolicy) -> DataFrame:
-        return send_batches(batches, SEGMENT_BATCH, self.run_id, sender, policy)
+    @cached_property
+    def _slice_count(self) -> int:
+        changes = self.table("changes").count()
+        return 1 + changes // CHANGES_PER_SLICE + self.work.count() // SEGMENTS_PER_SLICE
 
-    def _save_receipts(self, feed: str, receipts: DataFrame) -> None:
-        name = f"receipts-{feed}-{self._sendings(feed) + 1}"
-        self.once(name, lambda: self.save(name, receipts))
+    def _slices(self, batches: DataFrame) -> Iterator[DataFrame]:
+        if self._slice_count == 1:
+            yield batches
+            return
+        number = F.pmod(F.xxhash64(*SEGMENT_BATCH), F.lit(self._slice_count))
+        sliced = materialize_by(batches.withColumn("slice", number), ["slice"])
+        for own in range(self._slice_count):
+            yield sliced.where(F.col("slice") == own).drop("slice")
 
     def _sendings(self, feed: str) -> int:
-        done = files.names_in(self.spark, f"{self.folder}/done")
-        return sum(step.startswith(f"receipts-{feed}-") for step in done)
+        return self.times_done(f"receipts-{feed}")
 
     def _first_start(self, now: datetime) -> datetime:
         """The time of the run's first start, which a restart goes on stamping rows with."""

@@ -28,6 +28,7 @@ EXTRACTS = "filter_extracts"
 WAREHOUSE_ERRORS = "warehouse_errors"
 REQUESTS = "change_requests"
 REPLIES = "service_replies"
+NESTED_DEFINITIONS = "nested_segments"
 
 MEMBERSHIP_COPIES = (PRIMARY_COPY, READ_COPY)
 FILTER_TABLES = (SUPPORTERS, DONATIONS, ACTIVITY)
@@ -41,6 +42,9 @@ EXTRACT = ["nonprofit_id", "segment_id", "run_date"]
 # Keys of the tables whose rows are updated in place. Only the definitions say "segments_id".
 ROW_KEYS = {DEFINITIONS: ["nonprofit_id", "segments_id"], CONTROL: TENANT}
 
+# The columns of a definition that runs set. All others belong to whoever edits segments.
+STATUS_COLUMNS = ["status", "status_at", "error_details"]
+
 ID = LongType()
 WIDE_ID = DecimalType(38, 0)
 _ID_COLUMNS = {"nonprofit_id", "segment_id", "segments_id", "supporter_id", "referred_by"}
@@ -51,6 +55,20 @@ _TIME = TimestampType()
 _INT = IntegerType()
 _LONG = LongType()
 
+_DEFINITION = dict(
+    nonprofit_id=ID,
+    segments_id=ID,
+    segment_name=_TEXT,
+    filter_generated_sql=_TEXT,
+    list=_TEXT,
+    status=_TEXT,
+    status_at=_TIME,
+    error_details=_TEXT,
+    deleted=_FLAG,
+    segment_added_by=_TEXT,
+    updated_at=_TIME,
+)
+
 _MEMBERSHIP = dict(
     segment_id=ID,
     nonprofit_id=ID,
@@ -63,19 +81,8 @@ _MEMBERSHIP = dict(
 _COLUMNS: dict[str, dict[str, DataType]] = {
     TENANTS: dict(nonprofit_id=ID, is_active=_FLAG),
     CONTROL: dict(nonprofit_id=ID, status=_TEXT, last_running_at=_TIME),
-    DEFINITIONS: dict(
-        nonprofit_id=ID,
-        segments_id=ID,
-        segment_name=_TEXT,
-        filter_generated_sql=_TEXT,
-        list=_TEXT,
-        status=_TEXT,
-        status_at=_TIME,
-        error_details=_TEXT,
-        deleted=_FLAG,
-        segment_added_by=_TEXT,
-        updated_at=_TIME,
-    ),
+    DEFINITIONS: _DEFINITION,
+    NESTED_DEFINITIONS: _DEFINITION,
     PRIMARY_COPY: _MEMBERSHIP,
     READ_COPY: _MEMBERSHIP,
     SUPPORTERS: dict(

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Beyond this many entries, a listing is left to the executors.
+_LISTED_HERE = 32
+
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,12 +52,52 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if (made := _made_in_block.get()) is not None:
+        made.append((system, location))
     return path
 
 
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the temporary folders that the block makes as soon as it ends."""
+    made: list = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for system, location in made:
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that a pattern with wildcards matches."""
+    system, location = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A name that changes when a data file under ``paths`` does. No file is opened for it."""
+    flat = len(paths) == 1 and _few_files(spark, paths[0])
+    if paths and not flat:
+        listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        flat = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return sha256(repr(flat).encode()).hexdigest()[:16]
+
+
+def _few_files(spark: SparkSession, path: str) -> list[tuple] | None:
+    """Name, size and time of the file at ``path``, or of the few files directly in that folder."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location)
+    if len(entries) > _LISTED_HERE or any(entry.isDirectory() for entry in entries):
+        return None
+    return sorted((str(one.getPath()), one.getLen(), one.getModificationTime()) for one in entries)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from musterline.operators.rows import MAX_LISTED_KEYS
 from musterline.session import in_session, side_session
 from musterline.sources import files
 from musterline.sources.scratch import from_rows, scratch_folder
@@ -28,6 +28,9 @@ class PartitionedTable:
 
     ``rebalance`` shuffles the rows of a write so that a small partition gets one file and a huge
     one many tasks. Turn it off where a write touches only a partition or two.
+
+    Spark replaces only partitions that get a row. ``replace`` therefore gives one that is to be
+    empty a placeholder of nulls, which readers skip by the ``never_null`` column.
     """
 
     spark: SparkSession
@@ -35,16 +38,32 @@ class PartitionedTable:
     schema: StructType
     partition_by: list[str]
     rebalance: bool = True
+    never_null: str | None = None
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
         return files.exists(self.spark, f"{self.path}/_CREATED")
 
-    def read(self) -> DataFrame:
-        """The current rows, in declared column order; none before the first write."""
-        if not self.exists():
+    def read(self, of: DataFrame | None = None) -> DataFrame:
+        """The current rows under the ``folders``, in declared column order."""
+        if not (folders := self.folders(of)):
             return from_rows(self.spark, [], self.schema)
-        return self._scan().select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*folders).select(self.schema.names)
+        return rows.where(f"{self.never_null} IS NOT NULL") if self.never_null else rows
+
+    def folders(self, of: DataFrame | None = None) -> list[str]:
+        """The table's folder, or the top-level partitions that occur in ``of`` if they are few."""
+        if not self.exists():
+            return []
+        if of is None:
+            return [self.path]
+        first = self.partition_by[0]
+        keys = of.select(first).distinct().take(MAX_LISTED_KEYS + 1)
+        if len(keys) > MAX_LISTED_KEYS:
+            return [self.path]
+        wanted = (f"{self.path}/{first}={value}" for (value,) in sorted(keys))
+        return [folder for folder in wanted if files.exists(self.spark, folder)]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -56,13 +75,13 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, also of those that get no row."""
-        emptied = self._left_without(rows, partitions) if self.exists() else []
-        self.overwrite_partitions(rows)
-        self._truncate(emptied)
-
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        return reader.parquet(self.path)
+        if self.never_null is None:
+            raise ValueError("a table needs a never_null column for its partitions to be emptied")
+        emptied = partitions.select(self.partition_by).subtract(
+            rows.select(self.partition_by).distinct()
+        )
+        filled = rows.select(self.schema.names).unionByName(emptied, allowMissingColumns=True)
+        self.overwrite_partitions(filled if self.exists() else rows)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(self.schema.names)
@@ -76,30 +95,6 @@ class PartitionedTable:
         )
         files.mark(self.spark, f"{self.path}/_CREATED")
 
-    def _left_without(self, rows: DataFrame, partitions: DataFrame) -> list[Row]:
-        """The stored partitions that a dynamic overwrite would skip for lack of new rows."""
-        skipped = partitions.select(self.partition_by).subtract(
-            rows.select(self.partition_by).distinct()
-        )
-        return [key for key in skipped.toLocalIterator() if self._is_stored(key)]
-
-    def _is_stored(self, partition: Row) -> bool:
-        folder = "/".join(f"{name}={partition[name]}" for name in self.partition_by)
-        return files.exists(self.spark, f"{self.path}/{folder}")
-
-    def _truncate(self, partitions: list[Row]) -> None:
-        if not partitions:
-            return
-        view = f"partitioned_{uuid4().hex}"
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        self._scan().createTempView(view)
-        try:
-            for partition in partitions:
-                spec = ", ".join(f"{name} = '{partition[name]}'" for name in self.partition_by)
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
-        finally:
-            self.spark.catalog.dropTempView(view)
-
 
 def materialize_by(rows: DataFrame, partition_by: list[str]) -> DataFrame:
     """Compute ``rows`` once, into a scratch table whose readers skip the other partitions."""

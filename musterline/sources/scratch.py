@@ -71,10 +71,27 @@ def lookup(rows: DataFrame) -> DataFrame:
     It is measured first. Within the limits it is broadcast, which spares the big side a shuffle
     on a skewed key. Beyond them it is materialized and joined like any other table.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    head = _blanked_if_bulky(rows.limit(MAX_BROADCAST_ROWS + 1)).toArrow()
+    is_bulky = head.num_rows > 0 and head["_bulky"][0].as_py()
+    if is_bulky or head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(head.drop_columns("_bulky"), rows.schema))
+
+
+def _blanked_if_bulky(few: DataFrame) -> DataFrame:
+    """Measure texts and collections in the task that holds them, and blank them if ``_bulky``."""
+    sizes = {
+        name: f"octet_length(to_json(`{name}`))" if "<" in kind else f"octet_length(`{name}`)"
+        for name, kind in few.dtypes
+        if "<" in kind or kind in ("string", "binary")
+    }
+    if not sizes:
+        return few.withColumn("_bulky", F.lit(False))
+    row_size = " + ".join(f"coalesce({size}, 0L)" for size in sizes.values())
+    total = f"sum({row_size}) OVER (PARTITION BY spark_partition_id())"
+    values = (f"if(_bulky, NULL, `{c}`) AS `{c}`" if c in sizes else f"`{c}`" for c in few.columns)
+    measured = few.selectExpr("*", f"{total} > {MAX_BROADCAST_BYTES} AS _bulky")
+    return measured.selectExpr(*values, "_bulky")
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

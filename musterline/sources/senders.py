@@ -7,8 +7,10 @@ the package installed.
 
 from __future__ import annotations
 
+import json
 import sys
 import time
+from base64 import b64encode
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -43,17 +45,19 @@ class Request:
 
 @dataclass(frozen=True)
 class Reply:
-    """What the service answered."""
+    """What the service answered, with the ``failure`` that it reported despite its status."""
 
     status_code: int
     body: str | None = None
+    failure: str | None = None
 
     @property
     def error(self) -> str | None:
-        """What went wrong, for the receipt; only a 2xx status is a success."""
-        if self.status_code // 100 == 2:
+        """What went wrong, for the receipt; only a 2xx status without a failure is a success."""
+        if self.status_code // 100 == 2 and not self.failure:
             return None
-        return f"HTTP {self.status_code} body={(self.body or '')[:ERROR_BODY_LENGTH]}"
+        what = self.failure or f"HTTP {self.status_code}"
+        return f"{what} body={(self.body or '')[:ERROR_BODY_LENGTH]}"
 
 
 @dataclass(frozen=True)
@@ -101,6 +105,11 @@ def accept_all(request: Request) -> Reply:
     return Reply(200)
 
 
+def refuse_odd_sizes(request: Request) -> Reply:
+    """The sender of an outage drill: like ``accept_all``, but batches of odd size always fail."""
+    return Reply(503, "service unavailable") if request.batch["batch_size"] % 2 else Reply(200)
+
+
 def recorded_reply(request: Request) -> Reply:
     """The sender of a replay: it answers from the batch's ``replies`` column."""
     for reply in request.batch["replies"] or ():
@@ -138,6 +147,7 @@ class FunctionSender:
     """Invokes a cloud function with each batch and waits for it.
 
     ``connect`` makes the client, once per task, such as ``partial(boto3.client, "lambda")``.
+    The function finds the request's key in its client context, as the custom ``idempotencyKey``.
     """
 
     function_name: str
@@ -148,9 +158,17 @@ class FunctionSender:
         return self.connect()
 
     def __call__(self, request: Request) -> Reply:
+        context = json.dumps({"custom": {"idempotencyKey": request.key}})
         response = self._client.invoke(
-            FunctionName=self.function_name, InvocationType="RequestResponse", Payload=request.body
+            FunctionName=self.function_name,
+            InvocationType="RequestResponse",
+            ClientContext=b64encode(context.encode()).decode(),
+            Payload=request.body,
         )
+        if kind := response.get("FunctionError"):
+            details = response["Payload"].read() if "Payload" in response else b""
+            failure = f"{kind} function error"
+            return Reply(response["StatusCode"], details.decode(errors="replace"), failure)
         return Reply(response["StatusCode"])
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from musterline.schemas import ID, MEMBERSHIP_COPIES, SEGMENT, TENANT, schema_of
+from musterline.schemas import DEFINITIONS, ID, MEMBERSHIP_COPIES, SEGMENT, TENANT, schema_of
+from musterline.sources import files
+from musterline.sources.definitions import latest_versions, status_schema, with_statuses
 from musterline.sources.partitioned import PartitionedTable
 from musterline.sources.scratch import claim_work_dir, new_work_dir, store
 
@@ -20,7 +23,8 @@ class Tables:
 
     ``data_dir`` is only ever read. A table that a job has changed is read from its copy in
     ``work_dir`` instead, so jobs that share that folder see each other's changes. By default it
-    is a new one under ``spark.checkpoint.dir``.
+    is a new one under ``spark.checkpoint.dir``. A copy of the definitions holds only until they
+    are exported anew; their statuses outlast it.
     """
 
     def __init__(
@@ -40,15 +44,38 @@ class Tables:
         """The work folder, made on first use."""
         return claim_work_dir(self.spark, self._work_dir)
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of ``table`` under its declared schema."""
+    def read(self, table: str, of: DataFrame | None = None) -> DataFrame:
+        """The current rows of ``table``; those of tenants not in ``of`` may be left out."""
+        if table == DEFINITIONS:
+            definitions, statuses = self._definitions(), self._statuses_in(self._work_dir)
+            return with_statuses(definitions, statuses.read()) if statuses.exists() else definitions
         copy = self._copy_in(self._work_dir, table)
-        return copy.read() if copy.exists() else self.exported(table)
+        return copy.read(of) if copy.exists() else self.exported(table)
+
+    def read_by_tenant(self, table: str) -> DataFrame:
+        """An exported table, partitioned so that a query for one tenant scans only its rows.
+
+        Unless it is exported that way, it is laid out in the work folder once for each state of
+        its files. A layout never changes, so runs that start together cannot disturb each other.
+        """
+        rows = self.exported(table)
+        source = self._export_path(table)
+        if files.matching(self.spark, f"{source}/nonprofit_id=*"):
+            return rows
+        folder = f"{self.folder}/layouts/{table}/{files.fingerprint(self.spark, source)}"
+        *earlier, new = (
+            PartitionedTable(self.spark, f"{folder}/{name}", rows.schema, TENANT)
+            for name in [*files.names_in(self.spark, folder), uuid4().hex]
+        )
+        layout = next(filter(PartitionedTable.exists, earlier), new)
+        if layout is new:
+            new.overwrite(rows)
+        return layout.read()
 
     def exported(self, table: str) -> DataFrame:
         """The rows of ``table`` as they are in ``data_dir``."""
         reader = self.spark.read.schema(schema_of(table, self.id_type))
-        return reader.parquet(f"{self.data_dir}/{table}.parquet")
+        return reader.parquet(self._export_path(table))
 
     def stream(self, table: str, session: SparkSession) -> DataFrame:
         """The exported files of ``table`` as a stream of ``session``, under its declared schema.
@@ -66,10 +93,27 @@ class Tables:
         """Make ``rows`` the result called ``name`` in the work folder and return it as written."""
         return store(rows, f"{self.folder}/{name}")
 
+    def _definitions(self) -> DataFrame:
+        """The definitions without stored statuses. Further files may bring further versions."""
+        copy = self._copy_in(self._work_dir, DEFINITIONS)
+        if copy.exists() and files.exists(self.spark, self._sign_of_export(copy)):
+            return copy.read()
+        rows = self.exported(DEFINITIONS)
+        return latest_versions(rows) if len(rows.inputFiles()) > 1 else rows
+
+    def _sign_of_export(self, copy: PartitionedTable) -> str:
+        """The marker which says that a copy of the definitions is no older than their export."""
+        return f"{copy.path}/_AFTER-{files.fingerprint(self.spark, self._export_path(DEFINITIONS))}"
+
+    def _export_path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
     def _copy_in(self, folder: str, table: str) -> PartitionedTable:
-        return PartitionedTable(
-            self.spark,
-            f"{folder}/tables/{table}.parquet",
-            schema_of(table, self.id_type),
-            SEGMENT if table in MEMBERSHIP_COPIES else TENANT,
-        )
+        path, schema = f"{folder}/tables/{table}.parquet", schema_of(table, self.id_type)
+        if table in MEMBERSHIP_COPIES:
+            return PartitionedTable(self.spark, path, schema, SEGMENT, never_null="supporter_id")
+        return PartitionedTable(self.spark, path, schema, TENANT)
+
+    def _statuses_in(self, folder: str) -> PartitionedTable:
+        path = f"{folder}/tables/segment_statuses.parquet"
+        return PartitionedTable(self.spark, path, status_schema(self.id_type), TENANT)

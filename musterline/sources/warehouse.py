@@ -7,9 +7,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterline.operators.rows import apply_updates, within
-from musterline.schemas import ROW_KEYS, SEGMENT, TENANT
+from musterline.operators.rows import apply_updates, upserted, within
+from musterline.schemas import DEFINITIONS, ROW_KEYS, SEGMENT, TENANT
+from musterline.sources import files
+from musterline.sources.definitions import as_stored_statuses
 from musterline.sources.partitioned import PartitionedTable
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import Tables
 
 
@@ -19,14 +22,20 @@ class Warehouse(Protocol):
     spark: SparkSession
     folder: str
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``."""
+    def read(self, table: str, of: DataFrame | None = None) -> DataFrame:
+        """The current rows of ``table``; those of tenants not in ``of`` may be left out."""
+
+    def read_by_tenant(self, table: str) -> DataFrame:
+        """A table that stored SQL reads, in a form that is cheap to query tenant by tenant."""
+
+    def version(self, table: str, of: DataFrame) -> str | None:
+        """A value that changes with the rows of the tenants in ``of``, or None if none is known."""
 
     def replace_segments(self, table: str, rows: DataFrame, segments: DataFrame) -> None:
         """Delete all rows of ``segments`` from a membership table and insert ``rows``."""
 
     def update(self, table: str, updates: DataFrame) -> None:
-        """Set the non-key columns of ``updates`` on the rows with their keys; insert nothing."""
+        """Apply ``updates`` from ``operators.status`` to the rows with their keys; add no row."""
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +60,7 @@ class ParquetWarehouse(Tables):
         """
         rows = super().exported(table)
         if table not in self._checked:
-            stored = self.spark.read.parquet(f"{self.data_dir}/{table}.parquet")
+            stored = self.spark.read.parquet(self._export_path(table))
             found = {name.lower(): kind for name, kind in stored.dtypes}
             problems = [
                 f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -66,9 +75,31 @@ class ParquetWarehouse(Tables):
     def import_table(self, table: str) -> DataFrame:
         """Replace the job's own copy of ``table`` with the exported one and read it back."""
         rows = self.exported(table)
-        self._copy(table).overwrite(rows)
+        if table != DEFINITIONS:
+            self._copy(table).overwrite(rows)
+        else:
+            self.take_in_definitions(rows)
+            if (statuses := self._statuses_in(self.folder)).exists():
+                statuses.overwrite(self.spark.createDataFrame([], statuses.schema))
         return self.read(table)
 
+    def take_in_definitions(self, definitions: DataFrame) -> None:
+        """Use ``definitions`` until the next export arrives. Stored statuses stay in force."""
+        copy = self._copy(DEFINITIONS)
+        sign = self._sign_of_export(copy)
+        copy.overwrite(materialize(definitions))
+        files.mark(self.spark, sign)
+
+    def save_definitions(self, definitions: DataFrame) -> None:
+        """Add or replace some whole ``definitions``, statuses included."""
+        saved = materialize(definitions)
+        self.take_in_definitions(upserted(self._definitions(), saved, ROW_KEYS[DEFINITIONS]))
+        self.update(DEFINITIONS, saved)
+
+    def version(self, table: str, of: DataFrame) -> str:
+        """A value that changes with the stored rows of the tenants in ``of``."""
+        return files.fingerprint(self.spark, *self._copy(table).folders(of))
+
     def replace_segments(self, table: str, rows: DataFrame, segments: DataFrame) -> None:
         """Delete all rows of ``segments`` from a membership table and insert ``rows``."""
         copy = self._copy(table)
@@ -79,19 +110,17 @@ class ParquetWarehouse(Tables):
             copy.overwrite(others.unionByName(rows.select(others.columns)))
 
     def update(self, table: str, updates: DataFrame) -> None:
-        """Set the non-key columns of ``updates`` on the rows with their keys; insert nothing."""
-        rows = apply_updates(self._rewritten_with(table, updates), updates, ROW_KEYS[table])
-        self._copy(table).overwrite_partitions(rows)
-
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Insert whole ``rows``, replacing those with the same keys."""
-        others = self._rewritten_with(table, rows).join(rows, ROW_KEYS[table], "left_anti")
-        self._copy(table).overwrite_partitions(others.unionByName(rows))
-
-    def _rewritten_with(self, table: str, changed: DataFrame) -> DataFrame:
-        """The rows that have to be written along with ``changed``: their tenants', or all."""
-        rows = self.read(table)
-        return within(rows, changed, TENANT) if self._copy(table).exists() else rows
+        """Apply ``updates`` from ``operators.status`` to the rows with their keys; add no row."""
+        if table == DEFINITIONS:
+            target = self._statuses_in(self.folder)
+            rows = as_stored_statuses(updates, self._definitions())
+            if target.exists():
+                rows = upserted(within(target.read(), updates, TENANT), rows, ROW_KEYS[table])
+        else:
+            target, rows = self._copy(table), self.read(table)
+            affected = within(rows, updates, TENANT) if target.exists() else rows
+            rows = apply_updates(affected, updates, ROW_KEYS[table])
+        target.overwrite_partitions(rows)
 
     def _copy(self, table: str) -> PartitionedTable:
         return self._copy_in(self.folder, table)

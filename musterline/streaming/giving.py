@@ -49,6 +49,7 @@ class MajorGiverStream(StreamJob):
             f"{self.folder}/givers",
             f"{_GIVER}, total_cents bigint, leading array<struct<{_GIFT}>>",
             SUPPORTER,
+            bucketed=True,
         )
         self.admitted = KeyedTable(
             spark,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from musterline.session import in_session, side_session
+from musterline.sources.files import short_lived_folders
 from musterline.sources.tables import Tables
 
 # State has one entry per member and never expires, so it belongs on disk rather than on the heap.
@@ -24,7 +25,7 @@ class StreamJob(ABC):
     """A stream from ``data_dir`` into tables in ``folder``, where its progress is saved too.
 
     A micro-batch that was cut short comes again under the same id, so ``process`` must give the
-    same tables however often it is called for one id.
+    same tables however often it is called for one id. Its scratch tables go when it returns.
     """
 
     name: str
@@ -50,7 +51,8 @@ class StreamJob(ABC):
         """Start the stream; ``trigger`` is passed to Spark and defaults to once a minute."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            self.process(in_session(self.spark, batch), batch_id)
+            with short_lived_folders():
+                self.process(in_session(self.spark, batch), batch_id)
 
         return (
             self.source(side_session(self.spark, _STATE_SETTINGS))

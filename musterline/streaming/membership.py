@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from musterline.constants import CACHE_OPERATIONS, DEFAULT_RUN_AT, INSERT
 from musterline.functions.predicates import holds, is_first_build, is_live
-from musterline.operators.catalog import eligible_segments
+from musterline.operators.catalog import by_segment, eligible_segments
 from musterline.operators.extracts import extract_index
 from musterline.operators.requests import clean_requests, last_request_per_member
 from musterline.operators.rows import absent_from, within
@@ -24,13 +24,13 @@ from musterline.schemas import (
     MEMBER,
     READ_COPY,
     REQUESTS,
-    ROW_KEYS,
     SEGMENT,
     SUPPORTER,
     TENANT,
 )
+from musterline.sources.definitions import latest_versions
 from musterline.sources.partitioned import PartitionedTable
-from musterline.sources.scratch import lookup, materialize, store
+from musterline.sources.scratch import lookup, materialize
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming.job import StreamJob
 from musterline.streaming.tables import KeyedTable
@@ -65,7 +65,8 @@ class MembershipStream(StreamJob):
     def members(self) -> PartitionedTable:
         """The membership table."""
         schema = StructType.fromDDL(f"{_MEMBER}, run_date date, copies bigint")
-        return PartitionedTable(self.spark, f"{self.folder}/members", schema, SEGMENT)
+        path = f"{self.folder}/members"
+        return PartitionedTable(self.spark, path, schema, SEGMENT, never_null="supporter_id")
 
     def source(self, session: SparkSession) -> DataFrame:
         return self.tables.stream(EXTRACTS, session)
@@ -120,21 +121,25 @@ class NewMemberStream(StreamJob):
         return self.tables.stream(EXTRACTS, session)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        store(batch.where(F.isnull("supporter_id")), f"{self.folder}/quarantine/batch={batch_id}")
+        nameless = batch.where(F.isnull("supporter_id")).withColumn("batch", F.lit(batch_id))
+        PartitionedTable(
+            self.spark, f"{self.folder}/quarantine", nameless.schema, ["batch"], rebalance=False
+        ).overwrite_partitions(nameless)
+        candidates = lookup(batch.select(MEMBER).where(F.isnotnull("supporter_id")).distinct())
         definitions = self.tables.read(DEFINITIONS)
         segments = lookup(
-            batch.select(SEGMENT)
+            candidates.select(SEGMENT)
             .distinct()
-            .join(definitions.withColumnRenamed("segments_id", "segment_id"), SEGMENT, "left")
+            .join(by_segment(definitions), SEGMENT, "left")
             .select(*SEGMENT, (~is_first_build("status")).alias("journey_triggered"))
         )
-        members = self.tables.read(READ_COPY).where(is_live())
+        members = self.tables.read(READ_COPY, of=segments).where(is_live())
         announced = self.feed.read().where(F.col("batch") < batch_id)
         known = within(
             members.select(MEMBER).unionByName(announced.select(MEMBER)), segments, SEGMENT
         )
-        candidates = batch.select(MEMBER).where(F.isnotnull("supporter_id"))
-        newcomers = absent_from(candidates, known).join(segments, SEGMENT)
+        known_candidates = known.join(candidates, MEMBER, "left_semi")
+        newcomers = absent_from(candidates, known_candidates).join(segments, SEGMENT)
         self.feed.overwrite_partitions(newcomers.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
@@ -167,9 +172,7 @@ class FirstBuildStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run = SegmentRun(self.warehouse, f"first-builds-{batch_id}", self.run_at)
-        last_saved = F.max_by(F.struct("*"), F.struct("updated_at")).alias("definition")
-        saved = lookup(batch.groupBy(ROW_KEYS[DEFINITIONS]).agg(last_saved).select("definition.*"))
-        run.once("define", lambda: self.warehouse.upsert(DEFINITIONS, saved))
+        saved = materialize(latest_versions(batch))
         self.builds.upsert(run.refresh(eligible_segments(saved)).summary(), batch_id)
 
     def result(self) -> DataFrame:
@@ -227,12 +230,12 @@ class OptOutStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what updates the state, so it must happen in full and only once.
-        consent = materialize(batch)
-        members = self.tables.read(READ_COPY).where(is_live()).select(MEMBER)
+        consent = lookup(materialize(batch))
+        members = self.tables.read(READ_COPY, of=consent).where(is_live()).select(MEMBER)
         of_tenants = within(members, consent.select(TENANT).distinct(), TENANT)
         released = holds(F.col("opted_in_at") > F.col("opted_out_at"))
         self.suppressed.upsert(
-            of_tenants.distinct().join(consent, SUPPORTER), batch_id, delete=released
+            of_tenants.join(consent, SUPPORTER).distinct(), batch_id, delete=released
         )
 
     def result(self) -> DataFrame:

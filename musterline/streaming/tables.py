@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterline.functions.times import utc_date
+from musterline.operators.rows import within
 from musterline.sources import files
-from musterline.sources.scratch import from_rows, store
+from musterline.sources.scratch import from_rows, lookup, store
 
 MAX_PARTS = 16
+BUCKETS = 4096
+
+_COMPLETE = "/_HOLDS-"
 
 
 @dataclass(frozen=True)
@@ -22,13 +27,16 @@ class KeyedTable:
     """One row per key, kept as a snapshot plus the upserts and deletes of the batches since.
 
     ``columns`` is a DDL list. Reading takes each key's latest version; once that means more than
-    ``MAX_PARTS`` parts, they are folded into a new snapshot.
+    ``MAX_PARTS`` parts, they are folded into a new snapshot. Later parts are written over those
+    that it has replaced, so the table takes a bounded number of folders. One that is read by key
+    should be ``bucketed``: ordered by a hash of the key, so that a read skips other buckets.
     """
 
     spark: SparkSession
     path: str
     columns: str
     key: list[str]
+    bucketed: bool = False
 
     def upsert(self, rows: DataFrame, batch_id: int, delete: Column | bool = False) -> DataFrame:
         """Store ``rows``, one per key, removing instead the keys for which ``delete`` holds.
@@ -45,13 +53,16 @@ class KeyedTable:
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a batch and for some ``keys`` only."""
         schema = StructType.fromDDL(self.columns)
-        paths = [f"{self.path}/{part}" for part in self._parts(before)]
+        paths = self._parts(before)
         if not paths:
             return from_rows(self.spark, [], schema)
-        stored = f"{self.columns}, _deleted boolean, _batch bigint"
+        stored = f"{self.columns}, _deleted boolean, _batch bigint, _bucket int"
         versions = self.spark.read.schema(stored).parquet(*paths)
         if keys is not None:
-            versions = versions.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            wanted = lookup(keys.select(self.key).distinct())
+            if self.bucketed:
+                versions = within(versions, wanted.select(self._bucket()).distinct(), ["_bucket"])
+            versions = versions.join(wanted, self.key, "left_semi")
         if len(paths) > 1:
             values = F.struct([name for name in versions.columns if name not in self.key])
             latest = versions.groupBy(self.key).agg(F.max_by(values, "_batch").alias("_latest"))
@@ -60,16 +71,34 @@ class KeyedTable:
 
     def _write(self, versions: DataFrame, batch_id: int, kind: str) -> DataFrame:
         part = f"{batch_id:012}-{kind}"
-        numbered = versions.withColumn("_batch", F.lit(batch_id).cast("long"))
-        written = store(numbered, f"{self.path}/{part}")
-        files.mark(self.spark, f"{self.path}/_complete/{part}")
+        folder = self._stored().get(part) or self._free_folder(batch_id)
+        batch = F.lit(batch_id).cast("long").alias("_batch")
+        numbered = versions.select("*", batch, self._bucket())
+        if self.bucketed:
+            numbered = numbered.repartition("_bucket").sortWithinPartitions("_bucket")
+        written = store(numbered, folder)
+        files.mark(self.spark, f"{folder}{_COMPLETE}{part}")
         return written
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(BUCKETS)).alias("_bucket")
+
+    def _free_folder(self, batch_id: int) -> str:
+        """A folder that neither the table needs nor this batch, should it come again."""
+        needed = {*self._parts(), *self._parts(before=batch_id)}
+        return next(folder for n in count() if (folder := f"{self.path}/part-{n}") not in needed)
+
+    def _stored(self) -> dict[str, str]:
+        """The folder of each complete part, oldest part first."""
+        markers = files.matching(self.spark, f"{self.path}/part-*{_COMPLETE}*")
+        found = (marker.rpartition("/part-")[2].split(_COMPLETE) for marker in markers)
+        return dict(sorted((part, f"{self.path}/part-{number}") for number, part in found))
+
     def _parts(self, before: int | None = None) -> list[str]:
-        parts = files.names_in(self.spark, f"{self.path}/_complete")
-        parts = [part for part in parts if before is None or int(part.split("-")[0]) < before]
+        stored = self._stored()
+        parts = [part for part in stored if before is None or int(part.split("-")[0]) < before]
         snapshots = [index for index, part in enumerate(parts) if part.endswith("snapshot")]
-        return parts[max(snapshots, default=0) :]
+        return [stored[part] for part in parts[max(snapshots, default=0) :]]
 
 
 @dataclass(frozen=True)

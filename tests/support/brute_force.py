@@ -93,8 +93,10 @@ class PlainWarehouse:
     def evaluate(self, definition):
         """The ids that a filter returns, or None if it fails."""
         try:
-            query = f"SELECT supporter_id FROM (\n{definition['filter_generated_sql'] or ''}\n)"
-            return [supporter for (supporter,) in self.sql.sql(query).fetchall()]
+            result = self.sql.sql(definition["filter_generated_sql"] or "")
+            if result is None:
+                return None
+            return [supporter for (supporter,) in result.select("supporter_id").fetchall()]
         except duckdb.Error:
             return None
 

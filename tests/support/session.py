@@ -1,5 +1,8 @@
 """The Spark session of the tests."""
 
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from musterline.session import build_session
@@ -18,3 +21,24 @@ def local_session(checkpoint_dir: str) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("OFF")
     return spark
+
+
+@contextmanager
+def counted_jobs(spark):
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_rows(spark, jobs):
+    """The number of rows that ``jobs`` wrote to shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    status = context._jsc.sc().statusStore()
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -7,13 +7,12 @@ from math import ceil
 
 import pytest
 
-from musterline.operators import filters
 from musterline.plans import job, refresh, rules
 from musterline.plans.backfill import backfill_runs
 from musterline.plans.catalog import evaluate_stored_filters
+from musterline.plans.undo import undo_run
 from musterline.reports.overlap import pick_covering_segments
 from musterline.schemas import DEFINITIONS, PRIMARY_COPY, READ_COPY
-from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming.membership import stream_first_builds
 from tests.support.brute_force import (
@@ -110,7 +109,7 @@ def test_refresh_of_one_tenant(spark, data_dir, work_dir, plain, assert_tables_a
         (*key, before[key], after[key], len(live.get(key, ())), key in rewritten)
         for key in before | after
     ]
-    assert_same_rows(refresh.refresh_one_tenant(spark, data_dir, work_dir), expected)
+    assert_same_rows(refresh.refresh_busiest_tenant(spark, data_dir, work_dir), expected)
     assert_tables_agree()
 
 
@@ -125,7 +124,7 @@ def test_refresh_of_the_largest_segment(spark, data_dir, work_dir, plain, assert
         (*key_of(largest), supporter, change, copies[supporter], supporter in outcome.journey)
         for supporter, change in (changes | dict.fromkeys(outcome.removed, "removed")).items()
     ]
-    assert_same_rows(refresh.refresh_one_segment(spark, data_dir, work_dir), expected)
+    assert_same_rows(refresh.refresh_largest_segment(spark, data_dir, work_dir), expected)
     assert_tables_agree()
 
 
@@ -202,15 +201,36 @@ def test_rows_and_failures_of_all_stored_filters(spark, data_dir, work_dir, plai
     assert all(failure["error_details"] for failure in failures)
 
 
-def test_filters_give_the_same_rows_from_tables_split_by_tenant(spark, data_dir, monkeypatch):
-    whole = evaluate_stored_filters(spark, data_dir)
-    monkeypatch.setattr(filters, "SPLIT_FROM_ROWS", 1)
-    monkeypatch.setattr(filters, "SPLIT_FROM_TENANTS", 1)
-    assert_same_rows(evaluate_stored_filters(spark, data_dir), whole)
+def test_outage_drill(spark, data_dir, work_dir, plain, assert_tables_agree):
+    named = {row["nonprofit_id"] for row in load_rows(data_dir, "nonprofit_control_segment")}
+    outcomes = plain.refresh(lambda row: is_eligible(row) and row["nonprofit_id"] in named)
 
-    supporters = Tables(spark, data_dir).read("supporters")
-    split = filters.filter_session({"supporters": supporters}, supporters).table("supporters")
-    assert all("/nonprofit_id=" in file for file in split.inputFiles())
+    def totals(tenant, feed):
+        own = [getattr(outcome, feed) for key, outcome in outcomes.items() if key[0] == tenant]
+        sizes = [
+            len(ids) for one in own for ids in batched(one, 8000 if feed == "journey" else 5000)
+        ]
+        lost = [size for size in sizes if size % 2 and feed != "journey"]
+        return tenant, feed, len(sizes) - len(lost), sum(sizes) - sum(lost), len(lost), sum(lost)
+
+    expected = [
+        totals(tenant, feed) for tenant in named for feed in ("added", "removed", "journey")
+    ]
+    assert_same_rows(job.run_through_outage(spark, data_dir, work_dir), expected)
+    assert_tables_agree()
+
+
+def test_undo_drill(spark, data_dir, work_dir, plain, assert_tables_agree):
+    refreshed = PlainWarehouse(data_dir)
+    outcomes = refreshed.refresh()
+    before, after = (live_sets(one.copies[READ_COPY]) for one in (plain, refreshed))
+    expected = []
+    for key, outcome in outcomes.items():
+        old, new = before.get(key, set()), after.get(key, set())
+        expected += [(*key, who, "remove-segment", who in outcome.journey) for who in new - old]
+        expected += [(*key, who, "insert-segment", False) for who in old - new]
+    assert_same_rows(undo_run(spark, data_dir, work_dir), expected)
+    assert_tables_agree()
 
 
 def test_recovery_of_stuck_segments(spark, data_dir, work_dir, plain, assert_tables_agree):

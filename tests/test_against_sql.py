@@ -51,7 +51,7 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_
 
 @pytest.mark.parametrize("name", ["membership_history", "segment_retention", "segment_moves"])
 @pytest.mark.parametrize("days", [63, 140])
-def test_histories_longer_than_one_word_of_bits(spark, tmp_path, name, days):
+def test_long_histories(spark, tmp_path, name, days):
     random = Random(days)
     extracts = [
         {**member(segment, supporter), "run_date": date(2023, 1, 1) + timedelta(day)}
@@ -79,4 +79,5 @@ def test_export_keeps_every_character_of_a_name(spark, tmp_path):
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     only_a_total = [("all", None, None, 0, 0, 0)] if name == "audience_reach" else []
-    assert JOBS[name](spark, empty_dir).collect() == only_a_total
+    required = {"refresh_one_tenant": {"tenant": 1}, "refresh_one_segment": {"segment": (1, 1)}}
+    assert JOBS[name](spark, empty_dir, **required.get(name, {})).collect() == only_a_total

@@ -1,5 +1,8 @@
 """The command line."""
 
+import sys
+from unittest.mock import MagicMock, Mock
+
 import pytest
 
 from musterline import __main__ as cli
@@ -30,10 +33,10 @@ def test_run_names_all_missing_settings(monkeypatch):
         cli.main(["run", "tables", "--cache-host", "cache.example"])
 
 
-def test_run_sends_the_chosen_tenants_changes_once(tmp_path, work_dir, monkeypatch):
+def test_run_sends_a_named_inactive_tenants_changes_once(tmp_path, work_dir, monkeypatch):
     folder = write_tables(
         tmp_path / "data",
-        nonprofits=[{"nonprofit_id": tenant, "is_active": True} for tenant in (1, 2)],
+        nonprofits=[{"nonprofit_id": tenant, "is_active": tenant == 1} for tenant in (1, 2)],
         supporter_segments=[definition(7, returning(tenant), tenant=tenant) for tenant in (1, 2)],
     )
     inbox = Inbox(tmp_path)
@@ -47,3 +50,55 @@ def test_run_sends_the_chosen_tenants_changes_once(tmp_path, work_dir, monkeypat
         '{"nonprofitId":2,"segmentId":7,"supporterIds":[2]}',
         '{"segmentId":"7","supporterIds":["2"]}',
     ]
+
+
+def test_run_passes_on_senders_headers_and_limits(empty_dir, work_dir, monkeypatch):
+    run_job, kind, cloud = Mock(), MagicMock(
+        **{"return_value.follow_up.return_value": None}
+    ), Mock()
+    monkeypatch.setattr(cli, "run_job", run_job)
+    monkeypatch.setitem(cli.RUN_KINDS, "nested", kind)
+    monkeypatch.setitem(sys.modules, "boto3", cloud)
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    services = "--cache-host cache.example --journey-function start --region north"
+    choices = "--header X-Env=a=b --parallelism 3 --kind nested --undoable"
+    cli.main(["run", empty_dir, "--work-dir", work_dir, *services.split(), *choices.split()])
+
+    run, given, *_ = run_job.call_args.args
+    assert run is kind.return_value and kind.call_args.kwargs == {"undoable": True}
+    assert given.cache_sender.headers == {"X-Env": "a=b"}
+    assert given.cache_policy.parallelism == given.journey_policy.parallelism == 3
+    assert given.journey_sender.function_name == "start"
+    given.journey_sender.connect()
+    cloud.client.assert_called_once_with("lambda", region_name="north")
+
+
+def test_undo_refuses_an_unknown_run(empty_dir, work_dir, monkeypatch):
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    with pytest.raises(SystemExit, match="not finished"):
+        cli.main(["undo", empty_dir, "--work-dir", work_dir, "--cache-host=c", "--run-id=never"])
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["refresh_one_tenant"], "missing required settings: tenant"),
+        (["refresh_one_segment"], "missing required settings: segment"),
+        (["refresh_one_segment", "--segment=7"], "missing required settings: --tenant"),
+        (["refresh_segments", "--tenant=1"], "cannot be limited to one tenant"),
+    ],
+)
+def test_job_never_guesses_or_ignores_a_tenant(empty_dir, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["job", *arguments, empty_dir])
+
+
+def test_job_refreshes_the_named_segment(spark, tmp_path):
+    definitions = [definition(7, returning(tenant), tenant=tenant) for tenant in (1, 2)]
+    folder, output = write_tables(tmp_path, supporter_segments=definitions), f"{tmp_path}/result"
+    cli.main(
+        ["job", "refresh_one_segment", folder, "--tenant=2", "--segment=7", "--output", output]
+    )
+    assert spark.read.parquet(output).collect() == [(2, 7, 2, "added", 1, True)]

@@ -2,7 +2,11 @@
 
 import json
 import os
+from base64 import b64encode
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
+from io import BytesIO
 from threading import Event
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 
 from musterline.operators.batching import batch_ids, outgoing_batches
 from musterline.plans import job, requests
+from musterline.plans.extracts import cache_batches
+from musterline.schemas import EXTRACTS, READ_COPY, WIDE_ID
 from musterline.sources.senders import (
     CACHE_POLICY,
     JOURNEY_POLICY,
@@ -22,8 +28,9 @@ from musterline.sources.senders import (
     Reply,
     Request,
 )
+from musterline.sources.tables import Tables
 from tests.support.services import Inbox
-from tests.support.tables import bag, definition, returning, utc, write_tables
+from tests.support.tables import bag, definition, member, returning, utc, write_tables
 
 
 def batch(name, tenant=1):
@@ -128,10 +135,39 @@ def test_function_sender_connects_once_and_passes_utf8():
     assert all(receipt.ok for receipt in courier.send_all([batch("first"), batch("second")]))
     (client,) = clients
     client.invoke.assert_called_with(
-        FunctionName="start-journey", InvocationType="RequestResponse", Payload=b'"\xc3\xa9"'
+        FunctionName="start-journey",
+        InvocationType="RequestResponse",
+        ClientContext=b64encode(b'{"custom": {"idempotencyKey": "second"}}').decode(),
+        Payload=b'"\xc3\xa9"',
     )
 
 
+def test_function_that_fails_under_status_200_has_not_delivered():
+    reply = {"StatusCode": 200, "FunctionError": "Unhandled", "Payload": BytesIO(b"out of memory")}
+    sender = FunctionSender("start-journey", lambda: Mock(**{"invoke.return_value": reply}))
+    assert Courier(sender, JOURNEY_POLICY).send_all([batch("first")]) == [
+        Receipt(1, False, 0, 200, "Unhandled function error body=out of memory")
+    ]
+
+
+def test_cache_batches_spell_out_all_38_digits(spark, tmp_path):
+    segment, old, new = (Decimal(10**38 - offset) for offset in (1, 2, 3))
+    folder = write_tables(
+        tmp_path,
+        WIDE_ID,
+        filter_extracts=[member(segment, new, run_date=date(2024, 1, 4))],
+        segmented_supporter_read=[member(segment, old)],
+    )
+    tables = Tables(spark, folder, id_type=WIDE_ID)
+    batches = cache_batches(tables.read(EXTRACTS), tables.read(READ_COPY))
+    assert dict(batches.select("feed", "payload").collect()) == {
+        "added": '{"segmentId":"99999999999999999999999999999999999999",'
+        '"supporterIds":["99999999999999999999999999999999999997"]}',
+        "removed": '{"segmentId":"99999999999999999999999999999999999999",'
+        '"supporterIds":["99999999999999999999999999999999999998"]}',
+    }
+
+
 @pytest.mark.parametrize(
     ("operation", "count", "sizes"),
     [

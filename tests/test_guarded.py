@@ -1,10 +1,12 @@
 """A refresh during which other writers change definitions and members."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from musterline.operators.catalog import eligible_segments
 from musterline.operators.diff import feed_ids
 from musterline.operators.filters import sql_session, stored_filters
-from musterline.plans.guarded import refresh_around_edits
+from musterline.plans.guarded import GuardedRun, refresh_around_edits
 from musterline.schemas import (
     DEFINITIONS,
     MEMBERSHIP_COPIES,
@@ -15,15 +17,17 @@ from musterline.schemas import (
 )
 from musterline.sources.scratch import from_rows, lookup
 from musterline.sources.warehouse import ParquetWarehouse
-from tests.support.tables import bag, definition, member, returning, write_tables
+from tests.support.tables import bag, definition, member, returning, utc, write_tables
+
+
+def warehouse_of(spark, folder, definitions, members):
+    tables = dict.fromkeys(MEMBERSHIP_COPIES, members)
+    return ParquetWarehouse(spark, write_tables(folder, supporter_segments=definitions, **tables))
 
 
 def refresh_with(spark, folder, definitions, members, *interruptions):
     """Refresh, with one of ``interruptions`` happening during each run's filters."""
-    tables = dict.fromkeys(MEMBERSHIP_COPIES, members)
-    warehouse = ParquetWarehouse(
-        spark, write_tables(folder, supporter_segments=definitions, **tables)
-    )
+    warehouse = warehouse_of(spark, folder, definitions, members)
     waiting = list(interruptions)
 
     def source(work, attempt):
@@ -32,7 +36,8 @@ def refresh_with(spark, folder, definitions, members, *interruptions):
             waiting.pop(0)(warehouse)
         return found
 
-    runs = refresh_around_edits(warehouse, source, follow_ups=1)
+    runs, deferred = refresh_around_edits(GuardedRun(warehouse), source)
+    assert deferred is None
     feeds = [
         sorted((row.feed, *row[2:]) for row in feed_ids(run.changes).collect()) for run in runs
     ]
@@ -42,7 +47,7 @@ def refresh_with(spark, folder, definitions, members, *interruptions):
 def save(warehouse, *definitions):
     schema = schema_of(DEFINITIONS)
     rows = [[row.get(name) for name in schema.names] for row in definitions]
-    warehouse.upsert(DEFINITIONS, from_rows(warehouse.spark, rows, schema))
+    warehouse.save_definitions(from_rows(warehouse.spark, rows, schema))
 
 
 def soft_delete(warehouse, table, supporter):
@@ -75,19 +80,19 @@ def test_edited_definitions_survive_and_their_stale_results_go_nowhere(spark, tm
     warehouse, (first, second) = refresh_with(spark, tmp_path, definitions, [member(3, 9)], edit)
 
     assert first == [("added", 4, 1), ("journey", 4, 1)]
-    assert second == [("added", 1, 2), ("added", 2, 3), ("journey", 2, 3)]
-    assert rows_of(warehouse) == [(1, 2, False), (2, 3, False), (3, 9, False), (4, 1, False)]
+    assert second == [("added", 1, 2), ("added", 2, 3), ("added", 5, 1), ("journey", 2, 3)]
+    assert rows_of(warehouse) == [(*row, False) for row in [(1, 2), (2, 3), (3, 9), (4, 1), (5, 1)]]
     stored = warehouse.read(DEFINITIONS).select("segments_id", "status", "deleted", "segment_name")
     assert sorted(stored.collect()) == [
         (1, "updated", None, None),
         (2, "updated", None, None),
         (3, "updated", True, None),
         (4, "updated", None, "renamed"),
-        (5, "pending", None, None),
+        (5, "updated", None, None),
     ]
 
 
-def test_segment_that_keeps_being_edited_is_left_for_the_next_run(spark, tmp_path):
+def test_segment_that_keeps_being_edited_ends_up_refreshed(spark, tmp_path):
     def edit_to(supporter):
         return lambda warehouse: save(warehouse, definition(1, returning(supporter), "processing"))
 
@@ -98,14 +103,49 @@ def test_segment_that_keeps_being_edited_is_left_for_the_next_run(spark, tmp_pat
         [member(1, 9)],
         edit_to(2),
         edit_to(3),
+        edit_to(4),
     )
-    assert feeds == [[], []]
-    assert rows_of(warehouse) == [(1, 9, False)]
+    assert feeds == [[], [], [], [("added", 1, 4), ("removed", 1, 9)]]
+    assert rows_of(warehouse) == [(1, 4, False)]
     assert warehouse.read(DEFINITIONS).select("filter_generated_sql", "status").collect() == [
-        (returning(3), "pending")
+        (returning(4), "updated")
     ]
 
 
+def test_deadline_hands_back_the_segments_that_it_cut_off(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, [definition(1, returning(1), "pending")], [])
+
+    def source(work, attempt):
+        save(warehouse, definition(1, returning(2), "processing"))
+        return stored_filters(sql_session(spark, {}))(work, attempt)
+
+    runs, deferred = refresh_around_edits(GuardedRun(warehouse), source, deadline=utc(2024, 1, 1))
+    assert len(runs) == 1
+    assert deferred.work.select("segment_id", "prior_status").collect() == [(1, "pending")]
+
+
+def test_soft_deletes_during_the_review_and_before_a_restart_survive(spark, tmp_path, monkeypatch):
+    members = [member(1, supporter) for supporter in (1, 2, 3)]
+    warehouse = warehouse_of(spark, tmp_path, [definition(1, returning(1, 2, 3))], members)
+    stopped = GuardedRun(warehouse)
+    save_table = stopped.save
+
+    def save_then_cut_in(name, rows):
+        save_table(name, rows)
+        if name == "struck-1":
+            soft_delete(warehouse, READ_COPY, 1)
+
+    monkeypatch.setattr(stopped, "save", save_then_cut_in)
+    monkeypatch.setattr(stopped, "new_rows", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.refresh(eligible_segments(warehouse.read(DEFINITIONS)))
+    assert stopped.struck.collect() == [(1, 1, 1)]
+
+    soft_delete(warehouse, READ_COPY, 2)
+    GuardedRun(warehouse, stopped.run_id).resume()
+    assert rows_of(warehouse) == [(1, 1, True), (1, 2, True), (1, 3, False)]
+
+
 def test_members_soft_deleted_during_the_run_stay_so_but_earlier_ones_return(spark, tmp_path):
     def interrupt(warehouse):
         soft_delete(warehouse, PRIMARY_COPY, 1)

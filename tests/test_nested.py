@@ -1,10 +1,21 @@
 """Segments that are built from other segments."""
 
+from collections import Counter
+
+import pytest
+
+from musterline.operators import filters
+from musterline.operators.dependencies import inputs_of, strong_components
 from musterline.operators.diff import feed_ids
-from musterline.plans.nested import UNSETTLED_ERROR, dependency_order, refresh_nested
-from musterline.schemas import MEMBERSHIP_COPIES
+from musterline.plans.nested import (
+    RANDOM_ERROR,
+    UNSETTLED_ERROR,
+    refresh_nested,
+    refresh_nested_segments,
+)
+from musterline.schemas import DEFINITIONS, MEMBERSHIP_COPIES, READ_COPY
 from musterline.sources.warehouse import ParquetWarehouse
-from tests.support.brute_force import live_sets
+from tests.support.brute_force import PlainWarehouse, has_no_rules, key_of, live_sets
 from tests.support.tables import definition, member, records, returning, write_tables
 
 
@@ -23,9 +34,32 @@ def refreshed(spark, folder, definitions, before=()):
     return run, {segment: ids for (_, segment), ids in read.items()}
 
 
-def test_order_follows_the_ids_in_the_sql_and_ends_with_cycles():
-    filters = {(1, 10): "20", (1, 20): "99", (1, 30): "40", (1, 40): "30 10", (2, 10): "20"}
-    assert list(dependency_order(filters)) == [{(1, 20), (2, 10)}, {(1, 10)}, {(1, 30), (1, 40)}]
+def errors(run):
+    return dict(run.outcomes.where("failed").select("segment_id", "error_details").collect())
+
+
+@pytest.mark.parametrize(
+    ("condition", "read"),
+    [
+        ("= 20", {20}),
+        ("= 10 -- itself\n", {10}),
+        ("in (20,30, 99)", {20, 30}),
+        ("= 20 AND supporter_id = 30", {20}),
+        ("= 20 + 10", {20, 30, 40}),
+        ("NOT IN (20)", {20, 30, 40}),
+        ("= 20 OR segment_id > 5", {20, 30, 40}),
+        ("= 20 OR NOT (segment_id = 20)", {20, 30, 40}),
+    ],
+)
+def test_inputs_are_the_named_segments_or_else_all_of_the_tenant(condition, read):
+    others = {key: of("= 0") for key in [(1, 20), (1, 30), (1, 40), (2, 20)]}
+    assert inputs_of({(1, 10): of(condition)} | others)[1, 10] == {(1, one) for one in read}
+
+
+def test_components_come_after_their_inputs_however_long_the_chain():
+    assert strong_components({1: {2}, 2: {3}, 3: {2, 4}, 4: set()}) == [{4}, {2, 3}, {1}]
+    chain = {number: {min(number + 1, 5000)} for number in range(5001)}
+    assert strong_components(chain) == [{number} for number in range(5000, -1, -1)]
 
 
 def test_filters_see_the_new_members_of_refreshed_cleared_and_failed_segments(spark, tmp_path):
@@ -48,20 +82,58 @@ def test_filters_see_the_new_members_of_refreshed_cleared_and_failed_segments(sp
     assert sorted(row[2:] for row in journeys.collect()) == [(10, 9), (70, 1), (70, 9)]
 
 
-def test_cycle_settles_while_a_contradiction_fails_alone(spark, tmp_path):
+def test_cycles_settle_or_fail_alone_and_other_filters_run_once(spark, tmp_path, monkeypatch):
+    submitted, in_order = Counter(), filters.filters_in_order
+
+    def counting(work):
+        items = in_order(work)
+        submitted.update(item.segment_id for item in items)
+        return items
+
+    monkeypatch.setattr(filters, "filters_in_order", counting)
+    successors = f"SELECT supporter_id + 1 FROM ({of('= 60')}) WHERE supporter_id < 6"
     run, members = refreshed(
         spark,
         tmp_path,
         [
-            definition(10, f"{returning(1)} UNION {of('= 20')}"),
-            definition(20, f"{returning(2)} UNION {of('= 10')}"),
+            definition(10, f"{returning(1)} UNION ALL {of('= 20')}"),
+            definition(20, f"{returning(2)} UNION ALL {of('= 10')}"),
             definition(30, f"{returning(5, 6)} EXCEPT {of('= 30')}"),
+            definition(40, of("IN (10, 30, 50)")),
+            definition(50, f"{of('= 50')} AND rand() < 0.5"),
+            definition(60, f"{returning(1)} UNION {successors}"),
+            definition(70, f"{returning(7)} UNION {of('= 80')}"),
+            definition(80, f"{of('= 70')} AND no_such_column"),
         ],
-        [member(30, 5)],
+        [member(10, 99), member(20, 99), member(30, 5), member(50, 4), member(80, 8)],
     )
-    assert members == {10: {1, 2}, 20: {1, 2}, 30: {5}}
-    failures = run.outcomes.where("failed").select("segment_id", "error_details")
-    assert failures.collect() == [(30, UNSETTLED_ERROR)]
+    assert members == {
+        10: {1, 2},
+        20: {1, 2},
+        30: {5},
+        40: {1, 2, 4, 5},
+        50: {4},
+        60: {1, 2, 3, 4, 5, 6},
+        70: {7, 8},
+        80: {8},
+    }
+    assert errors(run) | {80: "?"} == {30: UNSETTLED_ERROR, 50: RANDOM_ERROR, 80: "?"}
+    assert submitted[40] == 1 and submitted[10] < submitted[60]
+
+
+def test_every_built_segment_equals_its_filter_over_the_final_tables(spark, sample_dir, work_dir):
+    summary = refresh_nested_segments(spark, sample_dir, work_dir)
+    statuses = {row[:2]: row.status for row in summary.collect()}
+    warehouse, plain = ParquetWarehouse(spark, sample_dir, work_dir), PlainWarehouse(sample_dir)
+    final = warehouse.read(READ_COPY).toArrow()
+    plain.sql.register(READ_COPY, final)
+    before, after = live_sets(plain.copies[READ_COPY]), live_sets(final.to_pylist())
+    for row in records(warehouse.read(DEFINITIONS)):
+        key, ids = key_of(row), [] if has_no_rules(row) else plain.evaluate(row)
+        built = statuses.get(key) == "updated"
+        assert after.get(key, set()) == (set(ids) if built else before.get(key, set()))
+        if key in statuses and not built:
+            assert ids is None or None in ids or row["error_details"] == UNSETTLED_ERROR
 
 
 def test_run_without_nested_filters(spark, tmp_path):

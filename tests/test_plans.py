@@ -5,12 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from musterline.models.lookalikes import score_profiles
 from musterline.operators.extracts import latest_changes
+from musterline.operators.filters import sql_session
 from musterline.operators.rows import within
 from musterline.plans.requests import delivery_totals
 from musterline.plans.rules import evaluate_rule_lists
-from musterline.schemas import DEFINITIONS, EXTRACTS, FILTER_TABLES, READ_COPY, SEGMENT
+from musterline.schemas import DEFINITIONS, EXTRACTS, FILTER_TABLES, READ_COPY, SEGMENT, SUPPORTERS
+from musterline.sources.tables import Tables
 from musterline.sources.warehouse import ParquetWarehouse
+from tests.support.session import counted_jobs
+from tests.support.tables import add_file, member, write_tables
 
 
 @pytest.fixture
@@ -43,6 +48,45 @@ def test_one_segment_is_read_from_its_own_partition(warehouse, plan_of):
     assert "(nonprofit_id = 7)" in pruning and "(segment_id = 7)" in pruning
 
 
+def test_tenant_layout_is_shared_until_the_export_changes(spark, tmp_path, work_dir, plan_of):
+    folder = write_tables(tmp_path / "data", supporters=[member(0, n, tenant=n) for n in (1, 2)])
+    first, second = (Tables(spark, folder, work_dir).read_by_tenant(SUPPORTERS) for _ in range(2))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    one = sql_session(spark, {SUPPORTERS: first}).sql(
+        "FROM supporters SELECT * WHERE nonprofit_id=2"
+    )
+    assert re.search(r"PartitionFilters: .*\(nonprofit_id = 2\)", plan_of(one))
+
+    add_file(folder, SUPPORTERS, [member(0, 3)])
+    assert Tables(spark, folder, work_dir).read_by_tenant(SUPPORTERS).count() == 3
+
+
+def test_emptying_a_hundred_segments_takes_no_more_jobs_than_ten(spark, tmp_path):
+    rows = [member(segment, 1) for segment in range(111)] + [member(1, 1, tenant=2)]
+    warehouse = ParquetWarehouse(spark, write_tables(tmp_path, segmented_supporter_read=rows))
+    nothing = warehouse.import_table(READ_COPY).limit(0)
+
+    def jobs_to_empty(segments):
+        keys = spark.range(*segments).selectExpr("1L AS nonprofit_id", "id AS segment_id")
+        with counted_jobs(spark) as jobs:
+            warehouse.replace_segments(READ_COPY, nothing, keys)
+        return len(jobs)
+
+    assert 0 < jobs_to_empty((10, 110)) <= jobs_to_empty((0, 10))
+    own = warehouse.read(READ_COPY, of=spark.sql("SELECT 1 AS nonprofit_id"))
+    assert own.select(SEGMENT).collect() == [(1, 110)]
+
+
+def test_profiles_are_scored_and_dropped_without_a_shuffle(spark, plan_of):
+    profiles = spark.range(3).selectExpr("1 AS nonprofit_id", "array(string(id), '0') AS traits")
+    weights = spark.range(3).selectExpr(
+        "1 AS nonprofit_id", "7 AS segment_id", "string(id) AS trait", "id - 0.75 AS weight"
+    )
+    scored = score_profiles(profiles, weights, 0.0)
+    assert not re.search(r"Generate|\bExchange", plan_of(scored))
+    assert scored.collect() == [(1, 7, ["2", "0"], 0.5)]
+
+
 def test_rule_lists_scan_each_table_once(spark, sample_dir, plan_of):
     plan = plan_of(evaluate_rule_lists(spark, sample_dir))
     assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == sorted(FILTER_TABLES)

@@ -11,9 +11,17 @@ from musterline.constants import SNAPSHOT_CONFLICT
 from musterline.operators.catalog import eligible_segments
 from musterline.operators.diff import feed_ids
 from musterline.operators.filters import sql_session, stored_filters
-from musterline.plans.job import JourneysFailed, MissingSettings, Services, run_job, run_segment_job
+from musterline.plans.job import (
+    JourneysFailed,
+    MissingSettings,
+    Services,
+    resume_stopped_run,
+    run_job,
+    run_segment_job,
+)
 from musterline.plans.refresh import refresh_all, refresh_one_segment, refresh_tenant
 from musterline.plans.run import SegmentRun
+from musterline.plans.undo import CannotUndo, undo
 from musterline.schemas import CONTROL, DEFINITIONS, MEMBERSHIP_COPIES, READ_COPY, WIDE_ID
 from musterline.sources import files
 from musterline.sources.senders import accept_all
@@ -162,7 +170,9 @@ def test_job_sends_inserts_then_removals_then_journeys(warehouse, inbox):
 
 
 @pytest.mark.parametrize(
-    "step", ["plan", "claim", "stage", "publish", "record", "receipts-removed-1", "close"]
+    "step", [
+        "plan", "claim", "stage", "publish", "record", "slice-0-of-receipts-removed-1", "close"
+    ]
 )
 def test_restart_after_a_crash_between_a_step_and_its_marker(warehouse, inbox, monkeypatch, step):
     mark = files.mark
@@ -181,13 +191,71 @@ def test_restart_after_a_crash_between_a_step_and_its_marker(warehouse, inbox, m
     assert run.run_at == RUN_AT
     assert_first_tenant_refreshed(warehouse, run)
     assert len({(request["key"], request["body"]) for request in inbox.requests()}) == 10
-    assert len(inbox.requests()) == (14 if step == "receipts-removed-1" else 10)
+    assert len(inbox.requests()) == (14 if step.startswith("slice") else 10)
     assert run_states(warehouse) == {1: "stopped", 2: "running"}
 
 
-def test_failed_cache_batches_stop_nothing_and_a_finished_run_sends_nothing_again(warehouse, inbox):
-    services = inbox.services(cache=lambda request: 503)
-    totals = bag(run_job(SegmentRun(warehouse, "nightly"), services, tenant_ids=[1]))
+def test_restart_sends_only_the_slices_without_receipts(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr("musterline.plans.run.SEGMENTS_PER_SLICE", 4)
+    run, mark = refresh_tenant(warehouse, 1), files.mark
+
+    def crash_after_marker(spark, path):
+        mark(spark, path)
+        if "/done/slice-" in path and inbox.requests():
+            raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "mark", crash_after_marker)
+        inbox.services().deliver(run, "added")
+    assert 0 < len(inbox.requests()) < 4
+    receipts = inbox.services().deliver(SegmentRun(reopened(warehouse), run.run_id), "added")
+    assert receipts.count() == len(inbox.requests()) == 4
+
+
+def test_restart_drill_reports_only_what_got_through(spark, warehouse, inbox):
+    refusing = inbox.services(cache=lambda request: 500)
+    assert sorted(resume_stopped_run(spark, warehouse.data_dir, services=refusing).collect()) == [
+        ("journey", *key) for key in [(1, 101, 3), (1, 101, 5), (1, 104, 2), (2, 101, 1)]
+    ]
+    with pytest.raises(JourneysFailed):
+        resume_stopped_run(spark, warehouse.data_dir, None, inbox.services(journey=lambda _: 500))
+
+
+def test_undo_happens_once_and_only_for_the_latest_undoable_run(warehouse, inbox, tmp_path):
+    first = SegmentRun(warehouse, "first", RUN_AT, undoable=True)
+    with pytest.raises(CannotUndo, match="not finished"):
+        undo(first, inbox.services())
+    second = SegmentRun(warehouse, "second", utc(2024, 2, 2), undoable=True)
+    for run in (first, second):
+        run_job(run, inbox.services(), tenant_ids=[2])
+    with pytest.raises(CannotUndo, match="run again"):
+        undo(first, inbox.services())
+
+    corrections = Inbox(tmp_path)
+    assert undo(second, corrections.services()).isEmpty()
+    for _ in range(2):
+        assert sorted(undo(first, corrections.services()).collect()) == [
+            (2, 101, 1, "remove-segment", True),
+            (2, 101, 3, "insert-segment", False),
+        ]
+    assert sorted(request["key"] for request in corrections.requests()) == [
+        "first/undo/2/101/insert-segment/1",
+        "first/undo/2/101/remove-segment/1",
+    ]
+    assert members_of(warehouse.read(READ_COPY), 101, tenant=2) == [3]
+
+
+def test_lost_cache_batches_are_reported_and_a_finished_run_sends_nothing(warehouse, inbox, caplog):
+    services, run = inbox.services(cache=lambda request: 503), SegmentRun(warehouse, "nightly")
+    totals = bag(run_job(run, services, tenant_ids=[1]))
+    assert "8 batches with 12 ids were lost" in caplog.text
+    assert sorted(run.table("delivery_totals").collect()) == [
+        (1, "added", 0, 0, 4, 6),
+        (1, "journey", 2, 3, 0, 0),
+        (1, "removed", 0, 0, 4, 6),
+    ]
+    lost = run.table("lost_batches").select("attempts", "wait_seconds", "error")
+    assert bag(lost) == {(3, 90, "HTTP 503 body=no thanks"): 8}
     assert totals == {(1, 7, 2, 6, 6, 3, 8, 2, "stopped"): 1}
     assert len(inbox.requests()) == 8 * 3 + 2
 

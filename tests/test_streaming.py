@@ -1,6 +1,7 @@
 """Streams give the batch answer however their rows are cut, ordered and interrupted."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -17,17 +18,21 @@ from musterline.schemas import (
     REPLIES,
     REQUESTS,
 )
+from musterline.sources.scratch import shared_folder
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming import delivery, giving, membership, tables
 from tests.support.awkward import awkward_tables
+from tests.support.session import counted_jobs, shuffled_rows
 from tests.support.tables import (
     add_file,
     assert_matches_sql,
     bag,
     definition,
+    member,
     members_of,
     returning,
     sql_files,
+    utc,
     write_tables,
 )
 
@@ -121,7 +126,7 @@ def test_definitions_are_built_as_they_arrive(spark, tmp_path, work_dir):
     warehouse = ParquetWarehouse(spark, folder, work_dir)
     assert [members_of(warehouse.read(table), 3) for table in MEMBERSHIP_COPIES] == [[6, 7, 7]] * 2
     statuses = dict(warehouse.read(DEFINITIONS).select("segments_id", "status").collect())
-    assert statuses == {1: "pending_error", 2: "updated", 3: "updated"}
+    assert statuses == {1: "pending_error", 2: "updated", 3: "updated", 4: "updated"}
     assert spark.read.parquet(f"{work_dir}/runs/*/changes").where("journey_triggered").isEmpty()
 
 
@@ -131,7 +136,7 @@ def test_keyed_table_keeps_its_rows_through_snapshots_and_repeated_batches(
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table = tables.KeyedTable(spark, work_dir, "id bigint, batch int", ["id"])
     expected = {}
-    for batch in range(6):
+    for batch in range(9):
         before = dict(expected)
         expected |= {batch + 1: batch, batch + 2: batch, 2 * batch + 10: batch}
         expected.pop(batch, None)
@@ -141,3 +146,27 @@ def test_keyed_table_keeps_its_rows_through_snapshots_and_repeated_batches(
             assert bag(table.read()) == bag(expected.items())
         assert bag(table.read(before=batch)) == bag(before.items())
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
+    assert len(list(Path(work_dir).iterdir())) <= 4
+
+
+@pytest.mark.parametrize("name", ["stream_new_members", "stream_opt_outs"])
+def test_small_batch_shuffles_only_its_own_keys_and_leaves_no_scratch(spark, tmp_path, name):
+    opt_out = {"activity_id": 1, "kind": "opt_out", "received_at": utc(2024, 1, 4), **member(7, 5)}
+    folder = write_tables(
+        tmp_path,
+        segmented_supporter_read=[member(7, supporter) for supporter in range(5000)],
+        filter_extracts=extract(4, 5, 5000),
+        supporter_activity=[opt_out],
+    )
+    stream, scratch = STREAMS[name][0](spark, folder), Path(shared_folder(spark), "musterline")
+    process, shuffled, before = stream.process, [], set(scratch.glob("scratch-*"))
+
+    def measured(batch, batch_id):
+        with counted_jobs(spark) as jobs:
+            process(batch, batch_id)
+        shuffled.append(shuffled_rows(spark, jobs))
+
+    stream.process = measured
+    assert stream.catch_up().count() == 1
+    assert 0 < sum(shuffled) < 50
+    assert set(scratch.glob("scratch-*")) == before
