@@ -60,15 +60,15 @@ def sql_session(spark: SparkSession, tables: Mapping[str, DataFrame]) -> SparkSe
     return session
 
 
-def resolve_filter(session: SparkSession, text: str | None) -> DataFrame:
-    """The query that ``text`` is; anything else raises.
+def resolve_filter(session: SparkSession, text: str | None, columns: str = "*") -> DataFrame:
+    """Some ``columns`` of the query that ``text`` is; any other text raises.
 
-    As a subquery it cannot be a command, which would be carried out at once. By itself it cannot
-    be a bare table name, or a fragment that closes the brackets and goes on after them. The line
-    breaks keep a trailing comment from swallowing the closing bracket.
+    Parsed by itself, it cannot be a bare table name, or a fragment that closes the brackets and
+    goes on after them. Resolved as a subquery, it cannot be a command, which would be carried out
+    at once. The line breaks keep a trailing comment from swallowing the closing bracket.
     """
-    session.sql(f"SELECT supporter_id FROM (\n{text or ''}\n)")
-    return session.sql(text)
+    session._jsparkSession.sessionState().sqlParser().parsePlan(text or "")
+    return session.sql(f"SELECT {columns} FROM (\n{text}\n)")
 
 
 def stored_filters(session: SparkSession) -> CandidateSource:
@@ -141,11 +141,12 @@ class _Evaluation:
 
     def _resolve(self, item: Row) -> DataFrame:
         kind = self.id_type.simpleString()
-        return resolve_filter(self.session, item.filter_generated_sql).selectExpr(
-            f"CAST({item.nonprofit_id} AS {kind}) AS nonprofit_id",
-            f"CAST({item.segment_id} AS {kind}) AS segment_id",
-            f"CAST(supporter_id AS {kind}) AS supporter_id",
+        stamped = (
+            f"CAST({item.nonprofit_id} AS {kind}) AS nonprofit_id,"
+            f" CAST({item.segment_id} AS {kind}) AS segment_id,"
+            f" CAST(supporter_id AS {kind}) AS supporter_id"
         )
+        return resolve_filter(self.session, item.filter_generated_sql, stamped)
 
     def _fail(self, item: Row, error: Exception) -> None:
         text = _describe(error)

@@ -69,7 +69,9 @@ class GuardedRun(SegmentRun):
     def claim(self) -> None:
         """Note all definitions and the rows that are soft-deleted already, then claim."""
         self.once("versions", lambda: self.save("versions", self._versions()))
-        self.once("soft_deletes", lambda: self.save("soft_deletes", self._soft_deletes()))
+        if self.pass_number == 1:
+            tenants = self.table("tenants") if self.is_done("tenants") else None
+            self.once("known", lambda: self.save("soft_deletes", self._soft_deletes(tenants)))
         super().claim()
 
     def before_replacing(self) -> None:
@@ -78,16 +80,21 @@ class GuardedRun(SegmentRun):
         The former are settled once: after a restart their rows may be written already, so their
         changes must be delivered, and a later edit is left to the follow-up.
         """
-        self.once("superseded", lambda: self.save("superseded", self._edited()))
-        reviewed = None
-        while reviewed != (current := self._membership_versions()):
-            self._strike()
-            reviewed = current
+
+        def review_members() -> None:
+            reviewed = None
+            while reviewed != (current := self._membership_versions()):
+                self._strike()
+                reviewed = current
+
+        def review_definitions() -> None:
+            self.once("superseded", lambda: self.save("superseded", self._edited()))
+
+        concurrently(self.spark, [review_members, review_definitions])
 
     def record(self) -> None:
-        """Keep members who were soft-deleted just after publishing out of delivery, then record."""
-        self.once("last_look", self._strike)
-        super().record()
+        """Record, and keep members who were soft-deleted just after publishing out of delivery."""
+        concurrently(self.spark, [super().record, partial(self.once, "last_look", self._strike)])
 
     def outdated(self) -> DataFrame:
         """The work items of the eligible segments that have been saved since the claim."""
@@ -102,19 +109,12 @@ class GuardedRun(SegmentRun):
             work = self.outdated()
             self.save("follow_up", work if tenants is None else work.join(tenants, TENANT, "semi"))
 
-        def hand_over() -> None:
-            unwatched = run._soft_deletes().join(self._watched(), SEGMENT, "left_anti")
-            run.save("soft_deletes", self.table("soft_deletes").unionByName(unwatched))
-            run.save("watched", self._watched().union(run.work.select(SEGMENT)).distinct())
-
         self.once("follow_up", find_work)
         if self.table("follow_up").isEmpty():
             return None
-        first_id = self.run_id.removesuffix(f"{_PASS}{self.pass_number}")
-        run_id = f"{first_id}{_PASS}{self.pass_number + 1}"
+        run_id = f"{self._first_id}{_PASS}{self.pass_number + 1}"
         run = type(self)(self.warehouse, run_id, self.run_at, self.undoable)
         run.plan(self.table("follow_up"))
-        run.once("soft_deletes", hand_over)
         return run
 
     @property
@@ -124,7 +124,7 @@ class GuardedRun(SegmentRun):
 
     @property
     def struck(self) -> DataFrame:
-        """The members who have been soft-deleted since a pass first claimed their segment."""
+        """The members who have been soft-deleted since the first pass began."""
         return self.table(f"struck-{self.times_done('struck')}")
 
     @property
@@ -161,6 +161,10 @@ class GuardedRun(SegmentRun):
         statuses = super().final_statuses().unionByName(returned)
         return statuses.join(self._still_claimed(), ROW_KEYS[DEFINITIONS], "left_semi")
 
+    @property
+    def _first_id(self) -> str:
+        return self.run_id.removesuffix(f"{_PASS}{self.pass_number}")
+
     def _edited(self) -> DataFrame:
         now = self._still_claimed().where(is_managed()).select(*ROW_KEYS[DEFINITIONS], *_EDITABLE)
         edited = self.work.select(*SEGMENT, *_EDITABLE).subtract(now)
@@ -169,7 +173,9 @@ class GuardedRun(SegmentRun):
     def _strike(self) -> None:
         """Add the members with a new soft-deleted row to those struck so far."""
         looks = self.times_done("struck")
-        struck = self._soft_deletes().exceptAll(self.table("soft_deletes")).select(MEMBER)
+        known = SegmentRun(self.warehouse, self._first_id).table("soft_deletes")
+        now = within(self._soft_deletes(self.work), self.work, SEGMENT)
+        struck = now.exceptAll(known).select(MEMBER)
         if looks:
             struck = struck.union(self.struck)
         name = f"struck-{looks + 1}"
@@ -185,18 +191,13 @@ class GuardedRun(SegmentRun):
         asks = [partial(self.warehouse.version, table, self.work) for table in MEMBERSHIP_COPIES]
         return concurrently(self.spark, asks)
 
-    def _watched(self) -> DataFrame:
-        """The segments that this or an earlier pass has claimed."""
-        return self.work.select(SEGMENT) if self.pass_number == 1 else self.table("watched")
-
     def _still_claimed(self) -> DataFrame:
         return self.warehouse.read(DEFINITIONS).where(F.col("status") == PROCESSING)
 
-    def _soft_deletes(self) -> DataFrame:
-        deleted = union_all(
-            self.warehouse.read(table, of=self.work)
+    def _soft_deletes(self, tenants: DataFrame | None) -> DataFrame:
+        return union_all(
+            self.warehouse.read(table, of=tenants)
             .where("deleted")
             .select(*MEMBER, "created_at", F.lit(table).alias("table"))
             for table in MEMBERSHIP_COPIES
         )
-        return within(deleted, self.work, SEGMENT)

@@ -252,7 +252,7 @@ def _feed() -> Column:
 def _stage_and_deliver(warehouse: ParquetWarehouse, services: Services, feed: str) -> SegmentRun:
     """Stage all eligible segments, send one feed and store its totals; no table changes."""
     run = SegmentRun(warehouse)
-    run.plan(eligible_segments(warehouse.read(DEFINITIONS)))
+    run.while_preparing(lambda: run.plan(eligible_segments(warehouse.read(DEFINITIONS))))
     run.stage()
     receipts = services.deliver(run, feed)
     store_totals = partial(run.save, "totals", total_receipts(receipts))

@@ -22,15 +22,10 @@ from musterline.operators.dependencies import (
     inputs_of,
     strong_components,
 )
-from musterline.operators.filters import (
-    filters_in_order,
-    resolve_filter,
-    sql_session,
-    stored_filters,
-)
+from musterline.operators.filters import filters_in_order, resolve_filter, stored_filters
 from musterline.operators.membership import membership_rows
 from musterline.operators.rows import union_all, upserted, within
-from musterline.plans.run import SegmentRun, filter_tables
+from musterline.plans.run import SegmentRun
 from musterline.schemas import DEFINITIONS, NESTED_DEFINITIONS, ROW_KEYS, SEGMENT
 from musterline.session import in_session
 from musterline.sources.partitioned import materialize_by
@@ -81,12 +76,11 @@ class NestedRun(SegmentRun):
 
         A ``source`` stands in for the plain filters only.
         """
-        session = sql_session(self.spark, filter_tables(self.warehouse))
         reads_membership = holds(F.col("filter_generated_sql").rlike(READS_MEMBERSHIP))
         is_nested = reads_membership & (F.col("mode") == REFRESH)
-        plain_source = source or stored_filters(session)
+        plain_source = source or stored_filters(self.session)
         plain = gather_candidates(self.work.where(~is_nested), plain_source, sleep)
-        nested = _Nesting(self, session, self.work.where(is_nested), plain, sleep).evaluate()
+        nested = _Nesting(self, self.work.where(is_nested), plain, sleep).evaluate()
         rows, outcomes = zip(plain, *nested, strict=True)
         return union_all(rows), lookup(union_all(outcomes))
 
@@ -105,14 +99,9 @@ class _Nesting:
     """The nested filters of a run. A pass takes all groups whose inputs are final, side by side."""
 
     def __init__(
-        self,
-        run: SegmentRun,
-        session: SparkSession,
-        work: DataFrame,
-        plain: Layer,
-        sleep: Callable[[float], None],
+        self, run: SegmentRun, work: DataFrame, plain: Layer, sleep: Callable[[float], None]
     ) -> None:
-        self.run, self.session, self.work, self.sleep = run, session, lookup(work), sleep
+        self.run, self.session, self.work, self.sleep = run, run.session, lookup(work), sleep
         self.filters = {item[:2]: item.filter_generated_sql for item in filters_in_order(self.work)}
         self.inputs = inputs_of(self.filters)
         self.passes: list[Layer] = []

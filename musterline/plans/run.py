@@ -11,7 +11,7 @@ from functools import cached_property, partial
 from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,9 +89,21 @@ class SegmentRun:
 
     def refresh(self, work: DataFrame, source: CandidateSource | None = None) -> SegmentRun:
         """Take every step but delivery."""
-        self.plan(work)
+
+        def plan_and_claim() -> None:
+            self.plan(work)
+            self.claim()
+
+        self.while_preparing(plan_and_claim, source)
         return self.resume(source)
 
+    def while_preparing(
+        self, action: Callable[[], object], source: CandidateSource | None = None
+    ) -> None:
+        """Call ``action`` while the tables for stored SQL are laid out, if they will be needed."""
+        needed = source is None and not self.is_done("stage")
+        concurrently(self.spark, [action, lambda: self.session] if needed else [action])
+
     def resume(self, source: CandidateSource | None = None) -> SegmentRun:
         """Take the steps that are left of a planned run, but for delivery."""
         self.claim()
@@ -195,6 +207,11 @@ class SegmentRun:
         """The planned run that has to come after this finished one; a plain run needs none."""
         return None
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """The session in which stored SQL runs by default."""
+        return sql_session(self.spark, filter_tables(self.warehouse))
+
     @property
     def work(self) -> DataFrame:
         """The planned work items."""
@@ -214,8 +231,7 @@ class SegmentRun:
         self, source: CandidateSource | None, sleep: Callable[[float], None]
     ) -> tuple[DataFrame, DataFrame]:
         """The candidate rows and the outcomes that ``stage`` works from."""
-        source = source or stored_filters(sql_session(self.spark, filter_tables(self.warehouse)))
-        return gather_candidates(self.work, source, sleep)
+        return gather_candidates(self.work, source or stored_filters(self.session), sleep)
 
     def before_replacing(self) -> None:
         """The last thing that ``publish`` does before it writes, on every start; here nothing."""
@@ -276,8 +292,8 @@ class SegmentRun:
 
     @cached_property
     def _slice_count(self) -> int:
-        changes = self.table("changes").count()
-        return 1 + changes // CHANGES_PER_SLICE + self.work.count() // SEGMENTS_PER_SLICE
+        changes, segments = concurrently(self.spark, [self.table("changes").count, self.work.count])
+        return 1 + changes // CHANGES_PER_SLICE + segments // SEGMENTS_PER_SLICE
 
     def _slices(self, batches: DataFrame) -> Iterator[DataFrame]:
         if self._slice_count == 1:
