@@ -1,9 +1,9 @@
-"""Splitting a page into blocks of text, each with the path of elements that leads to it."""
+"""Splitting a page into blocks of text, each within a tree of block-level elements."""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Browsers, too, attach anything deeper to the element at such a depth. No text is lost by it.
@@ -40,43 +40,43 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
-class Path:
-    """A tag path: all elements with these tags, and these words in class, id and role."""
+@dataclass(frozen=True, eq=False, slots=True)
+class Element:
+    """A block-level element, with its class attribute and the words in its class, id and role."""
 
     tag: str = ""
+    classes: str = ""
     names: frozenset[str] = frozenset()
-    parent: Path | None = None
-    children: dict[tuple, Path] = field(default_factory=dict)
+    parent: Element | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False, slots=True)
 class Block:
     """A run of text between block boundaries, of which ``linked`` is the share inside links."""
 
-    path: Path
+    element: Element
     text: str
     linked: float
 
 
-def split_blocks(html: str) -> tuple[list[Block], list[Path]]:
-    """The visible blocks in page order, and all paths, each after its parent.
+def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The visible blocks and all elements in page order; the first element is the page itself.
 
-    Character references are decoded and white space is collapsed. Missing end tags are implied and
-    stray ones ignored.
+    Character references are decoded and white space is collapsed. One line break is white space,
+    and two end a block. Missing end tags are implied and stray ones ignored.
     """
     splitter = _Splitter()
     # Browsers read marked sections as comments, whereas the parser refuses unknown ones.
     splitter.feed(html.replace("<![", "<!-["))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks, splitter.paths
+    return splitter.blocks, splitter.elements
 
 
 @dataclass(frozen=True, slots=True)
-class _Element:
+class _OpenTag:
     tag: str
-    path: Path
+    element: Element
     unread: bool = False
     linked: bool = False
 
@@ -85,20 +85,22 @@ class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.paths = [Path()]
-        self._open = [_Element("", self.paths[0])]
+        self.elements = [Element()]
+        self._open = [_OpenTag("", self.elements[0])]
         self._pieces: list[str] = []
         self._linked_chars = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID_TAGS:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._after_break):
                 self.end_block()
+            elif tag == "br":
+                self._pieces.append(" ")
+                self._after_break = True
             return
         if tag in _BLOCK_TAGS:
-            while (inner := self._open[-1].path.tag) == "p" or inner in _ENDS.get(tag, ()):
+            while (inner := self._open[-1].element.tag) == "p" or inner in _ENDS.get(tag, ()):
                 self.handle_endtag(inner)
             self.end_block()
         elif tag == "a" and self._open[-1].linked:
@@ -107,25 +109,28 @@ class _Splitter(HTMLParser):
         hidden = "hidden" in values or _INVISIBLE.search(values.get("style") or "")
         unread = outer.unread or tag in _UNREAD_TAGS or bool(hidden and tag not in ("html", "body"))
         if len(self._open) < MAX_DEPTH or unread != outer.unread:
-            path = self._path_to(tag, values) if tag in _BLOCK_TAGS else outer.path
+            element = self._new_element(tag, values) if tag in _BLOCK_TAGS else outer.element
             linked = outer.linked or (tag == "a" and "href" in values)
-            self._open.append(_Element(tag, path, unread, linked))
+            self._open.append(_OpenTag(tag, element, unread, linked))
 
     def handle_endtag(self, tag: str) -> None:
         """A block ends all within it, but an inline end tag leaves the blocks within it open."""
         for depth in range(len(self._open) - 1, 0, -1):
-            if (element := self._open[depth]).tag == tag:
-                if tag in _BLOCK_TAGS or element.path is not self._open[-1].path:
+            if (ended := self._open[depth]).tag == tag:
+                if not (tag in _BLOCK_TAGS or ended.unread or ended.linked):
+                    del self._open[depth]
+                    return
+                if self._open[depth - 1].element is not self._open[-1].element:
                     self.end_block()
-                ends_all = tag in _BLOCK_TAGS or element.unread or element.linked
-                del self._open[depth : None if ends_all else depth + 1]
+                del self._open[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.unread:
+        inner = self._open[-1]
+        if not inner.unread:
             self._pieces.append(data)
-            if element.linked:
+            self._after_break &= data.isspace()
+            if inner.linked:
                 self._linked_chars += len("".join(data.split()))
 
     def end_block(self) -> None:
@@ -133,14 +138,11 @@ class _Splitter(HTMLParser):
         if words := "".join(self._pieces).split():
             text = " ".join(words)
             linked = self._linked_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(self._open[-1].path, text, linked))
+            self.blocks.append(Block(self._open[-1].element, text, linked))
         self._pieces, self._linked_chars = [], 0
 
-    def _path_to(self, tag: str, values: dict[str, str | None]) -> Path:
-        parent = self._open[-1].path
-        labels = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-        step = tag, frozenset(word.lower() for word in _NAME_WORD.findall(labels))
-        if step not in parent.children:
-            parent.children[step] = Path(*step, parent)
-            self.paths.append(parent.children[step])
-        return parent.children[step]
+    def _new_element(self, tag: str, values: dict[str, str | None]) -> Element:
+        labels = [values.get(name) or "" for name in ("class", "id", "role")]
+        names = frozenset(word.lower() for word in _NAME_WORD.findall(" ".join(labels)))
+        self.elements.append(Element(tag, labels[0], names, self._open[-1].element))
+        return self.elements[-1]

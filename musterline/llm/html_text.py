@@ -10,17 +10,25 @@ other, so nothing is shuffled.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from musterline.llm.batches import over_texts
 from musterline.llm.frames import whole_text
-from musterline.llm.html_blocks import LAYOUT_TAGS, Block, Path, split_blocks
+from musterline.llm.html_blocks import LAYOUT_TAGS, Block, Element, split_blocks
 
-# The share of its score that a container passes on to the one around it or within it.
-OUTWARD, INWARD = 0.1, 0.5
+THRESHOLD = 0.35
+
+# The shares of its score that a container passes outward and inward: within an article element,
+# between the page and its regions, and anywhere else.
+_FLOW_IN_ARTICLE, _FLOW_ON_PAGE, _FLOW = (1.0, 0.55), (0.1, 0.1), (0.1, 0.3)
+# How readily a path takes on its neighbours' score. Bare text in a box is mostly an insert.
+_UPTAKE = dict.fromkeys(LAYOUT_TAGS, 0.5) | dict.fromkeys(("blockquote", "pre", "td", "th"), 2.0)
+# The article begins within this many blocks of its headline, and paths there count threefold.
+_HEADLINE_REACH, _HEADLINE_WEIGHT = 3, 3.0
 # Where a greater share of a path's text is in links, those links are a menu.
 MAX_LINKED = 0.7
 
@@ -36,7 +44,27 @@ _FURNITURE_NAMES = frozenset(
 )
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.2) -> DataFrame:
+@dataclass(eq=False)
+class _Path:
+    """A tag path with its text nodes. Of its ``elements``, the ``groups`` hold several blocks."""
+
+    tag: str
+    around: _Path | None
+    is_container: bool
+    in_article: bool
+    elements: int = 0
+    groups: int = 0
+    nodes: list[Block] = field(default_factory=list)
+
+    @property
+    def container(self) -> _Path:
+        """The layout element that this path's text lies in directly."""
+        return self if self.is_container else self.around
+
+
+def extract_main_text(
+    pages: DataFrame, html: str = "html", threshold: float = THRESHOLD
+) -> DataFrame:
     """``pages`` with text: the blocks of the article in page order, a blank line between them.
 
     A path is kept if its smoothed score reaches the share ``threshold`` of the page's best, so
@@ -50,18 +78,52 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
     return pages.withColumn("text", over_texts(extract, pa.string(), whole_text(html)))
 
 
-def main_text(html: str, threshold: float = 0.2) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    blocks, paths = split_blocks(html)
-    nodes: dict[Path, list[Block]] = defaultdict(list)
+    blocks, elements = split_blocks(html)
+    furniture = _furniture(elements, blocks)
+    paths = _tag_paths(elements, [block for block in blocks if block.element not in furniture])
+    path_of = {node: path for path in paths for node in path.nodes}
+    blocks = [block for block in blocks if block in path_of]
+    fused = {path: _fuse(path) for path in paths if path.nodes}
+
+    headline = max((at for at, one in enumerate(blocks) if one.element.tag == "h1"), default=None)
+    opening = [] if headline is None else blocks[headline : headline + _HEADLINE_REACH]
+    for path in {path_of[block] for block in opening[:-1]}:
+        fused[path] *= _HEADLINE_WEIGHT
+    least = threshold * max(fused.values(), default=0)
+    kept = {path for path, score in _smooth(fused, paths).items() if score >= least}
+    if any(path_of[block] in kept for block in opening):
+        kept.add(path_of[opening[0]])
+    return "\n\n".join(block.text for block in blocks if path_of[block] in kept)
+
+
+def _tag_paths(elements: list[Element], blocks: list[Block]) -> list[_Path]:
+    """The paths of tags and classes that lead to ``blocks``, each after those around it.
+
+    Boxes of several blocks that have no class to tell them apart are told apart by position.
+    """
+    sizes = _totals(elements, Counter(block.element for block in blocks))
+    path_of = {elements[0]: _Path("body", None, is_container=True, in_article=False)}
+    paths = dict(path_of)
+    for element in filter(sizes.get, elements[1:]):
+        tag, outer, is_group = element.tag, path_of[element.parent], sizes[element] > 1
+        is_box = tag in LAYOUT_TAGS or (tag == "td" and is_group)
+        is_part = tag == "section" and outer.container.tag != "body"
+        nameless = is_box and is_group and not (element.classes or is_part)
+        step = element if nameless else (outer, tag, element.classes)
+        if step not in paths:
+            is_container = is_box and not (is_part and outer.in_article)
+            in_article = outer.in_article or tag == "article"
+            paths[step] = _Path(tag, outer.container, is_container, in_article)
+        path = path_of[element] = paths[step]
+        path.elements += 1
+        path.groups += is_group
     for block in blocks:
-        nodes[block.path].append(block)
-    furniture = _furniture(paths, nodes)
-    content = {path: _without_menu(own) for path, own in nodes.items() if path not in furniture}
-    smoothed = _smooth({path: _fuse(own) for path, own in content.items() if own}, paths)
-    least = threshold * max(smoothed.values(), default=0)
-    kept = {node for path, score in smoothed.items() if score >= least for node in content[path]}
-    return "\n\n".join(block.text for block in blocks if block in kept)
+        path_of[block.element].nodes.append(block)
+    for path in paths.values():
+        path.nodes = _without_menu(path.nodes)
+    return list(paths.values())
 
 
 def _without_menu(nodes: list[Block]) -> list[Block]:
@@ -69,61 +131,72 @@ def _without_menu(nodes: list[Block]) -> list[Block]:
     return [node for node in nodes if node.linked <= MAX_LINKED] if is_menu else nodes
 
 
-def _fuse(nodes: list[Block]) -> float:
-    """Combine a path's text length and punctuation, each as a total and as a ratio per node."""
-    length = sum(len(node.text) * (1 - node.linked) for node in nodes)
-    text = "".join(node.text for node in nodes)
+def _fuse(path: _Path) -> float:
+    """Combine a path's text length and punctuation, each per container and per node."""
+    length = sum(len(node.text) * (1 - node.linked) for node in path.nodes)
+    text = "".join(node.text for node in path.nodes)
     marks = sum(map(text.count, _PUNCTUATION))
-    by_text = math.sqrt(length * length / len(nodes))
-    by_punctuation = math.sqrt((1 + marks) * (1 + marks / len(nodes)))
-    return by_text * by_punctuation
+    per_container, per_node = (
+        length / count * (1 + marks / count)
+        for count in (max(path.container.groups, 1), len(path.nodes))
+    )
+    return math.sqrt(per_container * per_node)
 
 
-def _smooth(scores: dict[Path, float], paths: list[Path]) -> dict[Path, float]:
-    """Give each path the best score near it, damped for every container boundary between them.
+def _smooth(scores: dict[_Path, float], paths: list[_Path]) -> dict[_Path, float]:
+    """Draw each path towards the best score near it, damped at every container boundary.
 
-    Prose elements belong to the layout element around them, and an article is one container. A
-    headline often stands a step apart from its text, so one boundary is free for it.
+    Boxes that repeat are the paragraphs of the one around them, which gets their whole score.
     """
-    home = {paths[0]: paths[0]}
-    for path in paths[1:]:
-        around = home[path.parent]
-        is_cell = path.tag == "td" and path.children
-        own = around.tag != "article" and (path.tag in LAYOUT_TAGS or is_cell)
-        home[path] = path if own else around
-    best = dict.fromkeys(home.values(), 0.0)
+    best = {path: 0.0 for path in paths if path.is_container}
     for path, score in scores.items():
-        best[home[path]] = max(best[home[path]], score)
-    nested = [(inner, home[inner.parent]) for inner in best if inner.parent]
-    for inner, outer in reversed(nested):
-        best[outer] = max(best[outer], OUTWARD * best[inner])
-    for inner, outer in nested:
-        best[inner] = max(best[inner], INWARD * best[outer])
-    top = max(best.values())
+        best[path.container] = max(best[path.container], score)
+    boundaries = []
+    for inner in list(best)[1:]:
+        outer = inner.around
+        outward, inward = _FLOW_IN_ARTICLE if outer.in_article else _FLOW
+        flow = (1.0 if inner.elements > 1 else outward), inward
+        boundaries.append((inner, outer, *(_FLOW_ON_PAGE if outer.tag == "body" else flow)))
+    for inner, outer, outward, _ in reversed(boundaries):
+        best[outer] = max(best[outer], outward * best[inner])
+    for inner, outer, _, inward in boundaries:
+        best[inner] = max(best[inner], inward * best[outer])
     return {
-        path: min(best[home[path]] / (OUTWARD if path.tag == "h1" else 1), top) for path in scores
+        path: score + _UPTAKE.get(path.tag, 1.0) * (best[path.container] - score)
+        for path, score in scores.items()
     }
 
 
-def _furniture(paths: list[Path], nodes: dict[Path, list[Block]]) -> set[Path]:
-    """The paths that lead through an element marked as surrounding the article.
+def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that are marked as surrounding the article, and all within them.
 
     A mark does not count on a wrapper, which holds ``main``, or the headline and most of the text,
     nor does a header within the article.
     """
-    length = Counter({path: sum(len(node.text) for node in own) for path, own in nodes.items()})
-    holds = {path: {path.tag} & {"h1", "main", "body"} for path in paths}
-    for path in reversed(paths[1:]):
-        length[path.parent] += length[path]
-        holds[path.parent] |= holds[path]
+    length: Counter[Element] = Counter()
+    for block in blocks:
+        length[block.element] += len(block.text)
+    length = _totals(elements, length)
+    headlines, mains = (
+        _totals(elements, Counter(element for element in elements if element.tag in tags))
+        for tags in (["h1"], ["main", "body"])
+    )
     furniture, in_article = set(), set()
-    for path in paths[1:]:
-        marks = {path.tag} & _FURNITURE_TAGS | path.names & _FURNITURE_NAMES
-        if path.tag in ("article", "main") or path.parent in in_article:
-            in_article.add(path)
+    for element in elements[1:]:
+        marks = {element.tag} & _FURNITURE_TAGS | element.names & _FURNITURE_NAMES
+        if element.tag in ("article", "main") or element.parent in in_article:
+            in_article.add(element)
             marks -= {"header"}
-        has_most = 2 * length[path] > length[paths[0]]
-        is_wrapper = holds[path] - {"h1"} or (holds[path] and has_most)
-        if path.parent in furniture or (marks and not is_wrapper):
-            furniture.add(path)
+        has_most = 2 * length[element] > length[elements[0]]
+        is_wrapper = mains[element] or (headlines[element] and has_most)
+        if element.parent in furniture or (marks and not is_wrapper):
+            furniture.add(element)
     return furniture
+
+
+def _totals(elements: list[Element], own: Counter[Element]) -> Counter[Element]:
+    """Each element's ``own`` count plus those of all elements within it."""
+    totals = own.copy()
+    for element in reversed(elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals

@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -42,6 +43,42 @@ def test_article_is_kept_whole_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def page_without_marks(random):
+    """A page whose tags and classes say nothing about its regions, and its article's blocks."""
+    numbered = random.random() < 0.6
+
+    def text(least, most):
+        return " ".join(prose(random.randint(least, most), random.random()).split())
+
+    def box(number, *content):
+        return f"<div{f' class=c{number}' * numbered}>{''.join(content)}</div>"
+
+    title, *paragraphs = [text(3, 9)] + [text(3, 120) for _ in range(random.randint(2, 9))]
+    wrapping = random.choice(["<p>{}</p>", "<p>{}", box(1, "{}"), box(1, "<p>{}"), "{}<br><br>"])
+    story = "".join(map(wrapping.format, paragraphs))
+    replies = [box(2, f"<p>{text(1, 2)}<p>{text(5, 50)}") for _ in range(random.randint(0, 12))]
+    regions = [
+        box(3, f"<h1>{title}</h1>", random.choice([story, box(4, story)])) + box(5, *replies),
+        box(6, f"<h3>{text(1, 3)}</h3><p>{text(10, 30)}", MENU),
+        box(7, text(4, 15)),
+    ]
+    random.shuffle(regions)
+    cells = "<table><tr>" + "".join(f"<td>{region}" for region in regions) + "</table>"
+    middle = random.choice(["".join(regions), box(8, *regions), cells])
+    page = f"<body>{box(9, text(10, 25))}{box(10, MENU)}{middle}{box(11, '<p>' + text(5, 20))}"
+    return page, [title, *paragraphs]
+
+
+def test_ratios_alone_find_the_article_among_sidebars_and_comments():
+    right = found = wanted = 0
+    for seed in range(300):
+        page, blocks = page_without_marks(Random(seed))
+        extracted = main_text(page).split("\n\n")
+        right += sum(len(block) for block in extracted if block in blocks)
+        found, wanted = found + sum(map(len, extracted)), wanted + sum(map(len, blocks))
+    assert right > 0.98 * max(found, wanted)
+
+
 @given(st.lists(st.sampled_from(MARKUP)).map(" ".join))
 def test_any_markup_gives_tidy_blocks(page):
     assert all(block == " ".join(block.split()) for block in main_text(page).split("\n\n"))
