@@ -6,6 +6,7 @@ fitted on a bounded sample and then reads every text whole, with no shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
@@ -26,7 +27,8 @@ DIMENSIONS = 16
 
 _BOUNDARY = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_SUBWORDS_AT_ONCE = 1 << 14
+# A long text is read in stretches, which end between words where there are any.
+_STRETCH = re.compile(r"(?s).{1,8192}\S{0,64}")
 _WINDOWS_PER_EXAMPLE = 4
 _CALIBRATION_DRAWS = 3000
 
@@ -55,20 +57,21 @@ class LanguageModel:
 
     def logits(self, buckets: np.ndarray) -> np.ndarray:
         """The softmax layer's input for the average embedding of ``buckets``."""
-        total = np.zeros(DIMENSIONS)
-        for start in range(0, len(buckets), _SUBWORDS_AT_ONCE):
-            some = self.embeddings.take(buckets[start : start + _SUBWORDS_AT_ONCE], axis=0)
-            total += np.einsum("ij->j", some)
-        return total / len(buckets) @ self.weights
+        total = np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+        return total.astype(float) / len(buckets) @ self.weights
 
     def predict(self, text: str, min_score: float) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether to distrust it."""
-        buckets = subwords(text)
-        if not len(buckets) or not self.languages:
+        summed = count = familiar = 0
+        for stretch in _STRETCH.finditer(text):
+            if len(buckets := subwords(stretch[0])):
+                summed += len(buckets) * self.logits(buckets)
+                count += len(buckets)
+                familiar += np.count_nonzero(self.seen.take(buckets))
+        if not count or not self.languages:
             return UNDETERMINED, 0.0, True
-        scale = self.sharpness * len(buckets) ** self.growth
-        chances = _softmax(scale * self.logits(buckets) + self.log_priors)
-        foreign = np.count_nonzero(self.seen.take(buckets)) < self.least_familiar * len(buckets)
+        chances = _softmax(self.sharpness * count**self.growth * summed / count + self.log_priors)
+        foreign = familiar < self.least_familiar * count
         best = chances.argmax()
         return self.languages[best], chances[best], bool(foreign or chances[best] < min_score)
 
