@@ -117,7 +117,8 @@ def fit_quality_model(
     if not count:
         return QualityModel(features, np.zeros(features.width), Calibration((0.0,), (0.5,)))
 
-    by_fold = _normal_equations(examples.coalesce(count // ROWS_PER_TASK + 1), features)
+    tasks = max(count // ROWS_PER_TASK, labelled.sparkSession.sparkContext.defaultParallelism)
+    by_fold = _normal_equations(examples.coalesce(tasks), features)
     total = by_fold.sum(axis=0)
 
     def blind_weights(penalty: float) -> np.ndarray:
