@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from musterline.llm.words import mix, window_hashes
+from musterline.llm.words import STEP, mix, window_hashes
 
 # Rows of the alignment matrix that are held as the bits of one integer.
 STRIPE_ROWS = 2048
@@ -94,10 +94,10 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     """Hash each k-mer together with the number of its occurrence, from 1."""
     ordered = np.sort(kmers)
     if not (ordered[1:] == ordered[:-1]).any():
-        return mix(kmers + 1)
+        return mix(kmers + STEP)
     earlier = np.empty(len(kmers), np.uint64)
     earlier[np.argsort(kmers, stable=True)] = np.arange(len(kmers)) - ordered.searchsorted(ordered)
-    return mix(kmers + earlier + 1)
+    return mix(kmers + (earlier + 1) * STEP)
 
 
 def banded_distance(rows: Sequence[int], columns: Sequence[int], band: int) -> int:

@@ -14,7 +14,7 @@ _SPACE = ord(" ")
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else _SPACE for code in range(256)).lower()
 
 # The odd multipliers of the SplitMix64 generator.
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -55,7 +55,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     windows = np.zeros(count, np.uint64)
     for shift in range(size):
         windows += hashes[shift : shift + count]
-        windows *= _STEP
+        windows *= STEP
     return windows
 
 
@@ -76,4 +76,4 @@ def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     at = starts[owner] + 8 * place
     excess_bits = (8 * np.maximum(at + 8 - ends[owner], 0)).view(np.uint64)
     chunks = (eights[at] << excess_bits) >> excess_bits
-    return np.add.reduceat(mix(chunks + place.view(np.uint64) * _STEP), firsts)
+    return np.add.reduceat(mix(chunks + place.view(np.uint64) * STEP), firsts)
