@@ -29,8 +29,9 @@ from musterline.llm.words import split_words
 from musterline.operators.graph import connected_components
 from musterline.sources.scratch import materialize
 
-# A tile holds two blocks of a cell's members, each with about this many words.
+# A tile holds two blocks of a cell. Its memory goes by their words, its time by members as well.
 WORDS_PER_BLOCK = 200_000
+MEMBERS_PER_BLOCK = 128
 LINKS_PER_TASK = 1_000_000
 
 _SKETCH = pa.struct({"digest": pa.binary(), "keys": pa.list_(pa.int64())})
@@ -159,7 +160,8 @@ def _align_with_pivots(cells: DataFrame, words: DataFrame, likeness: Likeness) -
 
 
 def _blocks(counted: Column) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.col("n_words")).otherwise(0)) / WORDS_PER_BLOCK)
+    words = F.sum(F.when(counted, F.col("n_words")))
+    return F.ceil(F.greatest(words / WORDS_PER_BLOCK, F.count_if(counted) / MEMBERS_PER_BLOCK))
 
 
 def _without_loners(members: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
@@ -189,8 +191,11 @@ def _without_loners(members: DataFrame, words: DataFrame, likeness: Likeness) ->
 
     crowded = (
         members.groupBy("pivot")
-        .agg(_blocks(F.lit(True)).alias("n_shares"), F.bool_and("settled").alias("done"))
-        .where((F.col("n_shares") > 1) & ~F.col("done"))
+        .agg(
+            F.ceil(F.sum("n_words") / WORDS_PER_BLOCK).alias("n_shares"),
+            ((_blocks(F.lit(True)) > 1) & ~F.bool_and("settled")).alias("crowded"),
+        )
+        .where("crowded")
     )
     loners = (
         members.join(join_side(crowded), "pivot")
