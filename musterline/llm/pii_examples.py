@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from musterline.llm.frames import lot, whole_text
 from musterline.llm.pii_candidates import CUES, KEY_PREFIXES, Span, iban_remainder, passes_luhn
+from musterline.sources.scratch import materialize
 
 MAX_CARRIERS = 1000
 _CARRIER_CHARS = 200
@@ -117,7 +118,8 @@ def planted_examples(
         randoms = [Random(f"{seed}/{number}") for number in numbers.to_pylist()]
         return pa.array([plant(random.choice(carriers), random) for random in randoms], _EXAMPLE)
 
-    return docs.sparkSession.range(count).select(example("id").alias("one")).select("one.*")
+    examples = docs.sparkSession.range(count).select(example("id").alias("one"))
+    return materialize(examples.select("one.*"))
 
 
 def plant(words: list[str], random: Random) -> tuple[str, list[Span]]:

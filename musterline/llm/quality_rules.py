@@ -2,7 +2,7 @@
 
 Two fixed rules remove what is too short or too repetitive to judge. The rest are measured by
 Mahalanobis distance from a robust estimate of their cohort, which the junk itself cannot drag
-along. Everything here is built from Spark's own functions, and no text is shuffled.
+along. Everything here is built from Spark's own functions, and works on the counts alone.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.llm.frames import join_side, whole_text
+from musterline.llm.frames import join_side, unused_name, whole_text
 from musterline.llm.robust_covariance import chi_squared_quantile, fit_ellipsoids, squared_distance
 from musterline.sources.scratch import materialize
 
@@ -57,25 +57,35 @@ def judge_documents(
     may be null or repeated. Equal texts count once in an estimate, so copies cannot take over a
     cohort. The distance is null where a fixed rule failed.
     """
-    judged = _judge(docs, F.col(key), rules, text)
-    return judged.select(F.col("carried").alias(key), *COUNTS, "base_failed", "kept", "distance")
+    judged = _judge(docs, rules, text, F.col(key).alias("key"))
+    return judged.select(F.col("key").alias(key), *COUNTS, "base_failed", "kept", "distance")
 
 
 def drop_outliers(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    return _judge(docs, F.struct("*"), rules, text).where("kept").select("carried.*")
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged. They need no key."""
+    listed = unused_name(docs, "listed")
+    rejected = _judge(docs, rules, text).where("NOT kept").select(F.col("content").alias(listed))
+    return docs.join(join_side(rejected.distinct()), _content(rules, text) == F.col(listed), "anti")
 
 
-def _judge(docs: DataFrame, carried: Column, rules: Rules, text: str) -> DataFrame:
+def _cohorts(rules: Rules) -> list[Column]:
+    """Hashes of the cohorts that a document is in, from its own to the whole corpus."""
     values = [F.col(name).cast("string") for name in rules.cohort]
-    narrowest_first = [
-        F.xxhash64(F.to_json(F.array(F.lit(""), *values[:depth])))
-        for depth in range(len(values), -1, -1)
-    ]
+    depths = range(len(values), -1, -1)
+    return [F.xxhash64(F.to_json(F.array(F.lit(""), *values[:depth]))) for depth in depths]
+
+
+def _content(rules: Rules, text: str) -> Column:
+    """What a verdict depends on: the cohort, and the text by its hash and length."""
+    whole = whole_text(text)
+    return F.struct(_cohorts(rules)[0], F.xxhash64(whole), F.octet_length(whole))
+
+
+def _judge(docs: DataFrame, rules: Rules, text: str, *carried: Column) -> DataFrame:
     texts = docs.select(
-        carried.alias("carried"),
-        F.array(*narrowest_first).alias("cohorts"),
-        F.xxhash64(whole_text(text)).alias("text_hash"),
+        *carried,
+        _content(rules, text).alias("content"),
+        F.array(*_cohorts(rules)).alias("cohorts"),
         whole_text(text).alias("text"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -87,8 +97,8 @@ def _judge(docs: DataFrame, carried: Column, rules: Rules, text: str) -> DataFra
         }
     )
     sound = ~F.col("base_failed")
-    distinct = counted.where(sound).select("cohorts", "text_hash", "x").distinct()
-    points = materialize(distinct.drop("text_hash"))
+    distinct = counted.where(sound).select("cohorts", "content", "x").distinct()
+    points = materialize(distinct.drop("content"))
     ellipsoids = fit_ellipsoids(
         points.select(F.explode("cohorts").alias("cohort"), "x"),
         list(_COORDINATES.values()),
