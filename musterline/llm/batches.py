@@ -8,12 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from musterline.session import in_session, side_session
+
 # Working arrays are some tens of times as large as the text, and should stay in the CPU's cache.
 SLICE_BYTES = 256 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` in a session that hands Python less text at a time than Spark's 64 MB.
+
+    Both the JVM and the worker hold a batch outside the heap, and keep the room afterwards.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    return in_session(side_session(rows.sparkSession, limit), rows)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

@@ -28,7 +28,7 @@ CAPACITY = 1024
 # Pieces are ranked in at most this many shards, plus one per length.
 MAX_SHARDS = 100_000
 _LEAST_SHARD_ROWS = 64
-_TOKENIZED_AT_ONCE = 4 * 1024 * 1024
+_TOKENIZED_AT_ONCE = 1024 * 1024
 
 _PIECE = struct(start=LongType(), length=LongType(), doc_tokens=LongType(), ids=BinaryType())
 _SLOT_FIELDS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
@@ -69,6 +69,9 @@ def cut_pieces(
                         pieces.append((row, start, len(piece) // width, total, piece))
                 rows, *columns = map(pa.array, zip(*pieces, strict=True))
                 yield pa.record_batch([keys.take(rows), *columns], [key, *_PIECE.names])
+        # The worker lives on, and its pool would keep what this task needed at its peak.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(key, whole_text(text).alias(text))
     return texts.mapInArrow(cut, StructType([texts.schema[0], *_PIECE]))

@@ -16,7 +16,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # A full memo is emptied; the frequent words are back at once.
-MEMO_BYTES = 32 * 1024 * 1024
+MEMO_BYTES = 20 * 1024 * 1024
 _WORDS_PER_CALL = 200
 
 # How byte-level vocabularies spell a space.
@@ -58,11 +58,9 @@ class Encoder:
         if not self._by_word:
             return list(map(self._tokenize, texts.to_pylist()))
         words, bounds = self._cut(texts)
-        kept = len(self._words) if self._words.nbytes + self._ids.nbytes < MEMO_BYTES else 0
-        coded = pa.concat_arrays([self._words[:kept], words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:kept], self._tokenize_words(self._words[kept:])])
-        _, offsets, data = self._ids.take(coded.indices[kept:]).buffers()
+        coded = words.dictionary_encode()
+        places = self._remember(coded.dictionary)
+        _, offsets, data = self._ids.take(places).take(coded.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
         return [data[start:end].to_pybytes() for start, end in pairwise(ends)]
 
@@ -89,6 +87,20 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
         return words, np.searchsorted(offsets, origins)
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in the memo, to which the new ones are added."""
+        if self._words.nbytes + self._ids.nbytes >= MEMO_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        # Looking the memo up in the words, not the reverse, keeps the hash table small.
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new)])
+        return places
+
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Those that a single space leads are tokenized many at a time."""
         plain = pc.match_substring_regex(words, r"^ [\pL\pN][^ ]*$").to_numpy(False)
