@@ -14,6 +14,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterline.llm.batches import in_small_batches
 from musterline.llm.decontamination import drop_contaminated
 from musterline.llm.near_duplicates import drop_near_duplicates
 from musterline.llm.packing import cut_pieces, place_pieces
@@ -32,17 +33,17 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each class of copies, and all rows without an id."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item; a null text holds none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and bring n_chars up to date; a null text stays null."""
-    redacted = redact_personal_data(docs, fit_detector(planted_examples(docs)))
+    redacted = redact_personal_data(in_small_batches(docs), fit_detector(planted_examples(docs)))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -50,7 +51,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of token ids with its checksum and place; a null text is just the end id."""
-    return place_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_pieces(in_small_batches(docs))
+    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
