@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 from typing import NamedTuple
 
@@ -113,7 +113,8 @@ class GuardedRun(SegmentRun):
         if self.table("follow_up").isEmpty():
             return None
         run_id = f"{self._first_id}{_PASS}{self.pass_number + 1}"
-        run = type(self)(self.warehouse, run_id, self.run_at, self.undoable)
+        # Statuses tell by their time which run came last, so passes must not share one.
+        run = type(self)(self.warehouse, run_id, self.run_at + timedelta.resolution, self.undoable)
         run.plan(self.table("follow_up"))
         return run
 

@@ -126,9 +126,8 @@ def run_job(
     run.refresh(eligible_segments(definitions), source)
     for feed in FEED_OPERATIONS:
         services.deliver(run, feed)
-    concurrently(
-        run.spark, [partial(_report_delivery, run), partial(run.once, "close", close_tenants)]
-    )
+    _report_delivery(run)
+    run.once("close", close_tenants)
     return run.table("totals")
 
 
@@ -240,8 +239,9 @@ def _report_delivery(run: SegmentRun) -> None:
         F.col("ids_failed").alias("ids_lost"),
     )
     feeds = run.table("tenants").withColumn("feed", F.explode(F.lit(list(FEED_OPERATIONS))))
-    run.save("delivery_totals", feeds.join(counted, feeds.columns, "left").fillna(0))
-    report_losses(run, receipts)
+    totals = feeds.join(counted, feeds.columns, "left").fillna(0)
+    store_totals = partial(run.save, "delivery_totals", totals)
+    concurrently(run.spark, [store_totals, partial(report_losses, run, receipts)])
 
 
 def _feed() -> Column:
