@@ -23,7 +23,8 @@ from musterline.llm.pii_examples import planted_examples
 from musterline.llm.quality_rules import drop_outliers
 from musterline.llm.queries import read_table
 from musterline.session import build_session
-from musterline.sources.scratch import materialize
+from musterline.sources.files import short_lived_folders
+from musterline.sources.scratch import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +67,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_folders():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
