@@ -21,6 +21,7 @@ MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenera
 
 # Messages that began within this many sequence numbers are sorted together.
 STRETCH = 4096
+TURNS_PER_PART = 1000
 
 _LAST = 2**63 - 1
 
@@ -99,9 +100,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render(
-    messages: DataFrame, template: Template = Template(), turns_per_part: int = 1000
+    messages: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The result of ``fold_events`` as rows of conv_id, part, formatted and loss_spans.
+    """The result of ``fold_events`` as rows of conv_id, part, n_turns, formatted and loss_spans.
 
     A conversation is its parts' texts in order; all but very long ones have the single part 0.
     The loss spans (start, end) count code points from 0, end exclusive, and cover exactly the
@@ -128,6 +129,7 @@ def render(
         turns.withColumn("end", end)
         .groupBy("conv_id", "part")
         .agg(
+            F.count("*").alias("n_turns"),
             F.concat_ws("", in_order).alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_spans"),
         )

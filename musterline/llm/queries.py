@@ -36,30 +36,38 @@ def audit_chat_format(events: DataFrame) -> DataFrame:
     """Fold and render an event log, store it, and describe each conversation as it reads back.
 
     turns_sha256 covers each turn's role and text, each followed by a line feed, and loss_sha256
-    the text under the loss mask. Unlike the rendering, a digest needs its whole conversation.
+    the text under the loss mask. Only conversations of several parts are shuffled for that.
     """
     stored = materialize(chat.render(chat.fold_events(events)))
     formatted, line_end = F.col("formatted"), F.lit("\n")
-    parts = stored.withColumn("turns", chat.parse_turns(formatted)).withColumns(
-        {
-            "said": F.array_join(
-                F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end)),
-                "",
-            ),
-            "learned": chat.text_under_loss(formatted, F.col("loss_spans")),
-        }
+    said = F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end))
+    parts = stored.withColumn("turns", chat.parse_turns(formatted)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(said, "").alias("said"),
+        chat.text_under_loss(formatted, F.col("loss_spans")).alias("learned"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "part",
+        ((F.col("part") == 0) & (stored["n_turns"] < chat.TURNS_PER_PART)).alias("is_whole"),
     )
 
-    def digest(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", name)))[name]
-        return F.sha2(F.array_join(in_order, ""), 256)
+    def in_order(name: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct("part", name)))[name]
+        return F.array_join(pieces, "").alias(name)
 
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("said").alias("turns_sha256"),
-        F.sum(F.length("learned")).alias("loss_chars"),
-        digest("learned").alias("loss_sha256"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    gathered = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(F.sum("n_turns"), in_order("said"), in_order("learned"), F.sum("formatted_chars"))
+    )
+    conversations = parts.where("is_whole").drop("part", "is_whole").union(gathered)
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

@@ -96,6 +96,14 @@ def test_audit_digests_what_was_said(spark, rows):
     assert audit.collect() == [(7, 2, said, 4, learned, length)][:rows]
 
 
+def test_audit_joins_the_parts_of_a_long_conversation(spark):
+    turns = 2 * chat.TURNS_PER_PART + 1
+    events = [(7, n, n, "message", "assistant", str(n)) for n in range(turns)]
+    (found,) = records(audit_chat_format(spark.createDataFrame(events, EVENT)))
+    learned = sha256("".join(map(str, range(turns))).encode()).hexdigest()
+    assert (found["n_turns"], found["loss_sha256"]) == (turns, learned)
+
+
 @pytest.mark.parametrize(
     "markers", [("<", "<b>", "<c>"), ("<<a>", "<b>", "<c>"), ("<a", "<a>", "<c>")]
 )
