@@ -30,6 +30,7 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1_000_000_000
 RECORDS_PER_FILE = 200_000
 
+_READ_BYTES_PER_TASK = 128 * 1024 * 1024
 _PAYLOAD_BYTES_AT_ONCE = 8 * 1024 * 1024
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
@@ -106,7 +107,8 @@ def read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
     Each has page_id, url, record_type, refers_to (the page_id that a revisit repeats, else null)
     and the full payload, which for a revisit is read from that other record.
     """
-    uri = files.address_of(prefixes.sparkSession, f"{folder}/records")
+    spark = prefixes.sparkSession
+    uri = files.address_of(spark, f"{folder}/records")
 
     def captures(keys: DataFrame) -> DataFrame:
         entry = F.from_json("entry", from_arrow_schema(_CAPTURE)).alias("entry")
@@ -133,10 +135,14 @@ def read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
         .groupBy(F.col("prefix").alias("original_key"), "digest")
         .agg(F.min("place").alias("original"))
     )
+    # Spark would size the tasks by the index entries, which are tiny beside their records.
+    stored_bytes = found.agg(F.sum("place.length")).first()[0] or 0
+    tasks = max(stored_bytes // _READ_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     return (
-        found.join(lookup(originals), ["original_key", "digest"], "left")
+        found.join(lookup(materialize(originals)), ["original_key", "digest"], "left")
         .select("url", "place", "original")
-        .orderBy("place.file", "place.offset")
+        .repartitionByRange(tasks, "place")
+        .sortWithinPartitions("place")
         .mapInArrow(read, from_arrow_schema(_RECORD))
     )
 
@@ -194,7 +200,7 @@ def _with_originals(pages: DataFrame) -> DataFrame:
         .drop("last")
     )
     is_revisit = F.col("page_id") > F.col("original.page_id")
-    return hashed.join(lookup(repeated), "digest", "left").withColumns(
+    return hashed.join(lookup(materialize(repeated)), "digest", "left").withColumns(
         {
             "key": _capture_key("url", "page_id"),
             "original_key": F.when(is_revisit, _capture_key("original.url", "original.page_id")),
