@@ -36,6 +36,7 @@ LINKS_PER_TASK = 1_000_000
 
 _SKETCH = pa.struct({"digest": pa.binary(), "keys": pa.list_(pa.int64())})
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
+_BUNDLED = {"doc_id": "long", "settled": "boolean", "kmer": "long"}
 
 
 def duplicate_classes(
@@ -167,27 +168,26 @@ def _blocks(counted: Column) -> Column:
 def _without_loners(members: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
     """Drop the members of crowded cells that share too few k-mers with it to be like anyone.
 
-    A cell's k-mers are dealt by hash into shares of one block each, so the work is linear.
+    A cell's k-mers are dealt by hash into shares of one block each, so the work is linear. A task
+    bundles what it has for a share into one row.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["words"])):
-            rows, shares, parts = [], [], []
-            for row, kmers in enumerate(_unpack(batch["words"], likeness)):
-                labelled = np.sort(label_occurrences(kmers))
-                share = (labelled >> 32) * np.uint64(batch["n_shares"][row].as_py()) >> 32
-                taken, starts = np.unique(share, return_index=True)
-                rows += [row] * len(taken)
-                shares += taken.tolist()
-                parts += [part.tobytes() for part in np.split(labelled, starts[1:])]
-            owners = batch.select(["pivot", "doc_id", "settled"]).take(rows)
-            yield owners.append_column("share", shares).append_column("kmers", parts)
+            kmers, owners = _pooled(list(_unpack(batch["words"], likeness)))
+            dealt = {name: batch[name].take(owners) for name in ("pivot", "doc_id", "settled")}
+            dealt |= {"kmer": kmers, "share": kmers % batch["n_shares"].to_numpy()[owners]}
+            shares = pa.table(dealt).group_by(["pivot", "share"], use_threads=False)
+            yield from shares.aggregate([(name, "list") for name in _BUNDLED]).to_batches()
 
     def count(share: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, np.uint64) for part in share["kmers"].to_pylist()]
-        shared = _shared_across_classes(parts, _first_classes(share))
-        counted = share.select(["pivot", "doc_id"]).append_column("n_shared", [shared])
-        return counted.append_column("n_kmers", [list(map(len, parts))])
+        ids, settled, kmers = (pc.list_flatten(share[f"{c}_list"]).to_numpy() for c in _BUNDLED)
+        ids, firsts, owners = np.unique(ids, return_index=True, return_inverse=True)
+        shared = _shared_across_classes(kmers, owners, _first_classes(settled[firsts]))
+        pivots = pa.repeat(share["pivot"][0], len(ids))
+        return pa.table(
+            {"pivot": pivots, "doc_id": ids, "n_shared": shared, "n_kmers": np.bincount(owners)}
+        )
 
     crowded = (
         members.groupBy("pivot")
@@ -197,10 +197,11 @@ def _without_loners(members: DataFrame, words: DataFrame, likeness: Likeness) ->
         )
         .where("crowded")
     )
+    bundles = [f"{name}_list array<{kind}>" for name, kind in _BUNDLED.items()]
     loners = (
         members.join(join_side(crowded), "pivot")
         .join(words, "doc_id")
-        .mapInArrow(deal, "pivot long, doc_id long, settled boolean, share long, kmers binary")
+        .mapInArrow(deal, f"pivot long, share long, {', '.join(bundles)}")
         .groupBy("pivot", "share")
         .applyInArrow(count, "pivot long, doc_id long, n_shared long, n_kmers long")
         .groupBy("pivot", "doc_id")
@@ -255,16 +256,15 @@ def _link_in_tiles(members: DataFrame, words: DataFrame, likeness: Likeness) ->
 def _joining_pairs(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
     """Rows from the two blocks of a tile that are alike and not yet known to be connected."""
     kmers = list(_unpack(tile["words"], likeness))
-    labelled = [label_occurrences(sequence) for sequence in kmers]
-    classes, sizes = _first_classes(tile), np.array([len(sequence) for sequence in kmers])
-    unshared = sizes - _shared_across_classes(labelled, classes)
+    labelled, owners = _pooled(kmers)
+    classes, sizes = _first_classes(tile["settled"].to_numpy()), np.bincount(owners)
+    unshared = sizes - _shared_across_classes(labelled, owners, classes)
     rows = np.flatnonzero(unshared <= likeness.allowed_edits(sizes))
     if len(rows) < 2:
         return
     classes, sizes = classes[rows], sizes[rows]
     in_first, in_second = (tile[side].to_numpy()[rows] for side in ("in_first", "in_second"))
-    flat = np.concatenate([labelled[row] for row in rows])
-    distinct, numbers = np.unique(flat, return_inverse=True)
+    distinct, numbers = np.unique(labelled[np.isin(owners, rows)], return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     for one in np.flatnonzero(in_first):
         present = np.zeros(len(distinct), np.int32)
@@ -279,18 +279,24 @@ def _joining_pairs(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, in
                 yield rows[one], rows[other]
 
 
-def _first_classes(members: pa.Table) -> np.ndarray:
+def _pooled(members: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled k-mers of all ``members`` in one array, and the number of each one's owner."""
+    labelled = np.concatenate([label_occurrences(kmers) for kmers in members])
+    return labelled.view(np.int64), np.repeat(np.arange(len(members)), list(map(len, members)))
+
+
+def _first_classes(settled: np.ndarray) -> np.ndarray:
     """One class for all who are like the pivot, and one each for the others."""
-    return np.where(members["settled"].to_numpy(), -1, np.arange(len(members)))
+    return np.where(settled, -1, np.arange(len(settled)))
 
 
-def _shared_across_classes(labelled: list[np.ndarray], classes: np.ndarray) -> np.ndarray:
-    """How many of each member's labelled k-mers also occur in a member of another class."""
-    flat = np.concatenate(labelled)
-    order = np.argsort(flat)
-    owners = np.repeat(np.arange(len(labelled)), list(map(len, labelled)))[order]
-    same_kmer = np.diff(flat[order]) == 0
+def _shared_across_classes(
+    kmers: np.ndarray, owners: np.ndarray, classes: np.ndarray
+) -> np.ndarray:
+    """How many of each owner's labelled k-mers also occur in a member of another class."""
+    order = np.argsort(kmers)
+    owners, same_kmer = owners[order], np.diff(kmers[order]) == 0
     kmer_numbers = np.concatenate([[0], np.cumsum(~same_kmer)])
-    crosses = np.zeros(len(flat), bool)
+    crosses = np.zeros(len(kmers), bool)
     crosses[kmer_numbers[1:][same_kmer & (np.diff(classes[owners]) != 0)]] = True
-    return np.bincount(owners[crosses[kmer_numbers]], minlength=len(labelled))
+    return np.bincount(owners[crosses[kmer_numbers]], minlength=len(classes))
