@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from musterline.llm.batches import slices
 from musterline.llm.frames import whole_text
-from musterline.llm.tokens import ID_TYPE, Encoder, read_vocabulary
+from musterline.llm.tokens import ID_TYPE, Encoder, merge_ranks, read_vocabulary
 from musterline.schemas import struct
 from musterline.sources.scratch import from_rows, materialize
 
@@ -52,13 +52,14 @@ def cut_pieces(
     repeated; other columns are ignored. ``vocabulary`` is the path of a ``tokenizers`` file, which
     only the submitting machine needs.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    described = read_vocabulary(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((described, merge_ranks(described)))
     ending, width = end_id.to_bytes(ID_TYPE.itemsize, "little"), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(shared.value)
+            encoder = encoder or Encoder(*shared.value)
             keys, texts = batch.columns
             for part in slices(texts, _TOKENIZED_AT_ONCE):
                 pieces = []

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import batched, pairwise
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -17,10 +19,12 @@ ID_TYPE = np.dtype("<u4")
 
 # A full memo is emptied; the frequent words are back at once.
 MEMO_BYTES = 20 * 1024 * 1024
-_WORDS_PER_CALL = 200
 
-# How byte-level vocabularies spell a space.
-_SPACE_SYMBOL = "Ġ"
+# How byte-level tokenizers split a text before they merge.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Merging by rank takes time with the square of a word's length.
+_LONGEST_PLAIN_WORD = 200
+
 # First bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -31,31 +35,53 @@ def read_vocabulary(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if merging by lowest id is the same as following the merge list.
+
+    That holds for a byte-level tokenizer whose ids rise with its merges, and whose merges turn
+    every token's own bytes into that token.
+    """
+    tokenizer, model = Tokenizer.from_str(vocabulary), json.loads(vocabulary)["model"]
+    if model.get("type") != "BPE" or model.get("dropout") or not _keeps_words_apart(tokenizer):
+        return None
+    hidden = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
+    spelling = {
+        code: code for code in range(256) if code not in hidden
+    } | dict(enumerate(hidden, 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    found = {token: tokenizer.model.tokenize(token) for token in [*map(chr, spelling), *merged]}
+    if any([piece.value for piece in pieces] != [token] for token, pieces in found.items()):
+        return None
+    if any(found[one][0].id >= found[later][0].id for one, later in pairwise(merged)):
+        return None
+    return {token.translate(spelling).encode("latin-1"): one.id for token, (one,) in found.items()}
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without added special tokens, but faster.
 
-    A byte-level tokenizer never merges across the start of a word. Texts are therefore cut there,
-    and each word's ids are remembered. Any other tokenizer gets the texts whole.
+    A tokenizer that has ``merge_ranks`` never merges across the start of a word. Texts are
+    therefore cut there, and each word's ids are remembered. Any other gets the texts whole.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, ranks: dict[bytes, int] | None) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
+        self._by_rank = ranks and Encoding(
+            "words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+        )
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        known = self._tokenizer.get_vocab()
-        self._has_space = np.zeros(max(known.values()) + 1, bool)
-        self._has_space[[known[token] for token in known if token[0] == _SPACE_SYMBOL]] = True
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS] = False
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            self._opens_word[added.content.encode()[0]] = False
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word[[token.encode()[0] for token in added]] = False
+        self._unusual = "|".join([r"[^\pL\n -~]", *map(re.escape, added)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, packed as ``ID_TYPE``."""
-        if not self._by_word:
+        if not self._by_rank:
             return list(map(self._tokenize, texts.to_pylist()))
         words, bounds = self._cut(texts)
         coded = words.dictionary_encode()
@@ -102,12 +128,13 @@ class Encoder:
         return places
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Those that a single space leads are tokenized many at a time."""
-        plain = pc.match_substring_regex(words, r"^ [\pL\pN][^ ]*$").to_numpy(False)
-        runs = batched(words.filter(plain).to_pylist(), _WORDS_PER_CALL)
-        ids = np.frombuffer(b"".join(self._tokenize("".join(run)) for run in runs), ID_TYPE)
-        offsets = np.append(np.flatnonzero(self._has_space[ids]), len(ids)) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        """The ids of each word. Those of letters and ASCII are merged by rank, which is faster."""
+        plain = ~pc.match_substring_regex(words, self._unusual).to_numpy(False)
+        plain &= pc.binary_length(words).to_numpy() <= _LONGEST_PLAIN_WORD
+        merged = list(map(self._by_rank.encode_ordinary, words.filter(plain).to_numpy(False)))
+        lists = pa.array(merged, pa.large_list(pa.uint32()))
+        offsets = lists.offsets.to_numpy() * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.values.to_numpy())]
         together = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         alone = pa.array(map(self._tokenize, words.filter(~plain).to_pylist()), pa.large_binary())
         places = np.where(plain, np.cumsum(plain), len(together) + np.cumsum(~plain)) - 1

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, normalizers
 from musterline.llm import tokens
 from musterline.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_patterns
 from musterline.llm.queries import packed_pieces
-from musterline.llm.tokens import ID_TYPE, Encoder, read_vocabulary
+from musterline.llm.tokens import ID_TYPE, Encoder, merge_ranks, read_vocabulary
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
 from tests.support.tables import assert_same_rows, load_rows, records
 
@@ -29,7 +29,9 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(read_vocabulary())
+    ranks = merge_ranks(read_vocabulary())
+    assert ranks
+    return Encoder(read_vocabulary(), ranks)
 
 
 def plain_ids(tokenizer, text, ending=()):
@@ -48,9 +50,8 @@ def test_remembering_words_changes_no_id(tokenizer, encoder, texts, memo):
 def test_tokenizer_that_looks_across_words_gets_whole_texts():
     joining = Tokenizer.from_str(read_vocabulary())
     joining.normalizer = normalizers.Replace("a b", "c")
-    assert Encoder(joining.to_str()).encode(pa.array(["a b"])) == [
-        plain_ids(joining, "c").tobytes()
-    ]
+    encoder = Encoder(joining.to_str(), merge_ranks(joining.to_str()))
+    assert encoder.encode(pa.array(["a b"])) == [plain_ids(joining, "c").tobytes()]
 
 
 @given(st.lists(st.integers(1, 24), max_size=80))
