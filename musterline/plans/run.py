@@ -283,11 +283,9 @@ class SegmentRun:
     def table(self, name: str) -> DataFrame:
         """A table that this or an earlier start of the run has stored."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.load(
-                f"{self.folder}/{name}", "parquet", self._schemas.get(
-                    name
-                ), recursiveFileLookup=True
-            )
+            path, schema = f"{self.folder}/{name}", self._schemas.get(name)
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            self._tables[name] = reader.load(path, "parquet", schema)
         return self._tables[name]
 
     @cached_property

@@ -15,7 +15,12 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# An isolated session has its own class loader and Python workers on every executor, so it compiles
+# all generated code anew and leaves idle workers behind. The library adds no artifacts to isolate.
+_SHARED_EXECUTOR_STATE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 RECOMMENDED_SETTINGS = {
+    **_SHARED_EXECUTOR_STATE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a delivery task would send its batches a second time.
     "spark.speculation": "false",
+    # Adaptive execution describes the whole plan again after every stage, which holds up the next.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,7 +49,7 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like ``spark`` with its own views and ``settings``, leaving the caller's alone."""
     session = spark.newSession()
     inherited = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
-    for name, value in {**inherited, **settings}.items():
+    for name, value in {**inherited, **_SHARED_EXECUTOR_STATE, **settings}.items():
         session.conf.set(name, value)
     return session
 

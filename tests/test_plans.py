@@ -52,15 +52,27 @@ def test_tenant_layout_is_shared_until_the_export_changes(spark, tmp_path, work_
     folder = write_tables(tmp_path / "data", supporters=[member(0, n, tenant=n) for n in (1, 2)])
     first, second = (Tables(spark, folder, work_dir).read_by_tenant(SUPPORTERS) for _ in range(2))
     assert sorted(first.inputFiles()) == sorted(second.inputFiles())
-    one = sql_session(spark, {SUPPORTERS: first}).sql(
-        "FROM supporters SELECT * WHERE nonprofit_id=2"
-    )
+    session = sql_session(spark, {SUPPORTERS: first})
+    one = session.sql("FROM supporters SELECT * WHERE nonprofit_id = 2")
     assert re.search(r"PartitionFilters: .*\(nonprofit_id = 2\)", plan_of(one))
 
     add_file(folder, SUPPORTERS, [member(0, 3)])
     assert Tables(spark, folder, work_dir).read_by_tenant(SUPPORTERS).count() == 3
 
 
+def test_a_new_session_for_stored_sql_compiles_no_code_again(spark):
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
+
+    def classes_compiled():
+        before = metrics.METRIC_COMPILATION_TIME().getCount()
+        session = sql_session(spark, {"numbers": spark.range(9)})
+        assert session.sql("SELECT id * 4711 FROM numbers WHERE id = 2").collect() == [(9422,)]
+        return metrics.METRIC_COMPILATION_TIME().getCount() - before
+
+    assert classes_compiled() > 0
+    assert classes_compiled() == 0
+
+
 def test_emptying_a_hundred_segments_takes_no_more_jobs_than_ten(spark, tmp_path):
     rows = [member(segment, 1) for segment in range(111)] + [member(1, 1, tenant=2)]
     warehouse = ParquetWarehouse(spark, write_tables(tmp_path, segmented_supporter_read=rows))
