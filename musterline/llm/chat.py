@@ -1,29 +1,36 @@
 """Rebuilding conversations from their event logs and rendering them for training.
 
-Everything here is built from Spark's own functions. No step gathers a whole conversation: events
-are folded per message, messages are numbered in stretches, and long conversations are rendered
-in parts.
+Everything here is built from Spark's own functions. A short log is shuffled once, to the task that
+folds and renders it. No step gathers a long one: its events are folded per message, its messages
+are numbered in stretches, and it is rendered in parts. Both ways give the same result.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterline.llm.frames import whole_text
-from musterline.sources.scratch import materialize
+from musterline.operators.rows import union_all
+from musterline.sources.scratch import lookup, materialize
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 
-# Messages that began within this many sequence numbers are sorted together.
-STRETCH = 4096
+# The log of a conversation with more events than this is spread over many tasks.
+SHORT_LOG_EVENTS = 10_000
 TURNS_PER_PART = 1000
 
 _LAST = 2**63 - 1
+_MESSAGE_KEY = ("conv_id", "message_id")
+_MESSAGE_ORDER = ("began_at", "message_id")
+
+_Aggregate = Callable[[Column], Column]
+# Merges the aggregates of two ranges of messages; that of an empty range is null.
+_Combine = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -79,24 +86,15 @@ def fold_events(events: DataFrame) -> DataFrame:
     an id like any other, and events of null or unknown kind are skipped. At equal seq, messages go
     by id, the greatest kind and text sets a message, and deltas follow in the order of their text.
     """
-    log = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
-        F.struct("conv_id", "message_id").alias("message"),
-        F.coalesce(F.col("seq").cast("long"), F.lit(_LAST)).alias("seq"),
-        "kind",
-        "role",
-        whole_text("text").alias("text"),
-    )
-    is_delta = F.col("kind") == DELTA
-    base = F.max(F.when(~is_delta, F.struct("kind", "text")))["text"]
-    deltas = F.sort_array(F.collect_set(F.when(is_delta, F.struct("seq", "text"))))["text"]
-    return (
-        log.drop("role")
-        .join(_standing_messages(log), "message")
-        .where(F.col("seq") >= F.col("set_at"))
-        .groupBy("message", "turn", "role")
-        .agg(F.concat_ws("", base, deltas).alias("text"))
-        .select("message.conv_id", "turn", "role", "text")
-    )
+    return union_all(_fold_by_length(events))
+
+
+def format_conversations(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``render`` after ``fold_events``, but with no shuffle between the two for short logs."""
+    folded = _fold_by_length(events)
+    return union_all(render(messages, template, turns_per_part) for messages in folded)
 
 
 def render(
@@ -158,43 +156,107 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", F.transform(loss_spans, covered))
 
 
-def _standing_messages(log: DataFrame) -> DataFrame:
-    """The turn, role and ``set_at`` of each message that was neither abandoned nor deleted."""
+def _fold_by_length(events: DataFrame) -> Iterator[DataFrame]:
+    """The final messages of the short logs, then those of the long ones if there are any."""
+    log = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
+        *_MESSAGE_KEY,
+        F.coalesce(F.col("seq").cast("long"), F.lit(_LAST)).alias("seq"),
+        "kind",
+        "role",
+        whole_text("text").alias("text"),
+    )
+    lengths = log.groupBy(F.col("conv_id").alias("listed")).count()
+    long_logs = lookup(lengths.where(F.col("count") > SHORT_LOG_EVENTS).select("listed"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("listed"))
+    yield _fold_short(log.join(long_logs, is_long, "left_anti"))
+    if not long_logs.isEmpty():
+        yield _fold_long(log.join(long_logs, is_long, "left_semi"))
+
+
+def _fold_short(log: DataFrame) -> DataFrame:
+    """One shuffle by conversation serves every step, and the result is still partitioned so."""
+    messages = log.repartition("conv_id").groupBy(*_MESSAGE_KEY).agg(*_history(), *_pieces())
+    written = messages.withColumn("text", _final_text()).drop("base", "deltas")
+    return _standing(written, _over_conversation).select("conv_id", "turn", "role", "text")
+
+
+def _fold_long(log: DataFrame) -> DataFrame:
+    """Number the messages in stretches of about equal size, then bring in their last versions."""
+    stretch = F.struct("conv_id", F.spark_partition_id().alias("number"))
+    messages = (
+        log.groupBy(*_MESSAGE_KEY)
+        .agg(*_history())
+        .repartitionByRange("conv_id", *_MESSAGE_ORDER)
+        .withColumn("stretch", stretch)
+    )
+    # Within a struct, null ids join like any other.
+    message = F.struct(*_MESSAGE_KEY).alias("message")
+    standing = _standing(messages, _over_stretches).select(message, "turn", "role", "set_at")
+    return (
+        log.select(message, "seq", "kind", "text")
+        .join(standing, "message")
+        .where(F.col("seq") >= F.col("set_at"))
+        .groupBy(standing.columns)
+        .agg(*_pieces())
+        .select("message.conv_id", "turn", "role", _final_text().alias("text"))
+    )
+
+
+def _history() -> list[Column]:
+    """Aggregates over a message's events: its role, and when it was begun, set and rewritten."""
     kind, seq = F.col("kind"), F.col("seq")
     first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
     last_set = F.max(F.when(kind != DELTA, F.struct("seq", "kind")))
-    messages = log.groupBy("message").agg(
+    return [
         F.min(seq).alias("began_at"),
         F.coalesce(first_role, F.lit("")).alias("role"),
         F.coalesce(last_set["seq"], F.min(seq)).alias("set_at"),
         last_set["kind"].eqNullSafe(DELETE).alias("deleted"),
         F.max(F.when(kind.isin(EDIT, REGENERATE), seq)).alias("rewritten_at"),
-    )
-    standing = _over_earlier(messages, "rewound_at", F.max, F.col("rewritten_at"), F.greatest)
+    ]
+
+
+def _pieces() -> list[Column]:
+    """Aggregates over a message's events: the text that it was last set to, and its deltas."""
+    is_delta = F.col("kind") == DELTA
+    return [
+        F.max(F.when(~is_delta, F.struct("seq", "kind", "text")))["text"].alias("base"),
+        F.sort_array(F.collect_set(F.when(is_delta, F.struct("seq", "text")))).alias("deltas"),
+    ]
+
+
+def _final_text() -> Column:
+    appended = F.filter("deltas", lambda delta: delta["seq"] >= F.col("set_at"))
+    return F.concat_ws("", "base", appended["text"])
+
+
+def _standing(messages: DataFrame, over_earlier: Callable[..., DataFrame]) -> DataFrame:
+    """The ``messages`` that were neither abandoned nor deleted, each with its turn."""
+    rewound = over_earlier(messages, "rewound_at", F.max, F.col("rewritten_at"), F.greatest)
     abandoned = (F.col("rewound_at") > F.col("began_at")).eqNullSafe(True)
-    numbered = _over_earlier(
-        standing.where(~abandoned & ~F.col("deleted")),
+    return over_earlier(
+        rewound.where(~abandoned & ~F.col("deleted")),
         "turn",
         F.sum,
         F.lit(1),
         lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
     )
-    return numbered.select("message", "turn", "role", "set_at")
 
 
-def _over_earlier(
-    messages: DataFrame,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    combine: Callable[[Column, Column], Column],
+def _over_conversation(
+    messages: DataFrame, name: str, aggregate: _Aggregate, value: Column, combine: _Combine
+) -> DataFrame:
+    """Aggregate ``value`` over the earlier messages of the conversation."""
+    earlier = aggregate(value).over(_before("conv_id", *_MESSAGE_ORDER))
+    return messages.withColumn(name, combine(earlier, F.lit(None)))
+
+
+def _over_stretches(
+    messages: DataFrame, name: str, aggregate: _Aggregate, value: Column, combine: _Combine
 ) -> DataFrame:
     """Aggregate ``value`` over the earlier messages of the stretch, and over earlier stretches."""
-    stretch = F.struct("message.conv_id", F.floor(F.col("began_at") / STRETCH).alias("number"))
-    placed = materialize(messages.withColumn("stretch", stretch))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    near = before.partitionBy("stretch").orderBy("began_at", "message")
-    far = before.partitionBy("stretch.conv_id").orderBy("stretch.number")
+    placed = materialize(messages)
+    near, far = _before("stretch", *_MESSAGE_ORDER), _before("stretch.conv_id", "stretch.number")
     carried = (
         placed.groupBy("stretch")
         .agg(aggregate(value).alias("total"))
@@ -203,3 +265,7 @@ def _over_earlier(
     return placed.join(carried, "stretch").select(
         *messages.columns, combine(aggregate(value).over(near), F.col("carried")).alias(name)
     )
+
+
+def _before(group: str, *order: str) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

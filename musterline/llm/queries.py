@@ -38,7 +38,7 @@ def audit_chat_format(events: DataFrame) -> DataFrame:
     turns_sha256 covers each turn's role and text, each followed by a line feed, and loss_sha256
     the text under the loss mask. Only conversations of several parts are shuffled for that.
     """
-    stored = materialize(chat.render(chat.fold_events(events)))
+    stored = materialize(chat.format_conversations(events))
     formatted, line_end = F.col("formatted"), F.lit("\n")
     said = F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end))
     parts = stored.withColumn("turns", chat.parse_turns(formatted)).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from musterline.llm import chat
 from musterline.llm.queries import audit_chat_format
+from musterline.sources.scratch import materialize
 from tests.llm.support import with_clashes
 from tests.support.tables import assert_same_rows, records
 
@@ -15,6 +16,12 @@ EVENT = "conv_id long, seq long, message_id long, kind string, role string, text
 MESSAGE = "conv_id long, turn long, role string, text string"
 
 
+def numbered_log(spark, size, conv_id, seq):
+    """Messages that say their own number, with conversation and seq given as SQL over that id."""
+    columns = dict(conv_id=conv_id, seq=seq, message_id="id", kind="'message'", role="'user'")
+    return spark.range(size).selectExpr(*columns.values(), "string(id)").toDF(*columns, "text")
+
+
 def replayed(events):
     """The final messages of one conversation, applying its events one by one."""
     shown, gone = {}, set()
@@ -22,14 +29,16 @@ def replayed(events):
         if kind in ("edit", "regenerate") and message in shown:
             gone |= set(list(shown)[list(shown).index(message) + 1 :])
         role, before, deleted = shown.get(message, (role, "", False))
-        shown[message] = (role, before + text, deleted) if kind == "delta" else (
-            role, text, kind == "delete"
-        )
+        if kind == "delta":
+            shown[message] = (role, before + text, deleted)
+        else:
+            shown[message] = (role, text, kind == "delete")
     return [one[:2] for message, one in shown.items() if message not in gone and not one[2]]
 
 
-def test_fold_equals_a_replay_whatever_the_order_and_repeats(spark, monkeypatch):
-    monkeypatch.setattr(chat, "STRETCH", 4)
+@pytest.mark.parametrize("short", [chat.SHORT_LOG_EVENTS, 2])
+def test_fold_equals_a_replay_whatever_the_order_and_repeats(spark, hot_groups, monkeypatch, short):
+    monkeypatch.setattr(chat, "SHORT_LOG_EVENTS", short)
     random, logs = Random(1), []
     kinds = ["message", "delta", "delta", "delta", "edit", "regenerate", "delete"]
     for conversation in range(40):
@@ -58,6 +67,30 @@ def test_fold_equals_a_replay_whatever_the_order_and_repeats(spark, monkeypatch)
     assert_same_rows(chat.fold_events(log), expected)
 
 
+@pytest.mark.parametrize("seq", ["NULL", "id * 1000000000"])
+def test_a_long_log_is_split_evenly_whatever_its_numbering(spark, hot_groups, monkeypatch, seq):
+    stored = []
+
+    def remember(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(chat, "SHORT_LOG_EVENTS", 100)
+    monkeypatch.setattr(chat, "materialize", remember)
+    folded = chat.fold_events(numbered_log(spark, 800, "1", seq))
+    assert_same_rows(folded, [(1, n, "user", str(n)) for n in range(800)])
+    sizes = [row["count"] for row in stored[0].groupBy("stretch").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
+
+
+def test_short_logs_are_folded_and_rendered_in_one_shuffle(spark, capsys):
+    log = numbered_log(spark, 50, "id % 7", "id")
+    formatted = chat.format_conversations(log)
+    formatted.explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    assert_same_rows(formatted, chat.render(chat.fold_events(log)))
+
+
 def test_any_text_reads_back_and_only_answers_are_under_the_loss(spark):
     random = Random(2)
     pieces = [
