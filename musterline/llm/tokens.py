@@ -45,9 +45,8 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int] | None:
     if model.get("type") != "BPE" or model.get("dropout") or not _keeps_words_apart(tokenizer):
         return None
     hidden = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
-    spelling = {
-        code: code for code in range(256) if code not in hidden
-    } | dict(enumerate(hidden, 256))
+    visible = {code: code for code in range(256) if code not in hidden}
+    spelling = visible | dict(enumerate(hidden, 256))
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     found = {token: tokenizer.model.tokenize(token) for token in [*map(chr, spelling), *merged]}
     if any([piece.value for piece in pieces] != [token] for token, pieces in found.items()):

@@ -50,10 +50,9 @@ def classes_of_all_pairs(texts):
 def test_banded_distance_is_exact_within_the_band_and_never_too_low(one, other, band, stripe):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(order_minhash, "STRIPE_ROWS", stripe)
-        found, exact = banded_distance(
-            *sorted((one, other), key=len), band
-        ), edit_distance(one, other)
+        found = banded_distance(*sorted((one, other), key=len), band)
         alike = Likeness(similarity=0.5).alike(np.array(one, np.uint64), np.array(other, np.uint64))
+    exact = edit_distance(one, other)
     assert found == exact if exact <= band else found >= exact
     assert alike == (2 * exact <= max(len(one), len(other)))
 
