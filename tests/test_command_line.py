@@ -53,9 +53,8 @@ def test_run_sends_a_named_inactive_tenants_changes_once(tmp_path, work_dir, mon
 
 
 def test_run_passes_on_senders_headers_and_limits(empty_dir, work_dir, monkeypatch):
-    run_job, kind, cloud = Mock(), MagicMock(
-        **{"return_value.follow_up.return_value": None}
-    ), Mock()
+    run_job, kind, cloud = Mock(), MagicMock(), Mock()
+    kind.return_value.follow_up.return_value = None
     monkeypatch.setattr(cli, "run_job", run_job)
     monkeypatch.setitem(cli.RUN_KINDS, "nested", kind)
     monkeypatch.setitem(sys.modules, "boto3", cloud)
