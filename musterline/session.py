@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 from uuid import uuid4
 
@@ -14,11 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 1_000_000
 
 # An isolated session has its own class loader and Python workers on every executor, so it compiles
 # all generated code anew and leaves idle workers behind. The library adds no artifacts to isolate.
 _SHARED_EXECUTOR_STATE = {"spark.sql.artifact.isolation.enabled": "false"}
 
+# Rows of ids take some twenty times more room in a hash table than in a file or a shuffle.
+_SMALL_TASKS = {
+    # A task scans at most four files, however well they compress.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A task that writes to few partitions keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 RECOMMENDED_SETTINGS = {
     **_SHARED_EXECUTOR_STATE,
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +66,22 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def small_task_session(spark: SparkSession, rows: int = 0) -> SparkSession:
+    """A side session in which more rows of ids make more tasks rather than larger ones.
+
+    Its files hold at most ``ROWS_PER_TASK`` rows, and a shuffle of ``rows`` rows gets enough
+    partitions for the same share.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, ceil(rows / ROWS_PER_TASK))
+    sized = {
+        "spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return side_session(spark, {**_SMALL_TASKS, **sized})
+
+
 def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The resolved plan of ``rows``, which belongs to another session, as one of ``session``."""
     view = f"handover_{uuid4().hex}"

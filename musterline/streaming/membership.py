@@ -28,6 +28,7 @@ from musterline.schemas import (
     SUPPORTER,
     TENANT,
 )
+from musterline.session import in_session, small_task_session
 from musterline.sources.definitions import latest_versions
 from musterline.sources.partitioned import PartitionedTable
 from musterline.sources.scratch import lookup, materialize
@@ -43,17 +44,18 @@ class MembershipStream(StreamJob):
     """Each segment holds its newest sound extract, however the extracts' rows trickle in.
 
     A late null id can void any extract, so all are kept, to fall back on. A batch rewrites only
-    the segments whose winning extract it extends, voids or overtakes.
+    the segments whose winning extract it extends, voids or overtakes. Repeats are counted then,
+    by as many tasks as those extracts need, so a large backlog does not make any task large.
     """
 
     name = "membership"
 
     @cached_property
     def pieces(self) -> PartitionedTable:
-        """What each batch brought of each extract, with repeats counted."""
+        """What each batch brought of each extract; the ``copies`` of a member's rows add up."""
         schema = StructType.fromDDL(f"{_MEMBER}, copies bigint, run_date date, batch bigint")
-        path = f"{self.folder}/pieces"
-        return PartitionedTable(self.spark, path, schema, ["run_date", "batch"], rebalance=False)
+        session, path = small_task_session(self.spark), f"{self.folder}/pieces"
+        return PartitionedTable(session, path, schema, ["run_date", "batch"], rebalance=False)
 
     @cached_property
     def index(self) -> KeyedTable:
@@ -69,11 +71,11 @@ class MembershipStream(StreamJob):
         return PartitionedTable(self.spark, path, schema, SEGMENT, never_null="supporter_id")
 
     def source(self, session: SparkSession) -> DataFrame:
-        return self.tables.stream(EXTRACTS, session)
+        return self.tables.stream(EXTRACTS, small_task_session(session))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*MEMBER, "run_date").agg(F.count("*").alias("copies"))
-        self.pieces.overwrite_partitions(counted.withColumn("batch", F.lit(batch_id)))
+        stamped = batch.withColumns({"copies": F.lit(1).cast("long"), "batch": F.lit(batch_id)})
+        self.pieces.overwrite_partitions(in_session(self.pieces.spark, stamped))
         pieces = self.pieces.read()
 
         arrived = lookup(extract_index(pieces.where(F.col("batch") == batch_id)))
@@ -83,9 +85,12 @@ class MembershipStream(StreamJob):
         )
 
         stale = lookup(self._stale_segments(arrived))
-        winning = within(pieces, stale.where(F.isnotnull("run_date")), EXTRACT)
+        winners = stale.where(F.isnotnull("run_date"))
+        winning = within(pieces, winners, EXTRACT)
         rows = winning.groupBy(*MEMBER, "run_date").agg(F.sum("copies").alias("copies"))
-        self.members.replace(rows, stale)
+        # Whole days are counted from the files' footers, without reading a row.
+        at_most = within(pieces, winners.select("run_date").distinct(), ["run_date"]).count()
+        self.members.replace(in_session(small_task_session(self.spark, at_most), rows), stale)
 
     def result(self) -> DataFrame:
         return self.members.read()

@@ -42,3 +42,14 @@ def shuffled_rows(spark, jobs):
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     status = context._jsc.sc().statusStore()
     return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def shuffled_rows_by_task(spark, jobs):
+    """The number of rows that each task of ``jobs`` wrote to a shuffle."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    status = context._jsc.sc().statusStore()
+    for stage in map(status.lastStageAttempt, stages):
+        tasks = status.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for place in range(tasks.size()):
+            yield tasks.apply(place).taskMetrics().get().shuffleWriteMetrics().recordsWritten()

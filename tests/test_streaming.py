@@ -22,7 +22,7 @@ from musterline.sources.scratch import shared_folder
 from musterline.sources.warehouse import ParquetWarehouse
 from musterline.streaming import delivery, giving, membership, tables
 from tests.support.awkward import awkward_tables
-from tests.support.session import counted_jobs, shuffled_rows
+from tests.support.session import counted_jobs, shuffled_rows, shuffled_rows_by_task
 from tests.support.tables import (
     add_file,
     assert_matches_sql,
@@ -99,6 +99,28 @@ def test_late_null_restores_the_previous_extract_and_then_nothing(spark, tmp_pat
     assert after(extract(4, None)) == []
 
 
+@pytest.mark.parametrize("members", [4_000, 24_000])
+def test_larger_extracts_are_counted_by_more_tasks_not_larger_ones(
+    spark, tmp_path, monkeypatch, hot_groups, members
+):
+    monkeypatch.setattr("musterline.session.ROWS_PER_TASK", 500)
+    rows = extract(4, *range(members)) + extract(11, *range(members), *[5] * 3000)
+    folder = write_tables(tmp_path, filter_extracts=rows)
+    stream = membership.MembershipStream(spark, folder)
+    process, groups = stream.process, []
+
+    def measured(batch, batch_id):
+        with counted_jobs(spark) as jobs:
+            process(batch, batch_id)
+        groups.extend(shuffled_rows_by_task(spark, jobs))
+
+    stream.process = measured
+    assert_matches_sql(stream.catch_up(), sql_files()["stream_refresh_membership"], folder)
+    add_file(folder, EXTRACTS, extract(11, None))
+    assert_matches_sql(stream.catch_up(), sql_files()["stream_refresh_membership"], folder)
+    assert 0 < max(groups) <= 2000
+
+
 def test_null_ids_are_quarantined_one_by_one(spark, tmp_path, work_dir):
     folder = write_tables(tmp_path / "data", filter_extracts=extract(4, 1, None, None))
     assert members_of(membership.stream_new_members(spark, folder, work_dir), 7) == [1]
